@@ -1,0 +1,115 @@
+"""The task that turns one model's histogram into trees.
+
+Its input is not rows but cells: per combination of bins, the number of rows and their label sum.
+For squared error these give exactly the trees that the rows themselves would give.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+import numpy as np
+import pyarrow as pa
+
+# Added to a leaf's row count, which shrinks the values of small leaves.
+LEAF_PENALTY = 1.0
+MIN_GAIN = 1e-9
+
+
+def boost(values, rows, label_sums, names: Sequence[str], is_category, settings) -> dict:
+    """Fit one model to cells with the feature `values` (one array row each, NaN if missing)."""
+    # Bin 0 of every feature holds the missing values.
+    padded = np.c_[np.full(len(values), -np.inf), np.where(np.isnan(values), -np.inf, values)]
+    distinct, bins = zip(*(np.unique(feature, return_inverse=True) for feature in padded))
+    bins, width = np.stack(bins)[:, 1:].copy(), max(map(len, distinct))
+    bin_values = np.stack([np.pad(known, (0, width - len(known))) for known in distinct])
+
+    base_score = label_sums.sum() / rows.sum()
+    residuals = label_sums - base_score * rows
+    random, levels = np.random.default_rng(settings.seed), []
+    for tree in range(settings.n_trees):
+        drawn = random.random(len(rows)) < settings.subsample_pct / 100
+        grown, fitted = _grow(bins, width, rows * drawn, residuals * drawn, is_category, settings)
+        residuals = residuals - fitted * rows
+        levels += [(np.full(len(level[0]), tree), *level) for level in grown]
+    nodes = _as_nodes(*map(np.concatenate, zip(*levels)), bin_values, names, is_category)
+    return {"base_score": [base_score], "nodes": pa.ListArray.from_arrays([0, len(nodes)], nodes)}
+
+
+def _grow(bins, width, rows, residuals, is_category, settings):
+    """Grow one tree level by level. Returns each level's nodes, and each cell's leaf value."""
+    features, cells = bins.shape
+    weights = np.tile(rows, features), np.tile(residuals, features)
+    places, cell = bins + width * np.arange(features)[:, None], np.arange(cells)
+    slot, alive, levels = np.zeros(cells, np.intp), np.array([True]), []
+    for depth in range(settings.max_depth + 1):
+        slots = 2**depth
+        if depth < settings.max_depth:
+            index, shape = (places + slot * (features * width)).ravel(), (slots, features, width)
+            counts, sums = (np.bincount(index, w, np.prod(shape)).reshape(shape) for w in weights)
+            feature, goes_yes = _best_splits(counts, sums, is_category, settings)
+            count, total = counts[:, 0].sum(axis=1), sums[:, 0].sum(axis=1)
+            slot = 2 * slot + ~goes_yes.take(slot * width + bins.take(feature[slot] * cells + cell))
+        else:
+            feature, goes_yes = np.full(slots, -1), np.zeros((slots, width), bool)
+            count, total = (np.bincount(slot, w, slots) for w in (rows, residuals))
+        leaf = settings.learning_rate * total / (count + LEAF_PENALTY)
+        node = slots - 1 + np.arange(slots)
+        levels.append([part[alive] for part in (node, feature, goes_yes, leaf, count)])
+        alive = np.repeat(alive & (feature >= 0), 2)
+    return levels, leaf[slot]
+
+
+def _best_splits(counts, sums, is_category, settings):
+    """Per node, the feature to test (-1 for none) and which of its bins take the yes branch."""
+    slots, _, width = counts.shape
+    is_single = is_category & settings.one_hot
+    # The best set of categories is a prefix of them in order of their mean residual. Comparing
+    # at single precision keeps the order in which Spark added up a cell from deciding ties.
+    mean = np.where(counts > 0, sums / np.maximum(counts, 1), np.inf).astype(np.float32)
+    order = np.where(is_category[:, None], mean, np.float32(0)).argsort(axis=2, kind="stable")
+    left_count, left_sum = (
+        np.where(is_single[:, None], ordered, ordered.cumsum(axis=2))
+        for ordered in (np.take_along_axis(part, order, axis=2) for part in (counts, sums))
+    )
+    count, total = (part[:, :1].sum(axis=2, keepdims=True) for part in (counts, sums))
+    gain = left_sum**2 / (left_count + LEAF_PENALTY) - total**2 / (count + LEAF_PENALTY)
+    gain += (total - left_sum) ** 2 / (count - left_count + LEAF_PENALTY)
+    gain[np.minimum(left_count, count - left_count) < settings.min_leaf_rows] = 0
+
+    slot = np.arange(slots)
+    feature, cut = np.divmod(gain.astype(np.float32).reshape(slots, -1).argmax(axis=1), width)
+    past_cut = order[slot, feature].argsort(axis=1) - cut[:, None]
+    left = np.where(is_single[feature, None], past_cut == 0, past_cut <= 0)
+    # Missing and unseen categories take the no branch: the side that holds the node's missing
+    # values or, without any, the larger side.
+    seen = counts[slot, feature] > 0
+    is_larger = ~is_single[feature] & (2 * left_count[slot, feature, cut] > count.ravel())
+    swap = is_category[feature] & np.where(seen[:, 0], left[:, 0], is_larger)
+    splits = gain[slot, feature, cut] > MIN_GAIN
+    goes_yes = np.where(swap[:, None], seen & ~left, left) & splits[:, None]
+    return np.where(splits, feature, -1), goes_yes
+
+
+def _as_nodes(tree, node, feature, goes_yes, leaf, count, bin_values, names, is_category):
+    is_leaf = feature < 0
+    by_code = is_category[feature] & ~is_leaf
+    owner, member = np.nonzero(goes_yes & by_code[:, None])
+    codes = pa.ListArray.from_arrays(
+        np.searchsorted(owner, np.arange(len(node) + 1)).astype(np.int32),
+        bin_values[feature[owner], member].astype(np.int32),
+        mask=pa.array(~by_code),
+    )
+    fields = {
+        "tree": pa.array(tree, pa.int32()),
+        "node": pa.array(node, pa.int32()),
+        "feature": pa.array(names).take(pa.array(feature, mask=is_leaf)),
+        "threshold": pa.array(bin_values[feature, goes_yes.sum(axis=1)], mask=is_leaf | by_code),
+        "codes": codes,
+        "yes_node": pa.array(2 * node + 1, pa.int32(), mask=is_leaf),
+        "no_node": pa.array(2 * node + 2, pa.int32(), mask=is_leaf),
+        "missing_node": pa.array(2 * node + 1 + by_code, pa.int32(), mask=is_leaf),
+        "leaf": pa.array(leaf, mask=~is_leaf),
+        "rows": pa.array(count),
+    }
+    return pa.StructArray.from_arrays(list(fields.values()), list(fields))
