@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from listinglab.market import SEED
@@ -19,18 +19,12 @@ def stable_bucket(name: str, buckets: int, seed: int | Column = SEED) -> Column:
     return (F.conv(F.substring(digest, 1, 8), 16, 10).cast("bigint") % buckets).cast("int")
 
 
-def fingerprint(rows: DataFrame, names: Sequence[str]) -> Column:
-    """32 bytes that are equal for rows equal in `names`, null included.
+def fingerprint(names: Sequence[str]) -> Column:
+    """128 bits that are equal for rows equal in `names`, null included. Texts are hashed whole.
 
-    Texts are hashed whole and behind their length, so no two rows spell the same input.
+    Among a trillion different rows, the chance that any two share them is about 1e-15.
     """
-    kinds = dict(rows.dtypes)
-
-    def spelled(name: str) -> Column:
-        if kinds[name] == "string":
-            return F.concat(F.octet_length(name).cast("string"), F.lit(":"), F.col(name))
-        # Adding zero turns -0.0 into 0.0.
-        return (F.col(name) + 0.0 if kinds[name] == "double" else F.col(name)).cast("string")
-
-    parts = [F.coalesce(spelled(name), F.lit("")) for name in names]
-    return F.unhex(F.sha2(F.concat_ws("|", *parts), 256))
+    # Spark's hash skips a null, so on its own it could not tell which column held it.
+    parts = [part for name in names for part in (f"`{name}`", f"isnull(`{name}`)")]
+    forwards, backwards = ", ".join(parts), ", ".join(reversed(parts))
+    return F.expr(f"struct(xxhash64(1, {forwards}), xxhash64(2, {backwards}))")

@@ -1,11 +1,10 @@
-"""One notion of a missing number.
+"""One notion of a missing number, and shares of a count without rounding errors.
 
 Spark sorts NaN above every number and lets it poison sums, so it is turned into null first.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable
 from fractions import Fraction
 
@@ -14,22 +13,22 @@ from pyspark.sql import functions as F
 
 
 def is_finite(name: str) -> Column:
-    return F.abs(name) < math.inf
+    return F.expr(f"abs(`{name}`) < double('inf')")
 
 
 def is_positive(name: str) -> Column:
     """True for finite numbers above zero, in a form that reaches the Parquet scan."""
-    return (F.col(name) > 0) & (F.col(name) < math.inf)
+    return F.expr(f"`{name}` > 0 AND `{name}` < double('inf')")
 
 
 def finite(name: str) -> Column:
     """The number, or null where it is NaN or infinite."""
-    return F.when(is_finite(name), F.col(name))
+    return F.expr(f"CASE WHEN abs(`{name}`) < double('inf') THEN `{name}` END")
 
 
 def not_nan(name: str) -> Column:
     """The number, or null where it is NaN."""
-    return F.when(~F.isnan(name), F.col(name))
+    return F.expr(f"CASE WHEN NOT isnan(`{name}`) THEN `{name}` END")
 
 
 def null_non_finite(rows: DataFrame) -> DataFrame:
@@ -52,12 +51,13 @@ def as_fraction(share: float | Fraction) -> Fraction:
     return exact
 
 
-def floor_share(count: Column, share: float | Fraction) -> Column:
-    """floor(share * count) in integer arithmetic."""
-    part = as_fraction(share)
-    return F.call_function("div", count * part.numerator, F.lit(part.denominator))
+def floor_share(count: str, share: float | Fraction) -> Column:
+    """floor(share * count) in integer arithmetic; `count` is a SQL expression."""
+    part, whole = as_fraction(share).as_integer_ratio()
+    return F.expr(f"({count}) * {part} DIV {whole}")
 
 
-def ceil_share(count: Column, share: float | Fraction) -> Column:
-    """ceil(share * count) in integer arithmetic."""
-    return count - floor_share(count, 1 - as_fraction(share))
+def ceil_share(count: str, share: float | Fraction) -> Column:
+    """ceil(share * count) in integer arithmetic; `count` is a SQL expression."""
+    part, whole = as_fraction(share).as_integer_ratio()
+    return F.expr(f"(({count}) * {part} + {whole - 1}) DIV {whole}")

@@ -1,0 +1,84 @@
+"""Reducing listings to the histogram that models are fitted and judged on.
+
+Trees cannot tell apart rows whose inputs fall into the same bins. For squared error, such a cell
+acts exactly like its rows if it keeps their number and their mean label. The number of cells
+depends on the bins, not on the rows, so after one aggregation over the listings any number of
+folds, candidates and trees can be fitted without reading them again.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from listinglab.functions.reshape import named
+from listinglab.models.spec import NAIVE, PREDICTED, PRICE_INPUTS, Inputs, Settings
+from listinglab.sources.workspace import measured_checkpoint
+
+# For subsampling, each cell's rows are dealt into this many lots, which trees draw as a whole.
+LOTS = 4
+
+CELL_FIGURES = {
+    "rows": "count(*)",
+    "price_sum": "sum(price_usd)",
+    "price_variance": "var_pop(price_usd)",
+    "price_min": "min(price_usd)",
+    "price_max": "max(price_usd)",
+    "log_sum": "sum(ln(price_usd))",
+    "log_variance": "var_pop(ln(price_usd))",
+}
+
+
+@dataclass(frozen=True)
+class Cells:
+    """A `table` with the `CELL_FIGURES` per group, combination of binned inputs and `lot`.
+
+    No model fitted on it has more than `count` cells, or about `most_values` values of a category.
+    """
+
+    table: DataFrame
+    inputs: Inputs
+    count: int
+    most_values: int
+
+    @classmethod
+    def of(
+        cls,
+        listings: DataFrame,
+        keys: Sequence[str],
+        candidates: Sequence[Settings],
+        inputs: Inputs = PRICE_INPUTS,
+    ) -> Cells:
+        """Summarize priced listings per `keys`, as finely as the `candidates` need."""
+        subsampled = any(settings.subsample_pct < 100 for settings in candidates)
+        lot = F.pmod(F.hash("id"), F.lit(LOTS)) if subsampled else F.lit(0)
+        figures = {name: F.expr(figure) for name, figure in CELL_FIGURES.items()}
+        binned = listings.withColumns({**inputs.bins(), "lot": lot})
+        place = dict.fromkeys([*keys, *inputs.names, "lot"])
+        table, found = measured_checkpoint(
+            binned.groupBy(*place).agg(*named(figures)),
+            values=F.array(*map(F.approx_count_distinct, inputs.categorical)),
+        )
+        return cls(table, inputs, found["rows"], max(found["values"], default=0))
+
+    def regrouped(self, table: DataFrame, inputs: Inputs | None = None) -> Cells:
+        """These cells as arranged in `table`: filtered, or repeated once per fold or variant."""
+        return replace(self, table=table, inputs=inputs or self.inputs)
+
+    def where(self, condition: Column) -> Cells:
+        return self.regrouped(self.table.where(condition))
+
+
+def cell_r2() -> Column:
+    """The aggregate R² in dollars of scored cells, equal to that of the rows behind them."""
+
+    def squares_around(price: str) -> Column:
+        return F.expr(f"sum(rows * (price_variance + pow(price_sum / rows - {price}, 2)))")
+
+    # Deviations are taken from the mean train price first, which keeps the sums small.
+    shift = F.expr(f"pow(sum(price_sum - rows * {NAIVE}), 2) / sum(rows)")
+    unexplained = F.try_divide(squares_around(PREDICTED), squares_around(NAIVE) - shift)
+    return F.when(F.min("price_min") < F.max("price_max"), 1 - unexplained)

@@ -8,7 +8,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from listinglab.functions.reshape import named
-from listinglab.models.spec import Inputs, Settings
+from listinglab.models.spec import NAIVE, Inputs, Settings
+from listinglab.operators.dictionary import dictionary_lookup, sorted_dictionary, with_codes
+from listinglab.sources.category_lists import in_code_order
 from listinglab.sources.workspace import new_folder
 
 # MLlib knows no missing values: a missing number lies below all others, and a missing category
@@ -18,75 +20,92 @@ NUMERIC_BINS = 256
 
 
 def boost_on_cluster(cells: DataFrame, inputs: Inputs, settings: Settings) -> DataFrame:
-    """One row with `base_score` and `nodes`, fitted to cell means weighted by their rows."""
-    slots = {name: F.zeroifnull(F.col(f"{name}_code") + 1) for name in inputs.categorical}
-    rows, label_sum, *last_slots = cells.agg(
-        F.sum("rows"), F.sum("label_sum"), *map(F.max, slots.values())
-    ).first()
-    base_score = label_sum / rows
-    arity = {name: max(2, last + 1) for name, last in zip(slots, last_slots)}
-
-    examples = cells.select(
-        (F.col("label_sum") / F.col("rows") - base_score).alias("label"),
-        "rows",
-        *(F.coalesce(n.name, F.lit(MISSING_NUMBER)).alias(n.name) for n in inputs.numeric),
-        *(
-            slot.alias(name, metadata={"ml_attr": {"type": "nominal", "num_vals": arity[name]}})
-            for name, slot in slots.items()
-        ),
-    )
-    columns = inputs.names
-    if settings.one_hot:
-        indicators = [f"{name}_indicators" for name in slots]
-        encoder = OneHotEncoder(inputCols=list(slots), outputCols=indicators, dropLast=False)
-        examples = encoder.fit(examples).transform(examples)
-        columns = [*(n.name for n in inputs.numeric), *indicators]
+    """One model row, fitted to the cells' mean labels weighted by their rows."""
+    rows, label_sum, price_sum = cells.groupBy().sum("rows", "label_sum", "price_sum").first()
+    dictionary = dictionary_lookup(sorted_dictionary(cells, [], inputs.categorical), [])
+    sizes = dict(dictionary.entries.groupBy("column_name").count().collect())
+    slots = {name: 1 + sizes.get(name, 1) for name in inputs.categorical}
     booster = GBTRegressor(
         weightCol="rows",
         maxIter=settings.n_trees,
         maxDepth=settings.max_depth,
-        maxBins=max(NUMERIC_BINS, *arity.values()),
+        maxBins=max(NUMERIC_BINS, *slots.values()),
         minWeightFractionPerNode=min(0.499, (settings.min_leaf_rows - 0.5) / rows),
         # MLlib steps along the gradient of the squared error, which is twice the residual.
         stepSize=settings.learning_rate / 2,
         subsamplingRate=settings.subsample_pct / 100,
         seed=settings.seed,
     )
-    model = booster.fit(VectorAssembler(inputCols=columns, outputCol="features").transform(examples))
-    nodes = _nodes(cells.sparkSession, model, inputs, arity, settings.one_hot)
-    return nodes.agg(
-        F.lit(base_score).alias("base_score"),
-        F.sort_array(F.collect_list(F.struct(*nodes.columns))).alias("nodes"),
-    )
+    coded = with_codes(cells, dictionary, inputs.categorical)
+    centred = coded.withColumn("label", F.col("label_sum") / F.col("rows") - label_sum / rows)
+    model = booster.fit(_as_vectors(centred, inputs, slots, settings.one_hot))
 
+    nodes = _saved_nodes(cells.sparkSession, model, _split_test(inputs, slots, settings.one_hot))
+    categories = dictionary.entries.agg(F.struct(*map(in_code_order, inputs.categorical)))
+    rest = {
+        "n_train": F.lit(rows).cast("bigint"),
+        NAIVE: price_sum / rows,
+        "base_score": label_sum / rows,
+        "categories": categories.scalar(),
+    }
+    listed = nodes.agg(F.sort_array(F.collect_list(F.struct("*"))).alias("nodes"))
+    return listed.select(*named(rest), "nodes")
+
+
+def _as_vectors(cells: DataFrame, inputs: Inputs, slots: dict, one_hot: bool) -> DataFrame:
+    """Rows of `label`, `rows` and `features`: the numbers first, then the categories."""
+
+    def slot(name: str) -> Column:
+        nominal = {"ml_attr": {"type": "nominal", "num_vals": slots[name]}}
+        return F.zeroifnull(F.col(f"{name}_code") + 1).alias(name, metadata=nominal)
+
+    numbers = (F.coalesce(name, F.lit(MISSING_NUMBER)).alias(name) for name in inputs.numeric_names)
+    examples, categories = cells.select("label", "rows", *numbers, *map(slot, slots)), list(slots)
+    if one_hot:
+        indicators = [f"{name}_indicators" for name in categories]
+        encoder = OneHotEncoder(inputCols=categories, outputCols=indicators, dropLast=False)
+        examples, categories = encoder.fit(examples).transform(examples), indicators
+    columns = [*inputs.numeric_names, *categories]
+    return VectorAssembler(inputCols=columns, outputCol="features").transform(examples)
 
-def _nodes(
-    spark: SparkSession, model: GBTRegressionModel, inputs: Inputs, arity: dict, one_hot: bool
-) -> DataFrame:
-    """The nodes of a saved MLlib model, in the layout that all models here share."""
-    folder = new_folder(spark)
-    model.save(folder)
-    saved = spark.read.parquet(f"{folder}/data").select("treeID", "nodeData.*")
+
+def _split_test(inputs: Inputs, slots: dict, one_hot: bool) -> Column:
+    """What an MLlib `split` tests in terms of the inputs, or null for a leaf."""
+
+    def test(name: str, threshold: Column | None, codes: Column | None, yes_is_left) -> Column:
+        return F.struct(
+            F.lit(name).alias("feature"),
+            F.lit(threshold).cast("double").alias("threshold"),
+            F.lit(codes).cast("array<int>").alias("codes"),
+            F.lit(yes_is_left).alias("yes_is_left"),
+        )
 
     index, left_values = F.col("split.featureIndex"), F.col("split.leftCategoriesOrThreshold")
-    tests, start = [], 0
-    for number in inputs.numeric:
-        test = _test(number.name, number.bin_end(F.get(left_values, 0)), F.lit(None), F.lit(True))
-        tests.append(F.when(index == start, test))
-        start += 1
-    for name, size in arity.items():
+    tests = [
+        F.when(index == place, test(number.name, number.bin_end(F.get(left_values, 0)), None, True))
+        for place, number in enumerate(inputs.numeric)
+    ]
+    start = len(tests)
+    for name, size in slots.items():
         every_slot, left = F.sequence(F.lit(0), F.lit(size - 1)), left_values.cast("array<int>")
         if one_hot:
             own = F.array(index - start)
             left = F.when(F.array_contains(left, 1), own).otherwise(F.array_except(every_slot, own))
         yes_is_left = ~F.array_contains(left, 0)
         yes_slots = F.when(yes_is_left, left).otherwise(F.array_except(every_slot, left))
-        test = _test(name, F.lit(None), F.transform(yes_slots, lambda slot: slot - 1), yes_is_left)
+        codes = F.transform(yes_slots, lambda slot: slot - 1)
         end = start + (size if one_hot else 1)
-        tests.append(F.when(index.between(start, end - 1), test))
+        tests.append(F.when(index.between(start, end - 1), test(name, None, codes, yes_is_left)))
         start = end
+    return F.coalesce(*tests)
+
 
-    is_leaf = F.col("test").isNull()
+def _saved_nodes(spark: SparkSession, model: GBTRegressionModel, test: Column) -> DataFrame:
+    """The nodes of an MLlib model, in the layout that all models here share."""
+    folder = new_folder(spark)
+    model.save(folder)
+    saved = spark.read.parquet(f"{folder}/data").select("treeID", "nodeData.*")
+    is_leaf = F.isnull("test")
     yes, no = (
         F.when(F.col("test.yes_is_left"), F.col(first)).when(~is_leaf, F.col(second))
         for first, second in (("leftChild", "rightChild"), ("rightChild", "leftChild"))
@@ -100,17 +119,8 @@ def _nodes(
         "codes": F.col("test.codes"),
         "yes_node": yes,
         "no_node": no,
-        "missing_node": F.when(F.col("test.codes").isNull(), yes).otherwise(no),
+        "missing_node": F.when(F.isnull("test.codes"), yes).otherwise(no),
         "leaf": F.when(is_leaf, F.col("prediction") * tree_weight),
         "rows": F.col("impurityStats")[0],
     }
-    return saved.withColumn("test", F.coalesce(*tests)).select(*named(layout))
-
-
-def _test(feature: str, threshold: Column, codes: Column, yes_is_left: Column) -> Column:
-    return F.struct(
-        F.lit(feature).alias("feature"),
-        threshold.cast("double").alias("threshold"),
-        codes.cast("array<int>").alias("codes"),
-        yes_is_left.alias("yes_is_left"),
-    )
+    return saved.withColumn("test", test).select(*named(layout))

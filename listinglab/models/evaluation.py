@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 
 from listinglab.functions.reshape import named
 from listinglab.functions.statistics import Errors
+from listinglab.models.cells import Cells, cell_r2
+from listinglab.models.fitting import fit_cells
 from listinglab.models.scoring import ModelSet
-from listinglab.operators.lookup import Lookup
+from listinglab.models.spec import NAIVE, PREDICTED, Settings
+from listinglab.operators.lookup import attach
 from listinglab.operators.splits import is_test, is_train
 
-PREDICTED, NAIVE = "predicted_price_usd", "naive_price_usd"
-
 # The metrics that every training run logs.
 RUN_METRICS = (
     "train_r2",
@@ -28,24 +29,15 @@ RUN_METRICS = (
 )
 
 
-def with_predicted_price(rows: DataFrame, models: ModelSet, labels: Sequence[str] = ()) -> DataFrame:
-    """Score with models of the logarithmic price, and add the price in dollars."""
-    return models.predict(rows, labels).withColumn(PREDICTED, F.exp("prediction"))
-
-
-def naive_prices(rows: DataFrame, keys: Sequence[str]) -> Lookup:
-    """Each group's `n_train` and mean train price."""
-    train = rows.where(is_train()).groupBy(*keys)
-    return Lookup.of(train.agg(F.count("*").alias("n_train"), F.avg("price_usd").alias(NAIVE)), keys)
-
-
 def with_naive_price(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add the rows' own `naive_prices`; groups without train rows are dropped."""
-    return naive_prices(rows, keys).join(rows, "inner")
+    """The test rows with their group's `n_train` and mean train price, if it has train rows."""
+    train = rows.where(is_train()).groupBy(*keys)
+    means = train.agg(F.count("*").alias("n_train"), F.avg("price_usd").alias(NAIVE))
+    return attach(rows.where(is_test()), means, keys, "inner")
 
 
 def run_scores(rows: DataFrame, models: ModelSet) -> DataFrame:
-    """`n_train`, `n_test` and the `RUN_METRICS` of each model, from rows with a `split`."""
+    """`n_test` and the `RUN_METRICS` of each model, from one pass over rows with a `split`."""
     errors = Errors.of(PREDICTED)
     train, test = errors.where(is_train()), errors.where(is_test())
     scores = {
@@ -57,10 +49,37 @@ def run_scores(rows: DataFrame, models: ModelSet) -> DataFrame:
         "test_mae": test.mae,
         "test_mape_pct": test.mape_pct,
         "naive_mean_mape_pct": Errors.of(NAIVE).where(is_test()).mape_pct,
-        "r2_gap": train.r2 - test.r2,
     }
-    scored = with_predicted_price(with_naive_price(rows, models.keys), models)
-    return scored.groupBy(*models.keys, "n_train").agg(*named(scores))
+    per_model = models.predict(rows).groupBy(*models.keys).agg(*named(scores))
+    return per_model.withColumn("r2_gap", F.col("train_r2") - F.col("test_r2"))
+
+
+def cross_validate(cells: Cells, keys: Sequence[str], candidates: Sequence[Settings]) -> DataFrame:
+    """Fit and judge every group, `candidate` and `fold` of cells that are in every fold.
+
+    Gives `n_train`, `n_valid`, the held-out `r2` and its spread over the folds, all without
+    reading the listings again.
+    """
+    models = fit_cells(cells.where(is_train()), [*keys, "fold"], candidates)
+    scores = (
+        models.predict_cells(cells.table.where(~is_train()))
+        .groupBy(*keys, "candidate", "fold", "n_train")
+        .agg(F.sum("rows").alias("n_valid"), cell_r2().alias("r2"))
+    )
+    return with_r2_spread(scores, [*keys, "candidate"])
+
+
+def with_candidate_prices(rows: DataFrame, cells: Cells, models: ModelSet) -> DataFrame:
+    """Repeat each row per `candidate` with its predicted price, given the `cells` of these rows.
+
+    Only the cells pass through the models, so many candidates cost little more than one.
+    """
+    place = [*models.keys, *cells.inputs.names]
+    prices = F.collect_list(F.struct("candidate", PREDICTED)).alias("_prices")
+    scored = models.predict_cells(cells.table.select(*place).distinct())
+    per_cell = scored.groupBy(*place, "n_train", NAIVE).agg(prices)
+    priced = attach(rows.withColumns(cells.inputs.bins()), per_cell, place, "inner")
+    return priced.select("*", F.inline("_prices")).drop("_prices")
 
 
 def with_r2_spread(scores: DataFrame, keys: Sequence[str]) -> DataFrame:

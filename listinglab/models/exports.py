@@ -8,20 +8,20 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from listinglab.functions.reshape import named
 from listinglab.functions.statistics import PARITY_TOLERANCE, is_close
 from listinglab.market import CATEGORICAL_FEATURES, MODELLED_OPERATIONS
-from listinglab.models.scoring import MODEL_COLUMNS, ModelSet
-from listinglab.operators.dictionary import dictionary_lookup, sorted_dictionary
+from listinglab.models.scoring import ModelSet
+from listinglab.operators.dictionary import dictionary_lookup, listed_dictionary, sorted_dictionary
 from listinglab.operators.lookup import Lookup
 from listinglab.operators.splits import is_test, is_train
 from listinglab.reporting import report
 from listinglab.sources.category_lists import CategoryLists
 from listinglab.sources.schemas import SERVED_MODELS, ddl
 from listinglab.sources.tables import Table
-from listinglab.sources.workspace import checkpoint
 
 KEYS = ["operation_type"]
-EXPORTED_MODEL = {name: SERVED_MODELS[name] for name in (*KEYS, "version", *MODEL_COLUMNS)}
+EXPORTED_MODEL = {name: SERVED_MODELS[name] for name in (*KEYS, "version", "base_score", "nodes")}
 
 
 class ParityError(RuntimeError):
@@ -29,66 +29,68 @@ class ParityError(RuntimeError):
 
 
 class Exports:
-    """A folder of exports. One is in service once its type's category lists name it."""
+    """The folder `exports`. An export is in service once its type's category lists name it."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        schema = ddl({**EXPORTED_MODEL, "export_id": "string"})
-        self.models = Table(spark, f"{folder}/exports/models", schema)
-        self.lists = {
-            operation: CategoryLists(spark, f"{folder}/exports/{operation.lower()}_categories")
-            for operation in MODELLED_OPERATIONS
-        }
+        home = f"{folder}/exports"
+        self.models = Table(spark, f"{home}/models", ddl({**EXPORTED_MODEL, "export_id": "string"}))
+        self.checks = Table(spark, f"{home}/checks")
+        self.lists = [CategoryLists(spark, home, operation) for operation in MODELLED_OPERATIONS]
+
+    def has(self, export_id: str) -> bool:
+        """Whether this export has gone into service for every operation type."""
+        return all(lists.table.has(export_id) for lists in self.lists)
 
     def publish(
-        self, models: ModelSet, rows: DataFrame, tolerance: float = PARITY_TOLERANCE
+        self,
+        models: ModelSet,
+        rows: DataFrame,
+        tolerance: float = PARITY_TOLERANCE,
+        export_id: str | None = None,
     ) -> DataFrame:
         """Export the models and put each into service if it matches on the test `rows`.
 
         Returns both predictions for each test row. Raises `ParityError` on any mismatch, and the
         earlier export of that type then stays in service.
         """
-        export_id = uuid.uuid4().hex
+        export_id = export_id or uuid.uuid4().hex
         entries = sorted_dictionary(rows.where(is_train()), KEYS, CATEGORICAL_FEATURES)
         dictionary = dictionary_lookup(entries, KEYS)
-        self.models.append(_recode(models, dictionary).withColumn("export_id", F.lit(export_id)))
-        reloaded = self.models.read().where(F.col("export_id") == export_id)
-        exported = ModelSet(reloaded.drop("export_id"), dictionary)
-        compared = checkpoint(_compare(rows.where(is_test()), models, exported, tolerance))
-
-        checks = compared.groupBy(*KEYS).agg(
-            F.count("*").alias("rows"),
-            F.count_if(~F.col("matches")).alias("mismatches"),
-            F.max(F.abs(compared.log_prediction - compared.exported_log_prediction)).alias(
-                "max_abs_diff"
-            ),
+        recoded = _recoded(models, dictionary).withColumn("export_id", F.lit(export_id))
+        self.models.append(recoded, export_id)
+
+        reloaded = self.models.read().where(F.col("export_id") == export_id).drop("export_id")
+        exported = ModelSet(reloaded, dictionary=dictionary)
+        checks = self.checks.replace(
+            _compare(rows.where(is_test()), models, exported, tolerance),
+            **{name: _check_of(name) for name in exported.labels("operation_type")},
         )
-        for check in exported.trees.select(*KEYS).join(checks, KEYS, "left").collect():
-            report("export_check", **check.asDict())
-            if check.mismatches:
-                raise ParityError(f"{check.mismatches} mismatches for {check.operation_type}")
-            own = dictionary.entries.where(F.col("operation_type") == check.operation_type)
-            self.lists[check.operation_type].write(own, export_id)
-        return compared
+        failed = []
+        for lists in self.lists:
+            if check := checks.get(lists.operation):
+                report("export_check", operation_type=lists.operation, **check.asDict())
+                if check.mismatches:
+                    failed.append(lists.operation)
+                else:
+                    lists.write(dictionary.entries, export_id)
+        if failed:
+            raise ParityError(f"the exports for {failed} differ, see {self.checks.path}")
+        return self.checks.read()
 
     def load(self) -> ModelSet:
         """The exports in service, labelled with their `version`."""
-        entries = reduce(
-            DataFrame.unionByName,
-            (
-                lists.read().withColumn("operation_type", F.lit(operation))
-                for operation, lists in self.lists.items()
-            ),
-        )
-        named = entries.select(*KEYS, "export_id").distinct()
-        trees = self.models.read().join(named, [*KEYS, "export_id"], "left_semi")
-        return ModelSet(trees.drop("export_id"), dictionary_lookup(entries, KEYS))
+        entries = reduce(DataFrame.unionByName, (lists.read() for lists in self.lists))
+        in_service = entries.select(*KEYS, "export_id").distinct()
+        trees = self.models.read().join(in_service, [*KEYS, "export_id"], "left_semi")
+        return ModelSet(trees.drop("export_id"), dictionary=dictionary_lookup(entries, KEYS))
 
 
-def _recode(models: ModelSet, dictionary: Lookup) -> DataFrame:
+def _recoded(models: ModelSet, dictionary: Lookup) -> DataFrame:
     """The trees over the dictionary's codes, with 32-bit leaves and without train counts."""
-    own = models.dictionary.part(models.dictionary.entries.withColumnRenamed("code", "own_code"))
+    lists = {name: f"categories.{name}" for name in CATEGORICAL_FEATURES}
+    own = listed_dictionary(models.trees, KEYS, lists).withColumnRenamed("code", "own_code")
     pair = F.struct(F.concat_ws(":", "column_name", "own_code"), "code")
-    translation = own.join(dictionary.entries, "inner").groupBy(*KEYS)
+    translation = dictionary.join(own, "inner").groupBy(*KEYS)
     translation = translation.agg(F.map_from_entries(F.collect_list(pair)).alias("new_code"))
 
     def recoded(node: Column) -> Column:
@@ -96,7 +98,7 @@ def _recode(models: ModelSet, dictionary: Lookup) -> DataFrame:
             node["codes"], lambda code: F.col("new_code")[F.concat_ws(":", node["feature"], code)]
         )
         return (
-            node.withField("codes", F.sort_array(F.array_compact(codes)))
+            node.withField("codes", F.array_compact(codes))
             .withField("leaf", node["leaf"].cast("float").cast("double"))
             .dropFields("rows")
         )
@@ -105,9 +107,9 @@ def _recode(models: ModelSet, dictionary: Lookup) -> DataFrame:
     return trees.withColumn("nodes", F.transform("nodes", recoded)).select(*EXPORTED_MODEL)
 
 
-def _compare(rows: DataFrame, original: ModelSet, exported: ModelSet, tolerance: float) -> DataFrame:
-    inputs = ["id", *KEYS, *original.inputs.names]
-    first = original.predict(rows).select(*inputs, F.col("prediction").alias("log_prediction"))
+def _compare(rows: DataFrame, saved: ModelSet, exported: ModelSet, tolerance: float) -> DataFrame:
+    inputs = ["id", *KEYS, *saved.inputs.names]
+    first = saved.predict(rows).select(*inputs, F.col("prediction").alias("log_prediction"))
     return exported.predict(first).select(
         "id",
         *KEYS,
@@ -116,3 +118,14 @@ def _compare(rows: DataFrame, original: ModelSet, exported: ModelSet, tolerance:
         F.col("prediction").alias("exported_log_prediction"),
         is_close(F.col("log_prediction"), F.col("prediction"), tolerance).alias("matches"),
     )
+
+
+def _check_of(operation: str) -> Column:
+    own = F.col("operation_type") == operation
+    difference = F.abs(F.col("log_prediction") - F.col("exported_log_prediction"))
+    figures = {
+        "rows": F.count_if(own),
+        "mismatches": F.count_if(own & ~F.col("matches")),
+        "max_abs_diff": F.max(F.when(own, difference)),
+    }
+    return F.struct(*named(figures))

@@ -1,9 +1,7 @@
-"""Fitting one boosted model per group and candidate setting, from one pass over the rows.
+"""Fitting one boosted model per group and candidate setting, all side by side.
 
-Spark reduces the rows to cells: per group and combination of binned inputs, the number of rows
-and the sum of their labels. That is all squared-error boosting needs, and for a few inputs its
-size depends on the bins, not on the rows. Each model whose cells are verified to be few is then
-fitted by one task, all such models side by side; any other is fitted across the cluster by MLlib.
+Spark deals the cells out by model. A model whose cells are verified to be few is fitted by one
+task; any other is fitted across the cluster by MLlib.
 """
 
 from __future__ import annotations
@@ -14,130 +12,105 @@ from functools import reduce
 from operator import and_
 from types import SimpleNamespace
 
-import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from listinglab.functions.reshape import named
+from listinglab.functions.reshape import rows_of
 from listinglab.models import histogram_boosting
+from listinglab.models.cells import Cells
 from listinglab.models.cluster_boosting import boost_on_cluster
-from listinglab.models.forest import as_matrix
 from listinglab.models.histogram_boosting import boost
 from listinglab.models.scoring import ModelSet
-from listinglab.models.spec import FITTED_MODEL, PRICE_INPUTS, Inputs, Settings
-from listinglab.operators.dictionary import (
-    ENTRY_KEYS,
-    category_values,
-    dictionary_lookup,
-    with_codes,
-)
-from listinglab.operators.lookup import Lookup
-from listinglab.operators.ordering import top_rows
+from listinglab.models.spec import NAIVE, PRICE_INPUTS, Inputs, Settings
+from listinglab.operators.dictionary import frequent_values, with_codes
 from listinglab.session import CELLS_PER_TASK, spread
-from listinglab.sources.workspace import checkpoint, measured_checkpoint
+from listinglab.sources.workspace import checkpoint
 
+# The code travels with the task, so executors need only numpy and pyarrow.
 cloudpickle.register_pickle_by_value(histogram_boosting)
 
 # A model tells this many values of a category apart. Rows with a rarer value still train it,
 # together with the missing values, so a model's size does not grow with the data.
 MAX_CATEGORIES = 1_000
 
-# For subsampling, each cell's rows are dealt into this many lots, which trees draw as a whole.
-LOTS = 4
+TOTALS = ("rows", "label_sum", "price_sum")
 
 
 def fit(
-    rows: DataFrame,
+    listings: DataFrame,
     keys: Sequence[str] = ("operation_type",),
     candidates: Sequence[Settings] = (Settings(),),
     inputs: Inputs = PRICE_INPUTS,
-    label: Column | None = None,
 ) -> ModelSet:
-    """Fit `label`, by default ln(price_usd), per group; models are labelled with `candidate`."""
-    return fit_cells(summarize(rows, keys, candidates, inputs, label), keys, candidates, inputs)
-
-
-def summarize(
-    rows: DataFrame,
-    keys: Sequence[str],
-    candidates: Sequence[Settings] = (Settings(),),
-    inputs: Inputs = PRICE_INPUTS,
-    label: Column | None = None,
-    **figures: Column,
-) -> DataFrame:
-    """The cells of each group. They add up, so overlapping train sets can be made from them."""
-    label = F.log("price_usd") if label is None else label
-    subsampled = any(settings.subsample_pct < 100 for settings in candidates)
-    lot = F.pmod(F.hash("id"), F.lit(LOTS)) if subsampled else F.lit(0)
-    cells = rows.groupBy(*keys, *inputs.binned(), lot.alias("lot"))
-    totals = {"rows": F.count(label), "label_sum": F.sum(label), **figures}
-    return cells.agg(*named(totals)).where(F.col("rows") > 0)
+    """Fit ln(price_usd) per group and candidate, from one pass over the priced `listings`."""
+    return fit_cells(Cells.of(listings, keys, candidates, inputs), keys, candidates)
 
 
 def fit_cells(
-    cells: DataFrame,
-    keys: Sequence[str],
-    candidates: Sequence[Settings] = (Settings(),),
-    inputs: Inputs = PRICE_INPUTS,
+    cells: Cells, keys: Sequence[str], candidates: Sequence[Settings], label_sum: str = "log_sum"
 ) -> ModelSet:
-    """Like `fit`, from the output of `summarize`."""
-    limit = CELLS_PER_TASK.of(cells.sparkSession)
-    cells, size = measured_checkpoint(cells)
-    dictionary = _frequent_values(cells, keys, inputs.categorical)
-    coded = (
-        with_codes(cells, dictionary, inputs.categorical)
-        .groupBy(*keys, *inputs.encoded_names, "lot")
-        .agg(F.sum("rows").alias("rows"), F.sum("label_sum").alias("label_sum"))
-    )
+    """Fit the label that `label_sum` adds up, per group of `cells` and candidate.
+
+    Each model is labelled with its `candidate` number, its `n_train` rows and their mean price.
+    """
+    inputs, limit = cells.inputs, CELLS_PER_TASK.of(cells.table.sparkSession)
+    table = cells.table.withColumn("label_sum", F.col(label_sum))
+    # The number of values is an estimate, hence the wide margin.
+    if cells.most_values > MAX_CATEGORIES / 2:
+        table = _pool_rare_values(table, keys, inputs.categorical)
     on_cluster = []
-    if size["rows"] > limit:
-        coded = checkpoint(coded)
-        large = Lookup.of(coded.groupBy(*keys).count().where(F.col("count") > limit), keys)
-        for group in large.entries.select(*keys).collect():
-            on_cluster += _fit_on_cluster(coded, group.asDict(), candidates, inputs)
-        coded = large.join(coded, "left_anti")
-    trees = reduce(DataFrame.unionByName, on_cluster, _fit_in_tasks(coded, keys, candidates, inputs))
-    return ModelSet(trees, dictionary, keys, inputs)
+    if cells.count > limit:
+        table = checkpoint(_added_up(table, keys, inputs))
+        large = table.groupBy(*keys).count().where(F.col("count") > limit)
+        for group in large.collect():
+            labels = {key: F.lit(group[key]).cast(table.schema[key].dataType) for key in keys}
+            is_own = reduce(and_, (F.col(key).eqNullSafe(labels[key]) for key in keys), F.lit(True))
+            for number, settings in enumerate(candidates):
+                model = boost_on_cluster(table.where(is_own), inputs, settings)
+                on_cluster.append(model.withColumns({**labels, "candidate": F.lit(number)}))
+            table = table.where(~is_own)
+    in_tasks = _fit_in_tasks(table, keys, candidates, inputs)
+    return ModelSet(reduce(DataFrame.unionByName, on_cluster, in_tasks), keys, inputs)
+
 
+def _pool_rare_values(cells: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    frequent = frequent_values(cells, keys, columns, "rows", MAX_CATEGORIES)
+    kept = {name: F.when(F.isnotnull(f"{name}_code"), F.col(name)) for name in columns}
+    return with_codes(cells, frequent, columns).withColumns(kept)
 
-def _frequent_values(cells: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> Lookup:
-    counts = cells.select(*keys, "rows", category_values(columns)).dropna(subset="value")
-    counts = counts.groupBy(*keys, *ENTRY_KEYS).agg(F.sum("rows").alias("rows"))
-    ranked = top_rows(counts, [*keys, "column_name"], [F.desc("rows"), "value"], MAX_CATEGORIES)
-    return dictionary_lookup(ranked.withColumn("code", F.col("position") - 1), keys)
+
+def _added_up(cells: DataFrame, keys: Sequence[str], inputs: Inputs) -> DataFrame:
+    totals = (F.sum(name).alias(name) for name in TOTALS)
+    return cells.groupBy(*keys, *inputs.names, "lot").agg(*totals)
 
 
 def _fit_in_tasks(
     cells: DataFrame, keys: Sequence[str], candidates: Sequence[Settings], inputs: Inputs
 ) -> DataFrame:
-    model_keys, names, columns = [*keys, "candidate"], inputs.names, inputs.encoded_names
-    is_category = np.isin(names, inputs.categorical)
+    model_keys = [*keys, "candidate"]
+    numeric, categorical = inputs.numeric_names, inputs.categorical
     plain_settings = [SimpleNamespace(**asdict(settings)) for settings in candidates]
 
     def fit_one(group: pa.Table) -> pa.Table:
-        group = group.sort_by([(name, "ascending") for name in (*columns, "lot")])
-        settings = plain_settings[group["candidate"][0].as_py()]
-        rows, label_sums = as_matrix([group["rows"], group["label_sum"]])
-        values = as_matrix([group[name] for name in columns])
-        model = boost(values, rows, label_sums, names, is_category, settings)
-        return pa.table({**{key: group[key][:1] for key in model_keys}, **model})
-
-    tasks = cells.withColumn("candidate", F.explode(F.lit(list(range(len(candidates))))))
-    schema = f"{tasks.select(*model_keys).schema.toNullable().toDDL()}, {FITTED_MODEL}"
+        # A fixed order of the cells makes the random draws, and so the model, reproducible.
+        group = group.sort_by([(name, "ascending") for name in (*numeric, *categorical, "lot")])
+        model = boost(group, numeric, categorical, plain_settings[group["candidate"][0].as_py()])
+        n_train, prices = (pc.sum(group[name]).as_py() for name in ("rows", "price_sum"))
+        labels = {key: group[key][:1] for key in model_keys}
+        return pa.table({**labels, "n_train": [n_train], NAIVE: [prices / n_train], **model})
+
+    each_candidate = rows_of(
+        {"candidate": number, "_draws_lots": settings.subsample_pct < 100}
+        for number, settings in enumerate(candidates)
+    )
+    dealt = cells.select("*", each_candidate).withColumn("lot", F.expr("if(_draws_lots, lot, 0)"))
     # The partitions are set by hand: the cells are few bytes but much work, and adaptive
     # execution would merge them into one task.
-    spread_out = tasks.repartition(spread(cells.sparkSession), *model_keys)
-    return spread_out.groupBy(*model_keys).applyInArrow(fit_one, schema)
-
-
-def _fit_on_cluster(
-    cells: DataFrame, group: dict, candidates: Sequence[Settings], inputs: Inputs
-) -> list[DataFrame]:
-    keys = {key: F.lit(value).cast(cells.schema[key].dataType) for key, value in group.items()}
-    own = cells.where(reduce(and_, (value.eqNullSafe(F.col(key)) for key, value in keys.items())))
-    return [
-        boost_on_cluster(own, inputs, settings).withColumns({**keys, "candidate": F.lit(index)})
-        for index, settings in enumerate(candidates)
-    ]
+    dealt = dealt.repartition(spread(cells.sparkSession), *model_keys)
+    kinds = dict(dealt.dtypes)
+    labels = ", ".join(f"{key} {kinds[key]}" for key in model_keys)
+    schema = f"{labels}, n_train bigint, {NAIVE} double, {inputs.model_schema}"
+    return _added_up(dealt, model_keys, inputs).groupBy(*model_keys).applyInArrow(fit_one, schema)

@@ -1,4 +1,4 @@
-"""Walking one model's trees for a batch of encoded rows, inside a Spark task."""
+"""Walking one model's trees for an Arrow batch of rows, inside a Spark task."""
 
 from __future__ import annotations
 
@@ -12,63 +12,56 @@ import pyarrow.compute as pc
 MAX_REMEMBERED_CELLS = 2**18
 
 
-def as_matrix(columns: Sequence[pa.Array]) -> np.ndarray:
-    """One array row per column, with NaN for null."""
-    return np.stack([c.cast(pa.float64()).to_numpy(zero_copy_only=False) for c in columns])
-
-
 class Forest:
     """A model as a table `step[node, bin]` of next nodes, in which leaves lead to themselves.
 
-    A feature's bins are the classes of values that no node tells apart; the last is 'missing'.
+    A feature's `marks` are the thresholds or codes that its nodes name. They divide its values
+    into bins that no node tells apart; the last bin holds the missing values.
     """
 
-    def __init__(self, base_score: float, nodes: pa.StructArray, names: Sequence[str], is_category):
-        def field(name: str) -> np.ndarray:
-            return nodes.field(name).to_numpy(zero_copy_only=False)
+    def __init__(self, model: pa.StructScalar, numeric: Sequence[str], categorical: Sequence[str]):
+        self.names = [*numeric, *categorical]
+        self.is_category = [name in categorical for name in self.names]
+        self.base_score, self.nodes = model["base_score"].as_py(), model["nodes"].values
+        self.categories = dict(model.get("categories", {}))
+        self.leaf, self.roots = self.field("leaf"), np.flatnonzero(self.field("node") == 0)
 
-        self.nodes, self.base_score, self.is_category = nodes, base_score, is_category
-        self.leaf, self.roots = field("leaf"), np.flatnonzero(field("node") == 0)
-        tested = pc.index_in(nodes.field("feature"), pa.array(names))
-        if tested.null_count != nodes.field("feature").null_count:
-            raise ValueError(f"the model tests a feature that is not among {names}")
+        tested = pc.index_in(self.nodes.field("feature"), pa.array(self.names))
+        if tested.null_count != self.nodes.field("feature").null_count:
+            raise ValueError(f"the model tests a feature that is not among {self.names}")
         self.feature = tested.fill_null(-1).to_numpy().astype(np.intp)
+        self.yes, self.no, missing = map(self._children, ("yes_node", "no_node", "missing_node"))
 
-        tree_start = field("tree").astype(np.int64) << 32
-        by_address = np.argsort(tree_start + field("node"))
-        addresses = (tree_start + field("node"))[by_address]
-
-        def children(name: str) -> np.ndarray:
-            child = pc.coalesce(*map(nodes.field, (name, "no_node", "node"))).to_numpy()
-            return by_address.take(addresses.searchsorted(tree_start + child), mode="clip")
-
-        self.yes, self.no, missing = map(children, ("yes_node", "no_node", "missing_node"))
-        tests = [self._tests_of(index) for index in range(len(names))]
-        self.marks = [marks for _, marks, _ in tests]
+        self.marks, answers = zip(*map(self._answers, range(len(self.names))))
         self.shape = [len(marks) + 2 for marks in self.marks]
-        self.step = np.repeat(np.arange(len(nodes), dtype=np.int32)[:, None], max(self.shape), 1)
-        for (at, _, passes), bins in zip(tests, self.shape):
-            self.step[at, : bins - 1] = np.where(passes, self.yes[at, None], self.no[at, None])
+        self.step = np.arange(len(self.nodes), dtype=np.int32)[:, None].repeat(max(self.shape), 1)
+        for index, (says_yes, bins) in enumerate(zip(answers, self.shape)):
+            at = self.feature == index
+            self.step[at, : bins - 1] = np.where(says_yes, self.yes[at, None], self.no[at, None])
             self.step[at, bins - 1] = missing[at]
         cells = math.prod(self.shape)
         self.remembered = np.full(cells, np.nan) if cells <= MAX_REMEMBERED_CELLS else None
 
-    def _tests_of(self, feature: int):
-        """The nodes that test a feature, the thresholds or codes they name, and who passes."""
-        at = np.flatnonzero(self.feature == feature)
-        if self.is_category[feature]:
-            lists = self.nodes.field("codes").take(at)
-            marks, member = np.unique(as_matrix([lists.flatten()])[0], return_inverse=True)
-            passes = np.zeros((len(at), len(marks) + 1), bool)
-            passes[lists.value_parent_indices().to_numpy(), member] = True
-            return at, marks, passes
-        thresholds = as_matrix([self.nodes.field("threshold")])[0]
-        marks, rank = np.unique(thresholds[at], return_inverse=True)
-        return at, marks, np.arange(len(marks) + 1) <= rank[:, None]
-
-    def predict(self, values: np.ndarray) -> np.ndarray:
+    def field(self, name: str) -> np.ndarray:
+        return self.nodes.field(name).to_numpy(zero_copy_only=False)
+
+    def bins(self, columns: Sequence[pa.Array]) -> np.ndarray:
+        """The rows' bins, one array row per feature. A model without lists is given codes."""
+        bins = []
+        for name, column, marks, is_category in zip(
+            self.names, columns, self.marks, self.is_category
+        ):
+            if name in self.categories:
+                column = pc.index_in(column, self.categories[name].values)
+            values = column.cast(pa.float64()).to_numpy(zero_copy_only=False)
+            place = marks.searchsorted(values, side="right")
+            if is_category:
+                place = np.where(np.r_[np.nan, marks][place] == values, place - 1, len(marks))
+            bins.append(np.where(np.isnan(values), len(marks) + 1, place))
+        return np.stack(bins)
+
+    def predict(self, bins: np.ndarray) -> np.ndarray:
         """Each row's prediction. A cell of bins is walked once, however many rows fall into it."""
-        bins = self._bins(values)
         if self.remembered is None:
             return self.base_score + self._leaves(bins).sum(axis=1)
         cell = np.ravel_multi_index(bins, self.shape)
@@ -77,53 +70,34 @@ class Forest:
         self.remembered[new] = self.base_score + leaves.sum(axis=1)
         return self.remembered[cell]
 
-    def stages(self, values: np.ndarray) -> np.ndarray:
+    def stages(self, bins: np.ndarray) -> np.ndarray:
         """Each row's predictions after 0, 1, 2, ... trees."""
-        leaves = self._leaves(self._bins(values))
-        return self.base_score + np.pad(leaves, ((0, 0), (1, 0))).cumsum(axis=1)
-
-    def contributions(self, values: np.ndarray) -> np.ndarray:
-        """Each row's exact Shapley value per feature; absent features follow the train rows.
-
-        A leaf is a product game of the features on its path, whose Shapley values are integrals
-        of a polynomial (Owen, 1972) that a few Gauss points give exactly.
-        """
-        bins, shares = self._bins(values), np.zeros(values.shape)
-        rules = [np.polynomial.legendre.leggauss(1 + size // 2) for size in range(len(values))]
-        train_rows = self.nodes.field("rows").to_numpy()
-
-        def descend(node: int, path: dict) -> None:
-            feature = self.feature[node]
-            if feature >= 0:
-                follows, odds = path.get(feature, (True, 1.0))
-                taken = self.step[node].take(bins[feature])
-                for child in (self.yes[node], self.no[node]):
-                    branch = follows & (taken == child), odds * train_rows[child] / train_rows[node]
-                    descend(child, {**path, feature: branch})
-            elif path:
-                points, weights = rules[len(path) - 1]
-                known = (points[:, None] + 1) / 2
-                mixed = [known * follows + (1 - known) * odds for follows, odds in path.values()]
-                whole = self.leaf[node] * weights[:, None] / 2 * math.prod(mixed)
-                for (tested, (follows, odds)), own in zip(path.items(), mixed):
-                    shares[tested] += (follows - odds) * (whole / own).sum(axis=0)
-
-        for root in self.roots:
-            descend(root, {})
-        return shares.T
-
-    def _bins(self, values: np.ndarray) -> np.ndarray:
-        bins = []
-        for value, marks, is_category in zip(values, self.marks, self.is_category):
-            place = marks.searchsorted(value, side="right")
-            if is_category:
-                place = np.where(np.r_[np.nan, marks][place] == value, place - 1, len(marks))
-            bins.append(np.where(np.isnan(value), len(marks) + 1, place))
-        return np.stack(bins)
+        return self.base_score + np.pad(self._leaves(bins), ((0, 0), (1, 0))).cumsum(axis=1)
 
     def _leaves(self, bins: np.ndarray) -> np.ndarray:
-        rows, width = bins.shape[1], self.step.shape[1]
+        """The leaf value that each row reaches in each tree."""
+        rows, width = bins.shape[1], np.intp(self.step.shape[1])
         at, row = np.tile(self.roots, (rows, 1)), np.arange(rows)[:, None]
         while ((feature := self.feature.take(at)) >= 0).any():
-            at = self.step.take(bins.take(feature * rows + row) + at * np.intp(width))
+            at = self.step.take(at * width + bins.take(feature * rows + row))
         return self.leaf.take(at)
+
+    def _children(self, branch: str) -> np.ndarray:
+        """Where in `nodes` each node's child on this branch lies; a leaf is its own child."""
+        tree_start = self.field("tree").astype(np.int64) << 32
+        addresses = tree_start + self.field("node")
+        order = addresses.argsort()
+        child = pc.coalesce(*map(self.nodes.field, (branch, "no_node", "node"))).to_numpy()
+        return order.take(addresses[order].searchsorted(tree_start + child), mode="clip")
+
+    def _answers(self, feature: int) -> tuple[np.ndarray, np.ndarray]:
+        """A feature's marks, and for each node that tests it the bins that take its yes branch."""
+        at = np.flatnonzero(self.feature == feature)
+        if self.is_category[feature]:
+            lists = self.nodes.field("codes").take(at)
+            codes, member = np.unique(lists.flatten().to_numpy(False), return_inverse=True)
+            says_yes = np.zeros((len(at), len(codes) + 1), bool)
+            says_yes[lists.value_parent_indices().to_numpy(), member] = True
+            return codes, says_yes
+        thresholds, rank = np.unique(self.field("threshold")[at], return_inverse=True)
+        return thresholds, np.arange(len(thresholds) + 1) <= rank[:, None]

@@ -1,7 +1,7 @@
-"""The task that turns one model's histogram into trees.
+"""The task that turns one model's histogram into trees: least-squares boosting (Friedman, 2001).
 
-Its input is not rows but cells: per combination of bins, the number of rows and their label sum.
-For squared error these give exactly the trees that the rows themselves would give.
+Its input is not rows but cells: per combination of bins, the number of `rows` and their
+`label_sum`. These give exactly the trees that the rows themselves would give.
 """
 
 from __future__ import annotations
@@ -10,106 +10,159 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 # Added to a leaf's row count, which shrinks the values of small leaves.
 LEAF_PENALTY = 1.0
 MIN_GAIN = 1e-9
 
+NODE = pa.struct(
+    {
+        "tree": pa.int32(),
+        "node": pa.int32(),
+        "feature": pa.string(),
+        "threshold": pa.float64(),
+        "codes": pa.list_(pa.int32()),
+        "yes_node": pa.int32(),
+        "no_node": pa.int32(),
+        "missing_node": pa.int32(),
+        "leaf": pa.float64(),
+        "rows": pa.float64(),
+    }
+)
+
 
-def boost(values, rows, label_sums, names: Sequence[str], is_category, settings) -> dict:
-    """Fit one model to cells with the feature `values` (one array row each, NaN if missing)."""
-    # Bin 0 of every feature holds the missing values.
-    padded = np.c_[np.full(len(values), -np.inf), np.where(np.isnan(values), -np.inf, values)]
-    distinct, bins = zip(*(np.unique(feature, return_inverse=True) for feature in padded))
-    bins, width = np.stack(bins)[:, 1:].copy(), max(map(len, distinct))
-    bin_values = np.stack([np.pad(known, (0, width - len(known))) for known in distinct])
+def boost(cells: pa.Table, numeric: Sequence[str], categorical: Sequence[str], settings) -> dict:
+    """Fit one model under the given `Settings`, and return the columns of its table row."""
+    category = _Indicators if settings.one_hot else _Category
+    categories = [category(name, cells[name]) for name in categorical]
+    features = [*(_Number(name, cells[name]) for name in numeric), *categories]
+    rows, label_sums = cells["rows"].to_numpy().astype(float), cells["label_sum"].to_numpy()
 
     base_score = label_sums.sum() / rows.sum()
     residuals = label_sums - base_score * rows
-    random, levels = np.random.default_rng(settings.seed), []
+    random, nodes = np.random.default_rng(settings.seed), []
     for tree in range(settings.n_trees):
         drawn = random.random(len(rows)) < settings.subsample_pct / 100
-        grown, fitted = _grow(bins, width, rows * drawn, residuals * drawn, is_category, settings)
+        grown, fitted = _grow(features, rows * drawn, residuals * drawn, settings)
         residuals = residuals - fitted * rows
-        levels += [(np.full(len(level[0]), tree), *level) for level in grown]
-    nodes = _as_nodes(*map(np.concatenate, zip(*levels)), bin_values, names, is_category)
-    return {"base_score": [base_score], "nodes": pa.ListArray.from_arrays([0, len(nodes)], nodes)}
+        nodes += [{"tree": tree, **node} for node in grown]
+    lists = {each.name: each.values.to_pylist() for each in categories}
+    return {
+        "base_score": [base_score],
+        "categories": pa.array([lists], pa.struct(dict.fromkeys(lists, pa.list_(pa.string())))),
+        "nodes": pa.array([nodes], pa.list_(NODE)),
+    }
+
 
+def _grow(features: list, rows: np.ndarray, residuals: np.ndarray, settings) -> tuple:
+    """Grow one tree level by level. Returns its nodes and each cell's leaf value.
 
-def _grow(bins, width, rows, residuals, is_category, settings):
-    """Grow one tree level by level. Returns each level's nodes, and each cell's leaf value."""
-    features, cells = bins.shape
-    weights = np.tile(rows, features), np.tile(residuals, features)
-    places, cell = bins + width * np.arange(features)[:, None], np.arange(cells)
-    slot, alive, levels = np.zeros(cells, np.intp), np.array([True]), []
+    Node i has the children 2i + 1 and 2i + 2. `slot` is each cell's place among the nodes of the
+    current level. The cells of a leaf stay together on the levels below, so its value stands.
+    """
+    slot, growing, nodes = np.zeros(len(rows), np.intp), [0], []
     for depth in range(settings.max_depth + 1):
         slots = 2**depth
-        if depth < settings.max_depth:
-            index, shape = (places + slot * (features * width)).ravel(), (slots, features, width)
-            counts, sums = (np.bincount(index, w, np.prod(shape)).reshape(shape) for w in weights)
-            feature, goes_yes = _best_splits(counts, sums, is_category, settings)
-            count, total = counts[:, 0].sum(axis=1), sums[:, 0].sum(axis=1)
-            slot = 2 * slot + ~goes_yes.take(slot * width + bins.take(feature[slot] * cells + cell))
-        else:
-            feature, goes_yes = np.full(slots, -1), np.zeros((slots, width), bool)
-            count, total = (np.bincount(slot, w, slots) for w in (rows, residuals))
+        count, total = (np.bincount(slot, weights, slots) for weights in (rows, residuals))
         leaf = settings.learning_rate * total / (count + LEAF_PENALTY)
-        node = slots - 1 + np.arange(slots)
-        levels.append([part[alive] for part in (node, feature, goes_yes, leaf, count)])
-        alive = np.repeat(alive & (feature >= 0), 2)
-    return levels, leaf[slot]
-
-
-def _best_splits(counts, sums, is_category, settings):
-    """Per node, the feature to test (-1 for none) and which of its bins take the yes branch."""
-    slots, _, width = counts.shape
-    is_single = is_category & settings.one_hot
-    # The best set of categories is a prefix of them in order of their mean residual. Comparing
-    # at single precision keeps the order in which Spark added up a cell from deciding ties.
-    mean = np.where(counts > 0, sums / np.maximum(counts, 1), np.inf).astype(np.float32)
-    order = np.where(is_category[:, None], mean, np.float32(0)).argsort(axis=2, kind="stable")
-    left_count, left_sum = (
-        np.where(is_single[:, None], ordered, ordered.cumsum(axis=2))
-        for ordered in (np.take_along_axis(part, order, axis=2) for part in (counts, sums))
-    )
-    count, total = (part[:, :1].sum(axis=2, keepdims=True) for part in (counts, sums))
-    gain = left_sum**2 / (left_count + LEAF_PENALTY) - total**2 / (count + LEAF_PENALTY)
-    gain += (total - left_sum) ** 2 / (count - left_count + LEAF_PENALTY)
-    gain[np.minimum(left_count, count - left_count) < settings.min_leaf_rows] = 0
-
-    slot = np.arange(slots)
-    feature, cut = np.divmod(gain.astype(np.float32).reshape(slots, -1).argmax(axis=1), width)
-    past_cut = order[slot, feature].argsort(axis=1) - cut[:, None]
-    left = np.where(is_single[feature, None], past_cut == 0, past_cut <= 0)
-    # Missing and unseen categories take the no branch: the side that holds the node's missing
-    # values or, without any, the larger side.
-    seen = counts[slot, feature] > 0
-    is_larger = ~is_single[feature] & (2 * left_count[slot, feature, cut] > count.ravel())
-    swap = is_category[feature] & np.where(seen[:, 0], left[:, 0], is_larger)
-    splits = gain[slot, feature, cut] > MIN_GAIN
-    goes_yes = np.where(swap[:, None], seen & ~left, left) & splits[:, None]
-    return np.where(splits, feature, -1), goes_yes
-
-
-def _as_nodes(tree, node, feature, goes_yes, leaf, count, bin_values, names, is_category):
-    is_leaf = feature < 0
-    by_code = is_category[feature] & ~is_leaf
-    owner, member = np.nonzero(goes_yes & by_code[:, None])
-    codes = pa.ListArray.from_arrays(
-        np.searchsorted(owner, np.arange(len(node) + 1)).astype(np.int32),
-        bin_values[feature[owner], member].astype(np.int32),
-        mask=pa.array(~by_code),
-    )
-    fields = {
-        "tree": pa.array(tree, pa.int32()),
-        "node": pa.array(node, pa.int32()),
-        "feature": pa.array(names).take(pa.array(feature, mask=is_leaf)),
-        "threshold": pa.array(bin_values[feature, goes_yes.sum(axis=1)], mask=is_leaf | by_code),
-        "codes": codes,
-        "yes_node": pa.array(2 * node + 1, pa.int32(), mask=is_leaf),
-        "no_node": pa.array(2 * node + 2, pa.int32(), mask=is_leaf),
-        "missing_node": pa.array(2 * node + 1 + by_code, pa.int32(), mask=is_leaf),
-        "leaf": pa.array(leaf, mask=~is_leaf),
-        "rows": pa.array(count),
-    }
-    return pa.StructArray.from_arrays(list(fields.values()), list(fields))
+        tried = features if depth < settings.max_depth else []
+        splits = [f.split(slot, slots, rows, residuals, settings.min_leaf_rows) for f in tried]
+        best = np.argmax([np.full(slots, MIN_GAIN), *(gain for gain, _ in splits)], axis=0) - 1
+
+        for place in growing:
+            number, chosen = slots - 1 + place, best[place]
+            if chosen < 0:
+                content = {"leaf": leaf[place]}
+            else:
+                content = tried[chosen].node(splits[chosen][1][place], 2 * number + 1)
+            nodes.append({"node": number, "rows": count[place], **content})
+        growing = [2 * place + side for place in growing if best[place] >= 0 for side in (0, 1)]
+        if not growing:
+            break
+        goes_yes = np.zeros(len(rows), bool)
+        for index in set(best[best >= 0]):
+            yes_bins = splits[index][1] & (best == index)[:, None]
+            goes_yes |= yes_bins.take(tried[index].places(slot))
+        slot = 2 * slot + ~goes_yes
+    return nodes, leaf[slot]
+
+
+class _Feature:
+    """An input as each cell's bin: 0 if it is missing, else 1 + its position in `values`."""
+
+    def __init__(self, name: str, column: pa.ChunkedArray):
+        self.name, self.values = name, column.unique().drop_null().sort()
+        self.bins = pc.index_in(column, self.values).fill_null(-1).to_numpy().astype(np.intp) + 1
+        self.width = len(self.values) + 1
+
+    def places(self, slot: np.ndarray) -> np.ndarray:
+        """Where each cell lies in an array with one row per node and one column per bin."""
+        return slot * self.width + self.bins
+
+    def split(self, slot, slots: int, rows, residuals, min_rows: int) -> tuple:
+        """Per node, the gain of its best split on this feature and which bins then say yes."""
+        places, size = self.places(slot), slots * self.width
+        counts, sums = (np.bincount(places, w, size).reshape(slots, -1) for w in (rows, residuals))
+        count, total = counts.sum(axis=1, keepdims=True), sums.sum(axis=1, keepdims=True)
+
+        def best_of(yes_count: np.ndarray, yes_sum: np.ndarray) -> tuple:
+            gain = _fit_of(yes_count, yes_sum) + _fit_of(count - yes_count, total - yes_sum)
+            is_allowed = np.minimum(yes_count, count - yes_count) >= min_rows
+            gain = _coarse((gain - _fit_of(count, total)) * is_allowed)
+            return gain.max(axis=1), gain.argmax(axis=1, keepdims=True)
+
+        return self._choose(counts, sums, best_of)
+
+
+class _Number(_Feature):
+    """Values below a threshold say yes, and so do missing ones."""
+
+    def _choose(self, counts, sums, best_of) -> tuple:
+        gain, last = best_of(counts.cumsum(axis=1), sums.cumsum(axis=1))
+        return gain, np.arange(self.width) <= last
+
+    def node(self, yes_bins: np.ndarray, yes: int) -> dict:
+        threshold = self.values[np.count_nonzero(yes_bins) - 1].as_py()
+        branches = {"yes_node": yes, "no_node": yes + 1, "missing_node": yes}
+        return {"feature": self.name, "threshold": threshold, **branches}
+
+
+class _Category(_Feature):
+    """A set of values says yes. Missing and unseen ones say no."""
+
+    def _choose(self, counts, sums, best_of) -> tuple:
+        # The best set is a prefix of the values in order of their mean residual (Fisher, 1958).
+        seen, node = counts > 0, np.arange(len(counts))[:, None]
+        means = _coarse(np.where(seen, sums / np.maximum(counts, 1), np.inf))
+        order = means.argsort(axis=1, stable=True)
+        running = counts[node, order].cumsum(axis=1)
+        gain, last = best_of(running, sums[node, order].cumsum(axis=1))
+        prefix = order.argsort(axis=1) <= last
+        # The side that says no is the one with the missing values or, without any, the larger.
+        says_no = np.where(seen[:, :1], prefix[:, :1], 2 * running[node, last] > running[:, -1:])
+        return gain, seen & (prefix != says_no)
+
+    def node(self, yes_bins: np.ndarray, yes: int) -> dict:
+        codes = yes_bins[1:].nonzero()[0].tolist()
+        branches = {"yes_node": yes, "no_node": yes + 1, "missing_node": yes + 1}
+        return {"feature": self.name, "codes": codes, **branches}
+
+
+class _Indicators(_Category):
+    """A single value says yes, which is how a tree splits on one-hot columns."""
+
+    def _choose(self, counts, sums, best_of) -> tuple:
+        has_indicator = np.arange(self.width) > 0
+        gain, chosen = best_of(counts * has_indicator, sums)
+        return gain, np.arange(self.width) == chosen
+
+
+def _fit_of(count: np.ndarray, total: np.ndarray) -> np.ndarray:
+    """By how much a leaf with these rows lowers the squared error."""
+    return total**2 / (count + LEAF_PENALTY)
+
+
+def _coarse(values: np.ndarray) -> np.ndarray:
+    """Drop the last 24 bits, so that the order in which Spark added up a cell decides no tie."""
+    return (values.view(np.int64) >> 24 << 24).view(float)

@@ -9,23 +9,29 @@ from itertools import chain
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from listinglab.functions.reshape import each_of
 from listinglab.models.evaluation import RUN_METRICS
-from listinglab.models.scoring import MODEL_COLUMNS, ModelSet
-from listinglab.models.spec import FITTED_MODEL, Settings
-from listinglab.operators.dictionary import ENTRY_KEYS, dictionary_lookup
+from listinglab.models.scoring import ModelSet
+from listinglab.models.spec import MODEL_COLUMNS, NAIVE, PRICE_INPUTS, Settings
 from listinglab.operators.lookup import Lookup
 from listinglab.operators.ordering import with_position
 from listinglab.operators.versions import latest_per_key
+from listinglab.sources.schemas import ddl
 from listinglab.sources.tables import Table
 
-RUN = (
-    "run_id string, model_name string, version int, operation_type string, "
-    "params map<string, string>, metrics map<string, double>, created_at timestamp_ntz, "
-    "n_train bigint, n_test bigint, tag string"
-)
-SAVED_MODEL = (
-    f"{FITTED_MODEL}, categories array<struct<column_name: string, value: string, code: int>>"
-)
+RUN = {
+    "run_id": "string",
+    "model_name": "string",
+    "version": "int",
+    "operation_type": "string",
+    "params": "map<string, string>",
+    "metrics": "map<string, double>",
+    "created_at": "timestamp_ntz",
+    "n_train": "bigint",
+    "n_test": "bigint",
+    NAIVE: "double",
+    "tag": "string",
+}
 
 
 def with_versions(runs: DataFrame) -> DataFrame:
@@ -33,11 +39,18 @@ def with_versions(runs: DataFrame) -> DataFrame:
 
     Adds `newly_registered`, and `is_latest` for the highest version afterwards.
     """
-    is_waiting = F.col("version").isNull()
-    per_model = runs.groupBy("model_name").agg(
+    keys, is_waiting = ["model_name"], F.isnull("version")
+    states = runs.groupBy(*keys).agg(
         F.zeroifnull(F.max("version")).alias("_highest"), F.count_if(is_waiting).alias("_waiting")
     )
-    queued = with_position(runs.where(is_waiting), ["model_name"], ["created_at", "run_id"], "_turn")
+    models = Lookup.of(states, keys, longest_queue=F.max("_waiting"))
+    queued = with_position(
+        runs.where(is_waiting),
+        keys,
+        ["created_at", "run_id"],
+        "_turn",
+        largest_group=models.figures["longest_queue"],
+    )
     every_run = runs.where(~is_waiting).unionByName(queued, allowMissingColumns=True)
     version = F.coalesce("version", F.col("_highest") + F.col("_turn")).cast("int")
     outcome = {
@@ -45,8 +58,7 @@ def with_versions(runs: DataFrame) -> DataFrame:
         "newly_registered": is_waiting,
         "is_latest": version == F.col("_highest") + F.col("_waiting"),
     }
-    versioned = Lookup.of(per_model, ["model_name"]).join(every_run).withColumns(outcome)
-    return versioned.drop("_highest", "_waiting", "_turn")
+    return models.join(every_run).withColumns(outcome).drop("_highest", "_waiting", "_turn")
 
 
 def latest_runs(runs: DataFrame) -> DataFrame:
@@ -55,27 +67,34 @@ def latest_runs(runs: DataFrame) -> DataFrame:
 
 
 class Registry:
-    """A table with one row per run, which also holds the run's model.
+    """The table `models`, with one row per run that also holds the run's model.
 
     Saving, logging and registering are thus one write: a version exists completely or not at all.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.table = Table(spark, f"{folder}/models", f"{RUN}, {SAVED_MODEL}")
+        self.table = Table(spark, f"{folder}/models", f"{ddl(RUN)}, {PRICE_INPUTS.model_schema}")
 
     def has(self, tag: str | None) -> bool:
         return self.table.has(tag)
 
     def runs(self, tag: str | None = None) -> DataFrame:
         """The log of all runs, or of those registered under `tag`."""
-        return self._rows(tag).drop(*MODEL_COLUMNS, "categories")
+        return self._rows(tag).drop(*MODEL_COLUMNS)
+
+    def latest(self) -> ModelSet:
+        """The highest version of each operation type."""
+        return self._as_models(latest_runs(self.table.read()))
 
-    def load(self, tag: str | None = None) -> ModelSet:
-        """The latest model of each operation type, or those registered under `tag`."""
-        saved = latest_runs(self._rows(tag))
-        entries = saved.select("operation_type", F.inline("categories"))
-        trees = saved.select("operation_type", "version", *MODEL_COLUMNS)
-        return ModelSet(trees, dictionary_lookup(entries, ["operation_type"]))
+    def load(self, tag: str) -> ModelSet:
+        """The models registered under `tag`."""
+        return self._as_models(self._rows(tag))
+
+    def load_with_predecessors(self, tag: str) -> ModelSet:
+        """The models registered under `tag`, and the version before each of them."""
+        pair = each_of([F.col("version") - 1, F.col("version")]).alias("version")
+        wanted = self.runs(tag).select("model_name", pair)
+        return self._as_models(self.table.read().join(wanted, wanted.columns, "left_semi"))
 
     def register(
         self,
@@ -88,9 +107,6 @@ class Registry:
         """Add each operation type's model, with its `run_scores`, as that type's next version."""
         operation = F.col("operation_type")
         highest = self.runs().groupBy(operation).agg(F.max("version").alias("version"))
-        categories = models.dictionary.entries.groupBy(operation).agg(
-            F.collect_list(F.struct(*ENTRY_KEYS, "code")).alias("categories")
-        )
         params = {**asdict(settings), "operation_type": operation, "target": "ln(price_usd)"}
         run = {
             "run_id": F.concat_ws("-", F.lit(uuid.uuid4().hex), F.lower(operation)),
@@ -102,10 +118,14 @@ class Registry:
             "tag": F.lit(tag).cast("string"),
         }
         rows = models.trees
-        for details in (scores, categories, highest):
+        for details in (scores, highest):
             rows = rows.join(details, "operation_type", "left")
-        self.table.append(rows.withColumns(run).select(*self.table.read().columns), tag)
+        self.table.append(rows.withColumns(run).select(*RUN, *MODEL_COLUMNS), tag)
 
     def _rows(self, tag: str | None) -> DataFrame:
         rows = self.table.read()
         return rows.where(F.col("tag") == tag) if tag else rows
+
+    @staticmethod
+    def _as_models(runs: DataFrame) -> ModelSet:
+        return ModelSet(runs.select("operation_type", "version", "n_train", NAIVE, *MODEL_COLUMNS))

@@ -3,135 +3,141 @@
 from __future__ import annotations
 
 import time
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast, cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from listinglab.functions.reshape import rows_of
-from listinglab.models import forest
-from listinglab.models.forest import Forest, as_matrix
-from listinglab.models.spec import PRICE_INPUTS, Inputs
-from listinglab.operators.dictionary import dictionary_lookup, with_codes
+from listinglab.models import forest, shapley
+from listinglab.models.forest import Forest
+from listinglab.models.spec import MODEL_COLUMNS, PREDICTED, PRICE_INPUTS, Inputs
+from listinglab.operators.dictionary import with_codes
 from listinglab.operators.lookup import Lookup, join_on
-from listinglab.operators.versions import latest_per_key
+from listinglab.session import spread
 from listinglab.sources.workspace import measured_checkpoint
 
-# The walker travels with the task, so executors need only numpy and pyarrow.
+# The code travels with the task, so executors need only numpy and pyarrow.
 cloudpickle.register_pickle_by_value(forest)
+cloudpickle.register_pickle_by_value(shapley)
 
+# About 300 MB. The production model has 700 nodes, however many rows it was trained on.
 MAX_BROADCAST_NODES = 5_000_000
-MODEL_COLUMNS = ["base_score", "nodes"]
 
 
 class ModelSet:
-    """Tree models with the category dictionary they were fitted with, resolved once.
+    """Tree models, resolved once and broadcast when first used.
 
-    `trees` has one row per model: `base_score`, `nodes`, the `keys` that route rows to it, and any
+    `trees` has one row per model: the `MODEL_COLUMNS`, the `keys` that route rows to it, and any
     labels, such as a version. A row is scored by every model with its keys and takes their labels.
+    Models without `categories` of their own read the codes that a `dictionary` gives.
     """
 
     def __init__(
         self,
         trees: DataFrame,
-        dictionary: Lookup,
         keys: Sequence[str] = ("operation_type",),
         inputs: Inputs = PRICE_INPUTS,
+        dictionary: Lookup | None = None,
     ):
-        self.trees, size = measured_checkpoint(trees, nodes=F.sum(F.size("nodes")))
-        self.dictionary, self.keys, self.inputs = dictionary, keys, inputs
-        if (size["nodes"] or 0) > MAX_BROADCAST_NODES:
+        self.trees, size = measured_checkpoint(trees, nodes=F.zeroifnull(F.sum(F.size("nodes"))))
+        self.keys, self.inputs, self.dictionary = keys, inputs, dictionary
+        if size["nodes"] > MAX_BROADCAST_NODES:
             raise ValueError(f"{size['nodes']} tree nodes are too many; use fewer models at once")
 
-    def encode(self, rows: DataFrame) -> DataFrame:
-        """Add `NAME_code` for each categorical input; an unlisted value is missing."""
-        return with_codes(rows, self.dictionary, self.inputs.categorical)
-
     def predict(self, rows: DataFrame, labels: Sequence[str] = ()) -> DataFrame:
-        """Add codes, the `prediction`, and as `latency_ms` the row's share of its batch's time.
+        """Add the `prediction`, its exponential as the predicted price, and `latency_ms`.
 
-        Rows without a model are left out. `labels` are further columns that a model must match.
+        The latency is the row's share of the time that its batch took. Rows without a model are
+        left out. `labels` are further columns that a model must match.
         """
-        kind = "struct<prediction: double, latency_ms: double>"
-        return self._apply(rows, labels, "predict", kind).select("*", "predict.*").drop("predict")
+        return self._predict(self._route(rows, labels))
+
+    def predict_cells(self, cells: DataFrame) -> DataFrame:
+        """Like `predict`, for few rows and many models: each task gets a few of the models."""
+        partitions = spread(cells.sparkSession)
+        dealt = self._route(cells).repartition(partitions, "_model", F.spark_partition_id())
+        return self._predict(dealt)
 
     def with_stages(self, rows: DataFrame) -> DataFrame:
         """Add `stages`, the list of predictions after 0, 1, 2, ... trees."""
-        return self._apply(rows, (), "stages", "array<double>")
+        stages = self._evaluated(Forest.stages, "array<double>")["value"]
+        return self._route(rows).withColumn("stages", stages).drop("_model")
 
     def with_contributions(self, rows: DataFrame) -> DataFrame:
         """Add `contributions`, the Shapley value of each input in the order of `inputs.names`."""
-        return self._apply(rows, (), "contributions", "array<double>")
+        values = self._evaluated(shapley.contributions, "array<double>")["value"]
+        return self._route(rows).withColumn("contributions", values).drop("_model")
 
     def without_model(self, rows: DataFrame) -> DataFrame:
         """The rows that `predict` leaves out."""
-        routes, _ = self._shared
-        return join_on(rows, F.broadcast(routes), self.keys, "left_anti")
+        return join_on(rows, self._routes, self.keys, "left_anti")
+
+    def labels(self, name: str) -> list:
+        """Each model's value of a key or label."""
+        return self._models[name].to_pylist()
+
+    @cached_property
+    def _models(self) -> pa.Table:
+        return self.trees.toArrow()
+
+    @cached_property
+    def _broadcast(self) -> Broadcast:
+        return self.trees.sparkSession.sparkContext.broadcast(self._models)
 
     @cached_property
-    def _shared(self) -> tuple[DataFrame, Broadcast]:
-        spark, models = self.trees.sparkSession, self.trees.toArrow()
-        numbers = pa.array(range(len(models)), pa.int32())
-        routes = spark.createDataFrame(
-            models.drop_columns(MODEL_COLUMNS).append_column("_model", numbers)
-        )
-        return routes, spark.sparkContext.broadcast(models.select(MODEL_COLUMNS))
-
-    def _apply(self, rows: DataFrame, labels: Sequence[str], method: str, kind: str) -> DataFrame:
-        routes, models = self._shared
-        names = self.inputs.names
-        is_category = [name in self.inputs.categorical for name in names]
+    def _routes(self) -> DataFrame:
+        """Each model's keys, labels and number, without its trees."""
+        labels = [name for name in self._models.column_names if name not in MODEL_COLUMNS]
+        numbers = pa.array(range(len(self._models)), pa.int32())
+        routes = self._models.select(labels).append_column("_model", numbers)
+        return F.broadcast(self.trees.sparkSession.createDataFrame(routes))
+
+    def _route(self, rows: DataFrame, labels: Sequence[str] = ()) -> DataFrame:
+        if self.dictionary:
+            rows = with_codes(rows, self.dictionary, self.inputs.categorical)
+        return join_on(rows, self._routes, [*self.keys, *labels], "inner")
+
+    def _predict(self, routed: DataFrame) -> DataFrame:
+        outcome = {
+            "prediction": F.col("_result.value"),
+            PREDICTED: F.exp("_result.value"),
+            "latency_ms": F.col("_result.latency_ms"),
+        }
+        scored = routed.withColumn("_result", self._evaluated(Forest.predict, "double"))
+        return scored.withColumns(outcome).drop("_model", "_result")
+
+    def _evaluated(self, method: Callable[[Forest, np.ndarray], np.ndarray], kind: str) -> Column:
+        """A struct of `latency_ms` and the `value` that `method` gives under the row's model."""
+        models = self._broadcast
+        numeric, categorical = self.inputs.numeric_names, self.inputs.categorical
         forests: dict[int, Forest] = {}
 
+        def evaluate_with(number: int, columns: list[pa.Array]) -> pa.Array:
+            if number not in forests:
+                model = models.value.to_struct_array()[number]
+                forests[number] = Forest(model, numeric, categorical)
+            result = method(forests[number], forests[number].bins(columns))
+            flat = pa.array(result.ravel())
+            if result.ndim == 1:
+                return flat
+            return pa.ListArray.from_arrays(range(0, len(flat) + 1, result.shape[1]), flat)
+
         def evaluate(model_numbers: pa.Array, *columns: pa.Array) -> pa.Array:
-            started = time.perf_counter()
-            numbers, values, results = model_numbers.to_numpy(), as_matrix(columns), []
-            for number in np.unique(numbers).tolist():
-                if number not in forests:
-                    base_score, nodes = (column[number] for column in models.value.columns)
-                    forests[number] = Forest(base_score.as_py(), nodes.values, names, is_category)
-                result = getattr(forests[number], method)(values[:, numbers == number])
-                flat = pa.array(result.ravel())
-                if result.ndim == 2:
-                    flat = pa.ListArray.from_arrays(range(0, len(flat) + 1, result.shape[1]), flat)
-                results.append(flat)
-            in_row_order = pa.concat_arrays(results).take(numbers.argsort(stable=True).argsort())
-            if method != "predict":
-                return in_row_order
-            latency_ms = np.full(len(numbers), 1000 * (time.perf_counter() - started) / len(numbers))
-            return pa.StructArray.from_arrays([in_row_order, latency_ms], ["prediction", "latency_ms"])
-
-        routed = _route(self.encode(rows), routes, [*self.keys, *labels])
-        result = F.arrow_udf(evaluate, kind)("_model", *self.inputs.encoded_names)
-        return routed.withColumn(method, result).drop("_model")
-
-
-def _route(rows: DataFrame, routes: DataFrame, keys: Sequence[str]) -> DataFrame:
-    if keys:
-        return join_on(rows, F.broadcast(routes), keys, "inner")
-    every_route = routes.agg(F.collect_list(F.struct("*"))).scalar()
-    return rows.withColumn("_routes", every_route).select(*rows.columns, F.inline("_routes"))
-
-
-def served_dictionary(served: DataFrame, keys: Sequence[str]) -> Lookup:
-    """The dictionary that the category lists of a `served_models` table spell out."""
-    lists = {"district": F.col("districts"), "property_type": F.col("property_types")}
-    columns = served.select(*keys, rows_of({"column_name": n, "list": v} for n, v in lists.items()))
-    return dictionary_lookup(columns.select("*", F.posexplode("list").alias("code", "value")), keys)
-
-
-def served_versions(served: DataFrame) -> ModelSet:
-    """All models of a `served_models` table; rows choose one by `operation_type` and `version`."""
-    keys = ["operation_type", "version"]
-    return ModelSet(served.select(*keys, *MODEL_COLUMNS), served_dictionary(served, keys), keys)
-
-
-def latest_served(served: DataFrame) -> ModelSet:
-    """The highest version of each operation type in a `served_models` table."""
-    keys = ["operation_type"]
-    latest = latest_per_key(served, keys, ["version"])
-    return ModelSet(latest.select(*keys, "version", *MODEL_COLUMNS), served_dictionary(latest, keys))
+            started, numbers = time.perf_counter(), model_numbers.to_numpy()
+            by_model = numbers.argsort(stable=True)
+            batches = np.split(by_model, np.flatnonzero(np.diff(numbers[by_model])) + 1)
+            results = [
+                evaluate_with(int(numbers[rows[0]]), [column.take(rows) for column in columns])
+                for rows in batches
+            ]
+            values = pa.concat_arrays(results).take(by_model.argsort())
+            latency = np.full(len(numbers), 1000 * (time.perf_counter() - started) / len(numbers))
+            return pa.StructArray.from_arrays([values, latency], ["value", "latency_ms"])
+
+        suffix = "_code" if self.dictionary else ""
+        arguments = ["_model", *numeric, *(name + suffix for name in categorical)]
+        return F.arrow_udf(evaluate, f"struct<value: {kind}, latency_ms: double>")(*arguments)

@@ -1,4 +1,4 @@
-"""What a model takes as input and how it is fitted."""
+"""What a model takes as input, how it is fitted, and how it is stored."""
 
 from __future__ import annotations
 
@@ -10,8 +10,11 @@ from pyspark.sql import functions as F
 from listinglab.market import CATEGORICAL_FEATURES, SEED
 from listinglab.sources.schemas import TREE_NODE
 
-# A fitted model, in the layout of the served ones plus the train `rows` that reached each node.
-FITTED_MODEL = f"base_score double, nodes array<struct<{TREE_NODE}, rows: double>>"
+# A model is one table row with these columns. Any others, such as a version, are its labels.
+MODEL_COLUMNS = ("base_score", "categories", "nodes")
+
+# The price that a model predicts, and the naive answer it has to beat: the mean train price.
+PREDICTED, NAIVE = "predicted_price_usd", "naive_price_usd"
 
 
 @dataclass(frozen=True)
@@ -30,6 +33,7 @@ class Numeric:
         return F.coalesce(F.floor(F.try_divide(value, width)) * width, value)
 
     def bin_end(self, value: Column) -> Column:
+        """Where the next bin starts. Zero has no magnitude and is a bin of its own."""
         return self.bin_start(value) + F.coalesce(self._bin_width(value), F.lit(1e-300))
 
     def _bin_width(self, value: Column) -> Column:
@@ -38,22 +42,33 @@ class Numeric:
 
 @dataclass(frozen=True)
 class Inputs:
+    """The columns that a model reads."""
+
     numeric: tuple[Numeric, ...]
     categorical: tuple[str, ...]
 
+    @property
+    def numeric_names(self) -> list[str]:
+        return [number.name for number in self.numeric]
+
     @property
     def names(self) -> list[str]:
-        return [*(number.name for number in self.numeric), *self.categorical]
+        return [*self.numeric_names, *self.categorical]
+
+    def bins(self) -> dict[str, Column]:
+        """The numbers moved to the start of their bin, which changes no prediction."""
+        return {number.name: number.bin_start(F.col(number.name)) for number in self.numeric}
 
     @property
-    def encoded_names(self) -> list[str]:
-        """The columns that trees read, in the order of `names`: numbers and category codes."""
-        return [f"{name}_code" if name in self.categorical else name for name in self.names]
-
-    def binned(self) -> list[Column | str]:
-        """The inputs with numbers moved to the start of their bin, which changes no prediction."""
-        starts = (n.bin_start(F.col(n.name)).alias(n.name) for n in self.numeric)
-        return [*starts, *self.categorical]
+    def model_schema(self) -> str:
+        """The `MODEL_COLUMNS` of a fitted model.
+
+        A category's code is its position in `categories`. Nodes are laid out like those of the
+        served models, plus the number of train `rows` that reached each.
+        """
+        lists = ", ".join(f"{name}: array<string>" for name in self.categorical)
+        nodes = f"array<struct<{TREE_NODE}, rows: double>>"
+        return f"base_score double, categories struct<{lists}>, nodes {nodes}"
 
 
 PRICE_INPUTS = Inputs((Numeric("surface"),), CATEGORICAL_FEATURES)

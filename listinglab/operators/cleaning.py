@@ -36,13 +36,15 @@ class CleaningRules:
     upper: float = UPPER_PRICE_SHARE
     min_surface: float = MIN_SURFACE
 
-    def fit_bounds(
-        self, rows: DataFrame, keys: Sequence[str] = ("operation_type",), weight: str | None = None
-    ) -> DataFrame:
+    @property
+    def bound_shares(self) -> dict[str, float]:
+        return {"lower_usd": self.lower, "upper_usd": self.upper}
+
+    def fit_bounds(self, rows: DataFrame, keys: Sequence[str] = ("operation_type",)) -> Lookup:
         """`lower_usd` and `upper_usd` of each group, since sales cost hundreds of times a rent."""
-        grouped = rows.dropna(subset=list(keys)) if keys else rows
-        shares = {"lower_usd": self.lower, "upper_usd": self.upper}
-        return exact_quantiles(grouped, keys, "price_usd", shares, weight).drop("n")
+        grouped = rows.dropna(subset=list(keys))
+        bounds = exact_quantiles(grouped, keys, "price_usd", self.bound_shares)
+        return Lookup.of(bounds.drop("n"), keys)
 
     def with_status(self, rows: DataFrame, bounds: Lookup, district: str = "district") -> DataFrame:
         """Add `status`: the first of the `REJECTIONS` that applies, else 'accepted'.
@@ -59,7 +61,7 @@ class CleaningRules:
         )
         failures = (F.when(~passed, reason) for passed, reason in zip(passes, REJECTIONS))
         status = F.coalesce(*failures, F.lit(ACCEPTED))
-        return bounds.join(rows).select(*rows.columns, status.alias("status"))
+        return bounds.join(rows).withColumn("status", status).drop(*self.bound_shares)
 
 
 def centre(among: Column | None = None) -> list[Column]:
@@ -71,4 +73,4 @@ def centre(among: Column | None = None) -> list[Column]:
 def fill_coordinates(rows: DataFrame, centres: Lookup) -> DataFrame:
     """Replace a missing `lat` or `lon`, each on its own, with that of the row's centre."""
     filled = {name: F.coalesce(finite(name), f"centre_{name}") for name in COORDINATES}
-    return centres.join(rows).withColumns(filled).select(*rows.columns)
+    return centres.join(rows).withColumns(filled).selectExpr(*rows.columns)

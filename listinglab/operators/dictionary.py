@@ -6,14 +6,14 @@ the data, so it stays a table: it is joined, never held as a list.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from listinglab.functions.reshape import rows_of
 from listinglab.operators.lookup import Lookup
-from listinglab.operators.ordering import with_position
+from listinglab.operators.ordering import top_rows, with_position
 
 ENTRY_KEYS = ("column_name", "value")
 
@@ -30,16 +30,32 @@ def sorted_dictionary(rows: DataFrame, keys: Sequence[str], columns: Sequence[st
     return coded.withColumn("code", F.col("code").cast("int"))
 
 
+def listed_dictionary(rows: DataFrame, keys: Sequence[str], lists: Mapping[str, str]) -> DataFrame:
+    """Code values by their position in a list; `lists` names the array that each column has."""
+    each_list = rows_of({"column_name": name, "list": F.col(at)} for name, at in lists.items())
+    entries = F.posexplode("list").alias("code", "value")
+    return rows.select(*keys, each_list).select(*keys, "column_name", entries)
+
+
 def dictionary_lookup(dictionary: DataFrame, keys: Sequence[str]) -> Lookup:
     return Lookup.of(dictionary.select(*keys, *ENTRY_KEYS, "code"), [*keys, *ENTRY_KEYS])
 
 
+def frequent_values(
+    rows: DataFrame, keys: Sequence[str], columns: Sequence[str], weight: str, limit: int
+) -> Lookup:
+    """A dictionary of the `limit` values per group and column with the highest total `weight`."""
+    values = rows.select(*keys, weight, category_values(columns)).dropna(subset="value")
+    totals = values.groupBy(*keys, *ENTRY_KEYS).agg(F.sum(weight).alias(weight))
+    ranked = top_rows(totals, [*keys, "column_name"], [F.desc(weight), "value"], limit)
+    return dictionary_lookup(ranked.withColumn("code", F.col("position") - 1), keys)
+
+
 def with_codes(rows: DataFrame, dictionary: Lookup, columns: Sequence[str]) -> DataFrame:
     """Add `NAME_code` for each column: the value's code in the row's group, null if unlisted."""
     keys = [key for key in dictionary.keys if key not in ENTRY_KEYS]
     for name in columns:
-        entries = dictionary.entries.where(F.col("column_name") == name).select(
-            *keys, F.col("value").alias(name), F.col("code").alias(f"{name}_code")
-        )
+        entries = dictionary.entries.where(F.col("column_name") == name)
+        entries = entries.selectExpr(*keys, f"value AS {name}", f"code AS {name}_code")
         rows = dictionary.part(entries, [*keys, name]).join(rows)
     return rows

@@ -1,7 +1,6 @@
 """Distances between the distributions of two data sets, the reference and the current one.
 
-Both are first reduced to profiles, counts per feature value. Profiles add up, so they can be
-stored and extended batch by batch, and every distance is exact on them.
+Both are first reduced to counts per feature value, on which every distance is exact.
 """
 
 from __future__ import annotations
@@ -12,116 +11,113 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from listinglab.functions.reshape import named, rows_of
-from listinglab.operators.lookup import attach
-from listinglab.operators.ordering import with_preceding
-from listinglab.sources.workspace import checkpoint
+from listinglab.operators.lookup import Lookup
+from listinglab.operators.ordering import with_sums_before
+from listinglab.sources.workspace import measured_checkpoint
 
-PROFILE_KEYS = ("feature", "category", "number")
+# A feature's value: a `category` or a `number`, with the other one null.
+VALUE_KEYS = ("feature", "category", "number")
+# The smallest standard deviation that a Wasserstein distance is divided by.
 MIN_SPREAD = 0.001
+# What the population stability index takes as the share of an absent value.
 ABSENT_SHARE = 0.0001
+
 SKETCH_STEPS = 400
 SKETCH_ACCURACY = 2_000
 
 
-def profile(
-    rows: DataFrame,
-    keys: Sequence[str],
-    numeric: Sequence[str] = (),
-    categorical: Sequence[str] = (),
-) -> DataFrame:
-    """The `count` of rows per group, `feature` and value, a `category` or a `number`."""
+def feature_values(numeric: Sequence[str] = (), categorical: Sequence[str] = ()) -> Column:
+    """A generator of one row of `VALUE_KEYS` per feature."""
     no_text, no_number = F.lit(None).cast("string"), F.lit(None).cast("double")
-    values = [
-        *({"feature": name, "category": no_text, "number": F.col(name)} for name in numeric),
-        *({"feature": name, "category": F.col(name), "number": no_number} for name in categorical),
-    ]
-    return rows.select(*keys, rows_of(values)).groupBy(*keys, *PROFILE_KEYS).count()
+    numbers = [(name, no_text, F.col(name)) for name in numeric]
+    categories = [(name, F.col(name), no_number) for name in categorical]
+    return rows_of(dict(zip(VALUE_KEYS, value)) for value in numbers + categories)
+
+
+def js_divergence(p: Column, q: Column) -> Column:
+    """What a value with the shares `p` and `q` adds to the Jensen-Shannon divergence."""
+    return sum(F.when(s > 0, s * F.log(2 * s / (p + q))).otherwise(0) for s in (p, q)) / 2
+
+
+def js_distance(divergence: Column) -> Column:
+    return F.sqrt(F.greatest(divergence, F.lit(0.0)))
+
+
+def normed(wasserstein: Column, variance: Column) -> Column:
+    """A Wasserstein distance in standard deviations of the reference."""
+    return wasserstein / F.greatest(F.sqrt(variance), F.lit(MIN_SPREAD))
 
 
 class Comparison:
-    """Two profiles side by side, for the groups that both hold.
+    """The `values` of two data sets side by side, for the groups that both hold.
 
-    With a `period`, a date column of the current profile, every period is compared with its
-    group's whole reference profile. Results have one row per group, period and feature, with the
-    row counts `n_reference` and `n_current`.
+    Each side is read once. Results have one row per group and feature, with the row counts
+    `n_reference` and `n_current`.
     """
 
     def __init__(
-        self,
-        reference: DataFrame,
-        current: DataFrame,
-        keys: Sequence[str],
-        period: str | None = None,
+        self, reference: DataFrame, current: DataFrame, keys: Sequence[str], values: Column
     ):
-        if period:
-            current = checkpoint(current)
-            calendar = current.groupBy(*keys).agg(F.collect_set(period).alias(period))
-            reference = attach(reference, calendar, keys, "inner")
-            reference = reference.withColumn(period, F.explode(period))
-            keys = [*keys, period]
-        self.keys = [*keys, "feature"]
-        both = reference.withColumnRenamed("count", "_a").unionByName(
-            current.withColumnRenamed("count", "_b"), allowMissingColumns=True
+        def side(rows: DataFrame, is_current: bool) -> DataFrame:
+            return rows.select(*keys, F.lit(is_current).alias("_is_current"), values)
+
+        both = side(reference, False).unionByName(side(current, True))
+        self.counts, size = measured_checkpoint(
+            both.groupBy(*keys, *VALUE_KEYS).agg(
+                F.count_if(~F.col("_is_current")).alias("in_reference"),
+                F.count_if("_is_current").alias("in_current"),
+            )
         )
-        sides = {side: F.zeroifnull(F.sum(side)) for side in ("_a", "_b")}
-        counts = checkpoint(both.groupBy(*keys, *PROFILE_KEYS).agg(*named(sides)))
-        totals = counts.groupBy(*self.keys).agg(
-            F.sum("_a").alias("n_reference"),
-            F.sum("_b").alias("n_current"),
-            F.try_divide(F.sum(F.col("_a") * F.col("number")), F.sum("_a")).alias("_mean"),
+        self.size, self.keys = size["rows"], [*keys, "feature"]
+        totals = self.counts.groupBy(*self.keys).agg(
+            F.sum("in_reference").alias("n_reference"),
+            F.sum("in_current").alias("n_current"),
+            F.expr("try_divide(sum(in_reference * number), sum(in_reference))").alias("mean"),
         )
-        on_both_sides = totals.where((F.col("n_reference") > 0) & (F.col("n_current") > 0))
-        self.counts = attach(counts, on_both_sides, self.keys, "inner")
+        self.totals = Lookup.of(totals.where("n_reference > 0 AND n_current > 0"), self.keys)
 
     def distances(self) -> DataFrame:
         """The rows of `numeric` and of `categorical`, each with nulls for the other's figures."""
         return self.numeric().unionByName(self.categorical(), allowMissingColumns=True)
 
     def numeric(self) -> DataFrame:
-        """`ks_distance`, `wasserstein`, and `wasserstein_normed` by the reference's deviation."""
-        x = F.col("number")
-        steps = with_preceding(
-            self.counts.where(x.isNotNull()),
-            self.keys,
-            [x],
-            sums={"_a_below": F.col("_a"), "_b_below": F.col("_b")},
-            lasts={"_previous": x},
-            reread=True,
+        """`ks_distance`, `wasserstein` and `wasserstein_normed`."""
+        below = {"reference_below": F.col("in_reference"), "current_below": F.col("in_current")}
+        numbers = self.counts.dropna(subset="number")
+        steps = with_sums_before(numbers, self.keys, ["number"], below, self.size)
+        gap_before = F.expr("abs(reference_below / n_reference - current_below / n_current)")
+        gap_after = F.expr(
+            "abs((reference_below + in_reference) / n_reference"
+            " - (current_below + in_current) / n_current)"
         )
-        below_a, below_b = _shares("_a_below", "_b_below")
-        gap = F.abs(below_a - below_b)
-        area = F.zeroifnull(F.sum(gap * (x - F.col("_previous"))))
-        share, _ = _shares("_a", "_b")
-        deviation = F.sqrt(F.sum(F.when(share > 0, share * (x - F.col("_mean")) ** 2)))
+        offset = F.col("number") - F.col("mean")
+        # Each value ends one stretch between the two distribution functions and starts the next.
+        area = F.abs(F.sum(offset * (gap_before - gap_after)))
+        share = F.col("in_reference") / F.col("n_reference")
         return self._per_feature(
             steps,
-            ks_distance=F.max(gap),
+            ks_distance=F.max(gap_after),
             wasserstein=area,
-            wasserstein_normed=area / F.greatest(deviation, F.lit(MIN_SPREAD)),
+            wasserstein_normed=normed(area, F.sum(F.when(share > 0, share * offset * offset))),
         )
 
     def categorical(self) -> DataFrame:
-        """`js_distance`, `psi`, `chi2`, and how many values and rows the reference lacks."""
-        a, b = F.col("_a"), F.col("_b")
-        p, q = _shares("_a", "_b")
-        divergence = sum(F.when(s > 0, s * F.log(2 * s / (p + q))).otherwise(0) for s in (p, q)) / 2
-        some_p, some_q = (F.when(s > 0, s).otherwise(ABSENT_SHARE) for s in (p, q))
+        """`js_distance`, `psi`, `chi2`, and how many values there are and the reference lacks."""
+        p, q = F.expr("in_reference / n_reference"), F.expr("in_current / n_current")
+        some_p, some_q = (F.when(share > 0, share).otherwise(ABSENT_SHARE) for share in (p, q))
+        chi2_weight = F.expr("double(n_reference) * n_current / (in_reference + in_current)")
         return self._per_feature(
-            self.counts.where(F.col("number").isNull()),
+            self.counts.where(F.isnull("number")),
             n_values=F.count("*"),
-            n_new_values=F.count_if(a == 0),
-            n_new_rows=F.sum(F.when(a == 0, b).otherwise(0)),
-            js_distance=F.sqrt(F.greatest(F.sum(divergence), F.lit(0.0))),
+            n_new_values=F.count_if(p == 0),
+            js_distance=js_distance(F.sum(js_divergence(p, q))),
             psi=F.sum((some_q - some_p) * F.log(some_q / some_p)),
-            chi2=F.sum((p - q) ** 2 * F.col("n_reference") * F.col("n_current") / (a + b)),
+            chi2=F.sum((p - q) ** 2 * chi2_weight),
         )
 
     def _per_feature(self, values: DataFrame, **figures: Column) -> DataFrame:
-        return values.groupBy(*self.keys, "n_reference", "n_current").agg(*named(figures))
-
-
-def _shares(reference: str, current: str) -> tuple[Column, Column]:
-    return F.col(reference) / F.col("n_reference"), F.col(current) / F.col("n_current")
+        groups = self.totals.join(values, "inner").groupBy(*self.keys, "n_reference", "n_current")
+        return groups.agg(*named(figures))
 
 
 def estimated_ks(
@@ -139,7 +135,9 @@ def estimated_ks(
         steps = F.transform(quantiles, lambda x: F.struct(*named({"x": x, "step": sign})))
         return rows.groupBy(*keys).agg(F.count("*").alias(f"n_{side}"), steps.alias(side))
 
-    paired = sketch(reference, "reference", 1).join(sketch(current, "current", -1), list(keys))
+    paired = sketch(reference, "reference", 1).join(
+        sketch(current, "current", -1).hint("merge"), list(keys)
+    )
     group = [*keys, "n_reference", "n_current"]
     steps = paired.select(*group, F.inline(F.concat("reference", "current")))
     gaps = steps.withColumn("gap", F.sum("step").over(Window.partitionBy(*keys).orderBy("x")))

@@ -8,20 +8,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from listinglab.functions.hashing import fingerprint
-from listinglab.operators.ordering import Order, sort_key
+from listinglab.functions.sorting import Order, sort_key
 
 
 def keep_first(rows: DataFrame, content: Sequence[str], order: Order) -> DataFrame:
     """Of rows equal in `content`, null included, keep the first in `order`; add their `copies`.
 
-    Every task collapses its own copies before the one shuffle. The leading hash only makes
-    sorting cheap; equality is decided by the content itself.
+    Every task collapses its own copies before the one shuffle, so a row that is repeated without
+    end crosses the network once per task. The leading hash only makes sorting cheap; equality is
+    decided by the content itself.
     """
     others = F.struct(*(name for name in rows.columns if name not in content))
-    kept = rows.groupBy(F.xxhash64(*content), *content).agg(
-        F.min_by(others, sort_key(order)).alias("_row"), F.count("*").alias("copies")
+    packed = rows.withColumn("_content", F.struct(*content))
+    kept = packed.groupBy(F.xxhash64("_content"), "_content").agg(
+        F.min_by(others, sort_key(order)).alias("_others"), F.count("*").alias("copies")
     )
-    return kept.select(*content, "_row.*", "copies").select(*rows.columns, "copies")
+    unpacked = (f"{'_content' if name in content else '_others'}.{name}" for name in rows.columns)
+    return kept.selectExpr(*unpacked, "copies")
 
 
 def count_copies(rows: DataFrame, content: Sequence[str], shown: Sequence[str]) -> DataFrame:
@@ -29,5 +32,5 @@ def count_copies(rows: DataFrame, content: Sequence[str], shown: Sequence[str])
 
     Only a fingerprint of the content is shuffled, not its texts.
     """
-    groups = rows.groupBy(fingerprint(rows, content), *shown)
+    groups = rows.groupBy(fingerprint(content), *shown)
     return groups.agg(F.count("*").alias("copies")).select(*shown, "copies")

@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,33 +14,38 @@ from listinglab.sources.workspace import checkpoint, measured_checkpoint
 HOT_KEYS = 2_000
 HOT_KEY_SAMPLE = 0.02
 FIELD_BYTES = 16
+VARIABLE_LENGTH_TYPES = ("string", "binary", "array", "struct", "map")
 
 
 @dataclass(frozen=True)
 class Lookup:
     """A computed and measured table with at most one row per key; null is a key like any other.
 
-    A small table is broadcast. Of a large one only the entries of the most frequent keys are,
-    and the remaining rows, among which no key is heavy, take a shuffle join.
+    Spark cannot foresee how small an aggregate is, and would shuffle the large side of the join
+    before finding out. A lookup knows its size. A small one is broadcast. Of a large one only the
+    entries of the most frequent keys are, and the remaining rows, among which no key is heavy,
+    take a shuffle join.
     """
 
     entries: DataFrame
     keys: Sequence[str]
     is_small: bool
+    figures: Mapping[str, object] = field(default_factory=dict)
 
     @classmethod
-    def of(cls, entries: DataFrame, keys: Sequence[str]) -> Lookup:
-        computed, size = measured_checkpoint(entries, bytes=F.sum(_row_bytes(entries)))
-        return cls(computed, keys, (size["bytes"] or 0) <= BROADCAST_BYTES.of(entries.sparkSession))
+    def of(cls, entries: DataFrame, keys: Sequence[str], **figures: Column) -> Lookup:
+        """Compute the entries, and in the same pass their `rows` and the aggregates `figures`."""
+        computed, found = measured_checkpoint(entries, bytes=_total_bytes(entries), **figures)
+        is_small = found["bytes"] <= BROADCAST_BYTES.of(entries.sparkSession)
+        return cls(computed, keys, is_small, found)
 
     def part(self, entries: DataFrame, keys: Sequence[str] | None = None) -> Lookup:
-        """A lookup of some of these rows or columns, which needs no measuring again."""
-        return Lookup(entries, self.keys if keys is None else keys, self.is_small)
+        """A lookup of a selection or a roll-up of these entries, which is small if they are."""
+        keys = self.keys if keys is None else keys
+        return Lookup(entries, keys, is_small=True) if self.is_small else Lookup.of(entries, keys)
 
     def join(self, rows: DataFrame, how: str = "left") -> DataFrame:
         """Join `rows` to the entries: 'left', 'inner', 'left_semi' or 'left_anti'."""
-        if not self.keys:
-            return _join_only_entry(rows, self.entries, how)
         if self.is_small:
             return join_on(rows, F.broadcast(self.entries), self.keys, how)
         hot = F.broadcast(_most_frequent(rows, self.keys))
@@ -52,35 +57,33 @@ class Lookup:
         )
 
 
-def attach(rows: DataFrame, entries: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+def attach(
+    rows: DataFrame, entries: DataFrame, keys: Sequence[str], how: str = "left"
+) -> DataFrame:
     """Join `rows` to `entries`, which hold each key once, through a `Lookup`."""
     return Lookup.of(entries, keys).join(rows, how)
 
 
 def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """An equi-join in which null equals null and the key columns appear once."""
+    if not keys:
+        raise ValueError("a join needs at least one key")
     twins = {key: f"_right_{key}" for key in keys}
-    matches = [F.col(key).eqNullSafe(F.col(twin)) for key, twin in twins.items()]
+    matches = F.expr(" AND ".join(f"`{key}` <=> `{twin}`" for key, twin in twins.items()))
     return left.join(right.withColumnsRenamed(twins), matches, how).drop(*twins.values())
 
 
-def _join_only_entry(rows: DataFrame, entries: DataFrame, how: str) -> DataFrame:
-    """Without keys there is at most one entry, which reaches the rows as a scalar."""
-    joined = rows.withColumn("_entry", entries.select(F.struct("*")).scalar())
-    if how != "left":
-        joined = joined.where(F.isnull("_entry") == (how == "left_anti"))
-    return joined.select(*rows.columns, *(["_entry.*"] if how in ("left", "inner") else []))
-
-
 def _most_frequent(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The sample only steers keys to one of two exact joins; it never affects the result."""
     counts = rows.select(*keys).sample(HOT_KEY_SAMPLE, seed=0).groupBy(*keys).count()
     return checkpoint(counts.orderBy(F.desc("count")).limit(HOT_KEYS).select(*keys))
 
 
-def _row_bytes(rows: DataFrame) -> Column:
-    size = F.lit(FIELD_BYTES * len(rows.columns)).cast("bigint")
-    for name, kind in rows.dtypes:
-        if kind.startswith(("string", "binary", "array", "struct", "map")):
-            size += F.coalesce(F.octet_length(F.col(name).cast("string")), F.lit(0))
-    return size
+def _total_bytes(rows: DataFrame) -> Column:
+    lengths = [
+        f"zeroifnull(octet_length(string(`{name}`)))"
+        for name, kind in rows.dtypes
+        if kind.startswith(VARIABLE_LENGTH_TYPES)
+    ]
+    row_bytes = " + ".join([f"{FIELD_BYTES * len(rows.columns)}L", *lengths])
+    return F.expr(f"zeroifnull(sum({row_bytes}))")

@@ -1,139 +1,55 @@
-"""Ordered work inside groups that are too large for one task.
-
-A plain window sends a whole group to one task. Here a sample of the sort keys cuts every heavy
-group into slices of consecutive rows, the window runs per slice, and a table with one row per
-slice carries over what the earlier slices hold. The sample only balances the work: results are
-exact wherever the cuts fall. All orders are ascending with nulls first.
-"""
+"""Running totals, positions and top rows inside groups of any size."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
-from functools import reduce
-from operator import or_
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from listinglab.functions.reshape import named
-from listinglab.operators.lookup import Lookup, join_on
-from listinglab.session import UNSLICED_ROWS, spread
+from listinglab.functions.sorting import Order
+from listinglab.operators.slices import Slices, earlier_rows, fits_one_task
 from listinglab.sources.workspace import measured_checkpoint
 
-SAMPLES_PER_SLICE = 24
-SLICE = "_slice"
-
-Order = Sequence[Column | str]
-
-
-def nulls_last(name: str) -> list[Column]:
-    return [F.col(name).isNull(), F.col(name)]
-
-
-def sort_key(order: Order) -> Column:
-    """One struct that compares like the whole order."""
-    parts = (F.col(part) if isinstance(part, str) else part for part in order)
-    return F.struct(*(part.alias(f"_{index}") for index, part in enumerate(parts)))
-
 
-def with_preceding(
+def with_sums_before(
     rows: DataFrame,
     keys: Sequence[str],
     order: Order,
-    *,
-    sums: Mapping[str, Column] | None = None,
-    lasts: Mapping[str, Column] | None = None,
-    reread: bool = False,
+    sums: Mapping[str, Column],
+    largest_group: int | None = None,
 ) -> DataFrame:
-    """Add what lies before each row in its group.
+    """Add, for each of the `sums`, the total over the earlier rows of the group; 0 without any.
 
-    `sums` become totals over the earlier rows, 0 without any. `lasts` become the last non-null
-    value among them. The input is checkpointed, unless `reread` says that it is a cheap scan.
+    The rows are checkpointed and counted, unless a known `largest_group` makes that needless.
     """
-    sums, lasts = sums or {}, lasts or {}
-    values = {**sums, **lasts}
-    slices = _Slices(rows, keys, order, reread)
 
-    def before(window: WindowSpec) -> dict[str, Column]:
-        earlier = window.rowsBetween(Window.unboundedPreceding, -1)
-        return {
-            **{name: F.zeroifnull(F.sum(name).over(earlier)) for name in sums},
-            **{name: F.last(name, ignorenulls=True).over(earlier) for name in lasts},
-        }
+    def summed(window: WindowSpec) -> dict[str, Column]:
+        return {name: F.zeroifnull(F.sum(value).over(window)) for name, value in sums.items()}
 
-    result = slices.rows.withColumns(values).withColumns(before(slices.window.orderBy(*order)))
-    if slices.are_cut:
-        totals = slices.totals(
-            **{name: F.sum(value) for name, value in sums.items()},
-            **{
-                name: F.max_by(value, F.when(value.isNotNull(), sort_key(order)))
-                for name, value in lasts.items()
-            },
-        )
-        carried = F.struct(*named(before(Window.partitionBy(*keys).orderBy(SLICE))))
-        result = slices.join(result, totals.select(*keys, SLICE, carried.alias("_carried")))
-        result = result.withColumns(
-            {
-                **{name: F.col(name) + F.zeroifnull(f"_carried.{name}") for name in sums},
-                **{name: F.coalesce(name, f"_carried.{name}") for name in lasts},
-            }
-        )
-    return result.select(*dict.fromkeys([*rows.columns, *values]))
+    slices = None
+    if not fits_one_task(rows, largest_group):
+        rows, size = measured_checkpoint(rows)
+        slices = Slices.find(rows, size["rows"], keys, order)
+    if slices is None:
+        return rows.withColumns(summed(earlier_rows(keys, order)))
+    within = slices.assign(rows).withColumns(summed(slices.earlier_rows))
+    totals = {name: F.sum(value) for name, value in sums.items()}
+    whole = {name: F.col(name) + F.zeroifnull(f"_carried.{name}") for name in sums}
+    return slices.with_carried(within, rows, totals, F.sum).withColumns(whole).drop("_carried")
 
 
 def with_position(
-    rows: DataFrame, keys: Sequence[str], order: Order, name: str, start: int = 1
-) -> DataFrame:
-    """Number the rows of each group from `start`, as a bigint."""
-    counted = with_preceding(rows, keys, order, sums={name: F.lit(1)})
-    return counted.withColumn(name, F.col(name) + start)
-
-
-def at_ranks(
     rows: DataFrame,
     keys: Sequence[str],
-    value: Column,
-    ranks: Callable[[Column], Sequence[Column]],
-    *,
-    weight: str | None = None,
-    reread: bool = False,
+    order: Order,
+    name: str,
+    start: int = 1,
+    largest_group: int | None = None,
 ) -> DataFrame:
-    """One row per group with its size `n` and the list `picked` of its values at some ranks.
-
-    `ranks` turns the group's size into the wanted ranks, counted from 1 in ascending `value`.
-    A row counts `weight` times. Only the slices that hold a wanted rank are shuffled and sorted.
-    """
-    slices = _Slices(rows, keys, [value], reread)
-    count = F.col(weight) if weight else F.lit(1)
-    wanted = F.array(*ranks(F.col("n")))
-    hits = [
-        F.col("_wanted")[index].between(F.col("_through") - F.col("_size") + 1, F.col("_through"))
-        for index in range(len(ranks(F.col("n"))))
-    ]
-
-    def with_span(frame: DataFrame, window: WindowSpec, by: str) -> DataFrame:
-        so_far = window.orderBy(by).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        total = F.sum("_size")
-        return frame.withColumns({"_through": total.over(so_far), "n": total.over(window)})
-
-    def holding_a_rank(frame: DataFrame) -> DataFrame:
-        return frame.withColumn("_wanted", wanted).where(reduce(or_, hits))
-
-    candidates = slices.rows.withColumns({"_value": value, "_size": count})
-    if slices.are_cut:
-        spans = with_span(slices.totals(_size=F.sum(count)), Window.partitionBy(*keys), SLICE)
-        offsets = holding_a_rank(spans).select(
-            *keys, SLICE, F.col("n").alias("_n"), (F.col("_through") - F.col("_size")).alias("_skip")
-        )
-        candidates = slices.join(candidates, offsets)
-        candidates = candidates.where(F.col("_cuts").isNull() | F.col("_n").isNotNull())
-        ranked = with_span(candidates, slices.window, "_value").withColumns(
-            {"_through": F.col("_through") + F.zeroifnull("_skip"), "n": F.coalesce("_n", "n")}
-        )
-    else:
-        ranked = with_span(candidates, slices.window, "_value")
-    picked = F.array(*(F.max(F.when(hit, F.col("_value"))) for hit in hits))
-    return holding_a_rank(ranked).groupBy(*keys, "n").agg(picked.alias("picked"))
+    """Number the rows of each group from `start`, as a bigint."""
+    counted = with_sums_before(rows, keys, order, {name: F.lit(1)}, largest_group)
+    return counted.withColumn(name, F.col(name) + start)
 
 
 def top_rows(rows: DataFrame, keys: Sequence[str], order: Order, limit: int) -> DataFrame:
@@ -143,49 +59,3 @@ def top_rows(rows: DataFrame, keys: Sequence[str], order: Order, limit: int) ->
     """
     position = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return rows.withColumn("position", position).where(F.col("position") <= limit)
-
-
-class _Slices:
-    """Rows with their `SLICE`. There are about `spread` cuts in all, however large the input."""
-
-    def __init__(self, rows: DataFrame, keys: Sequence[str], order: Order, reread: bool):
-        spark = rows.sparkSession
-        rows, size = (rows, {"rows": rows.count()}) if reread else measured_checkpoint(rows)
-        self.keys, self.rows, self.window = keys, rows, Window.partitionBy(*keys)
-        self.are_cut = False
-        if size["rows"] <= UNSLICED_ROWS.of(spark):
-            return
-        fraction = min(1.0, spread(spark) * SAMPLES_PER_SLICE / size["rows"])
-        sample = rows.select(*keys, sort_key(order).alias("_key")).sample(fraction, seed=0)
-        evenly_spaced = F.filter(
-            F.sort_array(F.collect_list("_key")), lambda _, i: (i + 1) % SAMPLES_PER_SLICE == 0
-        )
-        self.cuts, figures = measured_checkpoint(
-            sample.groupBy(*keys).agg(evenly_spaced.alias("_cuts")).where(F.size("_cuts") > 0),
-            most=F.max(F.size("_cuts")),
-        )
-        if figures["rows"]:
-            with_cuts = Lookup(self.cuts, keys, is_small=True).join(rows)
-            self.rows = _count_cuts_up_to(with_cuts, sort_key(order), figures["most"])
-            self.window = Window.partitionBy(*keys, SLICE)
-            self.are_cut = True
-
-    def totals(self, **aggregates: Column) -> DataFrame:
-        """The aggregates of every slice of the groups that were cut; null for an empty slice."""
-        cut_rows = self.rows.where(F.col("_cuts").isNotNull())
-        filled = cut_rows.groupBy(*self.keys, SLICE).agg(*named(aggregates))
-        numbers = F.explode(F.sequence(F.lit(0), F.size("_cuts")))
-        return self.join(self.cuts.select(*self.keys, numbers.alias(SLICE)), filled)
-
-    def join(self, rows: DataFrame, per_slice: DataFrame) -> DataFrame:
-        return join_on(rows, F.broadcast(per_slice), [*self.keys, SLICE], "left")
-
-
-def _count_cuts_up_to(rows: DataFrame, key: Column, most_cuts: int) -> DataFrame:
-    """Binary search of each row's key in its `_cuts`, unrolled so that it is compiled."""
-    rows = rows.withColumns({"_key": key, SLICE: F.lit(0)})
-    for bit in reversed(range(most_cuts.bit_length())):
-        further = F.col(SLICE) + 2**bit
-        is_passed = F.get("_cuts", further - 1) <= F.col("_key")
-        rows = rows.withColumn(SLICE, F.when(is_passed, further).otherwise(F.col(SLICE)))
-    return rows.drop("_key")

@@ -1,7 +1,7 @@
 """Quantiles per group.
 
 Spark's own `percentile` gathers all of a group's distinct values in one task's memory. The exact
-functions here count equal values first and then select by rank across many tasks.
+functions here select by rank instead, in two scans that shuffle little more than a histogram.
 """
 
 from __future__ import annotations
@@ -14,43 +14,36 @@ from pyspark.sql import functions as F
 
 from listinglab.functions.numbers import as_fraction, ceil_share, floor_share, is_finite
 from listinglab.operators.lookup import attach
-from listinglab.operators.ordering import at_ranks
+from listinglab.operators.ranks import at_ranks
 
 # The rank of an estimate is off by at most one part in this many.
 SKETCH_ACCURACY = 4_000
+# The histogram's buckets per factor of e, so each is 0.8% wide. All doubles fit into 182,000.
+BUCKETS_PER_FACTOR = 128
 
 
 def exact_quantiles(
-    rows: DataFrame,
-    keys: Sequence[str],
-    value: str,
-    shares: Mapping[str, float],
-    weight: str | None = None,
+    rows: DataFrame, keys: Sequence[str], value: str, shares: Mapping[str, float]
 ) -> DataFrame:
     """Per group, the number `n` of finite values and their linearly interpolated quantiles.
 
-    With a `weight` column, a row stands for that many equal values.
+    `shares` maps each result column to its share. The quantile at share p lies at position
+    p * (n - 1) of the sorted values, counted from 0.
     """
-
-    def neighbours(n: Column) -> list[Column]:
-        return [
-            rounded(n - 1, share) + 1
-            for share in shares.values()
-            for rounded in (floor_share, ceil_share)
-        ]
-
-    def interpolated(index: int, share: Fraction) -> Column:
-        below, above = F.col("picked")[2 * index], F.col("picked")[2 * index + 1]
-        remainder = (F.col("n") - 1) * share.numerator % share.denominator
-        return below + (above - below) * (remainder / share.denominator)
-
-    tally = _tally(rows, keys, value, weight)
-    picked = at_ranks(tally, keys, F.col(value), neighbours, weight="count")
-    quantiles = [
-        interpolated(index, as_fraction(share)).alias(name)
-        for index, (name, share) in enumerate(shares.items())
+    neighbours = [
+        rounded("n - 1", share) + 1
+        for share in shares.values()
+        for rounded in (floor_share, ceil_share)
     ]
-    return picked.select(*keys, "n", *quantiles)
+
+    def interpolated(index: int, name: str) -> Column:
+        part, whole = as_fraction(shares[name]).as_integer_ratio()
+        below, above = f"picked[{2 * index}]", f"picked[{2 * index + 1}]"
+        fraction = f"(n - 1) * {part} % {whole} / {whole}"
+        return F.expr(f"{below} + ({above} - {below}) * ({fraction})").alias(name)
+
+    quantiles = (interpolated(index, name) for index, name in enumerate(shares))
+    return _numbers_at(rows, keys, value, neighbours).select(*keys, "n", *quantiles)
 
 
 def estimated_quantiles(
@@ -58,25 +51,26 @@ def estimated_quantiles(
 ) -> DataFrame:
     """Like `exact_quantiles`, from one pass that shuffles only a small sketch per group."""
     sketch = F.percentile_approx(value, list(shares.values()), SKETCH_ACCURACY)
-    grouped = rows.where(is_finite(value)).groupBy(*keys)
-    return grouped.agg(
-        F.count("*").alias("n"), *(sketch[index].alias(name) for index, name in enumerate(shares))
-    )
+    quantiles = (sketch[index].alias(name) for index, name in enumerate(shares))
+    return rows.where(is_finite(value)).groupBy(*keys).agg(F.count("*").alias("n"), *quantiles)
 
 
 def with_quantile_bin(
     rows: DataFrame, keys: Sequence[str], value: str, bins: int, name: str
 ) -> DataFrame:
     """Add the row's bin among `bins` equally filled ones; equal values share the lowest."""
+    if bins < 1:
+        raise ValueError("there must be at least one bin")
+    bin_ends = [ceil_share("n", Fraction(k, bins)) for k in range(1, bins + 1)]
+    cuts = _numbers_at(rows, keys, value, bin_ends)
+    cuts = cuts.select(*keys, F.map_values("picked").alias("_cuts"))
+    cuts_below = F.expr(" + ".join(f"int(_cuts[{k}] < `{value}`)" for k in range(bins)))
+    return attach(rows, cuts, keys).withColumn(name, cuts_below).drop("_cuts")
 
-    def cut_ranks(n: Column) -> list[Column]:
-        return [ceil_share(n, Fraction(k, bins)) for k in range(1, bins + 1)]
 
-    cuts = at_ranks(_tally(rows, keys, value), keys, F.col(value), cut_ranks, weight="count")
-    cuts_below = sum((F.col("picked")[k] < F.col(value)).cast("int") for k in range(bins))
-    return attach(rows, cuts.drop("n"), keys).withColumn(name, cuts_below).drop("picked")
-
-
-def _tally(rows: DataFrame, keys: Sequence[str], value: str, weight: str | None = None) -> DataFrame:
-    count = F.sum(weight) if weight else F.count("*")
-    return rows.where(is_finite(value)).groupBy(*keys, value).agg(count.alias("count"))
+def _numbers_at(
+    rows: DataFrame, keys: Sequence[str], value: str, ranks: Sequence[Column]
+) -> DataFrame:
+    magnitude = F.sign(value) * F.log1p(F.abs(value))
+    bucket = F.floor(magnitude * BUCKETS_PER_FACTOR)
+    return at_ranks(rows.where(is_finite(value)), keys, F.col(value), bucket, ranks)

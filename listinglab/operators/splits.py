@@ -2,30 +2,31 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from datetime import date
-from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from listinglab.functions.dates import month_of
 from listinglab.functions.hashing import stable_bucket
-from listinglab.functions.numbers import ceil_share, floor_share
+from listinglab.functions.numbers import ceil_share
 from listinglab.functions.reshape import each_of
 from listinglab.market import FOLDS, SEED, TEST_SHARE
 from listinglab.operators.lookup import attach
-from listinglab.operators.ordering import at_ranks
+from listinglab.operators.ranks import at_ranks
 
 TEST_PERCENT = round(100 * TEST_SHARE)
+# Random draws are counted by this many of their leading bits before any is sorted.
+DRAW_BUCKET_BITS = 10
 
 
 def is_train() -> Column:
-    return F.col("split") == "train"
+    return F.expr("split = 'train'")
 
 
 def is_test() -> Column:
-    return F.col("split") == "test"
+    return F.expr("split = 'test'")
 
 
 def with_hash_split(rows: DataFrame, seed: int | Column = SEED) -> DataFrame:
@@ -48,19 +49,26 @@ def with_month_split(rows: DataFrame, month: str) -> DataFrame:
     return rows.where(created <= held_out).withColumn("split", split)
 
 
-def in_every_fold(rows: DataFrame, folds: int = FOLDS, seed: int = SEED) -> DataFrame:
-    """Repeat each row per `fold`; `split` is 'valid' in the fold of its `id`, else 'train'."""
-    owned = rows.withColumn("_own_fold", stable_bucket("id", folds, seed))
-    repeated = owned.withColumn("fold", each_of(range(folds)))
-    split = F.when(F.col("fold") == F.col("_own_fold"), "valid").otherwise("train")
-    return repeated.withColumn("split", split).drop("_own_fold")
+def with_own_fold(rows: DataFrame, folds: int = FOLDS, seed: int = SEED) -> DataFrame:
+    """Add `own_fold`, the fold that holds the row out, decided by the `id` alone."""
+    _check_folds(folds)
+    return rows.withColumn("own_fold", stable_bucket("id", folds, seed))
+
+
+def in_every_fold(rows: DataFrame, folds: int = FOLDS) -> DataFrame:
+    """Repeat each row per `fold`; `split` is 'valid' in its `own_fold`, else 'train'.
+
+    This works on totals per `own_fold` too, which is far cheaper than repeating their rows.
+    """
+    split = F.when(F.col("fold") == F.col("own_fold"), "valid").otherwise("train")
+    return rows.withColumn("fold", each_of(range(folds))).withColumn("split", split)
 
 
 def with_exact_split(
     rows: DataFrame, keys: Sequence[str], test_share: float = TEST_SHARE, seed: int = SEED
 ) -> DataFrame:
     """Add `split`, with exactly ceil(test_share * n) of each group's n rows in 'test'."""
-    dealt = _deal(rows, keys, lambda n: [ceil_share(n, test_share)], seed, "split")
+    dealt = _deal(rows, keys, [ceil_share("n", test_share)], seed, "split")
     return dealt.withColumn("split", F.when(F.col("split") == 0, "test").otherwise("train"))
 
 
@@ -68,31 +76,26 @@ def with_equal_folds(
     rows: DataFrame, keys: Sequence[str], folds: int = FOLDS, seed: int = SEED
 ) -> DataFrame:
     """Add `fold`; each group's folds are equal in size but for one more row in the first ones."""
-    if folds < 2:
-        raise ValueError("cross-validation needs at least two folds")
+    _check_folds(folds)
+    ends = [F.expr(f"n DIV {folds} * {k} + least(n % {folds}, {k})") for k in range(1, folds)]
+    return _deal(rows, keys, ends, seed, "fold")
 
-    def fold_ends(n: Column) -> list[Column]:
-        size = floor_share(n, Fraction(1, folds))
-        return [size * k + F.least(n % folds, F.lit(k)) for k in range(1, folds)]
 
-    return _deal(rows, keys, fold_ends, seed, "fold")
+def _check_folds(folds: int) -> None:
+    if folds < 2:
+        raise ValueError("cross-validation needs at least two folds")
 
 
 def _deal(
-    rows: DataFrame,
-    keys: Sequence[str],
-    part_ends: Callable[[Column], Sequence[Column]],
-    seed: int,
-    name: str,
+    rows: DataFrame, keys: Sequence[str], part_ends: Sequence[Column], seed: int, name: str
 ) -> DataFrame:
     """Order each group by a hash of its unique `id` and number the parts between the given ranks.
 
     Only the ticket at the end of each part is looked for; every row then compares its own.
     """
-    ticket = F.struct(F.xxhash64(F.lit(seed), "id").alias("draw"), "id")
-    last_tickets = at_ranks(rows.select(*keys, "id"), keys, ticket, part_ends, reread=True)
-    parts_passed = sum(
-        F.when(ticket <= F.col("picked")[index], 0).otherwise(1)
-        for index in range(len(part_ends(F.col("n"))))
-    )
-    return attach(rows, last_tickets.drop("n"), keys).withColumn(name, parts_passed).drop("picked")
+    draw = F.xxhash64(F.lit(seed), "id")
+    ticket = F.struct(draw.alias("draw"), "id")
+    last_tickets = at_ranks(rows, keys, ticket, F.shiftright(draw, 64 - DRAW_BUCKET_BITS), part_ends)
+    parts_passed = " + ".join(f"if(_ticket <= picked[{k}], 0, 1)" for k in range(len(part_ends)))
+    dealt = attach(rows.withColumn("_ticket", ticket), last_tickets.drop("n"), keys)
+    return dealt.select(*rows.columns, F.expr(parts_passed).alias(name))

@@ -11,45 +11,58 @@ from pyspark.sql import functions as F
 from listinglab.functions.listings import price_per_m2
 from listinglab.market import SMOOTHING_ROWS
 from listinglab.operators.lookup import Lookup
+from listinglab.operators.splits import in_every_fold, is_train
 
 DISTRICT_PRICE = "district_avg_price_per_m2"
 
 
-def district_totals(rows: DataFrame, keys: Sequence[str]) -> Lookup:
-    """`district_sum` and `district_rows` of the price per square metre, per group and district."""
-    totals = rows.groupBy(*keys, "district").agg(
+def district_totals(rows: DataFrame, *keys: str) -> DataFrame:
+    """`district_sum` and `district_rows` of the price per square metre, per type and district."""
+    return rows.groupBy("operation_type", *keys, "district").agg(
         F.sum(price_per_m2()).alias("district_sum"), F.count(price_per_m2()).alias("district_rows")
     )
-    return Lookup.of(totals, [*keys, "district"])
 
 
 @dataclass(frozen=True)
 class DistrictPrices:
-    """Totals per district, and the `group_mean` that each district is pulled towards."""
+    """Totals per district, and the `group_mean` of the operation type that each is pulled to."""
 
     districts: Lookup
     groups: Lookup
 
     @classmethod
-    def fit(cls, rows: DataFrame, keys: Sequence[str] = ("operation_type",)) -> DistrictPrices:
+    def fit(cls, rows: DataFrame) -> DistrictPrices:
         """Fit in one pass over `rows`; the group means are rolled up from the district totals."""
-        districts = district_totals(rows, keys)
+        return cls._from_totals(district_totals(rows), ["operation_type"])
+
+    @classmethod
+    def fit_per_fold(cls, rows: DataFrame, folds: int) -> DistrictPrices:
+        """Fit once per `fold` on the rows whose `own_fold` is another, still in one pass."""
+        keys = ["operation_type", "fold"]
+        parts = in_every_fold(district_totals(rows, "own_fold"), folds).where(is_train())
+        sums = (F.sum(name).alias(name) for name in ("district_sum", "district_rows"))
+        return cls._from_totals(parts.groupBy(*keys, "district").agg(*sums), keys)
+
+    @classmethod
+    def _from_totals(cls, totals: DataFrame, keys: Sequence[str]) -> DistrictPrices:
+        districts = Lookup.of(totals, [*keys, "district"])
         mean = F.try_divide(F.sum("district_sum"), F.sum("district_rows"))
         groups = districts.entries.groupBy(*keys).agg(mean.alias("group_mean"))
-        return cls(districts, Lookup.of(groups, keys))
+        return cls(districts, districts.part(groups, keys))
 
     def encode(
-        self, rows: DataFrame, was_fitted: Column | None = None, k: int = SMOOTHING_ROWS
+        self, rows: DataFrame, was_fitted: Column | None = None, k: int | Column = SMOOTHING_ROWS
     ) -> DataFrame:
         """Add the feature and the number of `district_rows` behind it, 0 for an unseen district.
 
-        A row that `was_fitted` leaves its own price out. An unseen district gets the group mean.
+        A row that `was_fitted` leaves its own price out. `k` rows' worth of the group mean are
+        added to every district, so an unseen one gets exactly that mean.
         """
         total, count = F.zeroifnull("district_sum"), F.zeroifnull("district_rows")
         others_total, others = total, count
         if was_fitted is not None:
-            others_total = total - F.when(was_fitted, price_per_m2()).otherwise(0)
-            others = count - was_fitted.cast("int")
+            others_total -= F.when(was_fitted, price_per_m2()).otherwise(0)
+            others -= was_fitted.cast("int")
         smoothed = F.try_divide(others_total + k * F.col("group_mean"), others + k)
         joined = self.groups.join(self.districts.join(rows))
         encoded = joined.withColumns({DISTRICT_PRICE: smoothed, "district_rows": count})
@@ -57,11 +70,8 @@ class DistrictPrices:
 
 
 def with_district_price(
-    rows: DataFrame,
-    keys: Sequence[str] = ("operation_type",),
-    fit_on: Column | None = None,
-    k: int = SMOOTHING_ROWS,
+    rows: DataFrame, fit_on: Column | None = None, k: int = SMOOTHING_ROWS
 ) -> DataFrame:
-    """Fit the feature per group on the rows that meet `fit_on`, and add it to all rows."""
+    """Fit the feature on the rows that meet `fit_on`, by default all, and add it to all rows."""
     fit_on = F.lit(True) if fit_on is None else fit_on
-    return DistrictPrices.fit(rows.where(fit_on), keys).encode(rows, fit_on, k)
+    return DistrictPrices.fit(rows.where(fit_on)).encode(rows, fit_on, k)

@@ -1,4 +1,4 @@
-"""Choosing among the versions of a key: the latest, the one that held at a time, the survivor."""
+"""Choosing among the versions of a key: the latest one, and the survivor of an upsert."""
 
 from __future__ import annotations
 
@@ -7,53 +7,20 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from listinglab.operators.ordering import Order, sort_key, with_preceding
+from listinglab.functions.sorting import Order, sort_key
 
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
     """Each key's last row in `order`. Every task reduces its own rows before the shuffle."""
     others = [name for name in rows.columns if name not in keys]
     latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*others), sort_key(order)).alias("_row"))
-    return latest.select(*keys, "_row.*").select(*rows.columns)
-
-
-def as_of_join(
-    events: DataFrame,
-    history: DataFrame,
-    key: str,
-    event_time: str,
-    valid_from: str,
-    tie_break: str | None = None,
-) -> DataFrame:
-    """Add `match` to every event: its key's latest history row not after it, as a struct.
-
-    Both sides are merged into one timeline per key and each event takes the last history row
-    before it, so the work is linear however many versions and events a key has. Of versions
-    with the same time the highest `tie_break` wins. Events without a match keep a null.
-    """
-    fields = [name for name in history.columns if name not in (key, tie_break)]
-    versions = history.dropna(subset=[key, valid_from]).select(
-        key,
-        F.col(valid_from).alias("_time"),
-        F.lit(False).alias("_is_event"),
-        (F.col(tie_break) if tie_break else F.lit(0)).alias("_tie"),
-        F.struct(*fields).alias("match"),
-    )
-    moments = events.withColumnRenamed(event_time, "_time").withColumn("_is_event", F.lit(True))
-    # Where a row was read orders its exact copies, so that even these can be cut into slices.
-    timeline = moments.unionByName(versions, allowMissingColumns=True).withColumn(
-        "_origin", F.spark_partition_id()
-    )
-    order = ["_time", "_is_event", "_tie", "_origin"]
-    matched = with_preceding(timeline, [key], order, lasts={"match": F.col("match")}, reread=True)
-    matched = matched.where("_is_event").withColumnRenamed("_time", event_time)
-    return matched.select(*events.columns, "match")
+    return latest.selectExpr(*(name if name in keys else f"_row.{name}" for name in rows.columns))
 
 
 def merge_newer(stored: DataFrame, incoming: DataFrame, key: str, time: str) -> DataFrame:
     """Upsert `incoming` into `stored`, both with one row per key, unless the stored row is later.
 
-    Adds `is_incoming`, and `action`: 'inserted', 'updated' if a value changed, else 'unchanged'.
+    Adds `_is_incoming`, and `_action`: 'inserted', 'updated' if a value changed, else 'unchanged'.
     """
     values = F.struct(*(name for name in stored.columns if name != key))
     old, new = F.col("_old"), F.col("_new")
@@ -69,7 +36,7 @@ def merge_newer(stored: DataFrame, incoming: DataFrame, key: str, time: str) ->
     decided = pairs.select(
         key,
         F.when(is_incoming, new).otherwise(old).alias("_row"),
-        is_incoming.alias("is_incoming"),
-        action.alias("action"),
+        is_incoming.alias("_is_incoming"),
+        action.alias("_action"),
     )
-    return decided.select(key, "_row.*", "is_incoming", "action")
+    return decided.select(key, "_row.*", "_is_incoming", "_action")

@@ -7,7 +7,6 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from listinglab.functions.listings import is_modelled
 from listinglab.market import CATEGORICAL_FEATURES, HELD_OUT_MONTH, MODELLED_OPERATIONS, SEED
 from listinglab.operators.dictionary import (
     ENTRY_KEYS,
@@ -19,7 +18,12 @@ from listinglab.operators.dictionary import (
 from listinglab.operators.ordering import with_position
 from listinglab.operators.splits import is_test, is_train, with_hash_split, with_month_split
 from listinglab.sources.category_lists import CategoryLists
-from listinglab.sources.readers import Source, read_priced_listings, read_table
+from listinglab.sources.readers import (
+    Source,
+    read_modelled_listings,
+    read_priced_listings,
+    read_table,
+)
 from listinglab.sources.tables import output_table
 from listinglab.sources.workspace import output_folder
 
@@ -31,18 +35,17 @@ def category_dictionary(
 ) -> DataFrame:
     """Code each model's train categories in sorted order, as one JSON file per operation type."""
     folder = output_folder(spark, output_dir)
-    rows = with_hash_split(read_priced_listings(spark, source).where(is_modelled()), seed)
-    dictionary = sorted_dictionary(rows.where(is_train()), ["operation_type"], CATEGORICAL_FEATURES)
-
-    def written(operation: str) -> DataFrame:
-        lists = CategoryLists(spark, f"{folder}/{operation.lower()}_categories")
-        lists.write(dictionary.where(F.col("operation_type") == operation))
-        return lists.read().select(F.lit(operation).alias("operation_type"), *ENTRY_KEYS, "code")
-
-    return reduce(DataFrame.unionByName, map(written, MODELLED_OPERATIONS))
+    train = with_hash_split(read_modelled_listings(spark, source), seed).where(is_train())
+    dictionary = sorted_dictionary(train, ["operation_type"], CATEGORICAL_FEATURES)
+    files = [CategoryLists(spark, folder, operation) for operation in MODELLED_OPERATIONS]
+    for lists in files:
+        lists.write(dictionary)
+    return reduce(DataFrame.unionByName, (lists.read() for lists in files)).drop("export_id")
 
 
-def one_hot_features(spark: SparkSession, source: Source, output_dir: str | None = None) -> DataFrame:
+def one_hot_features(
+    spark: SparkSession, source: Source, output_dir: str | None = None
+) -> DataFrame:
     """Encode district, property type and operation type as one sparse vector of indicators.
 
     The table `one_hot_features` holds each listing's surface, the vector's `width` and the three
@@ -60,7 +63,7 @@ def one_hot_features(spark: SparkSession, source: Source, output_dir: str | None
     table = output_table(spark, folder, "one_hot_features")
     indices = (F.col(f"{name}_code").alias(f"{name}_index") for name in ONE_HOT_FEATURES)
     encoded = with_codes(listings, indicators, ONE_HOT_FEATURES)
-    table.replace(encoded.select("id", "surface", F.lit(width).cast("int").alias("width"), *indices))
+    table.replace(encoded.select("id", "surface", F.lit(width).alias("width"), *indices))
     return table.read().drop("surface")
 
 
@@ -69,12 +72,12 @@ def unseen_categories(
 ) -> DataFrame:
     """Find categories of test rows that the train rows lack, for the random and the month split."""
     listings = read_priced_listings(spark, source)
-    splits = with_hash_split(listings, seed).withColumn("split_kind", F.lit("random")).unionByName(
-        with_month_split(listings, month).withColumn("split_kind", F.lit("out_of_time"))
-    )
+    at_random = with_hash_split(listings, seed).withColumn("split_kind", F.lit("random"))
+    by_month = with_month_split(listings, month).withColumn("split_kind", F.lit("out_of_time"))
     keys = ["split_kind", "operation_type"]
     return (
-        splits.select(*keys, "split", category_values(CATEGORICAL_FEATURES))
+        at_random.unionByName(by_month)
+        .select(*keys, "split", category_values(CATEGORICAL_FEATURES))
         .groupBy(*keys, *ENTRY_KEYS)
         .agg(F.count_if(is_test()).alias("n_test_rows"), F.bool_or(is_train()).alias("seen"))
         .where(~F.col("seen"))

@@ -6,9 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from listinglab.functions.dates import midnight
-from listinglab.market import FOLDS, HELD_OUT_MONTH, HOME_REGION, SEED, SMOOTHING_ROWS
+from listinglab.market import (
+    FOLDS,
+    HELD_OUT_MONTH,
+    HOME_REGION,
+    SEED,
+    SERVED_FEATURES,
+    SMOOTHING_ROWS,
+)
 from listinglab.operators.cleaning import CleaningRules
-from listinglab.operators.splits import in_every_fold, is_train, with_month_split
+from listinglab.operators.lookup import Lookup
+from listinglab.operators.splits import in_every_fold, is_train, with_month_split, with_own_fold
 from listinglab.operators.target_encoding import DISTRICT_PRICE, DistrictPrices, with_district_price
 from listinglab.plans.listings.cleaning import clean_listings
 from listinglab.reporting import expect_rows, report
@@ -16,10 +24,7 @@ from listinglab.sources.readers import Source, read_priced_listings, read_table
 from listinglab.sources.tables import Table, output_table
 from listinglab.sources.workspace import output_folder
 
-FEATURE_COLUMNS = (
-    *("id", "created_on", "district", "surface", "property_type", "operation_type"),
-    *(DISTRICT_PRICE, "price_usd"),
-)
+FEATURE_COLUMNS = ("id", "created_on", *SERVED_FEATURES, DISTRICT_PRICE, "price_usd")
 
 
 def as_feature_rows(listings: DataFrame) -> DataFrame:
@@ -75,8 +80,9 @@ def kfold_target_encoding(
     k: int = SMOOTHING_ROWS,
 ) -> DataFrame:
     """Refit the district price inside every fold, so that no validation price leaks into it."""
-    rows = in_every_fold(read_priced_listings(spark, source), folds, seed)
-    encoded = with_district_price(rows, ["operation_type", "fold"], is_train(), k)
+    listings = with_own_fold(read_priced_listings(spark, source), folds, seed)
+    prices = DistrictPrices.fit_per_fold(listings, folds)
+    encoded = prices.encode(in_every_fold(listings, folds), is_train(), k)
     role = F.col("split").alias("role")
     return encoded.select("id", "fold", role, "operation_type", "district", DISTRICT_PRICE)
 
@@ -91,22 +97,17 @@ def out_of_time_encoding(
 ) -> DataFrame:
     """Hold out a month (yyyy-MM) and fit the district price on the earlier ones only.
 
-    Writes the tables `out_of_time_train` and `out_of_time_test`.
+    Writes the table `out_of_time_sets`, with one folder for each `split`.
     """
-    folder = output_folder(spark, output_dir)
     rows = with_month_split(read_priced_listings(spark, source), month)
-    sizes = dict(rows.groupBy("split").count().collect())
-    encoded = with_district_price(rows, fit_on=is_train(), k=k)
+    encoded = with_district_price(rows, is_train(), k)
     encoded = encoded.withColumn("unseen_district", F.col("district_rows") == 0)
-
-    def written(split: str) -> DataFrame:
-        table = output_table(spark, folder, f"out_of_time_{split}")
-        figures = table.replace(encoded.where(F.col("split") == split).drop("district_rows"))
-        expect_rows(f"out_of_time_{split}", figures["rows"], sizes.get(split, 0))
-        return table.read()
-
-    both = written("train").unionByName(written("test"))
-    return both.select("id", "split", "operation_type", "district", DISTRICT_PRICE, "unseen_district")
+    sets = output_table(spark, output_dir, "out_of_time_sets")
+    written = sets.replace(encoded.drop("district_rows"), partition_by="split")
+    expect_rows("out_of_time_encoding", written["rows"], rows.count())
+    return sets.read().select(
+        "id", "split", "operation_type", "district", DISTRICT_PRICE, "unseen_district"
+    )
 
 
 def district_price_lookup(
@@ -118,16 +119,20 @@ def district_price_lookup(
     'none'. The lookup is kept in the tables `district_totals` and `fallback_means`.
     """
     folder = output_folder(spark, output_dir)
-    fitted, stored = DistrictPrices.fit(read_priced_listings(spark, source)), []
-    for name, lookup in (("district_totals", fitted.districts), ("fallback_means", fitted.groups)):
+
+    def stored(name: str, lookup: Lookup) -> Lookup:
         table = output_table(spark, folder, name)
         table.replace(lookup.entries)
-        stored.append(lookup.part(table.read()))
-    requests = read_table(spark, source, "prediction_logs")
+        return lookup.part(table.read())
+
+    fitted = DistrictPrices.fit(read_priced_listings(spark, source))
+    prices = DistrictPrices(
+        stored("district_totals", fitted.districts), stored("fallback_means", fitted.groups)
+    )
     origin = (
         F.when(F.col("district_rows") > 0, "district")
         .when(F.isnotnull(DISTRICT_PRICE), "fallback")
         .otherwise("none")
     )
-    encoded = DistrictPrices(*stored).encode(requests, k=k)
-    return encoded.select("id", "operation_type", "district", DISTRICT_PRICE, origin.alias("source"))
+    priced = prices.encode(read_table(spark, source, "prediction_logs"), k=k)
+    return priced.select("id", "operation_type", "district", DISTRICT_PRICE, origin.alias("source"))

@@ -8,11 +8,15 @@ from pyspark.sql import functions as F
 from listinglab.functions.numbers import is_finite
 from listinglab.market import FOLDS, SEED, TEST_SHARE
 from listinglab.operators.quantiles import with_quantile_bin
-from listinglab.operators.splits import with_equal_folds, with_exact_split, with_three_way_split
+from listinglab.operators.splits import (
+    is_test,
+    with_equal_folds,
+    with_exact_split,
+    with_three_way_split,
+)
 from listinglab.reporting import report
 from listinglab.sources.readers import Source, read_table
 from listinglab.sources.tables import output_table
-from listinglab.sources.workspace import output_folder
 
 
 def split_train_test(
@@ -23,17 +27,16 @@ def split_train_test(
     test_share: float = TEST_SHARE,
     seed: int = SEED,
 ) -> DataFrame:
-    """Draw an exact share of each operation type as test rows. Writes `train` and `test`."""
-    folder = output_folder(spark, output_dir)
+    """Draw an exact share of each operation type's listings at random as test rows.
+
+    Writes the table `train_test_sets`, with one folder for each `split`.
+    """
     listings = read_table(spark, source, "listing_features")
     drawn = with_exact_split(listings, ["operation_type"], test_share, seed)
-
-    def written(split: str) -> DataFrame:
-        table = output_table(spark, folder, split)
-        report(f"{split}_set", **table.replace(drawn.where(F.col("split") == split)))
-        return table.read()
-
-    return written("train").unionByName(written("test")).select("id", "operation_type", "split")
+    sets = output_table(spark, output_dir, "train_test_sets")
+    written = sets.replace(drawn, partition_by="split", test_rows=F.count_if(is_test()))
+    report("split_train_test", **written)
+    return sets.read().select("id", "operation_type", "split")
 
 
 def split_three_way(spark: SparkSession, source: Source, *, seed: int = SEED) -> DataFrame:

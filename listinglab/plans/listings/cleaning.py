@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from listinglab.functions.listings import price_per_m2, price_usd, with_surface_and_price
-from listinglab.functions.reshape import named
+from listinglab.functions.reshape import each_of, named
 from listinglab.market import HOME_REGION
 from listinglab.operators.cleaning import (
     COORDINATES,
@@ -18,14 +18,14 @@ from listinglab.operators.cleaning import (
     is_complete,
 )
 from listinglab.operators.duplicates import count_copies
-from listinglab.operators.lookup import Lookup, attach
+from listinglab.operators.lookup import Lookup
 from listinglab.operators.ordering import with_position
-from listinglab.operators.quantiles import estimated_quantiles
-from listinglab.plans.listings.reposts import CONTENT_COLUMNS, drop_reposts, read_advertisements
+from listinglab.operators.quantiles import estimated_quantiles, exact_quantiles
+from listinglab.plans.listings.reposts import CONTENT_COLUMNS, drop_reposts
 from listinglab.reporting import report
-from listinglab.sources.readers import Source, read_table
+from listinglab.sources.readers import Source, read_advertisements, read_table
 from listinglab.sources.tables import Table, output_table
-from listinglab.sources.workspace import checkpoint, stage
+from listinglab.sources.workspace import stage
 
 # District names recur between regions, so a district is a region and a name.
 DISTRICT = ["l2", "l4"]
@@ -41,32 +41,37 @@ class Cleaning:
     """
 
     def __init__(self, originals: DataFrame, rules: CleaningRules):
-        rows, keys = stage(originals), ["l2", "operation_type"]
-        rows = with_surface_and_price(rows, rules.pen_per_usd)
-        bounds = Lookup.of(rules.fit_bounds(rows.where(is_complete("l4")), keys), keys)
+        rows = with_surface_and_price(stage(originals), rules.pen_per_usd)
+        bounds = rules.fit_bounds(rows.where(is_complete("l4")), ["l2", "operation_type"])
         self.judged = rules.with_status(rows, bounds, "l4")
-        self.counts = {
-            "n_raw": F.sum("copies"),
-            "n_deduped": F.count("*"),
-            **{
-                name: F.count_if(~F.col("status").isin(*REJECTIONS[: index + 1]))
-                for index, name in enumerate(STAGE_COUNTS)
-            },
-            "n_geo_missing": F.count_if(is_accepted() & (F.isnull("lat") | F.isnull("lon"))),
-        }
-        districts = self.judged.groupBy(*DISTRICT).agg(*named(self.counts), *centre(is_accepted()))
-        self.districts = Lookup.of(districts, DISTRICT)
+        counts = _stage_counts()
+        districts = self.judged.groupBy(*DISTRICT).agg(*named(counts), *centre(is_accepted()))
+        # A district without a centre has no clean row with that coordinate.
+        unfilled = F.when(F.isnull("centre_lat") | F.isnull("centre_lon"), F.col("n_clean"))
+        self._funnel = {name: F.zeroifnull(F.sum(name)) for name in counts}
+        self._funnel["n_geo_unfilled"] = F.zeroifnull(F.sum(unfilled))
+        self.districts = Lookup.of(districts, DISTRICT, **self._funnel)
 
     def listings(self) -> DataFrame:
+        """The clean rows, with missing coordinates filled."""
         accepted = self.judged.where(is_accepted()).drop("copies", "status")
         return fill_coordinates(accepted, self.districts)
 
     def funnel(self) -> DataFrame:
-        has_no_centre = F.isnull("centre_lat") | F.isnull("centre_lon")
-        return self.districts.entries.groupBy("l2").agg(
-            *(F.sum(name).alias(name) for name in self.counts),
-            F.sum(F.when(has_no_centre, F.col("n_clean")).otherwise(0)).alias("n_geo_unfilled"),
-        )
+        """Per region, the rows left after each stage and those that lack coordinates."""
+        return self.districts.entries.groupBy("l2").agg(*named(self._funnel))
+
+    def totals(self) -> dict:
+        """The figures of `funnel` over all regions."""
+        return {name: self.districts.figures[name] for name in self._funnel}
+
+
+def _stage_counts() -> dict[str, Column]:
+    counts = {"n_raw": F.sum("copies"), "n_deduped": F.count("*")}
+    for applied, name in enumerate(STAGE_COUNTS, start=1):
+        counts[name] = F.count_if(~F.col("status").isin(*REJECTIONS[:applied]))
+    counts["n_geo_missing"] = F.count_if(is_accepted() & (F.isnull("lat") | F.isnull("lon")))
+    return counts
 
 
 def write_listings(
@@ -79,8 +84,7 @@ def write_listings(
     """Clean one region into the `listings` table and report the rows left after each stage."""
     cleaning = Cleaning(drop_reposts(advertisements.where(F.col("l2") == region)), rules)
     listings.replace(cleaning.listings(), tag)
-    funnel = cleaning.funnel().first()
-    report("clean_listings", **(funnel.asDict() if funnel else {"l2": region, "n_raw": 0}))
+    report("clean_listings", region=region, **cleaning.totals())
 
 
 def clean_listings(
@@ -116,23 +120,21 @@ def price_bounds(
     spark: SparkSession, source: Source, *, rules: CleaningRules = CleaningRules()
 ) -> DataFrame:
     """Compare each operation type's own price bounds with one pair for all, by what they cut."""
-    raw = read_table(spark, source, "raw_listings")
-    prices = raw.select("operation_type", price_usd(rules.pen_per_usd).alias("price_usd")).dropna()
-    tally = checkpoint(prices.groupBy("operation_type", "price_usd").agg(F.count("*").alias("n")))
-    own = rules.fit_bounds(tally, weight="n")
-    overall = rules.fit_bounds(tally, [], weight="n").toDF("global_lower_usd", "global_upper_usd")
-    bounded = attach(attach(tally, own, ["operation_type"]), overall, [])
-
-    def outside(prefix: str):
-        inside = F.col("price_usd").between(F.col(f"{prefix}lower_usd"), F.col(f"{prefix}upper_usd"))
-        return F.sum(F.when(inside, 0).otherwise(F.col("n")))
-
-    limits = ("lower_usd", "upper_usd", *overall.columns)
-    return bounded.groupBy("operation_type").agg(
-        F.sum("n").alias("n"),
-        *(F.max(name).alias(name) for name in limits),
-        outside("").alias("n_outside"),
-        outside("global_").alias("n_outside_global"),
+    keys = ["operation_type"]
+    prices = _dollar_prices(spark, source, keys, rules)
+    # Each price counts a second time under a null type, which stands for all types together.
+    twice = prices.withColumn("operation_type", each_of([F.col("operation_type"), None]))
+    bounds = Lookup.of(exact_quantiles(twice, keys, "price_usd", rules.bound_shares), keys)
+    overall = bounds.entries.where(F.isnull("operation_type")).select(F.struct("*")).scalar()
+    global_bounds = {f"global_{name}": F.col(f"overall.{name}") for name in rules.bound_shares}
+    bounded = bounds.join(prices).withColumn("overall", overall).withColumns(global_bounds)
+
+    def outside(lower: str, upper: str) -> Column:
+        return F.count_if(~F.col("price_usd").between(F.col(lower), F.col(upper)))
+
+    return bounded.groupBy(*keys, "n", *rules.bound_shares, *global_bounds).agg(
+        outside(*rules.bound_shares).alias("n_outside"),
+        outside(*global_bounds).alias("n_outside_global"),
     )
 
 
@@ -141,20 +143,26 @@ def approx_price_bounds(
 ) -> DataFrame:
     """Estimate the price bounds and median of every region and operation type in one pass."""
     keys = ["l2", "operation_type"]
-    raw = read_table(spark, source, "raw_listings")
-    prices = raw.select(*keys, price_usd(rules.pen_per_usd).alias("price_usd")).dropna()
+    prices = _dollar_prices(spark, source, keys, rules)
     shares = {"lower_usd": rules.lower, "median_usd": 0.5, "upper_usd": rules.upper}
     return estimated_quantiles(prices, keys, "price_usd", shares)
 
 
+def _dollar_prices(
+    spark: SparkSession, source: Source, keys: list[str], rules: CleaningRules
+) -> DataFrame:
+    raw = read_table(spark, source, "raw_listings")
+    return raw.select(*keys, price_usd(rules.pen_per_usd).alias("price_usd")).dropna()
+
+
 def impute_coordinates(spark: SparkSession, source: Source) -> DataFrame:
     """Fill missing coordinates across the country with the centre of the same district."""
     raw = read_advertisements(spark, source).select("id", *DISTRICT, *COORDINATES)
     centres = Lookup.of(raw.dropna(subset=DISTRICT).groupBy(*DISTRICT).agg(*centre()), DISTRICT)
     flags = {name: f"{name}_filled" for name in COORDINATES}
     marked = raw.withColumns({flag: F.isnull(name) for name, flag in flags.items()})
-    filled = fill_coordinates(marked, centres)
-    return filled.withColumns({flag: F.col(flag) & F.isnotnull(name) for name, flag in flags.items()})
+    was_filled = {flag: F.col(flag) & F.isnotnull(name) for name, flag in flags.items()}
+    return fill_coordinates(marked, centres).withColumns(was_filled)
 
 
 def tiny_surface_listings(

@@ -2,18 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from listinglab.functions.hashing import fingerprint
 from listinglab.functions.numbers import null_non_finite
 from listinglab.functions.reshape import named
+from listinglab.functions.sorting import Order, nulls_last, sort_key
 from listinglab.market import HOME_REGION
 from listinglab.operators.duplicates import count_copies, keep_first
-from listinglab.operators.lookup import attach
-from listinglab.operators.ordering import nulls_last, sort_key, with_position
+from listinglab.operators.lookup import Lookup
+from listinglab.operators.ordering import with_position
 from listinglab.reporting import report
-from listinglab.sources.readers import Source, read_table
+from listinglab.sources.readers import Source, read_advertisements, read_table
 from listinglab.sources.schemas import RAW_LISTINGS
 from listinglab.sources.tables import output_table
 from listinglab.sources.workspace import checkpoint
@@ -23,15 +24,11 @@ POSTING_COLUMNS = ("id", "start_date", "end_date", "created_on", "l6")
 CONTENT_COLUMNS = [name for name in RAW_LISTINGS if name not in POSTING_COLUMNS]
 
 
-def posting_order() -> list[Column]:
+def posting_order() -> Order:
     """The original comes first: the earliest `created_on`, then the smallest id."""
     return [*nulls_last("created_on"), *nulls_last("id")]
 
 
-def read_advertisements(spark: SparkSession, source: Source) -> DataFrame:
-    return null_non_finite(read_table(spark, source, "raw_listings"))
-
-
 def drop_reposts(advertisements: DataFrame) -> DataFrame:
     """The original of every advertisement, with its number of `copies`."""
     return keep_first(advertisements, CONTENT_COLUMNS, posting_order())
@@ -53,19 +50,19 @@ def dedup_reposts(spark: SparkSession, source: Source, output_dir: str | None =
 
 def repost_groups(spark: SparkSession, source: Source) -> DataFrame:
     """List every member of a repost group, with groups and copies numbered for inspection."""
-    raw = read_advertisements(spark, source)
-    postings = checkpoint(
-        raw.select("id", "created_on", fingerprint(raw, CONTENT_COLUMNS).alias("content"))
-    )
-    groups = postings.groupBy("content").agg(
+    content = fingerprint(CONTENT_COLUMNS).alias("content")
+    postings = checkpoint(read_advertisements(spark, source).select("id", "created_on", content))
+    contents = postings.groupBy("content").agg(
         F.min_by("id", sort_key(posting_order())).alias("original_id"),
         F.count("*").alias("group_size"),
     )
-    groups = with_position(groups.where("group_size > 1"), [], ["original_id"], "group_no", start=0)
-    members = attach(postings, groups, ["content"], "inner").drop("content")
-    return with_position(members, ["group_no"], posting_order(), "copy_no").select(
-        "id", "created_on", "group_no", "original_id", "copy_no", "group_size"
+    reposted = with_position(contents.where("group_size > 1"), [], ["original_id"], "group_no", 0)
+    groups = Lookup.of(reposted, ["content"], largest=F.max("group_size"))
+    members = groups.join(postings, "inner").drop("content")
+    numbered = with_position(
+        members, ["group_no"], posting_order(), "copy_no", largest_group=groups.figures["largest"]
     )
+    return numbered.select("id", "created_on", "group_no", "original_id", "copy_no", "group_size")
 
 
 def duplicate_report(spark: SparkSession, source: Source) -> DataFrame:
@@ -98,15 +95,14 @@ def merge_raw_batch(
         .drop("received_at")
         .distinct()
         .withColumnRenamed("district", "l4")
-        .withColumns({"l2": F.lit(region), "arrived": F.lit(True)})
+        .withColumns({"l2": F.lit(region), "_arrived": F.lit(True)})
     )
     together = history.unionByName(batch, allowMissingColumns=True)
-    merged = keep_first(together, CONTENT_COLUMNS, [*posting_order(), "row_id", "arrived"])
+    merged = keep_first(together, CONTENT_COLUMNS, [*posting_order(), "row_id", "_arrived"])
     written = table.replace(
-        merged,
-        without=["arrived", "copies"],
-        rows_added=F.count("arrived"),
-        reposts_dropped=F.zeroifnull(F.sum(F.col("copies") - 1)),
+        merged.withColumnRenamed("copies", "_copies"),
+        rows_added=F.count("_arrived"),
+        reposts_dropped=F.zeroifnull(F.sum(F.col("_copies") - 1)),
     )
     report("merge_raw_batch", **written)
     return table.read().select(

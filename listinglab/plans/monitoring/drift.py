@@ -17,7 +17,8 @@ from listinglab.market import (
     DRIFT_THRESHOLD,
     MODELLED_OPERATIONS,
 )
-from listinglab.operators.distances import Comparison, estimated_ks, profile
+from listinglab.operators.distances import Comparison, estimated_ks, feature_values
+from listinglab.operators.period_distances import PeriodComparison, profile
 from listinglab.reporting import report
 from listinglab.sources.readers import Source, read_table
 from listinglab.sources.tables import Table, output_table
@@ -29,7 +30,7 @@ WATCHED_FEATURES = ("surface", *CATEGORICAL_FEATURES)
 
 def input_profile(rows: DataFrame, keys: Sequence[str] = tuple(KEYS)) -> DataFrame:
     """The profile of the three model inputs, over the rows with a finite surface."""
-    return profile(rows.where(is_finite("surface")), keys, ["surface"], CATEGORICAL_FEATURES)
+    return profile(rows.where(is_finite("surface")), keys, _model_inputs())
 
 
 def of_feature(feature: str, figure: Column | str) -> Column:
@@ -42,7 +43,8 @@ def drift_verdicts(
     training: DataFrame, traffic: DataFrame, threshold: float = DRIFT_THRESHOLD
 ) -> DataFrame:
     """One row per modelled operation type with rows on both sides and model input."""
-    profiles = (input_profile(rows.where(is_modelled())) for rows in (training, traffic))
+    sides = (rows.where(is_modelled() & is_finite("surface")) for rows in (training, traffic))
+    distances = Comparison(*sides, KEYS, _model_inputs()).distances()
     drifted = _statistic() >= threshold
     share = F.avg(drifted.cast("double")).over(Window.partitionBy(*KEYS))
     verdict = {
@@ -54,7 +56,7 @@ def drift_verdicts(
         "drift_share": share,
         "dataset_drift": share >= DATASET_DRIFT_SHARE,
     }
-    return Comparison(*profiles, KEYS).distances().select(*KEYS, "feature", *named(verdict))
+    return distances.select(*KEYS, "feature", *named(verdict))
 
 
 def drift_report(
@@ -91,20 +93,22 @@ def drift_numeric(
 ) -> DataFrame:
     """Measure surface drift exactly, by Kolmogorov-Smirnov and by Wasserstein distance."""
     sides = (rows.where(is_finite("surface")) for rows in _sides(spark, source))
-    distances = Comparison(*(profile(rows, KEYS, ["surface"]) for rows in sides), KEYS).numeric()
-    flags = {"ks_drifted": "ks_distance", "wasserstein_drifted": "wasserstein_normed"}
-    flagged = distances.withColumns({flag: F.col(name) >= threshold for flag, name in flags.items()})
-    return flagged.drop("feature")
+    distances = Comparison(*sides, KEYS, feature_values(numeric=["surface"])).numeric()
+    flags = {
+        "ks_drifted": F.col("ks_distance") >= threshold,
+        "wasserstein_drifted": F.col("wasserstein_normed") >= threshold,
+    }
+    return distances.drop("feature").withColumns(flags)
 
 
 def drift_categorical(
     spark: SparkSession, source: Source, *, threshold: float = DRIFT_THRESHOLD
 ) -> DataFrame:
     """Measure how the mix of districts and property types has moved, by three statistics."""
-    profiles = (profile(rows, KEYS, (), CATEGORICAL_FEATURES) for rows in _sides(spark, source))
-    distances = Comparison(*profiles, KEYS).categorical()
+    values = feature_values(categorical=CATEGORICAL_FEATURES)
+    distances = Comparison(*_sides(spark, source), KEYS, values).categorical()
     flagged = distances.withColumn("drifted", F.col("js_distance") >= threshold)
-    return flagged.drop("n_reference", "n_current", "n_new_rows")
+    return flagged.drop("n_reference", "n_current")
 
 
 def drift_by_week(
@@ -114,7 +118,8 @@ def drift_by_week(
     training, traffic = _sides(spark, source)
     keys = [*KEYS, "week_start"]
     weekly = input_profile(traffic.withColumn("week_start", week_of("requested_at")), keys)
-    distances = Comparison(input_profile(training), weekly, KEYS, "week_start").distances()
+    comparison = PeriodComparison(input_profile(training), weekly, KEYS, "week_start")
+    distances = comparison.distances_with_wasserstein()
     n_drifted = F.count_if(_statistic() >= threshold)
     return distances.groupBy(*keys, "n_current").agg(
         *(of_feature(name, _statistic()).alias(f"{name}_distance") for name in WATCHED_FEATURES),
@@ -133,7 +138,13 @@ def approx_drift_numeric(
 
 
 def _sides(spark: SparkSession, source: Source) -> tuple[DataFrame, DataFrame]:
-    return read_table(spark, source, "listing_features"), read_table(spark, source, "prediction_logs")
+    """The training data and the served traffic."""
+    training = read_table(spark, source, "listing_features")
+    return training, read_table(spark, source, "prediction_logs")
+
+
+def _model_inputs() -> Column:
+    return feature_values(["surface"], CATEGORICAL_FEATURES)
 
 
 def _statistic() -> Column:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from listinglab.functions.dates import interval_of
 from listinglab.functions.numbers import finite
 from listinglab.functions.reshape import named
-from listinglab.operators.ordering import with_preceding
+from listinglab.operators.ordering import with_sums_before
 from listinglab.operators.quantiles import estimated_quantiles
 from listinglab.sources.readers import Source, read_table
 
@@ -87,7 +87,7 @@ def request_counter_series(
         .agg(F.count("*").alias("increase"), F.zeroifnull(F.sum("duration_s")).alias("seconds"))
     )
     counters = {"requests_total": F.col("increase"), "duration_sum_s": F.col("seconds")}
-    before = with_preceding(rises, SERIES, ["scraped_at"], sums=counters)
+    before = with_sums_before(rises, SERIES, ["scraped_at"], counters)
     totals = before.withColumns({name: F.col(name) + rise for name, rise in counters.items()})
     return totals.drop("seconds")
 

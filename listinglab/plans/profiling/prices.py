@@ -106,7 +106,7 @@ def target_leakage_audit(spark: SparkSession, source: Source) -> DataFrame:
         "loo_mean": without_own,
         "diff_pct": 100 * F.try_divide(F.abs(naive - without_own), without_own),
     }
-    with_totals = district_totals(listings, ["operation_type"]).join(listings)
+    with_totals = attach(listings, district_totals(listings), ["operation_type", "district"])
     return with_totals.select("id", "operation_type", "district", *named(audit))
 
 

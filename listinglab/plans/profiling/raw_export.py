@@ -14,8 +14,7 @@ from listinglab.operators.dictionary import category_values
 from listinglab.operators.lookup import attach, join_on
 from listinglab.operators.ordering import top_rows
 from listinglab.operators.quantiles import exact_quantiles
-from listinglab.plans.listings.reposts import read_advertisements
-from listinglab.sources.readers import Source
+from listinglab.sources.readers import Source, read_advertisements
 
 LOCATION_LEVELS = ("l1", "l2", "l3", "l4", "l5", "l6")
 SURFACE_COLUMNS = ("surface_total", "surface_covered")

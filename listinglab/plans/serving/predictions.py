@@ -2,19 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from listinglab.functions.numbers import not_nan
 from listinglab.functions.reshape import named
 from listinglab.functions.statistics import Errors
 from listinglab.market import CATEGORICAL_FEATURES, SERVED_FEATURES
-from listinglab.models.evaluation import PREDICTED, with_predicted_price
 from listinglab.models.exports import Exports
-from listinglab.models.scoring import ModelSet, latest_served, served_dictionary, served_versions
+from listinglab.models.scoring import ModelSet
+from listinglab.models.served import latest_served, served_dictionary, served_versions
+from listinglab.models.spec import PREDICTED
 from listinglab.operators.cleaning import CleaningRules, is_accepted
 from listinglab.operators.dictionary import with_codes
-from listinglab.operators.lookup import Lookup, attach
+from listinglab.operators.lookup import attach
 from listinglab.operators.quantiles import exact_quantiles
 from listinglab.plans.serving.requests import check_requests, is_valid
 from listinglab.plans.store.ingest import judge_new_listings
@@ -39,9 +40,12 @@ def models_in_service(spark: SparkSession, source: Source, model_dir: str | None
 
 def as_log_rows(requests: DataFrame, models: ModelSet) -> DataFrame:
     """Score valid, checked requests and shape them for the prediction log."""
-    scored = with_predicted_price(requests, models)
-    scored = scored.withColumnsRenamed({"request_id": "id", "received_at": "requested_at"})
-    return scored.withColumn("model_version", F.col("version").cast("string")).select(*PREDICTION_LOGS)
+    log_entry = {
+        "id": F.col("request_id"),
+        "requested_at": F.col("received_at"),
+        "model_version": F.col("version").cast("string"),
+    }
+    return models.predict(requests).withColumns(log_entry).select(*PREDICTION_LOGS)
 
 
 def serve_predictions(
@@ -51,7 +55,10 @@ def serve_predictions(
     *,
     model_dir: str | None = None,
 ) -> DataFrame:
-    """Price every valid request that is not logged yet, append it to the log, and return the log."""
+    """Price every valid request that is not logged yet, and append it to the prediction log.
+
+    Invalid requests are only counted. Returns the whole log.
+    """
     models = models_in_service(spark, source, model_dir)
     log = prediction_log(spark, output_folder(spark, output_dir))
     requests = check_requests(read_table(spark, source, "score_requests")).drop("body").distinct()
@@ -78,24 +85,24 @@ def encode_model_inputs(spark: SparkSession, source: Source) -> DataFrame:
     keys = ["operation_type", "model_version"]
     served = read_table(spark, source, "served_models")
     served = served.withColumn("model_version", F.col("version").cast("string"))
-    logs = attach(read_table(spark, source, "prediction_logs"), served.select(*keys, "model_id"), keys)
+    logs = read_table(spark, source, "prediction_logs")
+    routed = attach(logs, served.select(*keys, "model_id"), keys)
     inputs = {
         "district_code": F.col("district_code"),
         "surface": not_nan("surface"),
         "property_type_code": F.col("property_type_code"),
     }
-    return with_codes(logs, served_dictionary(served, ["model_id"]), CATEGORICAL_FEATURES).select(
+    return with_codes(routed, served_dictionary(served), CATEGORICAL_FEATURES).select(
         "id", "model_id", *(value.cast("float").alias(name) for name, value in inputs.items())
     )
 
 
 def compare_model_versions(spark: SparkSession, source: Source) -> DataFrame:
     """Score the stored listings with every served version and compare the errors."""
-    models = served_versions(read_table(spark, source, "served_models"))
-    versions = models.trees.groupBy("operation_type").agg(F.collect_list("version").alias("versions"))
-    listings = attach(read_priced_listings(spark, source), versions, ["operation_type"], "inner")
-    listings = listings.withColumn("version", F.explode("versions"))
-    listings = listings.withColumn("is_latest", F.col("version") == F.array_max("versions"))
+    served = read_table(spark, source, "served_models")
+    scored = served_versions(served).predict(read_priced_listings(spark, source))
+    coded = with_codes(scored, served_dictionary(served), CATEGORICAL_FEATURES)
+    highest = F.max("version").over(Window.partitionBy("operation_type"))
     errors = Errors.of(PREDICTED)
     figures = {
         "n": F.count("*"),
@@ -103,9 +110,9 @@ def compare_model_versions(spark: SparkSession, source: Source) -> DataFrame:
         "r2": errors.r2,
         "mae": errors.mae,
         "mape_pct": errors.mape_pct,
-        "is_latest": F.bool_or("is_latest"),
     }
-    return with_predicted_price(listings, models).groupBy(*models.keys).agg(*named(figures))
+    per_model = coded.groupBy("operation_type", "version").agg(*named(figures))
+    return per_model.withColumn("is_latest", F.col("version") == highest)
 
 
 def price_gap_report(
@@ -121,8 +128,7 @@ def price_gap_report(
     Each listing's two prices go to the table `price_gaps`; the prediction log is not touched.
     """
     keys = ["operation_type", "model_version"]
-    history = read_table(spark, source, "listing_features")
-    bounds = Lookup.of(rules.fit_bounds(history), ["operation_type"])
+    bounds = rules.fit_bounds(read_table(spark, source, "listing_features"))
     current = (
         judge_new_listings(read_table(spark, source, "new_listings"), bounds, rules)
         .where(is_accepted() & F.isnotnull("property_type") & (F.col("price_usd") > 0))
@@ -130,7 +136,7 @@ def price_gap_report(
         .distinct()
     )
     gap = 100 * (F.col(PREDICTED) - F.col("price_usd")) / F.col("price_usd")
-    scored = with_predicted_price(current, models_in_service(spark, source, model_dir))
+    scored = models_in_service(spark, source, model_dir).predict(current)
     table = output_table(spark, output_dir, "price_gaps")
     details = named({"model_version": F.col("version"), "gap_pct": gap})
     table.replace(scored.select(*current.columns, PREDICTED, *details))

@@ -11,9 +11,6 @@ from listinglab.market import SERVED_FEATURES
 from listinglab.reporting import report
 from listinglab.sources.readers import Source, read_table
 from listinglab.sources.tables import output_table
-from listinglab.sources.workspace import checkpoint, output_folder
-
-REJECT_COLUMNS = ("request_id", "received_at", "body", "errors")
 
 
 def is_valid() -> Column:
@@ -48,14 +45,17 @@ def check_requests(requests: DataFrame) -> DataFrame:
 def validate_requests(
     spark: SparkSession, source: Source, output_dir: str | None = None
 ) -> DataFrame:
-    """Name the rules that each request breaks. Writes `valid_requests` and `rejected_requests`."""
-    folder = output_folder(spark, output_dir)
-    checked = checkpoint(check_requests(read_table(spark, source, "score_requests")).distinct())
-    valid = checked.where(is_valid()).drop("body", "errors")
-    rejected = checked.where(~is_valid()).select(*REJECT_COLUMNS)
-    report(
-        "validate_requests",
-        valid=output_table(spark, folder, "valid_requests").replace(valid)["rows"],
-        rejected=output_table(spark, folder, "rejected_requests").replace(rejected)["rows"],
+    """Name the rules of the request schema that each price request breaks.
+
+    Writes the table `checked_requests`, with one folder per `verdict`: 'valid' requests have
+    their typed fields, 'rejected' ones their raw body and errors.
+    """
+    checked = check_requests(read_table(spark, source, "score_requests")).distinct()
+    table = output_table(spark, output_dir, "checked_requests")
+    written = table.replace(
+        checked.withColumn("verdict", F.when(is_valid(), "valid").otherwise("rejected")),
+        partition_by="verdict",
+        rejected=F.count_if(~is_valid()),
     )
-    return checked.select("request_id", is_valid().alias("valid"), "errors")
+    report("validate_requests", **written)
+    return table.read().select("request_id", is_valid().alias("valid"), "errors")

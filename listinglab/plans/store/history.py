@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import product, starmap
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,10 +11,10 @@ from listinglab.functions.dates import moment
 from listinglab.functions.numbers import null_nans
 from listinglab.functions.reshape import rows_of
 from listinglab.market import ONLINE_END, ONLINE_START, SERVED_FEATURES
-from listinglab.operators.versions import as_of_join
+from listinglab.operators.as_of import as_of_join
 from listinglab.reporting import expect_rows
 from listinglab.sources.readers import Source, read_table
-from listinglab.sources.workspace import measured_checkpoint
+from listinglab.sources.tables import output_table
 
 
 def historical_features(entities: DataFrame, history: DataFrame, ttl_days: float = 0) -> DataFrame:
@@ -23,9 +25,10 @@ def historical_features(entities: DataFrame, history: DataFrame, ttl_days: float
     """
     if ttl_days < 0:
         raise ValueError("the time to live cannot be negative")
-    tie_break = ["update_id"] if "update_id" in history.columns else []
-    versions = null_nans(history.select("id", "created_on", *tie_break, *SERVED_FEATURES))
-    joined = as_of_join(entities, versions, "id", "event_timestamp", "created_on", *tie_break)
+    versions = null_nans(history.select("id", "created_on", "update_id", *SERVED_FEATURES))
+    joined = as_of_join(
+        entities, versions, ["id"], "event_timestamp", "created_on", tie_break="update_id"
+    )
 
     feature_time = F.col("match.created_on")
     ttl = F.make_dt_interval(secs=F.lit(ttl_days * 24 * 3600))
@@ -39,13 +42,16 @@ def historical_features(entities: DataFrame, history: DataFrame, ttl_days: float
     )
 
 
-def point_in_time_join(spark: SparkSession, source: Source) -> DataFrame:
-    """Build a training frame: every labelled row with the features of its event time."""
+def point_in_time_join(
+    spark: SparkSession, source: Source, output_dir: str | None = None
+) -> DataFrame:
+    """Write the table `training_frame`: every labelled row with the features of its event time."""
     entities = null_nans(read_table(spark, source, "entity_rows"))
-    frame = historical_features(entities, read_table(spark, source, "feature_updates"))
-    frame, size = measured_checkpoint(frame.drop("status"))
-    expect_rows("point_in_time_join", size["rows"], entities.count())
-    return frame
+    joined = historical_features(entities, read_table(spark, source, "feature_updates"))
+    frame = output_table(spark, output_dir, "training_frame")
+    written = frame.replace(joined.drop("status"))
+    expect_rows("point_in_time_join", written["rows"], entities.count())
+    return frame.read()
 
 
 def point_in_time_join_ttl(
@@ -87,5 +93,5 @@ def store_consistency(
             "n_mismatches": F.count_if(asked & answered & differs),
         }
 
-    verdicts = answers.select(rows_of(figures(s, name) for s in asked_at for name in SERVED_FEATURES))
+    verdicts = answers.select(rows_of(starmap(figures, product(asked_at, SERVED_FEATURES))))
     return verdicts.withColumn("consistent", F.col("n_missing") + F.col("n_mismatches") == 0)

@@ -10,14 +10,14 @@ from listinglab.functions.listings import with_surface_and_price
 from listinglab.functions.numbers import null_non_finite
 from listinglab.operators.cleaning import REJECTIONS, CleaningRules, is_accepted
 from listinglab.operators.lookup import Lookup
-from listinglab.operators.versions import latest_per_key, merge_newer
-from listinglab.plans.store.offline import action_counts, offline_table
+from listinglab.operators.versions import latest_per_key
+from listinglab.plans.store.offline import merge_into, offline_table, stored_listings
 from listinglab.plans.store.online import OnlineTable
 from listinglab.reporting import report
 from listinglab.sources.readers import Source, read_table
 from listinglab.sources.schemas import LISTING_FEATURES
 from listinglab.sources.tables import output_table
-from listinglab.sources.workspace import measured_checkpoint, output_folder
+from listinglab.sources.workspace import output_folder
 
 # What the offline table demands beyond the cleaning rules.
 STORE_REJECTIONS = ("no_id", "no_property_type", "bad_date")
@@ -26,9 +26,11 @@ STORE_REJECTIONS = ("no_id", "no_property_type", "bad_date")
 def frozen_bounds(history: DataFrame, folder: str, rules: CleaningRules) -> Lookup:
     """The table `price_bounds`, fitted on `history` once, so that no batch ever moves it."""
     table = output_table(history.sparkSession, folder, "price_bounds")
-    if not table.exists():
-        table.replace(rules.fit_bounds(history))
-    return Lookup.of(table.read(), ["operation_type"])
+    if table.exists():
+        return Lookup.of(table.read(), ["operation_type"])
+    bounds = rules.fit_bounds(history)
+    table.replace(bounds.entries)
+    return bounds
 
 
 def judge_new_listings(batch: DataFrame, bounds: Lookup, rules: CleaningRules) -> DataFrame:
@@ -50,26 +52,30 @@ def ingest_new_listings(
     the online table. Returns the offline table, with the `origin` of each row.
     """
     folder = output_folder(spark, output_dir)
-    table = offline_table(spark, folder)
-    stored = table.read_or(read_table(spark, source, "listing_features")).select(*LISTING_FEATURES)
+    offline, online = offline_table(spark, folder), OnlineTable(spark, folder)
+    stored = stored_listings(offline, source)
+    bounds = frozen_bounds(stored, folder, rules)
     batch = read_table(spark, source, "new_listings")
-    judged = judge_new_listings(batch, frozen_bounds(stored, folder, rules), rules)
+    judged = _with_store_rules(judge_new_listings(batch, bounds, rules))
+    _set_aside(judged.where(~is_accepted()).distinct(), folder)
+
+    accepted = judged.where(is_accepted()).withColumn("created_on", midnight("created_on"))
+    versions = accepted.select("row_id", *LISTING_FEATURES)
+    # An earlier run may have stopped between its merge and its push.
+    online.catch_up(offline)
+    counts = merge_into(offline, stored, latest_per_key(versions, ["id"], ["created_on", "row_id"]))
+    report("ingest_new_listings", **counts, pushed=online.catch_up(offline))
+    origin = F.when(F.col("_is_incoming"), "new").otherwise("stored")
+    return offline.read_with_notes().select(*LISTING_FEATURES, origin.alias("origin"))
+
+
+def _with_store_rules(judged: DataFrame) -> DataFrame:
     required = (F.col("id"), F.col("property_type"), midnight("created_on"))
     lacks = (F.when(value.isNull(), reason) for value, reason in zip(required, STORE_REJECTIONS))
-    judged = judged.withColumn("status", F.coalesce(*lacks, "status"))
+    return judged.withColumn("status", F.coalesce(*lacks, "status"))
 
-    reasons = {r: F.count_if(F.col("status") == r) for r in (*STORE_REJECTIONS, *REJECTIONS)}
-    rejects = output_table(spark, folder, "rejected_listings")
-    report("rejected_listings", **rejects.replace(judged.where(~is_accepted()).distinct(), **reasons))
 
-    accepted = judged.where(is_accepted()).withColumn("created_on", midnight("created_on"))
-    accepted = accepted.select("row_id", *LISTING_FEATURES)
-    incoming = latest_per_key(accepted, ["id"], ["created_on", "row_id"])
-    merged = merge_newer(stored, incoming, "id", "created_on")
-    merged, counts = measured_checkpoint(merged, **action_counts())
-    # Online first: after a stop between the two writes, a rerun still finds the same changes.
-    OnlineTable(spark, folder).push(merged.where(F.col("action") != "unchanged"))
-    table.replace(merged.select(*LISTING_FEATURES))
-    report("ingest_new_listings", **counts)
-    origin = F.when(F.col("is_incoming"), "new").otherwise("stored")
-    return merged.select(*LISTING_FEATURES, origin.alias("origin"))
+def _set_aside(rejected: DataFrame, folder: str) -> None:
+    reasons = {r: F.count_if(F.col("status") == r) for r in (*STORE_REJECTIONS, *REJECTIONS)}
+    table = output_table(rejected.sparkSession, folder, "rejected_listings")
+    report("rejected_listings", **table.replace(rejected, **reasons))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from listinglab.functions.reshape import rows_of
@@ -12,7 +12,7 @@ from listinglab.reporting import report
 from listinglab.sources.readers import Source, read_table
 from listinglab.sources.schemas import LISTING_FEATURES
 from listinglab.sources.tables import Table, output_table
-from listinglab.sources.workspace import checkpoint, measured_checkpoint, output_folder
+from listinglab.sources.workspace import checkpoint
 
 CONSTRAINTS = Constraints(LISTING_FEATURES, "id")
 
@@ -33,8 +33,16 @@ def usable_updates(updates: DataFrame) -> DataFrame:
     return latest_per_key(complete, ["id"], ["created_on", "update_id"]).drop("update_id")
 
 
-def action_counts() -> dict[str, Column]:
-    return {name: F.count_if(F.col("action") == name) for name in ("inserted", "updated")}
+def stored_listings(offline: Table, source: Source) -> DataFrame:
+    """The rows of the offline table, which starts as `listing_features`."""
+    initial = read_table(offline.spark, source, "listing_features")
+    return offline.read_or(initial).select(*LISTING_FEATURES)
+
+
+def merge_into(offline: Table, stored: DataFrame, incoming: DataFrame) -> dict:
+    """Upsert in one write, noting the `_action` on each row. Returns the counts of the actions."""
+    counts = {name: F.count_if(F.col("_action") == name) for name in ("inserted", "updated")}
+    return offline.replace(merge_newer(stored, incoming, "id", "created_on"), **counts)
 
 
 def replace_feature_table(
@@ -62,27 +70,31 @@ def feature_constraint_report(
 ) -> DataFrame:
     """Count how often `feature_updates`, taken as one load, breaks each of the table's rules.
 
-    Every row goes to `offending_rows`, with the rules it breaks, or to `conforming_rows`.
+    Writes every row with its `broken_rules` to the table `checked_load`, which has one folder
+    for the 'offending' and one for the 'conforming' `verdict`.
     """
-    folder = output_folder(spark, output_dir)
     checked = CONSTRAINTS.with_broken_rules(read_table(spark, source, "feature_updates"))
-    counts = {rule: F.count_if(F.array_contains("broken_rules", rule)) for rule in CONSTRAINTS.rules}
-    checked, found = measured_checkpoint(checked, **counts)
     offends = F.size("broken_rules") > 0
-    output_table(spark, folder, "offending_rows").replace(checked.where(offends))
-    conforming = checked.where(~offends).drop("broken_rules")
-    output_table(spark, folder, "conforming_rows").replace(conforming)
-    verdicts = rows_of(
-        {
-            **dict(zip(("rule", "column_name"), rule.split(":"))),
-            "violations": count,
+    table = output_table(spark, output_dir, "checked_load")
+    written = table.replace(
+        checked.withColumn("verdict", F.when(offends, "offending").otherwise("conforming")),
+        partition_by="verdict",
+        offending=F.count_if(offends),
+    )
+    report("feature_constraint_report", **written)
+
+    def figures(rule: str) -> dict:
+        kind, column = rule.split(":")
+        violations = F.count_if(F.array_contains("broken_rules", rule))
+        return {
+            "rule": kind,
+            "column_name": column,
+            "violations": violations,
             "n_rows": F.count("*"),
-            "passed": count == 0,
+            "passed": violations == 0,
         }
-        for rule, count in counts.items()
-    )
-    report("feature_constraint_report", **found)
-    return checked.select(verdicts)
+
+    return table.read().select(rows_of(map(figures, CONSTRAINTS.rules)))
 
 
 def upsert_feature_rows(
@@ -93,11 +105,8 @@ def upsert_feature_rows(
     Returns the table afterwards, with the `action` that the merge took on each listing.
     """
     table = offline_table(spark, output_dir)
-    stored = table.read_or(read_table(spark, source, "listing_features")).select(*LISTING_FEATURES)
     updates = read_table(spark, source, "feature_updates")
-    merged = merge_newer(stored, usable_updates(updates), "id", "created_on").drop("is_incoming")
-    merged, counts = measured_checkpoint(merged, **action_counts())
-    table.replace(merged.drop("action"))
+    counts = merge_into(table, stored_listings(table, source), usable_updates(updates))
     ignored = updates.count() - counts["inserted"] - counts["updated"]
     report("upsert_feature_rows", **counts, ignored=ignored)
-    return merged
+    return table.read_with_notes().select(*LISTING_FEATURES, F.col("_action").alias("action"))

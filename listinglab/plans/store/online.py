@@ -9,21 +9,24 @@ from pyspark.sql import functions as F
 
 from listinglab.functions.dates import moment
 from listinglab.functions.numbers import null_nans
+from listinglab.functions.sorting import nulls_last
 from listinglab.market import ONLINE_END, ONLINE_START, SERVED_FEATURES
-from listinglab.operators.ordering import nulls_last
 from listinglab.operators.versions import latest_per_key
 from listinglab.reporting import report
 from listinglab.sources.readers import Source, read_table
 from listinglab.sources.schemas import FEATURE_UPDATES, ddl
-from listinglab.sources.tables import WRITE_NUMBER, KeyedTable
+from listinglab.sources.tables import WRITE_NUMBER, KeyedTable, Table
 from listinglab.sources.workspace import output_folder
 
 ONLINE_COLUMNS = ("id", "created_on", *SERVED_FEATURES, "update_id")
 
 
 def latest_features(rows: DataFrame, *then_by: str) -> DataFrame:
-    """Each listing's latest row. At equal times the highest `update_id` wins, and a row without
-    one, which comes straight from the offline table, wins over all."""
+    """Each listing's latest row.
+
+    At equal times the highest `update_id` wins. A row without one comes straight from the offline
+    table and wins over all.
+    """
     order = ["created_on", *nulls_last("update_id"), *then_by]
     return latest_per_key(rows.dropna(subset=["id", "created_on"]), ["id"], order)
 
@@ -51,6 +54,12 @@ class OnlineTable(KeyedTable):
         """Like `push`, but listings that `rows` lack are no longer served."""
         return self.replace(_as_served(rows), tag)["rows"]
 
+    def catch_up(self, offline: Table) -> int:
+        """Push the rows that the last merge into `offline` changed, unless that has been done."""
+        if not offline.exists() or "_action" not in (rows := offline.read_with_notes()).columns:
+            return 0
+        return self.push(rows.where("_action <> 'unchanged'"), f"merge-{offline.version()}")
+
 
 def _as_served(rows: DataFrame) -> DataFrame:
     if "update_id" not in rows.columns:
@@ -71,7 +80,8 @@ def materialize_online_store(
     was_empty = not online.exists()
     pushed = online.push(created_between(read_table(spark, source, "feature_updates"), start, end))
     served = online.read().drop("update_id")
-    report("materialize_online_store", keys_pushed=pushed, keys=pushed if was_empty else served.count())
+    keys = pushed if was_empty else served.count()
+    report("materialize_online_store", keys_pushed=pushed, keys=keys)
     return served
 
 
@@ -91,7 +101,10 @@ def online_lookup(
     if unknown:
         raise ValueError(f"the online table does not serve {sorted(unknown)}")
     if store_dir:
-        online = OnlineTable(spark, store_dir).read_existing()
+        table = OnlineTable(spark, store_dir)
+        if not table.exists():
+            raise FileNotFoundError(f"no features have been pushed to {table.path}")
+        online = table.read()
     else:
         history = read_table(spark, source, "feature_updates")
         history = null_nans(history.select("id", "created_on", "update_id", *features))

@@ -7,44 +7,31 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from listinglab.functions.listings import is_modelled, is_priced
 from listinglab.functions.reshape import each_of, named, rows_of
 from listinglab.functions.statistics import Errors
-from listinglab.market import CATEGORICAL_FEATURES, FOLDS, HOME_REGION
-from listinglab.models.evaluation import (
-    NAIVE,
-    PREDICTED,
-    with_naive_price,
-    with_predicted_price,
-    with_r2_spread,
-)
-from listinglab.models.fitting import fit
-from listinglab.models.spec import PRICE_INPUTS, Inputs, Numeric, Settings
-from listinglab.operators.cleaning import CleaningRules
+from listinglab.market import CATEGORICAL_FEATURES, FOLDS
+from listinglab.models.cells import Cells
+from listinglab.models.evaluation import cross_validate
+from listinglab.models.fitting import fit_cells
+from listinglab.models.spec import NAIVE, PREDICTED, PRICE_INPUTS, Inputs, Numeric, Settings
 from listinglab.operators.dictionary import category_values
-from listinglab.operators.lookup import attach
-from listinglab.operators.splits import in_every_fold, is_test, is_train, with_hash_split
-from listinglab.operators.target_encoding import DISTRICT_PRICE, with_district_price
-from listinglab.plans.listings.cleaning import Cleaning
-from listinglab.plans.listings.reposts import drop_reposts, read_advertisements
+from listinglab.operators.splits import (
+    in_every_fold,
+    is_test,
+    is_train,
+    with_hash_split,
+    with_own_fold,
+)
+from listinglab.operators.target_encoding import DISTRICT_PRICE, DistrictPrices, with_district_price
 from listinglab.sources.readers import Source, read_modelled_listings, read_priced_listings
-from listinglab.sources.tables import output_table
 
 KEYS = ["operation_type"]
 
-WITH_DISTRICT_PRICE = Inputs((Numeric("surface"), Numeric(DISTRICT_PRICE, 8)), CATEGORICAL_FEATURES)
 WITH_OPERATION = Inputs(PRICE_INPUTS.numeric, (*CATEGORICAL_FEATURES, "operation_type"))
-CANDIDATE_INPUTS = Inputs(
-    (
-        *map(Numeric, ("surface", "surface_covered", "rooms", "bedrooms", "bathrooms")),
-        *(Numeric(name, 11) for name in ("lat", "lon")),
-    ),
-    ("province", "district", "property_type", "price_period"),
-)
-
 # Raw prices and mixed operation types need deeper trees, as their effects multiply.
 DEEP_TREES = Settings(max_depth=4)
-SCREENING_TREES = Settings(max_depth=3, n_trees=40)
+# District prices lie close together, so their bins are about 0.3% wide.
+DISTRICT_PRICE_BITS = 8
 
 
 def feature_ablation(
@@ -55,28 +42,31 @@ def feature_ablation(
     'fold_fitted' is refitted on each fold's train rows. 'whole_table' has seen the held-out
     prices, so whatever it gains over 'fold_fitted' is leakage.
     """
-    keys = [*KEYS, "variant", "fold"]
-    listings = with_district_price(read_modelled_listings(spark, source)).drop("district_rows")
-    repeated = in_every_fold(listings.withColumnRenamed(DISTRICT_PRICE, "whole_table"), folds)
-    encoded = with_district_price(repeated, [*KEYS, "fold"], is_train())
-    variants = {
+    listings = with_own_fold(read_modelled_listings(spark, source), folds)
+    leaky = with_district_price(listings).withColumnRenamed(DISTRICT_PRICE, "whole_table")
+    repeated = in_every_fold(leaky.drop("district_rows"), folds)
+    encoded = DistrictPrices.fit_per_fold(listings, folds).encode(repeated, is_train())
+    cells = Cells.of(
+        encoded.withColumnRenamed(DISTRICT_PRICE, "fold_fitted"),
+        [*KEYS, "fold", "split"],
+        [settings],
+        _with_district_prices("whole_table", "fold_fitted"),
+    )
+    prices = {
         "without": F.lit(None).cast("double"),
         "whole_table": F.col("whole_table"),
-        "fold_fitted": F.col(DISTRICT_PRICE),
+        "fold_fitted": F.col("fold_fitted"),
     }
-    rows = encoded.select(
-        *("id", *KEYS, "fold", "split", "price_usd", *PRICE_INPUTS.names),
-        rows_of({"variant": name, DISTRICT_PRICE: value} for name, value in variants.items()),
+    each_variant = rows_of({"variant": name, DISTRICT_PRICE: x} for name, x in prices.items())
+    variants = cells.regrouped(
+        cells.table.select("*", each_variant), _with_district_prices(DISTRICT_PRICE)
     )
-    models = fit(rows.where(is_train()), keys, [settings], WITH_DISTRICT_PRICE)
-    n_valid = F.count("*")
-    scores = {
-        "n_train": F.sum(n_valid).over(Window.partitionBy(*KEYS, "variant")) - n_valid,
-        "n_valid": n_valid,
-        "r2": Errors.of(PREDICTED).r2,
-    }
-    scored = with_predicted_price(rows.where(~is_train()), models)
-    return with_r2_spread(scored.groupBy(*keys).agg(*named(scores)), [*KEYS, "variant"])
+    return cross_validate(variants, [*KEYS, "variant"], [settings]).drop("candidate")
+
+
+def _with_district_prices(*names: str) -> Inputs:
+    added = (Numeric(name, DISTRICT_PRICE_BITS) for name in names)
+    return Inputs((*PRICE_INPUTS.numeric, *added), CATEGORICAL_FEATURES)
 
 
 def unified_vs_segmented(
@@ -84,21 +74,30 @@ def unified_vs_segmented(
 ) -> DataFrame:
     """Compare one model for sales and rents with one for each, on raw and on logarithmic prices."""
     segments = {"unified": F.lit("all"), "segmented": F.col("operation_type")}
-    listings = with_hash_split(read_modelled_listings(spark, source))
+    is_log = F.col("target") == "log"
 
     def in_every_setup(rows: DataFrame) -> DataFrame:
-        scopes = rows_of({"scope": scope, "segment": segment} for scope, segment in segments.items())
+        scopes = rows_of({"scope": scope, "segment": name} for scope, name in segments.items())
         return rows.select("*", scopes).withColumn("target", each_of(["raw", "log"]))
 
-    is_log = F.col("target") == "log"
-    label = F.when(is_log, F.log("price_usd")).otherwise(F.col("price_usd"))
-    train = in_every_setup(listings.where(is_train()))
-    models = fit(train, ["segment", "target"], [settings], WITH_OPERATION, label)
+    listings = with_hash_split(read_modelled_listings(spark, source))
+    cells = Cells.of(listings.where(is_train()), KEYS, [settings], WITH_OPERATION)
+    target_sum = F.when(is_log, F.col("log_sum")).otherwise(F.col("price_sum"))
+    setups = cells.regrouped(in_every_setup(cells.table).withColumn("target_sum", target_sum))
+    models = fit_cells(setups, ["segment", "target"], [settings], "target_sum")
 
-    dollars = F.when(is_log, F.exp("prediction")).otherwise(F.col("prediction"))
+    dollars = F.when(is_log, F.col(PREDICTED)).otherwise(F.col("prediction"))
     errors = Errors(F.col("price_usd"), dollars)
-    scored = models.predict(in_every_setup(with_naive_price(listings, KEYS).where(is_test())))
-    return scored.groupBy(*KEYS, "scope", "target").agg(*named(_dollar_scores(errors)))
+    # The bar is the type's own mean price, which only its segmented models know.
+    own_bar = F.when(F.col("scope") == "segmented", Errors.of(NAIVE).mae)
+    figures = {
+        "n_test": F.count("*"),
+        "r2": errors.r2,
+        "mae": errors.mae,
+        "naive_mae": F.max(own_bar).over(Window.partitionBy(*KEYS)),
+    }
+    scored = models.predict(in_every_setup(listings.where(is_test())))
+    return scored.groupBy(*KEYS, "scope", "target").agg(*named(figures)).dropna(subset="naive_mae")
 
 
 def encoding_comparison(
@@ -108,68 +107,25 @@ def encoding_comparison(
 
     Both models learn the raw price of all operation types together.
     """
-    inputs, encodings = WITH_OPERATION, {"native": False, "one_hot": True}
-    rows = with_hash_split(read_priced_listings(spark, source))
-    candidates = [replace(settings, one_hot=one_hot) for one_hot in encodings.values()]
-    models = fit(rows.where(is_train()), [], candidates, inputs, F.col("price_usd"))
-    figures = _dollar_scores(Errors.of("prediction"))
-    scored = models.predict(with_naive_price(rows, []).where(is_test()))
-    scores = scored.groupBy("candidate", "n_train").agg(*named(figures))
-
-    values = rows.select(category_values(inputs.categorical)).distinct()
-    scores = attach(scores, values.agg(F.count("*").alias("indicators")), [])
-    encoding = F.lit(list(encodings))[F.col("candidate")]
-    n_features = F.when(encoding == "one_hot", F.col("indicators") + len(inputs.numeric))
-    n_features = n_features.otherwise(len(inputs.names)).cast("int")
-    return scores.select(*named({"encoding": encoding, "n_features": n_features}), "n_train", *figures)
-
-
-def feature_attribution(
-    spark: SparkSession,
-    source: Source,
-    output_dir: str | None = None,
-    *,
-    region: str = HOME_REGION,
-    coverage: float = 0.9,
-    rules: CleaningRules = CleaningRules(),
-    settings: Settings = SCREENING_TREES,
-) -> DataFrame:
-    """Screen all candidate features by their Shapley values, and keep those that matter.
-
-    A model of ln(price) is fitted per operation type to the region's clean listings. Features are
-    ranked by their mean absolute contribution on the held-out rows, and `kept` from the top until
-    they make up `coverage` of all contributions. Writes the table `feature_attribution`.
-    """
-    raw = read_advertisements(spark, source).where(F.col("l2") == region)
-    originals = drop_reposts(raw).drop("title", "description")
-    listings = Cleaning(originals, rules).listings().where(is_priced() & is_modelled())
-    rows = with_hash_split(listings.withColumnsRenamed({"l3": "province", "l4": "district"}))
-    models = fit(rows.where(is_train()), KEYS, [settings], CANDIDATE_INPUTS)
-
-    explained = models.with_contributions(rows.where(is_test()))
-    parts = explained.select(*KEYS, F.posexplode("contributions").alias("input", "contribution"))
-    means = parts.groupBy(*KEYS, "input").agg(
-        F.count("*").alias("n_test"), F.avg(F.abs("contribution")).alias("mean_abs_contribution")
-    )
-    weight, of_type = F.col("mean_abs_contribution"), Window.partitionBy(*KEYS)
-    ranked, total = of_type.orderBy(weight.desc(), "input"), F.sum(weight).over(of_type)
-    verdict = {
-        "feature": F.lit(CANDIDATE_INPUTS.names)[F.col("input")],
-        "position": F.row_number().over(ranked),
-        "n_test": F.col("n_test"),
-        "mean_abs_contribution": weight,
-        "share": F.try_divide(weight, total),
-        "kept": F.sum(weight).over(ranked) - weight < coverage * total,
-    }
-    table = output_table(spark, output_dir, "feature_attribution")
-    table.replace(means.select(*KEYS, *named(verdict)))
-    return table.read()
-
-
-def _dollar_scores(errors: Errors) -> dict:
-    return {
-        "n_test": F.count("*"),
-        "r2": errors.r2,
-        "mae": errors.mae,
-        "naive_mae": Errors.of(NAIVE).mae,
+    inputs = WITH_OPERATION
+    candidates = [replace(settings, one_hot=False), replace(settings, one_hot=True)]
+    listings = with_hash_split(read_priced_listings(spark, source))
+    cells = Cells.of(listings, ["split"], candidates, inputs)
+    models = fit_cells(cells.where(is_train()), [], candidates, "price_sum")
+
+    held_out = listings.where(is_test()).withColumn("candidate", each_of([0, 1]))
+    errors = Errors.of("prediction")
+    figures = {"r2": errors.r2, "mae": errors.mae, "naive_mae": Errors.of(NAIVE).mae}
+    scores = models.predict(held_out, ["candidate"]).groupBy("candidate").agg(*named(figures))
+
+    values = cells.table.select(category_values(inputs.categorical)).distinct().count()
+    widths = {"native": len(inputs.names), "one_hot": len(inputs.numeric) + values}
+    sizes = {
+        "n_train": F.zeroifnull(F.sum(F.when(is_train(), F.col("rows")))),
+        "n_test": F.zeroifnull(F.sum(F.when(is_test(), F.col("rows")))),
     }
+    encodings = rows_of(
+        {"candidate": number, "encoding": name, "n_features": widths[name], **sizes}
+        for number, name in enumerate(widths)
+    )
+    return cells.table.select(encodings).join(scores, "candidate", "left").drop("candidate")

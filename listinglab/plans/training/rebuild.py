@@ -7,7 +7,6 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from listinglab.functions.listings import is_modelled
 from listinglab.functions.reshape import rows_of
 from listinglab.market import HOME_REGION, MODELLED_OPERATIONS, ONLINE_END, ONLINE_START
 from listinglab.models.exports import Exports
@@ -17,13 +16,12 @@ from listinglab.operators.cleaning import CleaningRules
 from listinglab.operators.lookup import attach
 from listinglab.plans.features.district_price import as_feature_rows, write_features
 from listinglab.plans.listings.cleaning import write_listings
-from listinglab.plans.listings.reposts import read_advertisements
 from listinglab.plans.store.catalog import apply_loads, catalog_table
 from listinglab.plans.store.offline import CONSTRAINTS, offline_table
 from listinglab.plans.store.online import OnlineTable, created_between
 from listinglab.plans.training.release import learnable, train_and_register
 from listinglab.reporting import report
-from listinglab.sources.readers import Source, input_tag, read_table
+from listinglab.sources.readers import Source, input_tag, read_advertisements, read_table
 from listinglab.sources.tables import Table, output_table
 from listinglab.sources.workspace import output_folder
 
@@ -51,11 +49,9 @@ def full_rebuild(
     folder = output_folder(spark, output_dir)
     options = (region, start, end, rules, settings)
     tag = input_tag(spark, source, ["raw_listings", "catalog_loads"], *options)
-    listings, features, checks = (
-        output_table(spark, folder, name) for name in ("listings", "features", "export_checks")
-    )
+    listings, features = (output_table(spark, folder, name) for name in ("listings", "features"))
     offline, online = offline_table(spark, folder), OnlineTable(spark, folder)
-    registry = Registry(spark, folder)
+    registry, exports = Registry(spark, folder), Exports(spark, folder)
 
     if not listings.has(tag):
         write_listings(read_advertisements(spark, source), listings, region, rules, tag)
@@ -65,14 +61,20 @@ def full_rebuild(
         apply_loads(read_table(spark, source, "catalog_loads"), folder, tag)
     if not offline.has(tag):
         _load_offline(features.read(), offline, output_table(spark, folder, "set_aside"), tag)
-    online.rebuild(created_between(offline.read(), start, end), tag)
-    sizes = offline.read().where(is_modelled()).groupBy("operation_type").count()
+    if not online.has(tag):
+        online.rebuild(created_between(offline.read(), start, end), tag)
+    if not exports.has(tag):
+        rows = learnable(_of_large_types(offline.read()))
+        train_and_register(rows, registry, settings, tag)
+        exports.publish(registry.load(tag), rows, export_id=tag)
+    counted = {"n_listings": listings, "n_features": offline, "n_online": online}
+    return _summary(counted, registry.runs(tag), exports.checks.read())
+
+
+def _of_large_types(rows: DataFrame) -> DataFrame:
+    sizes = rows.groupBy("operation_type").count()
     large_enough = sizes.where(F.col("count") >= MIN_MODEL_ROWS)
-    rows = learnable(attach(offline.read(), large_enough, ["operation_type"], "left_semi"))
-    runs = train_and_register(rows, registry, settings, tag)
-    if not checks.has(tag):
-        checks.replace(Exports(spark, folder).publish(registry.load(tag), rows), tag)
-    return _summary(listings.read(), offline.read(), online.read(), runs, checks.read())
+    return attach(rows, large_enough, ["operation_type"], "left_semi")
 
 
 def _load_offline(features: DataFrame, offline: Table, set_aside: Table, tag: str) -> None:
@@ -82,12 +84,9 @@ def _load_offline(features: DataFrame, offline: Table, set_aside: Table, tag: st
     report("load_accepted", rows=loaded, set_aside=refused)
 
 
-def _summary(
-    listings: DataFrame, offline: DataFrame, online: DataFrame, runs: DataFrame, checks: DataFrame
-) -> DataFrame:
-    counted = {"n_listings": listings, "n_features": offline, "n_online": online}
+def _summary(counted: dict[str, Table], runs: DataFrame, checks: DataFrame) -> DataFrame:
     parts = [
-        *(rows.select("operation_type", F.lit(1).alias(name)) for name, rows in counted.items()),
+        *(t.read().select("operation_type", F.lit(1).alias(name)) for name, t in counted.items()),
         runs.select("operation_type", "version", "metrics.test_mape_pct"),
         checks.select("operation_type", "matches"),
     ]

@@ -15,8 +15,8 @@ from listinglab.models.exports import Exports
 from listinglab.models.fitting import fit
 from listinglab.models.registry import Registry
 from listinglab.models.spec import Settings
+from listinglab.operators.as_of import as_of_join
 from listinglab.operators.splits import is_train, with_hash_split
-from listinglab.plans.store.history import historical_features
 from listinglab.sources.readers import Source, read_table
 from listinglab.sources.workspace import checkpoint, output_folder
 
@@ -29,8 +29,10 @@ def learnable(listings: DataFrame) -> DataFrame:
 def training_frame(offline: DataFrame) -> DataFrame:
     """Each label of the offline table with the features that held at its event time."""
     labels = offline.select("id", F.col("created_on").alias("event_timestamp"), "price_usd")
-    frame = historical_features(labels, offline).select("id", *SERVED_FEATURES, "price_usd")
-    return checkpoint(learnable(frame))
+    features = offline.select("id", "created_on", *SERVED_FEATURES)
+    # The id is the table's key, so each timeline holds one label and one version.
+    joined = as_of_join(labels, features, ["id"], "event_timestamp", "created_on", largest_group=2)
+    return checkpoint(learnable(joined.select("id", "match.*", "price_usd")))
 
 
 def train_and_register(
@@ -58,9 +60,10 @@ def train_price_models(
     *,
     settings: Settings = Settings(),
 ) -> DataFrame:
-    """Train one model of ln(price) for sales and one for rents, and register each as a new version.
+    """Train one model of ln(price) for sales and one for rents, and register both.
 
-    Returns their scores in dollars, next to those of always answering the mean train price.
+    Every run adds a version to the table `models` and keeps the earlier ones. Returns the scores
+    in dollars, next to that of always answering the mean train price.
     """
     registry = Registry(spark, output_folder(spark, output_dir))
     rows = training_frame(read_table(spark, source, "listing_features"))
@@ -82,7 +85,8 @@ def export_price_models(
     The job fails if any two differ.
     """
     folder = output_folder(spark, output_dir)
-    registry, rows = Registry(spark, folder), learnable(read_table(spark, source, "listing_features"))
+    registry = Registry(spark, folder)
+    rows = learnable(read_table(spark, source, "listing_features"))
     if not registry.table.exists():
         train_and_register(rows, registry, Settings())
-    return Exports(spark, folder).publish(registry.load(), rows, tolerance)
+    return Exports(spark, folder).publish(registry.latest(), rows, tolerance)

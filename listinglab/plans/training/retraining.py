@@ -2,17 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from listinglab.functions.reshape import named
 from listinglab.functions.statistics import Errors
 from listinglab.market import DRIFT_THRESHOLD
-from listinglab.models.evaluation import NAIVE, PREDICTED, naive_prices, with_predicted_price
 from listinglab.models.registry import Registry
-from listinglab.models.spec import Settings
+from listinglab.models.spec import NAIVE, PREDICTED, Settings
 from listinglab.operators.cleaning import CleaningRules
 from listinglab.operators.splits import is_test
 from listinglab.plans.monitoring.drift import drift_report
@@ -36,29 +32,27 @@ def retrain_after_merge(
 ) -> DataFrame:
     """Merge `new_listings` into the store, retrain, and compare the new version with the old.
 
-    Both versions are scored on the same held-out rows of the batch. The work is named after its
-    inputs, so a restart merges no row and registers no version twice.
+    An empty registry first gets a version trained on `listing_features`. Both versions are scored
+    on the same held-out rows of the batch. The work is named after its inputs, so a restart merges
+    no row and registers no version twice.
     """
     folder = output_folder(spark, output_dir)
     registry = Registry(spark, folder)
-    stored = learnable(read_table(spark, source, "listing_features"))
+    if not registry.table.exists():
+        stored = learnable(read_table(spark, source, "listing_features"))
+        train_and_register(stored, registry, settings)
     merged = learnable(ingest_new_listings(spark, source, folder, rules=rules))
-    held_out = merged.where(is_test() & (F.col("origin") == "new"))
-    scores = {
-        "n_test": F.count("*"),
-        "mape_pct": Errors.of(PREDICTED).mape_pct,
-        "naive_mape_pct": Errors.of(NAIVE).mape_pct,
-    }
-
-    def version_on(rows: DataFrame, inputs: Sequence[str], lowest_version: int) -> DataFrame:
-        tag = input_tag(spark, source, inputs, rules, settings)
-        runs = train_and_register(rows, registry, settings, tag, lowest_version)
-        scored = with_predicted_price(naive_prices(rows, KEYS).join(held_out), registry.load(tag))
-        judged = scored.groupBy(*KEYS).agg(*named(scores))
-        return runs.select(*KEYS, "version", "n_train").join(judged, KEYS, "left")
+    tag = input_tag(spark, source, MERGED_INPUTS, rules, settings)
+    train_and_register(merged, registry, settings, tag, lowest_version=2)
 
-    old = version_on(stored, ["listing_features"], 1)
-    return old.unionByName(version_on(merged, MERGED_INPUTS, 2)).fillna({"n_test": 0})
+    models, keys = registry.load_with_predecessors(tag), [*KEYS, "version"]
+    held_out = models.predict(merged.where(is_test() & (F.col("origin") == "new")))
+    scores = held_out.groupBy(*keys).agg(
+        F.count("*").alias("n_test"),
+        Errors.of(PREDICTED).mape_pct.alias("mape_pct"),
+        Errors.of(NAIVE).mape_pct.alias("naive_mape_pct"),
+    )
+    return models.trees.select(*keys, "n_train").join(scores, keys, "left").fillna({"n_test": 0})
 
 
 def retrain_on_drift(
@@ -88,8 +82,9 @@ def retrain_on_drift(
     drifted = sorted(found["types"])
     tag = input_tag(spark, source, MERGED_INPUTS, rules, settings, drifted)
     if drifted and not registry.has(tag):
-        merged = learnable(ingest_new_listings(spark, source, folder, rules=rules))
-        train_and_register(merged.where(F.col("operation_type").isin(drifted)), registry, settings, tag)
+        merged = ingest_new_listings(spark, source, folder, rules=rules)
+        rows = learnable(merged.where(F.col("operation_type").isin(drifted)))
+        train_and_register(rows, registry, settings, tag)
     report("retrain_on_drift", retrained=drifted)
 
     metrics = ("test_r2", "test_mape_pct", "naive_mean_mape_pct")

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from listinglab.functions.numbers import finite, is_finite, is_positive
 from listinglab.functions.reshape import named
 from listinglab.functions.statistics import PARITY_TOLERANCE, Errors, is_close
-from listinglab.models.evaluation import NAIVE, PREDICTED, with_naive_price
+from listinglab.models.evaluation import with_naive_price
 from listinglab.models.exports import ParityError
+from listinglab.models.spec import NAIVE, PREDICTED
 from listinglab.operators.ordering import top_rows
 from listinglab.operators.splits import is_test, is_train
 from listinglab.reporting import report
@@ -46,7 +47,8 @@ def overfit_gap(spark: SparkSession, source: Source) -> DataFrame:
         "test_mape_pct": test.mape_pct,
         "mape_gap": test.mape_pct - train.mape_pct,
     }
-    return _predictions(spark, source).where(is_train() | is_test()).groupBy(*FOLD).agg(*named(gaps))
+    predictions = _predictions(spark, source).where(is_train() | is_test())
+    return predictions.groupBy(*FOLD).agg(*named(gaps))
 
 
 def cv_summary(spark: SparkSession, source: Source) -> DataFrame:
@@ -80,7 +82,7 @@ def baseline_verdict(spark: SparkSession, source: Source) -> DataFrame:
         "mape_improvement": F.try_divide(naive.mape_pct, model.mape_pct),
         "beats_baseline": (model.r2 > 0).eqNullSafe(True),
     }
-    held_out = with_naive_price(_predictions(spark, source), FOLD).where(is_test())
+    held_out = with_naive_price(_predictions(spark, source), FOLD)
     return held_out.groupBy(*FOLD).agg(*named(verdict))
 
 

@@ -8,21 +8,20 @@ from itertools import product
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from listinglab.functions.hashing import stable_bucket
 from listinglab.functions.reshape import named
 from listinglab.functions.statistics import Errors
 from listinglab.market import FOLDS
-from listinglab.models.evaluation import (
-    NAIVE,
-    PREDICTED,
-    with_naive_price,
-    with_predicted_price,
-    with_r2_spread,
+from listinglab.models.cells import Cells
+from listinglab.models.evaluation import cross_validate, with_candidate_prices
+from listinglab.models.fitting import fit_cells
+from listinglab.models.spec import NAIVE, PREDICTED, Settings
+from listinglab.operators.splits import (
+    in_every_fold,
+    is_test,
+    is_train,
+    with_own_fold,
+    with_three_way_split,
 )
-from listinglab.models.fitting import fit, fit_cells, summarize
-from listinglab.models.spec import Settings
-from listinglab.operators.lookup import Lookup
-from listinglab.operators.splits import is_test, is_train, with_three_way_split
 from listinglab.sources.readers import Source, read_modelled_listings
 
 KEYS = ["operation_type"]
@@ -42,55 +41,48 @@ def grid_search_cv(
     folds: int = FOLDS,
 ) -> DataFrame:
     """Cross-validate tree depth and leaf size; the best mean R² of each type is `chosen`."""
-    keys = [*KEYS, "fold"]
-    rows = read_modelled_listings(spark, source).withColumn("fold", stable_bucket("id", folds))
-    other_fold = F.explode(F.array_remove(F.lit(list(range(folds))), F.col("fold")))
-    cells = summarize(rows, keys, candidates).withColumn("fold", other_fold)
-    scores = (
-        with_predicted_price(rows, fit_cells(cells, keys, candidates))
-        .groupBy(*keys, "candidate")
-        .agg(F.count("*").alias("n_valid"), Errors.of(PREDICTED).r2.alias("r2"))
-    )
-    every_fold = Window.partitionBy(*KEYS, "candidate")
-    best_first = Window.partitionBy(*KEYS).orderBy(F.desc_nulls_last("mean_r2"), "candidate")
-    return with_r2_spread(scores, [*KEYS, "candidate"]).select(
+    listings = with_own_fold(read_modelled_listings(spark, source), folds)
+    cells = Cells.of(listings, [*KEYS, "own_fold"], candidates)
+    scores = cross_validate(cells.regrouped(in_every_fold(cells.table, folds)), KEYS, candidates)
+    return scores.select(
         *KEYS,
         *_described(candidates, "max_depth", "min_leaf_rows"),
-        "fold",
-        (F.sum("n_valid").over(every_fold) - F.col("n_valid")).alias("n_train"),
-        *("n_valid", "r2", "mean_r2", "std_r2"),
-        (F.col("candidate") == F.first("candidate").over(best_first)).alias("chosen"),
+        *("fold", "n_train", "n_valid", "r2", "mean_r2", "std_r2"),
+        _is_best(F.desc_nulls_last("mean_r2")).alias("chosen"),
     )
 
 
 def grid_search_validation(
     spark: SparkSession, source: Source, *, candidates: Sequence[Settings] = VALIDATION_GRID
 ) -> DataFrame:
-    """Pick each type's setting by validation MAPE; only the winner ever sees the test rows."""
-    keys = [*KEYS, "candidate"]
-    rows = with_three_way_split(read_modelled_listings(spark, source))
-    models, mape = fit(rows.where(is_train()), KEYS, candidates), Errors.of(PREDICTED).mape_pct
-    validation = with_naive_price(rows, KEYS).where(F.col("split") == "validation")
-    scores = {
-        "n_valid": F.count("*"),
-        "val_mape_pct": mape,
-        "naive_mape_pct": Errors.of(NAIVE).mape_pct,
+    """Pick each type's setting by validation MAPE, then check only that one on the test rows."""
+    listings = with_three_way_split(read_modelled_listings(spark, source))
+    cells = Cells.of(listings, [*KEYS, "split"], candidates)
+    models = fit_cells(cells.where(is_train()), KEYS, candidates)
+    held_out = with_candidate_prices(listings.where(~is_train()), cells.where(~is_train()), models)
+    figures = {
+        "n_valid": F.count_if(~is_test()),
+        "n_test": F.count_if(is_test()),
+        "val_mape_pct": Errors.of(PREDICTED).where(~is_test()).mape_pct,
+        "naive_mape_pct": Errors.of(NAIVE).where(~is_test()).mape_pct,
+        "test_mape_pct": Errors.of(PREDICTED).where(is_test()).mape_pct,
     }
-    place = F.row_number().over(Window.partitionBy(*KEYS).orderBy("val_mape_pct", "candidate"))
-    ranking = with_predicted_price(validation, models).groupBy(*keys, "n_train").agg(*named(scores))
-    ranking = Lookup.of(ranking.withColumn("chosen", place == 1), keys)
-
-    winners = ranking.part(ranking.entries.where("chosen").select(*keys), KEYS)
-    tested = with_predicted_price(winners.join(rows.where(is_test()), "inner"), models, ["candidate"])
-    test_scores = tested.groupBy(*KEYS).agg(mape.alias("test_mape_pct"))
-    return ranking.entries.join(test_scores, KEYS).select(
+    scores = held_out.groupBy(*KEYS, "candidate", "n_train").agg(*named(figures))
+    complete = scores.where("n_valid > 0 AND n_test > 0")
+    return complete.withColumn("chosen", _is_best(F.asc("val_mape_pct"))).select(
         *KEYS,
         *_described(candidates, "max_depth", "min_leaf_rows", "subsample_pct"),
-        *("n_train", *scores, "chosen"),
+        *("n_train", "n_valid", "val_mape_pct", "naive_mape_pct", "chosen"),
         F.when(F.col("chosen"), F.col("test_mape_pct")).alias("test_mape_pct"),
     )
 
 
+def _is_best(order: Column) -> Column:
+    """Whether the row's candidate comes first in its type; a tie goes to the one listed first."""
+    best_first = Window.partitionBy(*KEYS).orderBy(order, "candidate")
+    return F.col("candidate") == F.first("candidate").over(best_first)
+
+
 def _described(candidates: Sequence[Settings], *fields: str) -> list[Column]:
     """The named settings of the row's `candidate`."""
     values = {field: [getattr(settings, field) for settings in candidates] for field in fields}

@@ -11,27 +11,21 @@ from listinglab.functions.dates import month_of
 from listinglab.functions.reshape import each_of, named
 from listinglab.functions.statistics import Errors
 from listinglab.market import HELD_OUT_MONTH, SEED
-from listinglab.models.evaluation import (
-    NAIVE,
-    PREDICTED,
-    with_naive_price,
-    with_predicted_price,
-    with_r2_spread,
-)
-from listinglab.models.fitting import fit, fit_cells, summarize
-from listinglab.models.spec import Settings
-from listinglab.operators.lookup import Lookup, attach
+from listinglab.models.cells import Cells
+from listinglab.models.evaluation import with_naive_price, with_r2_spread
+from listinglab.models.fitting import fit, fit_cells
+from listinglab.models.spec import NAIVE, PREDICTED, Settings
+from listinglab.operators.lookup import attach
 from listinglab.operators.splits import is_test, is_train, with_hash_split, with_month_split
 from listinglab.reporting import report
 from listinglab.sources.readers import Source, read_modelled_listings, read_priced_listings
-from listinglab.sources.workspace import checkpoint
 
 KEYS = ["operation_type"]
 
 
 def naive_baseline(spark: SparkSession, source: Source, *, seed: int = SEED) -> DataFrame:
     """Score always answering the mean train price: the bar that every model has to clear."""
-    rows = with_naive_price(with_hash_split(read_priced_listings(spark, source), seed), KEYS)
+    held_out = with_naive_price(with_hash_split(read_priced_listings(spark, source), seed), KEYS)
     errors = Errors.of(NAIVE)
     scores = {
         "n_test": F.count("*"),
@@ -42,7 +36,7 @@ def naive_baseline(spark: SparkSession, source: Source, *, seed: int = SEED) ->
         "mae": errors.mae,
         "mape_pct": errors.mape_pct,
     }
-    return rows.where(is_test()).groupBy(*KEYS, "n_train").agg(*named(scores))
+    return held_out.groupBy(*KEYS, "n_train").agg(*named(scores))
 
 
 def out_of_time_validation(
@@ -57,15 +51,18 @@ def out_of_time_validation(
     models = fit(rows.where(is_train()), KEYS, [settings])
     errors = Errors.of(PREDICTED)
     scores = {"rows": F.count("*"), "r2": errors.r2, "mape_pct": errors.mape_pct}
-    per_split = with_predicted_price(rows, models).groupBy(*KEYS, "split").agg(*named(scores))
+    per_split = models.predict(rows).groupBy(*KEYS, "split").agg(*named(scores))
     for figures in per_split.collect():
         report("out_of_time_validation", **figures.asDict())
-    held_out = with_predicted_price(with_naive_price(rows, KEYS).where(is_test()), models)
-    return held_out.select("id", *KEYS, "price_usd", PREDICTED, NAIVE)
+    return models.predict(rows.where(is_test())).select("id", *KEYS, "price_usd", PREDICTED, NAIVE)
 
 
 def monthly_backtest(
-    spark: SparkSession, source: Source, *, min_train_rows: int = 20, settings: Settings = Settings()
+    spark: SparkSession,
+    source: Source,
+    *,
+    min_train_rows: int = 20,
+    settings: Settings = Settings(),
 ) -> DataFrame:
     """Score every month with a model that was trained on all earlier months.
 
@@ -73,18 +70,13 @@ def monthly_backtest(
     """
     keys = [*KEYS, "month"]
     rows = read_modelled_listings(spark, source).withColumn("month", month_of("created_on"))
-    earlier = Window.partitionBy(*KEYS).orderBy("month").rowsBetween(Window.unboundedPreceding, -1)
-    n_train = F.sum(F.count("*")).over(earlier)
-    history = {"n_train": n_train, NAIVE: F.sum(F.sum("price_usd")).over(earlier) / n_train}
-    months = rows.groupBy(*keys).agg(*named(history)).where(F.col("n_train") >= min_train_rows)
-    months = Lookup.of(months, keys)
-
-    calendar = months.entries.groupBy(*KEYS).agg(F.collect_list("month").alias("months"))
+    cells = Cells.of(rows, keys, [settings])
+    calendar = cells.table.groupBy(*KEYS).agg(F.collect_set("month").alias("months"))
     later_month = F.explode(F.filter("months", lambda tested: tested > F.col("month")))
-    cells = attach(summarize(rows, keys, [settings]), calendar, KEYS, "inner")
-    models = fit_cells(cells.withColumn("month", later_month).drop("months"), keys, [settings])
-    scored = with_predicted_price(months.join(rows, "inner"), models)
-    return scored.groupBy(*keys, "n_train").agg(*_held_out_scores())
+    train = attach(cells.table, calendar, KEYS).withColumn("month", later_month)
+    models = fit_cells(cells.regrouped(train), keys, [settings])
+    scores = models.predict(rows).groupBy(*keys, "n_train").agg(*_held_out_scores())
+    return scores.where(F.col("n_train") >= min_train_rows)
 
 
 def seed_stability(
@@ -99,7 +91,7 @@ def seed_stability(
     repeated = read_modelled_listings(spark, source).withColumn("seed", each_of(seeds))
     rows = with_hash_split(repeated, F.col("seed"))
     models = fit(rows.where(is_train()), keys, [settings])
-    scored = with_predicted_price(with_naive_price(rows, keys).where(is_test()), models)
+    scored = models.predict(rows.where(is_test()))
     return with_r2_spread(scored.groupBy(*keys, "n_train").agg(*_held_out_scores()), KEYS)
 
 
@@ -108,14 +100,13 @@ def boosting_loss_curve(
 ) -> DataFrame:
     """Follow train and test RMSE on the log scale as trees are added, to see overfitting start.
 
-    Rows in one cell share every prediction, so their count, mean and variance give the exact error.
+    Rows in a cell share every prediction, so their count, mean and variance give the exact error.
     """
-    label = F.log("price_usd")
-    rows = with_hash_split(read_modelled_listings(spark, source))
-    cells = checkpoint(summarize(rows, [*KEYS, "split"], [settings], variance=F.var_pop(label)))
-    models = fit_cells(cells.where(is_train()), KEYS, [settings])
-    stages = models.with_stages(cells).select("*", F.posexplode("stages").alias("n_trees", "stage"))
-    squared_error = F.col("variance") + (F.col("label_sum") / F.col("rows") - F.col("stage")) ** 2
+    listings = with_hash_split(read_modelled_listings(spark, source))
+    cells = Cells.of(listings, [*KEYS, "split"], [settings])
+    staged = fit_cells(cells.where(is_train()), KEYS, [settings]).with_stages(cells.table)
+    stages = staged.select("*", F.posexplode("stages").alias("n_trees", "prediction"))
+    squared_error = F.expr("log_variance + pow(log_sum / rows - prediction, 2)")
 
     def rmse(split: Column) -> Column:
         weight = F.when(split, F.col("rows"))

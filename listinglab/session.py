@@ -1,18 +1,27 @@
-"""The Spark session and the size limits that operators read from it."""
+"""The Spark session, and the sizes at which operators change their plan."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
 MAX_SPREAD = 16_384
 
+SESSION_DEFAULTS = {
+    "spark.ui.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 @dataclass(frozen=True)
 class Limit:
-    """A size above which an operator switches to its fully distributed plan."""
+    """A session setting: the size above which an operator takes its fully distributed plan."""
 
     key: str
     default: int
@@ -21,8 +30,11 @@ class Limit:
         return int(spark.conf.get(self.key, str(self.default)))
 
 
+# The largest lookup table that is broadcast.
 BROADCAST_BYTES = Limit("spark.listinglab.broadcastBytes", 32 * 2**20)
+# The most rows that are ordered without first looking for heavy groups to cut.
 UNSLICED_ROWS = Limit("spark.listinglab.unslicedRows", 100_000)
+# The most histogram cells from which a single task fits a model.
 CELLS_PER_TASK = Limit("spark.listinglab.cellsPerTask", 250_000)
 
 
@@ -37,11 +49,20 @@ def build_session(master: str | None = None, conf: Mapping[str, str] | None = No
     builder = SparkSession.builder.appName("listinglab")
     if master:
         builder = builder.master(master)
-    defaults = {
-        "spark.ui.enabled": "false",
-        "spark.sql.session.timeZone": "UTC",
-        "spark.sql.adaptive.enabled": "true",
-        "spark.sql.codegen.cache.maxEntries": "2000",
-        "spark.python.sql.dataFrameDebugging.enabled": "false",
-    }
-    return builder.config(map={**defaults, **(conf or {})}).getOrCreate()
+    return builder.config(map={**SESSION_DEFAULTS, **(conf or {})}).getOrCreate()
+
+
+@contextmanager
+def configured(spark: SparkSession, conf: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    before = {key: spark.conf.get(key, None) for key in conf}
+    for key, value in conf.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

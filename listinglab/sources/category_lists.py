@@ -7,7 +7,7 @@ reader has to hold it whole.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from listinglab.functions.reshape import rows_of
@@ -17,28 +17,44 @@ from listinglab.sources.tables import Table
 VALUES_PER_LINE = 50_000
 
 
+def in_code_order(name: str) -> Column:
+    """An aggregate over dictionary entries: the list of one column's values."""
+    entry = F.when(F.col("column_name") == name, F.struct("code", "value"))
+    return F.sort_array(F.collect_list(entry))["value"].alias(name)
+
+
 class CategoryLists:
-    def __init__(self, spark: SparkSession, path: str):
+    """The lists of one operation type, in the table `<operation>_categories` of a folder."""
+
+    def __init__(self, spark: SparkSession, folder: str, operation: str):
         lists = ", ".join(f"{name} array<string>" for name in CATEGORICAL_FEATURES)
-        self.table = Table(spark, path, f"first_code int, {lists}, export_id string", "json")
+        self.operation = operation
+        self.table = Table(
+            spark,
+            f"{folder}/{operation.lower()}_categories",
+            f"first_code int, {lists}, export_id string",
+            file_format="json",
+        )
 
     def write(self, dictionary: DataFrame, export_id: str | None = None) -> None:
-        """Store rows of `column_name`, `value` and `code`, noting the export they belong to."""
-        code, entry = F.col("code"), F.struct("code", "value")
-        lists = [
-            F.sort_array(F.collect_list(F.when(F.col("column_name") == name, entry)))["value"].alias(
-                name
-            )
-            for name in CATEGORICAL_FEATURES
-        ]
-        lines = dictionary.groupBy((code - code % VALUES_PER_LINE).alias("first_code")).agg(*lists)
-        lines = lines.withColumn("export_id", F.lit(export_id).cast("string"))
-        self.table.replace(lines.repartition(1).sortWithinPartitions("first_code"))
+        """Store this type's part of a dictionary, noting the export that it belongs to."""
+        first_code = F.col("code") - F.col("code") % VALUES_PER_LINE
+        lines = (
+            dictionary.where(F.col("operation_type") == self.operation)
+            .groupBy(first_code.alias("first_code"))
+            .agg(*map(in_code_order, CATEGORICAL_FEATURES))
+            .withColumn("export_id", F.lit(export_id).cast("string"))
+        )
+        self.table.replace(lines.coalesce(1).sortWithinPartitions("first_code"), export_id)
 
     def read(self) -> DataFrame:
-        """The dictionary as rows of `column_name`, `value`, `code` and `export_id`."""
+        """Rows of `operation_type`, `column_name`, `value`, `code` and `export_id`."""
         lists = rows_of({"column_name": name, "list": F.col(name)} for name in CATEGORICAL_FEATURES)
-        entries = self.table.read().select("first_code", "export_id", lists)
-        entries = entries.select("*", F.posexplode("list").alias("offset", "value"))
-        code = F.col("first_code") + F.col("offset")
-        return entries.select("column_name", "value", code.alias("code"), "export_id")
+        lines = self.table.read().select("first_code", "export_id", lists)
+        return lines.select("*", F.posexplode("list").alias("offset", "value")).select(
+            F.lit(self.operation).alias("operation_type"),
+            "column_name",
+            "value",
+            (F.col("first_code") + F.col("offset")).alias("code"),
+            "export_id",
+        )

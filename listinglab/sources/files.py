@@ -2,33 +2,34 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 
-def _locate(spark: SparkSession, path: str):
-    located = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
-
-
 def exists(spark: SparkSession, path: str) -> bool:
     system, located = _locate(spark, path)
     return system.exists(located)
 
 
-def any_match(spark: SparkSession, pattern: str) -> bool:
+def names_matching(spark: SparkSession, pattern: str) -> Iterator[str]:
+    """The names that a glob pattern finds, in descending order and fetched only as needed."""
     system, located = _locate(spark, pattern)
-    return bool(system.globStatus(located))
-
-
-def child_names(spark: SparkSession, folder: str) -> list[str]:
-    system, located = _locate(spark, folder)
-    if not system.isDirectory(located):
-        return []
-    return [status.getPath().getName() for status in system.listStatus(located)]
+    found = system.globStatus(located) or []
+    return (status.getPath().getName() for status in reversed(found))
 
 
 def state_of(spark: SparkSession, paths: list[str]) -> int:
     """A number that changes when a file under `paths` is added, removed or rewritten."""
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)
     return files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0] or 0
+
+
+def _locate(spark: SparkSession, path: str):
+    located = _java(spark, "org.apache.hadoop.fs.Path")(path)
+    return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
+
+
+def _java(spark: SparkSession, class_name: str):
+    return getattr(spark._jvm, class_name)

@@ -8,10 +8,11 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from listinglab.functions.listings import is_modelled, is_priced
+from listinglab.functions.numbers import null_non_finite
 from listinglab.sources import files
 from listinglab.sources.csv_files import read_csv
 from listinglab.sources.schemas import TABLES, ddl
-from listinglab.sources.tables import Table, is_table
+from listinglab.sources.tables import Table
 
 # A folder that holds each table as NAME.parquet, or a path for each table name. Such a path
 # may lead to Parquet files, to CSV files or to a table that another job wrote.
@@ -26,19 +27,28 @@ def table_path(source: Source, name: str) -> str:
     return str(source[name])
 
 
+def with_tables(folder: str, **paths: str) -> Source:
+    """The tables of a folder, with some of them taken from other `paths`."""
+    return {name: table_path(folder, name) for name in TABLES} | paths
+
+
 def read_table(spark: SparkSession, source: Source, name: str) -> DataFrame:
     """The input table `name` under its declared schema."""
     path, schema = table_path(source, name), TABLES[name]
     if not path.endswith(".parquet"):
-        if is_table(spark, path):
-            return _conform(Table(spark, path).read(), name)
-        if path.endswith((".csv", ".csv.gz")) or files.any_match(spark, f"{path}/*.csv*"):
+        holds_csv = any(files.names_matching(spark, f"{path}/*.csv*"))
+        if holds_csv or path.endswith((".csv", ".csv.gz")):
             return read_csv(spark, path, schema)
+        written = Table(spark, path)
+        if written.exists():
+            rows = written.read()
+            return rows.select(*(rows[column].cast(kind) for column, kind in schema.items()))
     return spark.read.schema(ddl(schema)).parquet(path)
 
 
-def _conform(rows: DataFrame, name: str) -> DataFrame:
-    return rows.select(*(rows[column].cast(kind) for column, kind in TABLES[name].items()))
+def read_advertisements(spark: SparkSession, source: Source) -> DataFrame:
+    """The raw advertisements, with non-finite numbers as nulls."""
+    return null_non_finite(read_table(spark, source, "raw_listings"))
 
 
 def read_priced_listings(spark: SparkSession, source: Source) -> DataFrame:

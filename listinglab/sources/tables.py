@@ -1,14 +1,14 @@
 """Output tables whose writes take effect whole or not at all.
 
-Every write goes to a new numbered folder and counts once Spark has put its `_SUCCESS`
-marker there. Readers therefore see the table before or after a write, a stopped write leaves
-no trace, and nothing is ever renamed or deleted. A table has one writer at a time.
+Overwriting a Parquet folder first empties it, so a reader or a crash can meet a broken table.
+Here every write goes to a new numbered folder and counts once Spark has put its `_SUCCESS` marker
+there. Nothing is ever renamed or deleted. A table has one writer at a time.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator
 from functools import reduce
 from typing import NamedTuple
 
@@ -19,7 +19,8 @@ from pyspark.sql.types import StructType
 from listinglab.sources import files
 from listinglab.sources.workspace import observed, output_folder
 
-WRITE_NAME = re.compile(r"(\d{8})-(full|part)(?:-([\w.-]+))?")
+# A write's folder: its number, whether it is the whole table or a part, and its tag.
+WRITE_NAME = re.compile(r"(?P<number>\d{8})-(?P<kind>full|part)(-[\w.-]+)?")
 WRITE_NUMBER = "_write_number"
 MAX_UNMERGED_WRITES = 16
 
@@ -27,7 +28,6 @@ MAX_UNMERGED_WRITES = 16
 class _Write(NamedTuple):
     number: int
     kind: str
-    tag: str
     path: str
 
 
@@ -36,6 +36,9 @@ class Table:
 
     A write may carry a tag that names its piece of work, such as a micro-batch. A tag that has
     taken effect is not written again, which is what lets a stopped job simply be restarted.
+
+    Columns whose name starts with '_' are notes on the write, such as what it did to each row.
+    They are stored with the rows but are no part of the table.
     """
 
     def __init__(
@@ -43,6 +46,7 @@ class Table:
         spark: SparkSession,
         path: str,
         schema: StructType | str | None = None,
+        *,
         file_format: str = "parquet",
     ):
         self.spark = spark
@@ -50,79 +54,96 @@ class Table:
         self.schema = schema
         self.file_format = file_format
 
+    def version(self) -> int:
+        """The number of the last write that took effect, or 0."""
+        return next((write.number for write in self._done()), 0)
+
     def exists(self) -> bool:
-        return any(map(self._is_done, self._newest_first()))
+        return self.version() > 0
 
     def has(self, tag: str | None) -> bool:
-        return bool(tag) and any(w.tag == tag and self._is_done(w) for w in self._newest_first())
+        """Whether a write with this tag has taken effect."""
+        return bool(tag) and any(self._done(f"????????-????-{tag}"))
 
     def read(self) -> DataFrame:
         """The table; one with a declared schema starts out empty."""
-        if self.schema is not None and not self.exists():
-            return self.spark.createDataFrame([], self.schema).limit(0)
-        return self.read_existing()
+        rows = self.read_with_notes()
+        notes = [name for name in rows.columns if name.startswith("_")]
+        return rows.drop(*notes) if notes else rows
 
-    def read_existing(self) -> DataFrame:
+    def read_with_notes(self) -> DataFrame:
         writes = self._current()
-        if not writes:
+        if writes:
+            return self._combine(writes)
+        if self.schema is None:
             raise FileNotFoundError(f"no table has been written to {self.path}")
-        return self._combine(writes)
+        return self.spark.createDataFrame([], self.schema).limit(0)
 
     def read_or(self, initial: DataFrame) -> DataFrame:
         """The table, or `initial` while nothing has been written."""
-        return self.read_existing() if self.exists() else initial
+        return self.read() if self.exists() else initial
 
     def replace(
-        self, rows: DataFrame, tag: str | None = None, without: Sequence[str] = (), **figures: Column
+        self,
+        rows: DataFrame,
+        tag: str | None = None,
+        *,
+        partition_by: str | None = None,
+        **figures: Column,
     ) -> dict:
-        """Make `rows` the whole table. Returns the number of `rows` written and `figures`.
+        """Make `rows` the whole table. Returns the number of `rows` and the aggregates `figures`.
 
-        The columns in `without` serve only the figures and are not stored.
+        With `partition_by`, each value of that column gets a folder of its own.
         """
-        return self._write(rows, "full", tag, figures, without)
+        return self._write(rows, "full", tag, figures, partition_by)
 
     def append(self, rows: DataFrame, tag: str | None = None, **figures: Column) -> dict:
-        """Add `rows` to the table. Returns the number of `rows` written and `figures`."""
+        """Add `rows` to the table. Returns the number of `rows` and the aggregates `figures`."""
         return self._write(rows, "part", tag, figures)
 
     def _write(
-        self, rows: DataFrame, kind: str, tag: str | None, figures: dict, without: Sequence[str] = ()
+        self,
+        rows: DataFrame,
+        kind: str,
+        tag: str | None,
+        figures: dict[str, Column],
+        partition_by: str | None = None,
     ) -> dict:
-        self.schema = rows.drop(*without).schema if without else rows.schema
+        self.schema = rows.schema
         if self.has(tag):
-            return {"rows": 0}
-        number = max((write.number for write in self._newest_first()), default=0) + 1
+            return dict.fromkeys(["rows", *figures], 0)
+        number = next((write.number for write in self._begun()), 0) + 1
         name = "-".join(filter(None, [f"{number:08d}", kind, tag]))
         if not WRITE_NAME.fullmatch(name):
             raise ValueError(f"a tag may hold letters, digits, '.', '_' and '-', not {tag!r}")
         watched, observation = observed(rows, **figures)
-        stored = watched.drop(*without) if without else watched
-        writer = stored.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.save(f"{self.path}/{name}", self.file_format)
+        writer = watched.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+        writer.save(f"{self.path}/{name}", self.file_format, partitionBy=partition_by)
         return observation.get
 
     def _combine(self, writes: list[_Write]) -> DataFrame:
-        return self._scan(*(write.path for write in writes))
+        return self._scan([write.path for write in writes])
 
-    def _scan(self, *paths: str) -> DataFrame:
-        reader = self.spark.read if self.schema is None else self.spark.read.schema(self.schema)
-        return reader.load(list(paths), self.file_format)
+    def _scan(self, paths: list[str]) -> DataFrame:
+        return self.spark.read.load(paths, self.file_format, self.schema)
 
     def _current(self) -> list[_Write]:
         current = []
-        for write in filter(self._is_done, self._newest_first()):
+        for write in self._done():
             current.append(write)
             if write.kind == "full":
                 break
         return current
 
-    def _newest_first(self) -> list[_Write]:
-        names = map(WRITE_NAME.fullmatch, files.child_names(self.spark, self.path))
-        writes = [_Write(int(n[1]), n[2], n[3] or "", f"{self.path}/{n[0]}") for n in names if n]
-        return sorted(writes, reverse=True)
+    def _done(self, pattern: str = "*") -> Iterator[_Write]:
+        writes = self._begun(pattern)
+        return (write for write in writes if files.exists(self.spark, f"{write.path}/_SUCCESS"))
 
-    def _is_done(self, write: _Write) -> bool:
-        return files.exists(self.spark, f"{write.path}/_SUCCESS")
+    def _begun(self, pattern: str = "*") -> Iterator[_Write]:
+        """The writes, finished or not, newest first."""
+        for name in files.names_matching(self.spark, f"{self.path}/{pattern}"):
+            if parsed := WRITE_NAME.fullmatch(name):
+                yield _Write(int(parsed["number"]), parsed["kind"], f"{self.path}/{name}")
 
 
 class KeyedTable(Table):
@@ -151,13 +172,9 @@ class KeyedTable(Table):
 
     def _combine(self, writes: list[_Write]) -> DataFrame:
         if len(writes) == 1:
-            return self._scan(writes[0].path)
-        numbered = [self._scan(w.path).withColumn(WRITE_NUMBER, F.lit(w.number)) for w in writes]
-        return self.merge(reduce(DataFrame.unionByName, numbered)).drop(WRITE_NUMBER)
-
-
-def is_table(spark: SparkSession, path: str) -> bool:
-    return files.any_match(spark, f"{path}/[0-9]???????-{{full,part}}*")
+            return super()._combine(writes)
+        numbered = [self._scan([w.path]).withColumn(WRITE_NUMBER, F.lit(w.number)) for w in writes]
+        return self.merge(reduce(DataFrame.unionByName, numbered))
 
 
 def output_table(spark: SparkSession, output_dir: str | None, name: str) -> Table:

@@ -5,7 +5,6 @@ Intermediate results are kept there and not on executors, so losing an executor
 
 from __future__ import annotations
 
-import re
 import tempfile
 import uuid
 
@@ -15,7 +14,6 @@ from pyspark.sql import functions as F
 from listinglab.functions.reshape import named
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
-LOCAL_MASTER = re.compile(r"local(\[.*\])?")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -23,7 +21,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()
     if not folder:
-        if not LOCAL_MASTER.fullmatch(context.master):
+        if not context.master.startswith("local"):
             raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="listinglab-")
     if context.getCheckpointDir() is None:

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,7 +17,7 @@ from listinglab.plans.monitoring.service import (
 from listinglab.sources.readers import Source
 from listinglab.sources.schemas import HTTP_REQUESTS, ddl
 from listinglab.sources.tables import KeyedTable, Table
-from listinglab.sources.workspace import checkpoint, output_folder
+from listinglab.sources.workspace import output_folder
 from listinglab.streaming.runner import Pacing
 
 REQUEST_METRICS = (
@@ -34,20 +32,17 @@ def stream_dedup_requests(
     """Append each response in the arriving `http_requests` to the table `responses`, once."""
     folder = output_folder(spark, output_dir)
     responses = Table(spark, f"{folder}/responses", ddl(HTTP_REQUESTS))
-
-    def store(batch: DataFrame, tag: str) -> None:
-        responses.append(checkpoint(batch), tag)
-
-    _follow(spark, source, pacing, folder, "responses", store)
+    pacing.run(_new_responses(spark, source, pacing), responses.append, responses)
     return responses.read()
 
 
 def stream_request_metrics(
     spark: SparkSession, source: Source, output_dir: str | None = None, *, pacing: Pacing = Pacing()
 ) -> DataFrame:
-    """Keep request counts and latency buckets per 15-second window in the table `request_metrics`.
+    """Keep request counts and latency buckets per 15-second window as `http_requests` arrive.
 
-    Each batch adds its own counts to the table, so no window is held open, withheld or closed.
+    Each batch adds its own counts to the table `request_metrics`, so no window is held open,
+    withheld or closed.
     """
     folder = output_folder(spark, output_dir)
     metrics = KeyedTable(spark, f"{folder}/request_metrics", _added_up, REQUEST_METRICS)
@@ -59,23 +54,15 @@ def stream_request_metrics(
     }
 
     def count(batch: DataFrame, tag: str) -> None:
-        timed = labelled(batch).withColumn("window_start", interval_of("ts", SCRAPE_SECONDS)["start"])
-        metrics.upsert(checkpoint(timed.groupBy("window_start", *SERIES).agg(*named(figures))), tag)
+        window = interval_of("ts", SCRAPE_SECONDS)["start"].alias("window_start")
+        metrics.upsert(labelled(batch).groupBy(window, *SERIES).agg(*named(figures)), tag)
 
-    _follow(spark, source, pacing, folder, "metrics", count)
+    pacing.run(_new_responses(spark, source, pacing), count, metrics)
     return metrics.read()
 
 
-def _follow(
-    spark: SparkSession,
-    source: Source,
-    pacing: Pacing,
-    folder: str,
-    name: str,
-    handle: Callable[[DataFrame, str], None],
-) -> None:
-    arrivals = pacing.arrivals(spark, source, "http_requests")
-    pacing.run(pacing.first_arrivals(arrivals, "log_id", "ts"), folder, name, handle)
+def _new_responses(spark: SparkSession, source: Source, pacing: Pacing) -> DataFrame:
+    return pacing.first_arrivals(pacing.arrivals(spark, source, "http_requests"), "log_id", "ts")
 
 
 def _added_up(metrics: DataFrame) -> DataFrame:

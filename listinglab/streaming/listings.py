@@ -22,10 +22,10 @@ JUDGED_LISTINGS = {**NEW_LISTINGS, "surface": "double", "price_usd": "double", "
 def stream_materialize_incremental(
     spark: SparkSession, source: Source, output_dir: str | None = None, *, pacing: Pacing = Pacing()
 ) -> DataFrame:
-    """Push arriving `feature_updates` to the online table; a late row never replaces a newer one."""
+    """Push arriving `feature_updates` to the online table, where late rows lose to newer ones."""
     folder = output_folder(spark, output_dir)
     online = OnlineTable(spark, folder)
-    pacing.run(pacing.arrivals(spark, source, "feature_updates"), folder, "materialize", online.push)
+    pacing.run(pacing.arrivals(spark, source, "feature_updates"), online.push, online)
     return online.read()
 
 
@@ -57,7 +57,7 @@ def stream_clean_new_listings(
         rejects.append(judged.where(~is_accepted()), tag)
 
     arrivals = pacing.arrivals(spark, source, "new_listings")
-    pacing.run(pacing.first_arrivals(arrivals, "row_id", "received_at"), folder, "clean", clean)
+    pacing.run(pacing.first_arrivals(arrivals, "row_id", "received_at"), clean, rejects)
     return listings.read().unionByName(rejects.read()).select(
         "row_id", "id", "district", "operation_type", "status", "surface", "price_usd", "lat", "lon"
     )

@@ -2,24 +2,26 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from listinglab.functions.reshape import named
 from listinglab.market import DATASET_DRIFT_SHARE, DRIFT_THRESHOLD
-from listinglab.models.evaluation import PREDICTED
-from listinglab.operators.distances import PROFILE_KEYS, Comparison
+from listinglab.models.spec import PREDICTED
+from listinglab.operators.distances import VALUE_KEYS
+from listinglab.operators.period_distances import PeriodComparison
 from listinglab.operators.versions import latest_per_key
-from listinglab.plans.monitoring.drift import input_profile, of_feature
+from listinglab.plans.monitoring.drift import KEYS, input_profile, of_feature
 from listinglab.plans.serving.predictions import as_log_rows, models_in_service, prediction_log
-from listinglab.plans.serving.requests import REJECT_COLUMNS, check_requests, is_valid
+from listinglab.plans.serving.requests import check_requests, is_valid
 from listinglab.sources.readers import Source, read_table
-from listinglab.sources.schemas import SCORE_REQUESTS, ddl
 from listinglab.sources.tables import WRITE_NUMBER, KeyedTable, Table, output_table
 from listinglab.sources.workspace import checkpoint, measured_checkpoint, output_folder
 from listinglab.streaming.runner import Pacing
 
-DAY = ["operation_type", "request_date"]
+DAY = [*KEYS, "request_date"]
 DAILY_DRIFT = (
     "operation_type string, request_date date, n_current bigint, n_unseen_district bigint, "
     "surface_ks double, district_js double, property_type_js double, alert boolean"
@@ -41,18 +43,17 @@ def stream_serve_predictions(
     """
     folder = output_folder(spark, output_dir)
     models, log = models_in_service(spark, source, model_dir), prediction_log(spark, folder)
-    rejects = Table(spark, f"{folder}/unserved_requests", ddl({**SCORE_REQUESTS, "errors": "string"}))
+    checked = check_requests(pacing.arrivals(spark, source, "score_requests"))
+    rejects = Table(spark, f"{folder}/unserved_requests", checked.schema)
 
     def serve(batch: DataFrame, tag: str) -> None:
         requests = checkpoint(batch)
         valid = requests.where(is_valid())
         log.append(as_log_rows(valid, models), tag)
         unroutable = models.without_model(valid).withColumn("errors", F.lit("no_model"))
-        rejected = requests.where(~is_valid()).unionByName(unroutable)
-        rejects.append(rejected.select(*REJECT_COLUMNS), tag)
+        rejects.append(requests.where(~is_valid()).unionByName(unroutable), tag)
 
-    checked = check_requests(pacing.arrivals(spark, source, "score_requests"))
-    pacing.run(pacing.first_arrivals(checked, "request_id", "received_at"), folder, "serve", serve)
+    pacing.run(pacing.first_arrivals(checked, "request_id", "received_at"), serve, rejects)
     request = ["request_id", "received_at", "outcome"]
     scored = log.read().withColumnsRenamed({"id": "request_id", "requested_at": "received_at"})
     scored = scored.withColumn("outcome", F.lit("scored"))
@@ -92,18 +93,21 @@ def stream_drift_monitor(
 
     def measure(batch: DataFrame, tag: str) -> None:
         dated = batch.withColumn("request_date", F.col("requested_at").cast("date"))
-        counts, seen = measured_checkpoint(input_profile(dated, DAY), days=F.collect_set(DAY[1]))
+        counts, seen = measured_checkpoint(
+            input_profile(dated, DAY), days=F.collect_set(F.col("request_date").cast("string"))
+        )
         profiles.upsert(counts, tag)
-        touched = profiles.read().where(F.col("request_date").isin(list(seen["days"])))
-        distances = Comparison(training.read(), touched, DAY[:1], "request_date").distances()
+        days = [date.fromisoformat(day) for day in seen["days"]]
+        touched = profiles.read().where(F.col("request_date").isin(days))
+        distances = PeriodComparison(training.read(), touched, KEYS, "request_date").distances()
         drift.upsert(distances.groupBy(*DAY, "n_current").agg(*named(figures)), tag)
 
-    pacing.run(pacing.arrivals(spark, source, "prediction_logs"), folder, "drift", measure)
+    pacing.run(pacing.arrivals(spark, source, "prediction_logs"), measure, drift)
     return drift.read()
 
 
 def _added_up(profiles: DataFrame) -> DataFrame:
-    return profiles.groupBy(*DAY, *PROFILE_KEYS).agg(F.sum("count").alias("count"))
+    return profiles.groupBy(*DAY, *VALUE_KEYS).agg(F.sum("count").alias("count"))
 
 
 def _last_measured(figures: DataFrame) -> DataFrame:

@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from listinglab.session import configured
 from listinglab.sources.readers import Source, table_path
 from listinglab.sources.schemas import TABLES, ddl
+from listinglab.sources.tables import Table
 
 STATE_STORE = "spark.sql.streaming.stateStore"
 # Seen keys are many, so they are kept on disk, and only their changes are checkpointed.
@@ -53,17 +54,29 @@ class Pacing:
         return watermarked.dropDuplicatesWithinWatermark([key]).drop("_event_time")
 
     def run(
-        self, stream: DataFrame, folder: str, name: str, handle: Callable[[DataFrame, str], object]
+        self,
+        stream: DataFrame,
+        handle: Callable[[DataFrame, str], object],
+        last_written: Table,
     ) -> None:
         """Call `handle` with each batch and a tag, which a batch keeps if it is run again.
 
-        Writing under that tag makes the batch take effect once. `handle` must read its batch
-        exactly once, since reading it is what advances the stream's state.
+        Writing under that tag makes a batch take effect once. It is finished when the table
+        `last_written` has the tag; the stream's progress is kept in that table's folder.
         """
+
+        def on_batch(batch: DataFrame, number: int) -> None:
+            tag = f"batch-{number}"
+            if last_written.has(tag):
+                # Reading the batch is what advances the stream's state.
+                batch.write.format("noop").mode("append").save()
+            else:
+                handle(batch, tag)
+
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         writer = (
-            stream.writeStream.foreachBatch(lambda batch, number: handle(batch, f"{name}-{number}"))
-            .option("checkpointLocation", f"{folder}/progress/{name}")
+            stream.writeStream.foreachBatch(on_batch)
+            .option("checkpointLocation", f"{last_written.path}/_progress")
             .trigger(**trigger)
         )
         spark = stream.sparkSession
@@ -71,24 +84,9 @@ class Pacing:
         if self.state_partitions:
             conf["spark.sql.shuffle.partitions"] = str(self.state_partitions)
         # A query copies the session's settings when it starts.
-        with _settings(spark, conf):
+        with configured(spark, conf):
             query = writer.start()
         try:
             query.awaitTermination()
         finally:
             query.stop()
-
-
-@contextmanager
-def _settings(spark: SparkSession, conf: dict[str, str]) -> Iterator[None]:
-    before = {key: spark.conf.get(key, None) for key in conf}
-    for key, value in conf.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
