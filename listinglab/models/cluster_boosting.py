@@ -57,7 +57,8 @@ def _as_vectors(cells: DataFrame, inputs: Inputs, slots: dict, one_hot: bool) ->
 
     def slot(name: str) -> Column:
         nominal = {"ml_attr": {"type": "nominal", "num_vals": slots[name]}}
-        return F.zeroifnull(F.col(f"{name}_code") + 1).alias(name, metadata=nominal)
+        # MLlib heeds this metadata only on doubles, and would otherwise split by code order.
+        return F.zeroifnull(F.col(f"{name}_code") + 1).cast("double").alias(name, metadata=nominal)
 
     numbers = (F.coalesce(name, F.lit(MISSING_NUMBER)).alias(name) for name in inputs.numeric_names)
     examples, categories = cells.select("label", "rows", *numbers, *map(slot, slots)), list(slots)

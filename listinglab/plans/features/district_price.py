@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from listinglab.functions.dates import midnight
+from listinglab.functions.listings import price_per_m2
+from listinglab.functions.reshape import each_of
+from listinglab.functions.statistics import Errors
 from listinglab.market import (
     FOLDS,
     HELD_OUT_MONTH,
@@ -136,3 +141,22 @@ def district_price_lookup(
     )
     priced = prices.encode(read_table(spark, source, "prediction_logs"), k=k)
     return priced.select("id", "operation_type", "district", DISTRICT_PRICE, origin.alias("source"))
+
+
+def smoothing_comparison(
+    spark: SparkSession, source: Source, *, strengths: Sequence[int] = (0, 1, 3, 10, 30, 100)
+) -> DataFrame:
+    """Show how well the district price foretells a listing's own under several values of `k`.
+
+    Smoothing only matters where listings are few, so districts are grouped by the power of ten
+    that their size starts at. Without smoothing, a district's only listing is not `n_priced`.
+    """
+    listings = read_priced_listings(spark, source)
+    repeated = listings.withColumn("k", each_of(sorted(set(strengths))))
+    encoded = DistrictPrices.fit(listings).encode(repeated, F.lit(True), F.col("k"))
+    size_from = F.pow(10, F.floor(F.log10("district_rows"))).cast("bigint").alias("size_from")
+    return encoded.groupBy("operation_type", size_from, "k").agg(
+        F.count("*").alias("n"),
+        F.count(DISTRICT_PRICE).alias("n_priced"),
+        Errors(price_per_m2(), F.col(DISTRICT_PRICE)).mape_pct.alias("mape_pct"),
+    )

@@ -66,3 +66,19 @@ def kfold_assignment(
     """Deal each operation type's listings at random into folds of equal size."""
     listings = read_table(spark, source, "listing_features").select("id", "operation_type")
     return with_equal_folds(listings, ["operation_type"], folds, seed)
+
+
+def district_split_check(spark: SparkSession, source: Source, *, folds: int = FOLDS) -> DataFrame:
+    """Tell whether each operation type could be split, or cross-validated, district by district.
+
+    A stratified split needs two listings in every district, and stratified folds one per fold.
+    """
+    listings, size = read_table(spark, source, "listing_features"), F.col("count")
+    districts = listings.groupBy("operation_type", "district").count()
+    return districts.groupBy("operation_type").agg(
+        F.count("*").alias("n_districts"),
+        F.count_if(size == 1).alias("n_single"),
+        F.count_if(size < folds).alias("n_below_folds"),
+        (F.min(size) > 1).alias("can_stratify_split"),
+        (F.min(size) >= folds).alias("can_stratify_folds"),
+    )

@@ -95,3 +95,24 @@ FROM (
 ) UNPIVOT (value FOR column_name IN (district, property_type))
 GROUP BY ALL HAVING bool_and(split = 'test')
 """
+
+SMOOTHING_COMPARISON = f"""
+WITH totals AS (
+    SELECT operation_type, price_per_m2 AS x, unnest([0, 1, 3, 10, 30, 100]) AS k,
+        sum(price_per_m2) OVER own - x AS others_total, count(*) OVER own AS size,
+        avg(price_per_m2) OVER (PARTITION BY operation_type) AS type_mean
+    FROM {PRICED_LISTINGS} WINDOW own AS (PARTITION BY operation_type, district)
+)
+SELECT operation_type, (10 ** (length(size::VARCHAR) - 1))::BIGINT AS size_from, k, count(*) AS n,
+    count(feature) AS n_priced, 100 * avg(abs(feature - x) / x) AS mape_pct
+FROM (SELECT *, (others_total + k * type_mean) / nullif(size - 1 + k, 0) AS feature FROM totals)
+GROUP BY 1, 2, 3
+"""
+
+DISTRICT_SPLIT_CHECK = """
+SELECT operation_type, count(*) AS n_districts, count(*) FILTER (size = 1) AS n_single,
+    count(*) FILTER (size < 5) AS n_below_folds,
+    n_single = 0 AS can_stratify_split, n_below_folds = 0 AS can_stratify_folds
+FROM (SELECT operation_type, district, count(*) AS size FROM listing_features GROUP BY ALL)
+GROUP BY operation_type
+"""

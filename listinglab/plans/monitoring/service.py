@@ -1,4 +1,4 @@
-"""Traffic, errors and response times of the service, from its access log."""
+"""Traffic, errors and response times of the service, from its access and prediction logs."""
 
 from __future__ import annotations
 
@@ -11,7 +11,7 @@ from listinglab.functions.dates import interval_of
 from listinglab.functions.numbers import finite
 from listinglab.functions.reshape import named
 from listinglab.operators.ordering import with_sums_before
-from listinglab.operators.quantiles import estimated_quantiles
+from listinglab.operators.quantiles import estimated_quantiles, exact_quantiles
 from listinglab.sources.readers import Source, read_table
 
 SERIES = ["method", "route", "status_code"]
@@ -98,3 +98,17 @@ def approx_latency_quantiles(spark: SparkSession, source: Source) -> DataFrame:
     responses = _responses(spark, source, "route", day, "duration_s")
     shares = {"p50_s": 0.5, "p95_s": 0.95, "p99_s": 0.99}
     return estimated_quantiles(responses, ["route", "request_date"], "duration_s", shares)
+
+
+def served_version_summary(spark: SparkSession, source: Source) -> DataFrame:
+    """Trace each model version through the prediction log: when it served, how much, how fast."""
+    keys = ["operation_type", "model_version"]
+    logs = read_table(spark, source, "prediction_logs")
+    service = logs.groupBy(*keys).agg(
+        F.count("*").alias("predictions"),
+        F.min("requested_at").alias("first_served_at"),
+        F.max("requested_at").alias("last_served_at"),
+        F.avg(finite("predicted_price_usd")).alias("mean_price_usd"),
+    )
+    shares = {"latency_p50_ms": 0.5, "latency_p99_ms": 0.99}
+    return service.join(exact_quantiles(logs, keys, "latency_ms", shares).drop("n"), keys, "left")

@@ -145,3 +145,12 @@ SELECT operation_type, period AS week_start, n_current,
     count(*) FILTER (statistic >= 0.1)::INT AS n_drifted, n_drifted >= 2 AS dataset_drift
 FROM {_statistics("date_trunc('week', requested_at)::DATE")} GROUP BY 1, 2, 3
 """
+
+SERVED_VERSION_SUMMARY = f"""
+SELECT operation_type, model_version, count(*) AS predictions,
+    min(requested_at) AS first_served_at, max(requested_at) AS last_served_at,
+    avg({finite("predicted_price_usd")}) AS mean_price_usd,
+    quantile_cont({finite("latency_ms")}, 0.5) AS latency_p50_ms,
+    quantile_cont({finite("latency_ms")}, 0.99) AS latency_p99_ms
+FROM prediction_logs GROUP BY ALL
+"""

@@ -1,8 +1,11 @@
 """DuckDB definitions of the validation and scoring jobs."""
 
+from listinglab.plans.monitoring.sql import DRIFT_REPORT
 from listinglab.plans.sql import BATCH, HISTORY_BOUNDS, PRICED_LISTINGS, mape, not_nan, r2
 
-_LATEST_MODELS = "(FROM served_models QUALIFY version = max(version) OVER (PARTITION BY operation_type))"
+_LATEST_MODELS = """(
+    FROM served_models QUALIFY version = max(version) OVER (PARTITION BY operation_type)
+)"""
 
 
 def _scored(rows: str, key: str, models: str = _LATEST_MODELS) -> str:
@@ -115,3 +118,8 @@ SELECT operation_type, version AS model_version, count(*) AS n,
 FROM (SELECT *, 100 * (predicted - price_usd) / price_usd AS gap FROM {_scored(_ASKING, "row_id")})
 GROUP BY operation_type, version
 """
+
+CURRENT_MARKET_DRIFT = f"""
+WITH prediction_logs AS (FROM {_ASKING} SEMI JOIN served_models USING (operation_type))
+FROM ({DRIFT_REPORT})
+"""
