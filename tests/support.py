@@ -2,20 +2,23 @@
 
 from __future__ import annotations
 
+import io
 import math
 import os
 from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from listinglab.session import BROADCAST_BYTES, UNSLICED_ROWS
+from listinglab.session import BROADCAST_BYTES, UNSLICED_ROWS, build_session
 from listinglab.sources.schemas import TABLES, ddl
 from listinglab.sources.tables import Table
 
@@ -26,24 +29,25 @@ LARGE_DATA_PLANS = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
 }
 
+NAN, INF = math.nan, math.inf
+
 
 def data_folder(scale: str) -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
-@contextmanager
-def configured(spark: SparkSession, conf: Mapping[str, str]) -> Iterator[None]:
-    before = {key: spark.conf.get(key, None) for key in conf}
-    for key, value in conf.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
+def start_session(folder: Path) -> SparkSession:
+    conf = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.checkpoint.dir": str(folder / "shared"),
+        "spark.sql.warehouse.dir": str(folder / "warehouse"),
+        "spark.ui.showConsoleProgress": "false",
+        "spark.sql.ui.retainedExecutions": "10",
+        "spark.driver.memory": "4g",
+    }
+    spark = build_session("local[*]", conf)
+    spark.sparkContext.setLogLevel("ERROR")
+    return spark
 
 
 def arrow_table(schema: str, rows: Sequence[Mapping | Sequence]) -> pa.Table:
@@ -85,6 +89,30 @@ def stored(spark: SparkSession, folder: Path | str, name: str) -> DataFrame:
     return Table(spark, f"{folder}/{name}").read()
 
 
+def plan_of(rows: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as text:
+        rows.explain("formatted")
+    return text.getvalue()
+
+
+@contextmanager
+def stopped_at(table: str, after_writes: int = 0, once_written: bool = False) -> Iterator[None]:
+    """Expect the block to crash at a write to `table`: just before it, or `once_written`."""
+    write, seen = Table._write, []
+
+    def crashing(self: Table, *arguments: object) -> dict:
+        if self.path.endswith(f"/{table}"):
+            seen.append(self)
+            if len(seen) > after_writes:
+                if once_written:
+                    write(self, *arguments)
+                raise InterruptedError("stopped by the test")
+        return write(self, *arguments)
+
+    with mock.patch.object(Table, "_write", crashing), pytest.raises(Exception, match="by the test"):
+        yield
+
+
 def run_sql(source: str, sql: str) -> list[dict]:
     """Run DuckDB over the tables of a source folder."""
     with duckdb.connect() as connection:
