@@ -28,7 +28,8 @@ def with_json_object(rows: DataFrame, text: str, fields: Sequence[str], into: st
 
 def json_string(value: Column) -> Column:
     """The text of a variant that is a JSON string, else null."""
-    return F.when(F.schema_of_variant(value) == "STRING", value.try_cast("string"))
+    # Every JSON value can be cast to a text, but only a string to bytes.
+    return value.try_cast("binary").cast("string")
 
 
 def json_number(value: Column) -> Column:

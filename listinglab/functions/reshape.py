@@ -25,10 +25,10 @@ def each_of(values: Iterable[object]) -> Column:
 
 def pairs_to_map(name: str) -> Column:
     """A list of (key, value) as a map: null keys are dropped and a key's last entry counts."""
-    entries = F.filter(name, lambda entry: entry["key"].isNotNull())
+    keys = F.col(f"{name}.key")
 
     def is_last(entry: Column, index: Column) -> Column:
-        later_keys = F.slice(entries["key"], index + 2, F.size(entries))
-        return ~F.array_contains(later_keys, entry["key"])
+        return F.array_position(F.reverse(keys), entry["key"]) == F.size(keys) - index
 
-    return F.map_from_entries(F.filter(entries, is_last))
+    is_tidy = F.size(F.array_compact(F.array_distinct(keys))) == F.size(keys)
+    return F.map_from_entries(F.when(is_tidy, F.col(name)).otherwise(F.filter(name, is_last)))

@@ -9,6 +9,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from listinglab.functions.numbers import not_nan
 from listinglab.functions.reshape import named
 from listinglab.operators.lookup import attach
 from listinglab.sources.schemas import Schema
@@ -22,6 +23,10 @@ class ConstraintError(ValueError):
         self.violations = violations
 
 
+def offends() -> Column:
+    return F.col("broken_rules") != ""
+
+
 @dataclass(frozen=True)
 class Constraints:
     """Every column of `schema` is required and `key` is unique. Rules are named 'rule:column'."""
@@ -54,15 +59,15 @@ class Constraints:
             raise ConstraintError({rule: rows for rule, rows in totals.items() if rows})
 
     def with_broken_rules(self, load: DataFrame) -> DataFrame:
-        """Add the list `broken_rules`. Every occurrence of a repeated key breaks uniqueness."""
+        """Add `broken_rules`, joined by commas. All rows of a repeated key break uniqueness."""
         copies = load.groupBy(self.key).agg(F.count(self.key).alias("_copies"))
         marked = attach(load, copies.where(F.col("_copies") > 1), [self.key])
         checks = {**self._missing(), self._unique_rule: F.col("_copies").isNotNull()}
-        broken = F.array_compact(F.array(*(F.when(fails, rule) for rule, fails in checks.items())))
+        broken = F.concat_ws(",", *(F.when(fails, rule) for rule, fails in checks.items()))
         return marked.select(*load.columns, broken.alias("broken_rules"))
 
     def _missing(self) -> dict[str, Column]:
         return {
-            f"not_null:{name}": F.isnull(name) | F.isnan(name) if kind == "double" else F.isnull(name)
+            f"not_null:{name}": F.isnull(not_nan(name) if kind == "double" else name)
             for name, kind in self.schema.items()
         }

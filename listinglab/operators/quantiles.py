@@ -23,18 +23,25 @@ BUCKETS_PER_FACTOR = 128
 
 
 def exact_quantiles(
-    rows: DataFrame, keys: Sequence[str], value: str, shares: Mapping[str, float]
+    rows: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    shares: Mapping[str, float],
+    having: Column | None = None,
 ) -> DataFrame:
     """Per group, the number `n` of finite values and their linearly interpolated quantiles.
 
     `shares` maps each result column to its share. The quantile at share p lies at position
-    p * (n - 1) of the sorted values, counted from 0.
+    p * (n - 1) of the sorted values, counted from 0. Groups that fail `having`, a condition on
+    their keys and `n`, are left out before the second scan.
     """
     neighbours = [
         rounded("n - 1", share) + 1
         for share in shares.values()
         for rounded in (floor_share, ceil_share)
     ]
+    if having is not None:
+        neighbours = [F.when(having, rank) for rank in neighbours]
 
     def interpolated(index: int, name: str) -> Column:
         part, whole = as_fraction(shares[name]).as_integer_ratio()

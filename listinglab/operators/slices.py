@@ -56,20 +56,22 @@ class Slices:
         cuts, found = measured_checkpoint(cuts, most=F.max(F.size("_cuts")))
         return cls(cuts, found["most"], keys, order) if found["rows"] else None
 
-    def assign(self, rows: DataFrame) -> DataFrame:
-        """Add `SLICE`: the number of cuts at or before the row, or null in an uncut group."""
+    def assign(self, rows: DataFrame, how: str = "left") -> DataFrame:
+        """Add `SLICE`, the number of cuts at or before the row.
+
+        The rows of uncut groups get a null, or are dropped if `how` is 'inner'.
+        """
         if self.keys:
-            located = join_on(rows, F.broadcast(self.cuts), self.keys, "left")
+            located = join_on(rows, F.broadcast(self.cuts), self.keys, how)
         else:
             located = rows.withColumn("_cuts", self.cuts.scalar())
-        start = {"_key": sort_key(self.order), SLICE: F.when(F.isnotnull("_cuts"), 0)}
-        located = located.withColumns(start)
-        # A binary search, unrolled so that it is compiled with the rest of the stage.
-        for bit in reversed(range(self.most_cuts.bit_length())):
-            further = f"{SLICE} + {2**bit}"
-            step = f"if(get(_cuts, {further} - 1) <= _key, {further}, {SLICE})"
-            located = located.withColumn(SLICE, F.expr(step))
-        return located.drop("_cuts", "_key")
+        # A binary search as one fold. Spelled out step by step, it would grow exponentially
+        # whenever the optimizer pushed a filter through the steps.
+        strides = ", ".join(str(2**bit) for bit in reversed(range(self.most_cuts.bit_length())))
+        advance = "(at, stride) -> if(get(_cuts, at + stride - 1) <= _key, at + stride, at)"
+        search = F.expr(f"aggregate(array({strides}), 0, {advance})")
+        keyed = located.withColumn("_key", sort_key(self.order))
+        return keyed.withColumn(SLICE, F.when(F.isnotnull("_cuts"), search)).drop("_cuts", "_key")
 
     def with_carried(
         self,
@@ -82,8 +84,8 @@ class Slices:
 
         `totals` aggregate each slice of `source`, and `combine` aggregates those over slices.
         """
-        place = [*self.keys, SLICE]
-        filled = self.assign(source).dropna(subset=SLICE).groupBy(*place).agg(*named(totals))
+        place = [SLICE, *self.keys]
+        filled = self.assign(source, "inner").groupBy(*place).agg(*named(totals))
         numbers = F.explode(F.sequence(F.lit(0), F.size("_cuts"))).alias(SLICE)
         every_slice = self.cuts.select(*self.keys, numbers)
         earlier = earlier_rows(self.keys, [SLICE])

@@ -47,15 +47,25 @@ def write_features(
 
 
 def build_features(
-    spark: SparkSession, source: Source, output_dir: str | None = None, *, k: int = SMOOTHING_ROWS
+    spark: SparkSession,
+    source: Source,
+    output_dir: str | None = None,
+    *,
+    listings_table: str | None = None,
+    k: int = SMOOTHING_ROWS,
 ) -> DataFrame:
-    """Write the table `features`: stored listings with their district's price per square metre.
+    """Write the table `features`: clean listings with their district's price per square metre.
 
-    A listing's own price is left out of its mean, and `k` rows' worth of the operation type's
-    mean are added, so that small districts neither leak labels nor swing wildly.
+    The listings are `listing_features`, or the `listings_table` that `clean_listings` wrote. A
+    listing's own price is left out of its mean, and `k` rows' worth of the operation type's mean
+    are added, so that small districts neither leak labels nor swing wildly.
     """
+    if listings_table:
+        listings = as_feature_rows(Table(spark, listings_table).read())
+    else:
+        listings = read_priced_listings(spark, source)
     features = output_table(spark, output_dir, "features")
-    write_features(read_priced_listings(spark, source), features, k)
+    write_features(listings, features, k)
     return features.read()
 
 

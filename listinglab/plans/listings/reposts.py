@@ -11,7 +11,7 @@ from listinglab.functions.reshape import named
 from listinglab.functions.sorting import Order, nulls_last, sort_key
 from listinglab.market import HOME_REGION
 from listinglab.operators.duplicates import count_copies, keep_first
-from listinglab.operators.lookup import Lookup
+from listinglab.operators.lookup import Lookup, join_on
 from listinglab.operators.ordering import with_position
 from listinglab.reporting import report
 from listinglab.sources.readers import Source, read_advertisements, read_table
@@ -70,15 +70,14 @@ def duplicate_report(spark: SparkSession, source: Source) -> DataFrame:
     raw = read_advertisements(spark, source).withColumn("untitled", F.isnull("title"))
     copies, reposted = F.col("copies"), F.col("copies") > 1
     figures = {
-        "n_rows": F.sum(copies),
-        # The id is the export's primary key, so there are as many ids as rows.
-        "n_ids": F.sum(copies),
         "n_groups": F.count_if(reposted),
         "n_involved": F.sum(F.when(reposted, copies).otherwise(0)),
         "n_excess": F.sum(copies - 1),
         "n_involved_untitled": F.sum(F.when(reposted & F.col("untitled"), copies).otherwise(0)),
     }
-    return count_copies(raw, CONTENT_COLUMNS, ["l2", "untitled"]).groupBy("l2").agg(*named(figures))
+    sizes = raw.groupBy("l2").agg(*named({"n_rows": F.count("*"), "n_ids": F.count_distinct("id")}))
+    contents = count_copies(raw, CONTENT_COLUMNS, ["l2", "untitled"])
+    return join_on(sizes, contents.groupBy("l2").agg(*named(figures)), ["l2"], "inner")
 
 
 def merge_raw_batch(

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from listinglab.functions.dates import month_of
@@ -35,8 +35,12 @@ def price_statistics(spark: SparkSession, source: Source) -> DataFrame:
     values = read_priced_listings(spark, source).select(
         "operation_type", rows_of({"measure": name, "value": x} for name, x in measures.items())
     )
-    summaries = {"mean": F.avg, "std": F.stddev_samp, "minimum": F.min, "maximum": F.max}
-    moments = values.groupBy(*keys).agg(*(of("value").alias(name) for name, of in summaries.items()))
+    moments = values.groupBy(*keys).agg(
+        F.avg("value").alias("mean"),
+        F.stddev_samp("value").alias("std"),
+        F.min("value").alias("minimum"),
+        F.max("value").alias("maximum"),
+    )
     described = moments.join(exact_quantiles(values, keys, "value", PERCENTILES), keys)
     return described.select(*keys, "n", "mean", "std", "minimum", *PERCENTILES, "maximum")
 
@@ -51,9 +55,9 @@ def median_price_per_m2(
         category_values(CATEGORICAL_FEATURES).alias("dimension", "value"),
         price_per_m2().alias("x"),
     )
-    medians = exact_quantiles(values, [*ranking, "value"], "x", {median: 0.5})
-    reliable = medians.where((F.col("dimension") != "district") | (F.col("n") >= min_district_rows))
-    ranked = with_position(reliable, ranking, [-F.round(median, 4), "value"], "position")
+    is_reliable = (F.col("dimension") != "district") | (F.col("n") >= min_district_rows)
+    medians = exact_quantiles(values, [*ranking, "value"], "x", {median: 0.5}, is_reliable)
+    ranked = with_position(medians, ranking, [-F.round(median, 4), "value"], "position")
     return ranked.withColumn("position", F.col("position").cast("int"))
 
 
@@ -85,11 +89,14 @@ def target_bin_chi2(spark: SparkSession, source: Source, *, bins: int = 5) -> Da
     margins = observed.groupBy(*keys).agg(
         F.sum("value_rows").alias("n"), *(F.sum(name).alias(f"{name}_rows") for name in columns)
     )
-    expected = {name: F.col(f"{name}_rows") * (F.col("value_rows") / F.col("n")) for name in columns}
-    deviation = sum(F.zeroifnull(F.try_divide((F.col(n) - e) ** 2, e)) for n, e in expected.items())
+
+    def deviation(name: str) -> Column:
+        expected = F.col(f"{name}_rows") * (F.col("value_rows") / F.col("n"))
+        return F.zeroifnull(F.try_divide((F.col(name) - expected) ** 2, expected))
+
     filled_bins = sum((F.col(f"{name}_rows") > 0).cast("int") for name in columns)
     dof = (F.count("*") - 1) * (F.max(filled_bins) - 1)
-    chi2 = F.when(dof > 0, F.sum(deviation)).otherwise(0.0)
+    chi2 = F.when(dof > 0, F.sum(sum(map(deviation, columns)))).otherwise(0.0)
     cells = attach(observed, margins, keys)
     return cells.groupBy(*keys, "n").agg(chi2.alias("chi2"), dof.alias("dof"))
 

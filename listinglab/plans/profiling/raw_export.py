@@ -30,7 +30,8 @@ SKETCH_BITS = 14
 
 def null_report(spark: SparkSession, source: Source) -> DataFrame:
     """Report per region how often each column that the price model needs is missing."""
-    counts = read_advertisements(spark, source).groupBy("l2").agg(
+    raw = read_advertisements(spark, source)
+    counts = raw.groupBy("l2").agg(
         F.count("*").alias("n_rows"), *(F.count(name).alias(name) for name in MODEL_COLUMNS)
     )
     per_column = rows_of(
@@ -86,18 +87,13 @@ def feature_correlation(spark: SparkSession, source: Source) -> DataFrame:
     """Correlate every pair of numeric candidate features per operation type, to find repeats."""
     pairs = list(combinations(NUMERIC_CANDIDATES, 2))
     raw = read_advertisements(spark, source).dropna(subset="operation_type")
-    values = raw.select(
-        "operation_type",
-        F.array(*NUMERIC_CANDIDATES).alias("values"),
-        F.explode(F.lit(list(range(len(pairs))))).alias("pair"),
-    )
-    a, b = (
-        F.col("values")[F.lit([NUMERIC_CANDIDATES.index(name) for name in side])[F.col("pair")]]
-        for side in zip(*pairs)
-    )
-    both = values.withColumns({"x": F.when(b.isNotNull(), a), "y": F.when(a.isNotNull(), b)})
-    scores = both.groupBy("operation_type", "pair").agg(
-        F.count("x").alias("n"), correlation(F.col("x"), F.col("y")).alias("correlation")
+    # Pairs go by number until they are aggregated, since texts are slow to group by.
+    each_pair = rows_of({"pair": n, "a": F.col(a), "b": F.col(b)} for n, (a, b) in enumerate(pairs))
+    x, y = F.when(F.isnotnull("b"), F.col("a")), F.when(F.isnotnull("a"), F.col("b"))
+    scores = (
+        raw.select("operation_type", each_pair)
+        .groupBy("operation_type", "pair")
+        .agg(F.count(x).alias("n"), correlation(x, y).alias("correlation"))
     )
     name_a, name_b = (F.lit(list(side))[F.col("pair")] for side in zip(*pairs))
     names = named({"feature_a": name_a, "feature_b": name_b})

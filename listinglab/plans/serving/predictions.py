@@ -58,12 +58,14 @@ def serve_predictions(
     """
     models = models_in_service(spark, source, model_dir)
     log = prediction_log(spark, output_folder(spark, output_dir))
-    requests = check_requests(read_table(spark, source, "score_requests")).drop("body").distinct()
-    requests, seen = measured_checkpoint(requests, invalid=F.count_if(~is_valid()))
     logged = log.read().select(F.col("id").alias("request_id"))
-    waiting = requests.where(is_valid()).join(logged, "request_id", "left_anti")
-    appended = log.append(as_log_rows(waiting, models))["rows"]
-    report("serve_predictions", requests=seen["rows"], invalid=seen["invalid"], logged=appended)
+    requests = read_table(spark, source, "score_requests").distinct()
+    waiting, seen = measured_checkpoint(
+        check_requests(requests.join(logged, "request_id", "left_anti")).drop("body"),
+        invalid=F.count_if(~is_valid()),
+    )
+    appended = log.append(as_log_rows(waiting.where(is_valid()), models))["rows"]
+    report("serve_predictions", waiting=seen["rows"], invalid=seen["invalid"], logged=appended)
     return log.read().withColumnRenamed("id", "request_id").drop("latency_ms")
 
 

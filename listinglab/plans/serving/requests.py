@@ -20,8 +20,7 @@ def is_valid() -> Column:
 def check_requests(requests: DataFrame) -> DataFrame:
     """Add the four typed fields and `errors`: the failing fields, or 'body' if it is no object.
 
-    Nothing is trimmed or converted. Only rejected requests keep their `body`, so that later
-    steps do not shuffle the long ones.
+    Nothing is trimmed or converted. Only rejected requests keep their raw `body`.
     """
     parsed = with_json_object(requests, "body", SERVED_FEATURES, "json")
     typed = parsed.withColumns(
@@ -50,7 +49,7 @@ def validate_requests(
     Writes the table `checked_requests`, with one folder per `verdict`: 'valid' requests have
     their typed fields, 'rejected' ones their raw body and errors.
     """
-    checked = check_requests(read_table(spark, source, "score_requests")).distinct()
+    checked = check_requests(read_table(spark, source, "score_requests").distinct())
     table = output_table(spark, output_dir, "checked_requests")
     written = table.replace(
         checked.withColumn("verdict", F.when(is_valid(), "valid").otherwise("rejected")),

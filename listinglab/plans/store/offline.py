@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from listinglab.functions.reshape import rows_of
-from listinglab.operators.constraints import ConstraintError, Constraints
+from listinglab.operators.constraints import ConstraintError, Constraints, offends
 from listinglab.operators.versions import latest_per_key, merge_newer
 from listinglab.reporting import report
 from listinglab.sources.readers import Source, read_table
@@ -74,18 +74,17 @@ def feature_constraint_report(
     for the 'offending' and one for the 'conforming' `verdict`.
     """
     checked = CONSTRAINTS.with_broken_rules(read_table(spark, source, "feature_updates"))
-    offends = F.size("broken_rules") > 0
     table = output_table(spark, output_dir, "checked_load")
     written = table.replace(
-        checked.withColumn("verdict", F.when(offends, "offending").otherwise("conforming")),
+        checked.withColumn("verdict", F.when(offends(), "offending").otherwise("conforming")),
         partition_by="verdict",
-        offending=F.count_if(offends),
+        offending=F.count_if(offends()),
     )
     report("feature_constraint_report", **written)
 
     def figures(rule: str) -> dict:
         kind, column = rule.split(":")
-        violations = F.count_if(F.array_contains("broken_rules", rule))
+        violations = F.count_if(F.find_in_set(F.lit(rule), "broken_rules") > 0)
         return {
             "rule": kind,
             "column_name": column,

@@ -7,15 +7,20 @@ from pyspark.sql import functions as F
 
 from listinglab.functions.listings import is_modelled, is_priced
 from listinglab.functions.reshape import named
+from listinglab.functions.statistics import Errors
 from listinglab.market import HOME_REGION
-from listinglab.models.fitting import fit
-from listinglab.models.spec import Inputs, Numeric, Settings
+from listinglab.models.cells import Cells
+from listinglab.models.fitting import fit_cells
+from listinglab.models.scoring import ModelSet
+from listinglab.models.spec import PREDICTED, Inputs, Numeric, Settings
 from listinglab.operators.cleaning import CleaningRules
-from listinglab.operators.splits import is_test, is_train, with_hash_split
+from listinglab.operators.lookup import attach
+from listinglab.operators.splits import is_test, is_train, with_three_way_split
 from listinglab.plans.listings.cleaning import Cleaning
 from listinglab.plans.listings.reposts import drop_reposts
 from listinglab.sources.readers import Source, read_advertisements
 from listinglab.sources.tables import output_table
+from listinglab.sources.workspace import checkpoint
 
 KEYS = ["operation_type"]
 
@@ -44,30 +49,51 @@ def feature_attribution(
     """Screen all candidate features by their Shapley values, and keep those that matter.
 
     A model of ln(price) is fitted per operation type to the region's clean listings. Features are
-    ranked by their mean absolute contribution on the held-out rows, and `kept` from the top until
-    they make up `coverage` of all contributions. Writes the table `feature_attribution`.
+    ranked by their mean absolute contribution on validation rows, and `kept` from the top until
+    they make up `coverage` of all contributions. To show what dropping the others costs, a second
+    model gets only those, and both are scored on test rows. Writes the table `feature_attribution`.
     """
     raw = read_advertisements(spark, source).where(F.col("l2") == region)
     originals = drop_reposts(raw).drop("title", "description")
     listings = Cleaning(originals, rules).listings().where(is_priced() & is_modelled())
-    rows = with_hash_split(listings.withColumnsRenamed({"l3": "province", "l4": "district"}))
-    models = fit(rows.where(is_train()), KEYS, [settings], CANDIDATE_INPUTS)
+    rows = with_three_way_split(listings.withColumnsRenamed({"l3": "province", "l4": "district"}))
+    cells = Cells.of(rows.where(is_train()), KEYS, [settings], CANDIDATE_INPUTS)
+    full = fit_cells(cells, KEYS, [settings])
+    ranking = checkpoint(_ranked(full, rows.where("split = 'validation'"), coverage))
+    reduced = fit_cells(_only_kept(cells, ranking), KEYS, [settings])
 
-    explained = models.with_contributions(rows.where(is_test()))
-    parts = explained.select(*KEYS, F.posexplode("contributions").alias("input", "contribution"))
-    means = parts.groupBy(*KEYS, "input").agg(
-        F.count("*").alias("n_test"), F.avg(F.abs("contribution")).alias("mean_abs_contribution")
+    for name, models in (("mape_all_pct", full), ("mape_kept_pct", reduced)):
+        tested = models.predict(rows.where(is_test())).groupBy(*KEYS)
+        ranking = ranking.join(tested.agg(Errors.of(PREDICTED).mape_pct.alias(name)), KEYS, "left")
+    table = output_table(spark, output_dir, "feature_attribution")
+    table.replace(ranking)
+    return table.read()
+
+
+def _ranked(models: ModelSet, rows: DataFrame, coverage: float) -> DataFrame:
+    """One row per operation type and input, from the contributions to the predictions of `rows`."""
+    each_input = F.posexplode("contributions").alias("input", "contribution")
+    means = (
+        models.with_contributions(rows)
+        .select(*KEYS, each_input)
+        .groupBy(*KEYS, "input")
+        .agg(F.count("*").alias("n_explained"), F.avg(F.abs("contribution")).alias("weight"))
     )
-    weight, of_type = F.col("mean_abs_contribution"), Window.partitionBy(*KEYS)
+    weight, of_type = F.col("weight"), Window.partitionBy(*KEYS)
     ranked, total = of_type.orderBy(weight.desc(), "input"), F.sum(weight).over(of_type)
     verdict = {
-        "feature": F.lit(CANDIDATE_INPUTS.names)[F.col("input")],
+        "feature": F.lit(models.inputs.names)[F.col("input")],
         "position": F.row_number().over(ranked),
-        "n_test": F.col("n_test"),
+        "n_explained": F.col("n_explained"),
         "mean_abs_contribution": weight,
         "share": F.try_divide(weight, total),
         "kept": F.sum(weight).over(ranked) - weight < coverage * total,
     }
-    table = output_table(spark, output_dir, "feature_attribution")
-    table.replace(means.select(*KEYS, *named(verdict)))
-    return table.read()
+    return means.select(*KEYS, *named(verdict))
+
+
+def _only_kept(cells: Cells, ranking: DataFrame) -> Cells:
+    """The cells with every input that their type does not keep made missing."""
+    kept = ranking.where("kept").groupBy(*KEYS).agg(F.collect_list("feature").alias("kept"))
+    inputs = {n: F.when(F.array_contains("kept", n), F.col(n)) for n in cells.inputs.names}
+    return cells.regrouped(attach(cells.table, kept, KEYS).withColumns(inputs))

@@ -13,6 +13,7 @@ from listinglab.models.exports import Exports
 from listinglab.models.registry import Registry
 from listinglab.models.spec import Settings
 from listinglab.operators.cleaning import CleaningRules
+from listinglab.operators.constraints import offends
 from listinglab.operators.lookup import attach
 from listinglab.plans.features.district_price import as_feature_rows, write_features
 from listinglab.plans.listings.cleaning import write_listings
@@ -78,9 +79,9 @@ def _of_large_types(rows: DataFrame) -> DataFrame:
 
 
 def _load_offline(features: DataFrame, offline: Table, set_aside: Table, tag: str) -> None:
-    checked, offends = CONSTRAINTS.with_broken_rules(features), F.size("broken_rules") > 0
-    refused = set_aside.replace(checked.where(offends))["rows"]
-    loaded = offline.replace(checked.where(~offends).drop("broken_rules"), tag)["rows"]
+    checked = CONSTRAINTS.with_broken_rules(features)
+    refused = set_aside.replace(checked.where(offends()))["rows"]
+    loaded = offline.replace(checked.where(~offends()).drop("broken_rules"), tag)["rows"]
     report("load_accepted", rows=loaded, set_aside=refused)
 
 

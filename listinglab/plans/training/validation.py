@@ -31,7 +31,7 @@ def naive_baseline(spark: SparkSession, source: Source, *, seed: int = SEED) ->
         "n_test": F.count("*"),
         "train_mean_usd": F.max(NAIVE),
         # A constant cannot beat the test rows' own mean; only rounding could say otherwise.
-        "r2": -F.abs(errors.r2),
+        "r2": F.when(errors.r2 > 0, 0.0).otherwise(errors.r2),
         "rmse": errors.rmse,
         "mae": errors.mae,
         "mape_pct": errors.mape_pct,

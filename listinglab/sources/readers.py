@@ -6,44 +6,61 @@ import hashlib
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from listinglab.functions.listings import is_modelled, is_priced
 from listinglab.functions.numbers import null_non_finite
 from listinglab.sources import files
 from listinglab.sources.csv_files import read_csv
-from listinglab.sources.schemas import TABLES, ddl
+from listinglab.sources.schemas import OPTIONAL_COLUMNS, TABLES, ddl
 from listinglab.sources.tables import Table
 
-# A folder that holds each table as NAME.parquet, or a path for each table name. Such a path
-# may lead to Parquet files, to CSV files or to a table that another job wrote.
-Source = str | Mapping[str, str]
+# A folder that holds each table as NAME.parquet, or each table by its name: as a DataFrame, or as
+# a path to Parquet files, to CSV files or to a table that another job wrote.
+Source = str | Mapping[str, str | DataFrame]
 
 
-def table_path(source: Source, name: str) -> str:
+def with_tables(folder: str, **tables: str | DataFrame) -> Source:
+    """The tables of a folder, with some of them taken from elsewhere."""
+    return {name: locate(folder, name) for name in TABLES} | tables
+
+
+def locate(source: Source, name: str) -> str | DataFrame:
     if not isinstance(source, Mapping):
         return f"{source}/{name}.parquet"
     if name not in source:
-        raise ValueError(f"the job reads the table {name}, but no path was given for it")
-    return str(source[name])
+        raise ValueError(f"the job reads the table {name}, but it was not given")
+    return source[name] if isinstance(source[name], DataFrame) else str(source[name])
 
 
-def with_tables(folder: str, **paths: str) -> Source:
-    """The tables of a folder, with some of them taken from other `paths`."""
-    return {name: table_path(folder, name) for name in TABLES} | paths
+def table_path(source: Source, name: str) -> str:
+    path = locate(source, name)
+    if isinstance(path, DataFrame):
+        raise TypeError(f"the job looks at the files of {name}, so it needs their path")
+    return path
 
 
 def read_table(spark: SparkSession, source: Source, name: str) -> DataFrame:
     """The input table `name` under its declared schema."""
-    path, schema = table_path(source, name), TABLES[name]
-    if not path.endswith(".parquet"):
-        holds_csv = any(files.names_matching(spark, f"{path}/*.csv*"))
-        if holds_csv or path.endswith((".csv", ".csv.gz")):
-            return read_csv(spark, path, schema)
-        written = Table(spark, path)
-        if written.exists():
-            rows = written.read()
-            return rows.select(*(rows[column].cast(kind) for column, kind in schema.items()))
-    return spark.read.schema(ddl(schema)).parquet(path)
+    given = locate(source, name)
+    if isinstance(given, DataFrame):
+        return conform(given, name)
+    if not given.endswith(".parquet"):
+        holds_csv = any(files.names_matching(spark, f"{given}/*.csv*"))
+        if holds_csv or given.endswith((".csv", ".csv.gz")):
+            return read_csv(spark, given, TABLES[name])
+        if (written := Table(spark, given)).exists():
+            return conform(written.read(), name)
+    return spark.read.schema(ddl(TABLES[name])).parquet(given)
+
+
+def conform(rows: DataFrame, name: str) -> DataFrame:
+    """The declared columns of the table `name`, under their declared types."""
+    absent = [column for column in TABLES[name] if column not in rows.columns]
+    if lacking := [column for column in absent if column not in OPTIONAL_COLUMNS.get(name, ())]:
+        raise ValueError(f"the rows given as {name} lack the columns {lacking}")
+    padded = rows.withColumns({column: F.lit(None) for column in absent})
+    return padded.select(*(F.col(column).cast(kind) for column, kind in TABLES[name].items()))
 
 
 def read_advertisements(spark: SparkSession, source: Source) -> DataFrame:

@@ -151,6 +151,9 @@ TABLES: Mapping[str, Schema] = {
     "served_models": SERVED_MODELS,
 }
 
+# A table with one row per listing can stand in for the feature history without these columns.
+OPTIONAL_COLUMNS = {"feature_updates": ("update_id", "received_at")}
+
 
 def ddl(schema: Schema) -> str:
     return ", ".join(f"`{name}` {kind}" for name, kind in schema.items())

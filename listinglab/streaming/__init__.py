@@ -1,4 +1,4 @@
-"""Structured Streaming jobs that follow a folder of arriving Parquet files.
+"""Structured Streaming jobs that follow a folder of arriving Parquet files, or any given stream.
 
 Each keeps its progress in its output folder: a later run handles only new files, and a run that
 was stopped resumes without losing or repeating a row.

@@ -43,7 +43,8 @@ def stream_serve_predictions(
     """
     folder = output_folder(spark, output_dir)
     models, log = models_in_service(spark, source, model_dir), prediction_log(spark, folder)
-    checked = check_requests(pacing.arrivals(spark, source, "score_requests"))
+    arrivals = pacing.arrivals(spark, source, "score_requests")
+    checked = check_requests(pacing.first_arrivals(arrivals, "request_id", "received_at"))
     rejects = Table(spark, f"{folder}/unserved_requests", checked.schema)
 
     def serve(batch: DataFrame, tag: str) -> None:
@@ -53,7 +54,7 @@ def stream_serve_predictions(
         unroutable = models.without_model(valid).withColumn("errors", F.lit("no_model"))
         rejects.append(requests.where(~is_valid()).unionByName(unroutable), tag)
 
-    pacing.run(pacing.first_arrivals(checked, "request_id", "received_at"), serve, rejects)
+    pacing.run(checked, serve, rejects)
     request = ["request_id", "received_at", "outcome"]
     scored = log.read().withColumnsRenamed({"id": "request_id", "requested_at": "received_at"})
     scored = scored.withColumn("outcome", F.lit("scored"))

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from listinglab.session import configured
-from listinglab.sources.readers import Source, table_path
+from listinglab.sources.readers import Source, conform, locate
 from listinglab.sources.schemas import TABLES, ddl
 from listinglab.sources.tables import Table
 
@@ -39,11 +39,14 @@ class Pacing:
     retry_horizon: str | None = None
 
     def arrivals(self, spark: SparkSession, source: Source, table: str) -> DataFrame:
-        """The folder given for `table`, as a stream under the table's declared schema."""
+        """The stream given for `table`, or the files arriving in the folder given for it."""
+        given = locate(source, table)
+        if isinstance(given, DataFrame):
+            return conform(given, table)
         reader = spark.readStream.schema(ddl(TABLES[table]))
         if self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
-        return reader.parquet(table_path(source, table))
+        return reader.parquet(given)
 
     def first_arrivals(self, stream: DataFrame, key: str, time: str) -> DataFrame:
         """Drop rows whose `key` has come before, in whichever batch or run."""

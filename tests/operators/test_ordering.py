@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from listinglab.functions.sorting import nulls_last
 from listinglab.operators.ordering import top_rows, with_position, with_sums_before
 from listinglab.operators.slices import SLICE, Slices
+from listinglab.session import configured
 from tests.support import assert_same_rows, frame, plan_of, records
 
 
@@ -51,6 +52,14 @@ def test_only_heavy_groups_are_cut_and_evenly(spark):
     assert len(pieces) > 1
 
 
+def test_the_plan_stays_small_with_as_many_slices_as_a_cluster_has(spark):
+    rows = spark.range(120_000).selectExpr("id % 2 AS key", "-id AS x")
+    with configured(spark, {"spark.sql.shuffle.partitions": "2000"}):
+        numbered = with_position(rows, ["key"], ["x"], "position")
+        assert len(plan_of(numbered)) < 30_000
+        assert numbered.where("position <> 60000 + (x + key) / 2").count() == 0
+
+
 def test_top_rows_are_cut_before_the_shuffle(spark):
     rows = spark.range(100).selectExpr("id % 2 AS key", "id")
     top = top_rows(rows, ["key"], [F.desc("id")], 2)

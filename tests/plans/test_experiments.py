@@ -187,6 +187,7 @@ def test_attribution_keeps_the_features_that_set_the_price(spark, tmp_path):
     assert {name for name, row in found.items() if row["kept"]} == {"surface", "district"}
     assert sum(row["share"] for row in found.values()) == pytest.approx(1)
     assert found["lat"]["mean_abs_contribution"] == 0
+    assert found["lat"]["mape_kept_pct"] < 1.1 * found["lat"]["mape_all_pct"] < 5
 
 
 @pytest.mark.parametrize(

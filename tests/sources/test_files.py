@@ -97,7 +97,7 @@ def test_category_lists_are_one_json_file(spark, out, monkeypatch, per_line, lin
     lists.write(frame(spark, schema, [*entries, ("Alquiler", "district", "other", 0)]))
 
     [file] = Path(out).glob("venta_categories/*/*.json")
-    parts = [json.loads(text) for text in file.read_text().splitlines()]
+    parts = sorted(map(json.loads, file.read_text().splitlines()), key=lambda x: x["first_code"])
     assert len(parts) == lines
     assert [name for part in parts for name in part["district"]] == districts
     assert_same_rows(lists.read().drop("export_id"), frame(spark, schema, entries))

@@ -78,10 +78,18 @@ def test_a_written_table_can_be_the_input_of_another_job(spark, small, out):
     listings = read_table(spark, small, "listing_features")
     Table(spark, out).replace(listings.withColumn("extra", F.lit(1)))
     assert_same_rows(read_table(spark, {"listing_features": out}, "listing_features"), listings)
-    with pytest.raises(ValueError, match="no path was given"):
+    with pytest.raises(ValueError, match="was not given"):
         read_table(spark, {"listing_features": out}, "raw_listings")
 
 
+def test_a_data_frame_can_be_an_input(spark, small):
+    listings = read_table(spark, small, "listing_features")
+    history = read_table(spark, {"feature_updates": listings}, "feature_updates")
+    assert history.dtypes == read_table(spark, small, "feature_updates").dtypes
+    with pytest.raises(ValueError, match="surface"):
+        read_table(spark, {"feature_updates": listings.drop("surface")}, "feature_updates")
+
+
 def test_an_input_tag_follows_files_and_options(spark, tmp_path):
     source = write_source(tmp_path, entity_rows=[])
     first, again, other = (input_tag(spark, source, ["entity_rows"], x) for x in (1, 1, 2))
