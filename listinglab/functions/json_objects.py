@@ -2,36 +2,39 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-NUMBER_TYPES = r"^(BIGINT|DECIMAL|DOUBLE|FLOAT)"
+# Spark refuses an object with a repeated field unless this is set; then the last one counts.
+LAST_FIELD_COUNTS = "spark.sql.variant.allowDuplicateKeys"
+STARTS_AN_OBJECT = r"\A\s*\{"
 
 
-def with_json_object(rows: DataFrame, text: str, fields: Sequence[str], into: str) -> DataFrame:
-    """Add `into`: the top-level `fields` as variants, or null unless the text is one JSON object.
+def with_json_object(rows: DataFrame, text: str, into: str) -> DataFrame:
+    """Add `into`: the parsed text, or null unless it is exactly one JSON object.
 
     Spark's parser stops at the end of the first value. The text is therefore parsed inside a
     list whose second element is a seal, the text's own hash, which the text cannot forge:
-    finding the seal proves that nothing followed the object. Of a repeated field the last counts.
+    finding the seal proves that nothing followed the object.
+
+    The parser takes no options, so this turns on `LAST_FIELD_COUNTS` for the session.
     """
-    seal = F.xxhash64(text)
-    members = ", ".join(f"`{field}`: variant" for field in fields)
-    sealed = F.concat(F.lit("["), text, F.lit(',{"_seal":'), seal.cast("string"), F.lit("}]"))
-    parsed = F.from_json(sealed, f"array<struct<{members}, _seal: variant>>", STRICT)
-    is_whole = F.get(into, 1)["_seal"].try_cast("bigint") == seal
-    return rows.withColumn(into, parsed).withColumn(into, F.when(is_whole, F.get(into, 0)))
+    rows.sparkSession.conf.set(LAST_FIELD_COUNTS, "true")
+    seal = F.xxhash64(text).cast("string")
+    parsed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]")))
+    is_whole = F.try_variant_get(into, "$[1]", "string") == seal
+    is_object = F.col(text).rlike(STARTS_AN_OBJECT)
+    return rows.withColumn(into, parsed).withColumn(into, F.when(is_whole & is_object, F.col(into)))
 
 
-def json_string(value: Column) -> Column:
-    """The text of a variant that is a JSON string, else null."""
-    # Every JSON value can be cast to a text, but only a string to bytes.
-    return value.try_cast("binary").cast("string")
+def json_string(parsed: str, field: str) -> Column:
+    """A top-level field of a parsed object if it is a JSON string, else null."""
+    # Every JSON value can be read as a text, but only a string as bytes.
+    return F.try_variant_get(parsed, f"$[0].{field}", "binary").cast("string")
 
 
-def json_number(value: Column) -> Column:
-    """The value of a variant that is a JSON number, else null."""
-    return F.when(F.schema_of_variant(value).rlike(NUMBER_TYPES), value.try_cast("double"))
+def json_number(parsed: str, field: str) -> Column:
+    """A top-level field of a parsed object if it is a JSON number, else null."""
+    is_boolean = F.try_variant_get(parsed, f"$[0].{field}", "string").isin("true", "false")
+    is_number = json_string(parsed, field).isNull() & ~is_boolean
+    return F.when(is_number, F.try_variant_get(parsed, f"$[0].{field}", "double"))

@@ -55,7 +55,7 @@ def run_scores(rows: DataFrame, models: ModelSet) -> DataFrame:
 
 
 def cross_validate(cells: Cells, keys: Sequence[str], candidates: Sequence[Settings]) -> DataFrame:
-    """Fit and judge every group, `candidate` and `fold` of cells that are in every fold.
+    """Fit and score every group, `candidate` and `fold` of cells that are in every fold.
 
     Gives `n_train`, `n_valid`, the held-out `r2` and its spread over the folds, all without
     reading the listings again.

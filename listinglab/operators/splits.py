@@ -95,7 +95,8 @@ def _deal(
     """
     draw = F.xxhash64(F.lit(seed), "id")
     ticket = F.struct(draw.alias("draw"), "id")
-    last_tickets = at_ranks(rows, keys, ticket, F.shiftright(draw, 64 - DRAW_BUCKET_BITS), part_ends)
+    leading_bits = F.shiftright(draw, 64 - DRAW_BUCKET_BITS)
+    last_tickets = at_ranks(rows, keys, ticket, leading_bits, part_ends)
     parts_passed = " + ".join(f"if(_ticket <= picked[{k}], 0, 1)" for k in range(len(part_ends)))
     dealt = attach(rows.withColumn("_ticket", ticket), last_tickets.drop("n"), keys)
     return dealt.select(*rows.columns, F.expr(parts_passed).alias(name))

@@ -15,7 +15,9 @@ _POSTINGS = f"""(
 )"""
 
 _STAGES = f"""
-    originals AS (SELECT * EXCLUDE (copy_no, original_id, copies) FROM {_POSTINGS} WHERE copy_no = 1),
+    originals AS (
+        SELECT * EXCLUDE (copy_no, original_id, copies) FROM {_POSTINGS} WHERE copy_no = 1
+    ),
     complete AS (FROM originals WHERE price IS NOT NULL AND surface IS NOT NULL AND l4 IS NOT NULL),
     with_currency AS (FROM complete WHERE currency IS NOT NULL),
     bounds AS (SELECT l2, operation_type, {BOUND_COLUMNS} FROM with_currency GROUP BY 1, 2),
@@ -88,13 +90,15 @@ WITH prices AS (FROM {ADVERTISEMENTS} WHERE price_usd IS NOT NULL AND operation_
     )
 SELECT operation_type, count(*) AS n, lower_usd, upper_usd, global_lower_usd, global_upper_usd,
     count(*) FILTER (price_usd NOT BETWEEN lower_usd AND upper_usd) AS n_outside,
-    count(*) FILTER (price_usd NOT BETWEEN global_lower_usd AND global_upper_usd) AS n_outside_global
+    count(*) FILTER (price_usd NOT BETWEEN global_lower_usd AND global_upper_usd)
+        AS n_outside_global
 FROM bounded GROUP BY ALL
 """
 
 IMPUTE_COORDINATES = f"""
 WITH centres AS (
-    SELECT l2, l4, avg(lat) AS centre_lat, avg(lon) AS centre_lon FROM {ADVERTISEMENTS} GROUP BY 1, 2
+    SELECT l2, l4, avg(lat) AS centre_lat, avg(lon) AS centre_lon
+    FROM {ADVERTISEMENTS} GROUP BY 1, 2
 )
 SELECT id, l2, l4, coalesce(a.lat, centre_lat) AS lat, coalesce(a.lon, centre_lon) AS lon,
     a.lat IS NULL AND centre_lat IS NOT NULL AS lat_filled,

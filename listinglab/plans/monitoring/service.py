@@ -35,7 +35,8 @@ def bucket_counts(bounds: Sequence[float]) -> Column:
 
 def _responses(spark: SparkSession, source: Source, *columns: Column | str) -> DataFrame:
     """Each response once. Re-sent rows are exact copies, so only `columns` need be shuffled."""
-    return labelled(read_table(spark, source, "http_requests")).select("log_id", *columns).distinct()
+    log = labelled(read_table(spark, source, "http_requests"))
+    return log.select("log_id", *columns).distinct()
 
 
 def monitoring_summary(spark: SparkSession, source: Source) -> DataFrame:

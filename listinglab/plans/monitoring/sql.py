@@ -36,7 +36,10 @@ REQUEST_COUNTER_SERIES = f"""
 SELECT method, route, status_code, scraped_at, count(*) AS increase,
     (sum(count(*)) OVER so_far)::BIGINT AS requests_total,
     coalesce(sum(sum(duration_s)) OVER so_far, 0) AS duration_sum_s
-FROM (SELECT *, time_bucket(INTERVAL 15 SECOND, ts) + INTERVAL 15 SECOND AS scraped_at FROM {RESPONSES})
+FROM (
+    SELECT *, time_bucket(INTERVAL 15 SECOND, ts) + INTERVAL 15 SECOND AS scraped_at
+    FROM {RESPONSES}
+)
 GROUP BY method, route, status_code, scraped_at
 WINDOW so_far AS (PARTITION BY method, route, status_code ORDER BY scraped_at)
 """
@@ -48,16 +51,19 @@ def _shares(feature: str, period: str, rows: str) -> str:
         WITH traffic AS (SELECT *, {period} AS period FROM prediction_logs WHERE {rows}),
         periods AS (SELECT DISTINCT operation_type, period FROM traffic),
         counts AS (
-            SELECT operation_type, period, value, count(*) FILTER (is_reference) AS a, count(*) - a AS b
+            SELECT operation_type, period, value,
+                count(*) FILTER (is_reference) AS a, count(*) - a AS b
             FROM (
-                SELECT operation_type, period, {feature} AS value, false AS is_reference FROM traffic
+                SELECT operation_type, period, {feature} AS value, false AS is_reference
+                FROM traffic
                 UNION ALL
                 SELECT operation_type, period, {feature}, true
                 FROM listing_features JOIN periods USING (operation_type) WHERE {rows}
             )
             GROUP BY 1, 2, 3
         )
-        SELECT *, (sum(a) OVER side)::BIGINT AS n_reference, (sum(b) OVER side)::BIGINT AS n_current,
+        SELECT *, (sum(a) OVER side)::BIGINT AS n_reference,
+            (sum(b) OVER side)::BIGINT AS n_current,
             a / n_reference AS p, b / n_current AS q
         FROM counts WINDOW side AS (PARTITION BY operation_type, period) QUALIFY n_reference > 0
     )"""

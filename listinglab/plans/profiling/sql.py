@@ -81,7 +81,8 @@ CATEGORY_VALUE_COUNTS = _UNION.join(
 )
 
 TOP_DISTRICTS = """
-SELECT l2, row_number() OVER (PARTITION BY l2 ORDER BY n DESC, l4 NULLS LAST)::INT AS position, l4, n
+SELECT l2, row_number() OVER (PARTITION BY l2 ORDER BY n DESC, l4 NULLS LAST)::INT AS position,
+    l4, n
 FROM (SELECT l2, l4, count(*) AS n FROM raw_listings GROUP BY l2, l4)
 QUALIFY position <= 20
 """
@@ -122,7 +123,10 @@ FROM listing_features GROUP BY 1
 TARGET_BIN_CHI2 = f"""
 WITH cuts AS (
     SELECT operation_type, [prices[(k * len(prices) + 4) // 5] FOR k IN [1, 2, 3, 4]] AS cuts
-    FROM (SELECT operation_type, list_sort(list(price_usd)) AS prices FROM {PRICED_LISTINGS} GROUP BY 1)
+    FROM (
+        SELECT operation_type, list_sort(list(price_usd)) AS prices
+        FROM {PRICED_LISTINGS} GROUP BY 1
+    )
 ),
 binned AS (
     SELECT operation_type, feature, value, len([cut FOR cut IN cuts IF cut < price_usd]) AS bin

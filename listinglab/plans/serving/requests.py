@@ -22,13 +22,9 @@ def check_requests(requests: DataFrame) -> DataFrame:
 
     Nothing is trimmed or converted. Only rejected requests keep their raw `body`.
     """
-    parsed = with_json_object(requests, "body", SERVED_FEATURES, "json")
-    typed = parsed.withColumns(
-        {
-            name: (json_number if name == "surface" else json_string)(F.col(f"json.{name}"))
-            for name in SERVED_FEATURES
-        }
-    )
+    fields = {name: json_string("json", name) for name in SERVED_FEATURES}
+    fields["surface"] = json_number("json", "surface")
+    typed = with_json_object(requests, "body", "json").withColumns(fields)
     rules = {
         "district": F.col("district") != "",
         "surface": F.col("surface") > 0,

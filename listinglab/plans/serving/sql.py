@@ -25,7 +25,8 @@ def _scored(rows: str, key: str, models: str = _LATEST_MODELS) -> str:
             UNION ALL
             SELECT {key}, model_id, surface, district_code, type_code, tree,
                 CASE WHEN feature = 'surface' THEN if(surface < threshold, yes_node, no_node)
-                    WHEN if(feature = 'district', district_code, type_code) IS NULL THEN missing_node
+                    WHEN if(feature = 'district', district_code, type_code) IS NULL
+                        THEN missing_node
                     WHEN list_contains(codes, if(feature = 'district', district_code, type_code))
                         THEN yes_node
                     ELSE no_node END
@@ -33,9 +34,11 @@ def _scored(rows: str, key: str, models: str = _LATEST_MODELS) -> str:
         ),
         sums AS (
             SELECT {key}, model_id, sum(leaf) AS leaves
-            FROM walk JOIN tree_nodes USING (model_id, tree, node) WHERE feature IS NULL GROUP BY ALL
+            FROM walk JOIN tree_nodes USING (model_id, tree, node)
+            WHERE feature IS NULL GROUP BY ALL
         )
-        SELECT *, district_code + type_code IS NULL AS is_unseen, exp(base_score + leaves) AS predicted
+        SELECT *, district_code + type_code IS NULL AS is_unseen,
+            exp(base_score + leaves) AS predicted
         FROM coded JOIN sums USING ({key}, model_id)
     )"""
 
@@ -93,12 +96,14 @@ SELECT id, model_id, (list_position(districts, district) - 1)::FLOAT AS district
     ({not_nan("surface")})::FLOAT AS surface,
     (list_position(property_types, property_type) - 1)::FLOAT AS property_type_code
 FROM prediction_logs l
-LEFT JOIN served_models m ON l.operation_type = m.operation_type AND model_version = version::VARCHAR
+LEFT JOIN served_models m
+    ON l.operation_type = m.operation_type AND model_version = version::VARCHAR
 """
 
 COMPARE_MODEL_VERSIONS = f"""
 SELECT operation_type, version, count(*) AS n, count(*) FILTER (is_unseen) AS n_unseen,
-    {r2("predicted")} AS r2, avg(abs(predicted - price_usd)) AS mae, {mape("predicted")} AS mape_pct,
+    {r2("predicted")} AS r2, avg(abs(predicted - price_usd)) AS mae,
+    {mape("predicted")} AS mape_pct,
     version = max(version) OVER (PARTITION BY operation_type) AS is_latest
 FROM {_scored(PRICED_LISTINGS, "id", "served_models")}
 GROUP BY operation_type, version

@@ -1,4 +1,4 @@
-"""Pieces that the DuckDB definitions of the jobs share. Input tables are views under their names."""
+"""Pieces that the jobs' DuckDB definitions share. Input tables are views under their names."""
 
 from listinglab.sources.schemas import NEW_LISTINGS, RAW_LISTINGS, Schema
 
@@ -31,7 +31,8 @@ def mape(predicted: str) -> str:
 
 def percentile(name: str, percent: int) -> str:
     """A linearly interpolated percentile whose position is exact, so a value on it equals it."""
-    ordered, position = f"list_sort(list({name}), 'ASC', 'NULLS LAST')", f"{percent} * (count({name}) - 1)"
+    ordered = f"list_sort(list({name}), 'ASC', 'NULLS LAST')"
+    position = f"{percent} * (count({name}) - 1)"
     below, above = f"{ordered}[{position} // 100 + 1]", f"{ordered}[({position} + 99) // 100 + 1]"
     return f"{below} + ({above} - {below}) * ({position} % 100 / 100)"
 
@@ -55,7 +56,9 @@ PRICED_LISTINGS = """(
     WHERE isfinite(surface) AND surface > 0 AND isfinite(price_usd) AND price_usd > 0
 )"""
 
-BOUND_COLUMNS = f"{percentile('price_usd', 1)} AS lower_usd, {percentile('price_usd', 99)} AS upper_usd"
+BOUND_COLUMNS = (
+    f"{percentile('price_usd', 1)} AS lower_usd, {percentile('price_usd', 99)} AS upper_usd"
+)
 
 HISTORY_BOUNDS = f"""(
     SELECT operation_type, {BOUND_COLUMNS}

@@ -57,14 +57,18 @@ def apply_loads(loads: DataFrame, folder: str, tag: str | None = None) -> Table:
 
 
 def upsert_feature_catalog(
-    spark: SparkSession, source: Source, output_dir: str | None = None, *, csv_load: str | None = None
+    spark: SparkSession,
+    source: Source,
+    output_dir: str | None = None,
+    *,
+    csv_load: str | None = None,
 ) -> DataFrame:
     """Upsert `catalog_loads`, or the one file `csv_load`, by name and list the catalogue.
 
     A load takes effect whole or not at all. `position` numbers the names in sorted order.
     """
     if csv_load:
-        loads = read_csv(spark, csv_load, CATALOG_FILE).withColumn("load_id", F.lit(1).cast("bigint"))
+        loads = read_csv(spark, csv_load, CATALOG_FILE).withColumn("load_id", F.expr("1L"))
     else:
         loads = read_table(spark, source, "catalog_loads")
     catalog = apply_loads(loads, output_folder(spark, output_dir))

@@ -78,7 +78,8 @@ FROM entity_rows e ASOF LEFT JOIN {_VERSIONS} v ON e.id = v.id AND event_timesta
 POINT_IN_TIME_JOIN_TTL = f"""
 SELECT id, event_timestamp,
     CASE WHEN feature_time IS NULL THEN 'missing'
-        WHEN event_timestamp <= feature_time + INTERVAL 30 DAY THEN 'fresh' ELSE 'expired' END AS status,
+        WHEN event_timestamp <= feature_time + INTERVAL 30 DAY THEN 'fresh'
+        ELSE 'expired' END AS status,
     feature_time,
     if(status = 'fresh', district, NULL) AS district,
     if(status = 'fresh', surface, NULL) AS surface,

@@ -1,4 +1,4 @@
-"""DuckDB definitions of the jobs that judge trials and keep the run log."""
+"""DuckDB definitions of the jobs that score trials and keep the run log."""
 
 from listinglab.plans.sql import PRICED_LISTINGS, bucket, finite, mape, not_nan, r2
 
@@ -47,7 +47,8 @@ QUALIFY position <= 3
 
 BASELINE_VERDICT = f"""
 SELECT operation_type, config, fold, {r2("predicted")} AS r2, {mape("predicted")} AS mape_pct,
-    {mape("train_mean")} AS naive_mape_pct, naive_mape_pct / nullif(mape_pct, 0) AS mape_improvement,
+    {mape("train_mean")} AS naive_mape_pct,
+    naive_mape_pct / nullif(mape_pct, 0) AS mape_improvement,
     coalesce(r2 > 0, false) AS beats_baseline
 FROM (
     SELECT *, avg(price_usd) FILTER (split = 'train')
@@ -99,7 +100,10 @@ WITH latest AS (
 ),
 entries AS (
     SELECT run_id, entry.key AS metric, {not_nan("entry.value")} AS value
-    FROM (SELECT run_id, unnest(metrics) AS entry, generate_subscripts(metrics, 1) AS place FROM latest)
+    FROM (
+        SELECT run_id, unnest(metrics) AS entry, generate_subscripts(metrics, 1) AS place
+        FROM latest
+    )
     WHERE entry.key IS NOT NULL QUALIFY place = max(place) OVER (PARTITION BY run_id, entry.key)
 )
 SELECT model_name, version, run_id, metric, value FROM latest LEFT JOIN entries USING (run_id)

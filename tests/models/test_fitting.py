@@ -8,7 +8,7 @@ from listinglab.models.spec import NAIVE, Numeric, Settings
 from listinglab.session import CELLS_PER_TASK, configured
 from listinglab.sources.schemas import LISTING_FEATURES, ddl
 from tests.models import by_hand
-from tests.support import frame, keyed, plan_of, records
+from tests.support import frame, keyed, plan_of
 
 NOISE = 0.1
 FEW_TREES = Settings(n_trees=12, min_leaf_rows=5, max_depth=3)
@@ -44,7 +44,8 @@ def test_every_number_lies_in_its_bin(spark):
     binning, x = Numeric("x"), F.col("x")
     start, end = binning.bin_start(x), binning.bin_end(x)
     table = frame(spark, "x double", [(number,) for number in numbers])
-    assert table.where(~((start <= x) & (x < end) & (end - start <= F.abs(x) / 7 + 1e-300))).isEmpty()
+    is_narrow = end - start <= F.abs(x) / 7 + 1e-300
+    assert table.where(~((start <= x) & (x < end) & is_narrow)).isEmpty()
 
 
 def test_each_group_gets_a_model_that_scores_its_rows(listings, rows):

@@ -38,7 +38,8 @@ def rows():
 
 def fitted(rows, settings) -> pa.StructScalar:
     table = pa.Table.from_pylist(rows, INPUTS.append(pa.field("label", pa.float64())))
-    cells = table.group_by(NAMES, use_threads=False).aggregate([("label", "sum"), ([], "count_all")])
+    groups = table.group_by(NAMES, use_threads=False)
+    cells = groups.aggregate([("label", "sum"), ([], "count_all")])
     model = boost(cells.rename_columns({"count_all": "rows"}), NUMERIC, CATEGORICAL, settings)
     return pa.table(model).to_struct_array()[0]
 

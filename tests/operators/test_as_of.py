@@ -19,7 +19,8 @@ def test_each_event_gets_the_latest_version_not_after_it(spark, either_plan):
     events = [key_and_time() for _ in range(600)] + [("hot", 30)] * 300 + [("unknown", 5)]
 
     def expected(key, time):
-        held = [v for v in versions if None not in (key, time, v[1]) and v[0] == key and v[1] <= time]
+        own = [v for v in versions if None not in (key, time, v[1]) and v[0] == key]
+        held = [version for version in own if version[1] <= time]
         latest = max(held, key=lambda version: version[1:3], default=None)
         match = latest and {"since": latest[1], "value": latest[3]}
         return {"key": key, "time": time, "match": match}

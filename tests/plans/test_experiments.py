@@ -29,7 +29,7 @@ from tests.support import frame, keyed, records, write_source
 def priced(medium):
     rows = pd.read_parquet(f"{medium}/listing_features.parquet")
     rows["bucket"] = rows.id.map(lambda key: by_hand.bucket(key, 100))
-    return rows[np.isfinite(rows.surface * rows.price_usd) & (rows.surface > 0) & (rows.price_usd > 0)]
+    return rows.query("0 < surface < inf and 0 < price_usd < inf")
 
 
 @pytest.fixture(scope="module")

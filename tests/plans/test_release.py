@@ -44,13 +44,17 @@ def split(rows, operation):
     return rows[~is_test], rows[is_test]
 
 
+def prices(model, rows):
+    return np.exp(by_hand.predict(model, rows.to_dict("records")))
+
+
 def test_the_logged_metrics_are_those_of_the_saved_model(spark, medium, out):
     scores = keyed(train_price_models(spark, medium, out), "operation_type")
     listings = pd.read_parquet(f"{medium}/listing_features.parquet")
     assert set(scores) == {"Venta", "Alquiler"}
     for run in records(stored(spark, out, "models")):
         train, test = split(listings, run["operation_type"])
-        fitted, predicted = (np.exp(by_hand.predict(run, x.to_dict("records"))) for x in (train, test))
+        fitted, predicted = prices(run, train), prices(run, test)
         expected = {
             "train_r2": by_hand.r2(train.price_usd, fitted),
             "train_mape_pct": by_hand.mape_pct(train.price_usd, fitted),
@@ -90,7 +94,9 @@ def test_a_faulty_export_fails_and_the_earlier_one_keeps_serving(spark, small, o
     assert versions(spark, out) == [("Alquiler", 1), ("Alquiler", 2), ("Venta", 1), ("Venta", 2)]
 
     recoded, shifted = exports._recoded, F.expr("base_score + int(operation_type = 'Venta')")
-    monkeypatch.setattr(exports, "_recoded", lambda *a: recoded(*a).withColumn("base_score", shifted))
+    monkeypatch.setattr(
+        exports, "_recoded", lambda *given: recoded(*given).withColumn("base_score", shifted)
+    )
     with pytest.raises(ParityError, match="Venta"):
         export_price_models(spark, small, out)
 
@@ -98,7 +104,7 @@ def test_a_faulty_export_fails_and_the_earlier_one_keeps_serving(spark, small, o
     saved = keyed(stored(spark, out, "models"), "operation_type", "version")
     for operation, version in (("Venta", 1), ("Alquiler", 2)):
         own = served[served.operation_type == operation]
-        expected = np.exp(by_hand.predict(saved[operation, version], own.to_dict("records")))
+        expected = prices(saved[operation, version], own)
         assert set(own.model_version) == {str(version)}
         assert own.predicted_price_usd.to_numpy() == pytest.approx(expected, rel=1e-5)
 
@@ -117,7 +123,7 @@ def test_retraining_survives_a_stop_and_a_rerun(spark, medium, out):
     saved = keyed(stored(spark, out, "models"), "operation_type", "version")
     for version, train in ((1, old_train), (2, new_train)):
         row = found["Venta", version]
-        predicted = np.exp(by_hand.predict(saved["Venta", version], test.to_dict("records")))
+        predicted = prices(saved["Venta", version], test)
         assert (row["n_train"], row["n_test"]) == (len(train), len(test))
         assert row["mape_pct"] == pytest.approx(by_hand.mape_pct(test.price_usd, predicted))
         naive = by_hand.mape_pct(test.price_usd, train.price_usd.mean())

@@ -7,7 +7,7 @@ from listinglab.plans.monitoring.service import latency_histogram
 from listinglab.plans.serving.predictions import recent_predictions, serve_predictions
 from listinglab.plans.serving.requests import validate_requests
 from listinglab.sources.readers import read_table, with_tables
-from tests.support import assert_same_rows, keyed, records, stored, write_rows, write_source
+from tests.support import assert_same_rows, keyed, stored, write_rows, write_source
 
 NOW = datetime(2026, 7, 1)
 
@@ -38,7 +38,7 @@ BODIES = {
     body(surface="[80]"): "surface",
     body(district="12"): "district",
     body(district='""'): "district",
-    body(district='{"a": 1, "a": 2}'): "district",
+    body(district='[{"a": 1, "a": 2}, 3]'): "district",
     body(operation='"venta"'): "operation_type",
     "{}": "district,surface,property_type,operation_type",
     None: "body",
@@ -52,6 +52,8 @@ BODIES = {
     body() + "," + body(): "body",
     body() + "]": "body",
     body(more=","): "body",
+    body(more=', "district": {+}'): "body",
+    body(more=', "district": "open\t'): "body",
     body(surface="NaN"): "body",
     body(surface="080"): "body",
     body(district="'Centre'"): "body",
@@ -90,9 +92,8 @@ def test_no_request_is_logged_twice(spark, small, tmp_path, out, reported):
     assert list(keyed(newest, "id")) == [3]
 
 
-def test_a_type_without_traffic_gets_no_drift_report(spark, small, tmp_path, out, reported):
-    sales = str(tmp_path / "sales")
-    read_table(spark, small, "prediction_logs").where("operation_type = 'Venta'").write.parquet(sales)
+def test_a_type_without_traffic_gets_no_drift_report(spark, small, out, reported):
+    sales = read_table(spark, small, "prediction_logs").where("operation_type = 'Venta'")
     verdicts = drift_report(spark, with_tables(small, prediction_logs=sales), out)
     assert reported("drift_report") == [{"written": ["Venta"], "skipped": ["Alquiler"]}]
     assert_same_rows(fetch_drift_report(spark, out, "venta"), verdicts)

@@ -52,7 +52,8 @@ def test_a_refused_load_leaves_the_old_table(spark, out):
     load_features(table, load(listing("old")))
     refused = [
         (load(listing("a"), listing("a")), {"unique:id": 2}),
-        (load(listing(None), listing(None, surface=NAN)), {"not_null:id": 2, "not_null:surface": 1}),
+        (load(listing(None), listing(None)), {"not_null:id": 2}),
+        (load(listing("a", surface=NAN)), {"not_null:surface": 1}),
         (load(listing("a")).drop("district"), {"type:district": "absent"}),
     ]
     for rows, violations in refused:
@@ -74,7 +75,7 @@ def test_offending_and_conforming_rows_make_up_the_load(spark, small, out):
 def test_the_same_upsert_again_changes_nothing(spark, small, out, reported):
     upsert_feature_rows(spark, small, out)
     table = records(stored(spark, out, "offline_features"))
-    assert {row["action"] for row in records(upsert_feature_rows(spark, small, out))} == {"unchanged"}
+    assert upsert_feature_rows(spark, small, out).where("action <> 'unchanged'").isEmpty()
     assert_same_rows(stored(spark, out, "offline_features"), table)
     assert reported("upsert_feature_rows")[0]["inserted"] > 0
 
@@ -145,7 +146,8 @@ def test_the_same_batch_again_as_csv_changes_nothing(spark, small, tmp_path, out
     export = str(tmp_path / "batch")
     write_csv(read_table(spark, small, "new_listings"), export)
     merged = records(ingest_new_listings(spark, small, out))
-    assert_same_rows(ingest_new_listings(spark, with_tables(small, new_listings=export), out), merged)
+    again = ingest_new_listings(spark, with_tables(small, new_listings=export), out)
+    assert_same_rows(again, merged)
     first, second = reported("ingest_new_listings")
     assert first["pushed"] == first["inserted"] + first["updated"] > 0
     assert second["pushed"] == 0
@@ -157,7 +159,7 @@ def test_catalogue_files_take_effect_whole_or_not_at_all(spark, tmp_path, out):
         file.write_text("\n".join([",".join(CATALOG_FILE), *lines]))
         return keyed(upsert_feature_catalog(spark, {}, out, csv_load=str(file)), "name")
 
-    surface = 'surface,"Total, else ""covered""\nsurface",double,"a,b",coalesce,view,team,2026-07-27'
+    surface = 'surface,"Total, else ""covered""\nsurface",double,"a,b",first,view,team,2026-07-27'
     district = "district,Where it is,string,l4,rename,view,team,2026-07-27"
     first = applied(f"{surface},2", f"{district},1")
     assert first["surface"]["description"] == 'Total, else "covered"\nsurface'

@@ -109,7 +109,10 @@ def stopped_at(table: str, after_writes: int = 0, once_written: bool = False) ->
                 raise InterruptedError("stopped by the test")
         return write(self, *arguments)
 
-    with mock.patch.object(Table, "_write", crashing), pytest.raises(Exception, match="by the test"):
+    with (
+        mock.patch.object(Table, "_write", crashing),
+        pytest.raises(Exception, match="stopped by the test"),
+    ):
         yield
 
 

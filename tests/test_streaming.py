@@ -5,10 +5,10 @@ from datetime import datetime, timedelta
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import functions as F
 
 from listinglab.plans.monitoring.sql import (
     REQUEST_COUNTER_SERIES,
+    RESPONSES,
     category_distances,
     surface_distances,
 )
@@ -62,7 +62,7 @@ def test_metrics_count_late_rows_in_their_own_window(interrupted, odd):
         FROM ({REQUEST_COUNTER_SERIES})
     """
     assert_same_rows(metrics.select(metrics.columns[:5]), run_sql(odd, expected))
-    quick = "SELECT count(DISTINCT log_id) AS n FROM http_requests WHERE duration_s BETWEEN -9 AND 0.025"
+    quick = f"SELECT count(*) AS n FROM {RESPONSES} WHERE duration_s <= 0.025"
     assert_same_rows(metrics.selectExpr("sum(bucket_counts[2]) AS n"), run_sql(odd, quick))
 
 
@@ -79,8 +79,9 @@ def test_listings_are_judged_as_if_they_had_come_at_once(spark, interrupted, odd
     judged = interrupted(stream_clean_new_listings, "new_listings", "arrived_listings")
     source = with_tables(odd, new_listings=str(tmp_path / "inbox"))
     assert_same_rows(judged, stream_clean_new_listings(spark, source))
-    assert_same_rows(judged.select("row_id"), run_sql(odd, "SELECT DISTINCT row_id FROM new_listings"))
-    assert {row["status"] for row in records(stored(spark, out, "arrived_listings"))} == {"accepted"}
+    every_row = run_sql(odd, "SELECT DISTINCT row_id FROM new_listings")
+    assert_same_rows(judged.select("row_id"), every_row)
+    assert stored(spark, out, "arrived_listings").where("status <> 'accepted'").isEmpty()
 
 
 def test_every_request_is_answered_once(spark, interrupted, odd, out):
@@ -94,11 +95,14 @@ def test_every_request_is_answered_once(spark, interrupted, odd, out):
 
 
 def test_a_request_without_a_model_is_rejected(spark, small, tmp_path, out):
-    paths = {name: str(tmp_path / name) for name in ("served_models", "score_requests")}
-    sales_models = read_table(spark, small, "served_models").where("operation_type = 'Venta'")
-    sales_models.write.parquet(paths["served_models"])
-    read_table(spark, small, "score_requests").write.parquet(paths["score_requests"])
-    stream_serve_predictions(spark, paths, out, pacing=FILE_BY_FILE)
+    models = read_table(spark, small, "served_models")
+    requests = read_table(spark, small, "score_requests")
+    requests.write.json(str(tmp_path / "inbox"))
+    source = {
+        "served_models": models.where("operation_type = 'Venta'"),
+        "score_requests": spark.readStream.schema(requests.schema).json(str(tmp_path / "inbox")),
+    }
+    stream_serve_predictions(spark, source, out, pacing=FILE_BY_FILE)
     unserved = stored(spark, out, "unserved_requests").where("errors = 'no_model'")
     assert {row["operation_type"] for row in records(unserved)} == {"Alquiler"}
 
@@ -112,7 +116,7 @@ def test_late_logs_correct_the_drift_of_their_own_day(interrupted, odd):
     }
     for column, (figure, table) in definitions.items():
         expected = f"SELECT operation_type, period, n_current, {figure} AS {column} FROM {table}"
-        found = drift.select("operation_type", F.col("request_date").alias("period"), "n_current", column)
+        found = drift.selectExpr("operation_type", "request_date AS period", "n_current", column)
         assert_same_rows(found, run_sql(odd, expected))
 
 
