@@ -84,7 +84,7 @@ class Comparison:
         """`ks_distance`, `wasserstein` and `wasserstein_normed`."""
         below = {"reference_below": F.col("in_reference"), "current_below": F.col("in_current")}
         numbers = self.counts.dropna(subset="number")
-        steps = with_sums_before(numbers, self.keys, ["number"], below, self.size)
+        steps = with_sums_before(numbers, self.keys, ["number"], below, size=self.size)
         gap_before = F.expr("abs(reference_below / n_reference - current_below / n_current)")
         gap_after = F.expr(
             "abs((reference_below + in_reference) / n_reference"

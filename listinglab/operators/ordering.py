@@ -17,11 +17,14 @@ def with_sums_before(
     keys: Sequence[str],
     order: Order,
     sums: Mapping[str, Column],
+    *,
+    size: int | None = None,
     largest_group: int | None = None,
 ) -> DataFrame:
     """Add, for each of the `sums`, the total over the earlier rows of the group; 0 without any.
 
-    The rows are checkpointed and counted, unless a known `largest_group` makes that needless.
+    To look for heavy groups, the rows are checkpointed and counted. A caller that has done so
+    already passes their `size`. One that knows the `largest_group` may spare the search altogether.
     """
 
     def summed(window: WindowSpec) -> dict[str, Column]:
@@ -29,8 +32,10 @@ def with_sums_before(
 
     slices = None
     if not fits_one_task(rows, largest_group):
-        rows, size = measured_checkpoint(rows)
-        slices = Slices.find(rows, size["rows"], keys, order)
+        if size is None:
+            rows, found = measured_checkpoint(rows)
+            size = found["rows"]
+        slices = Slices.find(rows, size, keys, order)
     if slices is None:
         return rows.withColumns(summed(earlier_rows(keys, order)))
     within = slices.assign(rows).withColumns(summed(slices.earlier_rows))
@@ -45,10 +50,11 @@ def with_position(
     order: Order,
     name: str,
     start: int = 1,
+    *,
     largest_group: int | None = None,
 ) -> DataFrame:
     """Number the rows of each group from `start`, as a bigint."""
-    counted = with_sums_before(rows, keys, order, {name: F.lit(1)}, largest_group)
+    counted = with_sums_before(rows, keys, order, {name: F.lit(1)}, largest_group=largest_group)
     return counted.withColumn(name, F.col(name) + start)
 
 

@@ -72,7 +72,7 @@ class PeriodComparison:
         )
         sums = {"below": F.col("count"), "sum_below": F.expr("count * number")}
         order = ["number", "category"]
-        running = with_sums_before(counts, self.period_keys, order, sums, self.size)
+        running = with_sums_before(counts, self.period_keys, order, sums, size=self.size)
         step = {
             "value": F.struct(*order),
             "low": F.expr("below / n"),

@@ -28,9 +28,8 @@ def at_ranks(
     bucketed = rows.select(*keys, bucket.alias("_bucket"), value.alias("_value"))
     wanted = _buckets_with_ranks(bucketed.groupBy(*place).count(), keys, ranks)
     tally = wanted.join(bucketed, "inner").groupBy(*place, "n", "_ranks", "_value").count()
-    ordered = with_sums_before(
-        tally, place, ["_value"], {"_before": F.col("count")}, wanted.figures["fullest"]
-    )
+    before, fullest = {"_before": F.col("count")}, wanted.figures["fullest"]
+    ordered = with_sums_before(tally, place, ["_value"], before, largest_group=fullest)
     return (
         ordered.select("*", F.inline("_ranks"))
         .where("_rank - _before BETWEEN 1 AND count")

@@ -65,13 +65,15 @@ class Slices:
             located = join_on(rows, F.broadcast(self.cuts), self.keys, how)
         else:
             located = rows.withColumn("_cuts", self.cuts.scalar())
-        # A binary search as one fold. Spelled out step by step, it would grow exponentially
-        # whenever the optimizer pushed a filter through the steps.
-        strides = ", ".join(str(2**bit) for bit in reversed(range(self.most_cuts.bit_length())))
-        advance = "(at, stride) -> if(get(_cuts, at + stride - 1) <= _key, at + stride, at)"
-        search = F.expr(f"aggregate(array({strides}), 0, {advance})")
-        keyed = located.withColumn("_key", sort_key(self.order))
-        return keyed.withColumn(SLICE, F.when(F.isnotnull("_cuts"), search)).drop("_cuts", "_key")
+        start = {"_key": sort_key(self.order), SLICE: F.when(F.isnotnull("_cuts"), 0)}
+        located = located.withColumns(start)
+        # A binary search, spelled out so that it is compiled and never copies the cuts.
+        for bit in reversed(range(self.most_cuts.bit_length())):
+            further = f"{SLICE} + {2**bit}"
+            step = f"if(get(_cuts, {further} - 1) <= _key, {further}, {SLICE})"
+            located = located.withColumn(SLICE, F.expr(step))
+        # No filter is pushed past a generator. One that got through would triple at every step.
+        return located.withColumn(SLICE, F.explode(F.array(SLICE))).drop("_cuts", "_key")
 
     def with_carried(
         self,

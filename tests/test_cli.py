@@ -1,4 +1,6 @@
 import inspect
+import re
+from pathlib import Path
 
 import pytest
 
@@ -60,3 +62,14 @@ def test_a_result_is_printed_or_saved(spark, small, out, capsys, monkeypatch):
     assert "predicted_price_usd" in capsys.readouterr().out
     cli.main([*command, "--save", out])
     assert set(keyed(spark.read.parquet(out), "position")) == {1, 2}
+
+
+def test_the_stages_in_the_readme_feed_each_other(spark, small, out, monkeypatch, reported):
+    monkeypatch.setattr(cli, "build_session", lambda master, conf: spark)
+    readme = (Path(__file__).parents[1] / "README.md").read_text()
+    stages = readme.split("one at a time")[1].split("```")[1]
+    for command in re.findall(r"python -m listinglab (.*)", stages):
+        located = re.sub(r"(?<=[ =])store\b", out, command).replace(" data", f" {small}")
+        cli.main(located.split())
+    assert reported("materialize_online_store")[0]["keys"] > 0
+    assert reported("drift_report") == [{"written": ["Alquiler", "Venta"], "skipped": []}]
