@@ -20,6 +20,51 @@ from listinglab.sources.schemas import TABLES
 
 USAGE = "listinglab JOB [--source FOLDER] [--table NAME=PATH ...] [options]"
 
+OPTION_HELP = {
+    "bins": "the number of equally filled price bins",
+    "bounds": "the upper bounds of the buckets, in seconds",
+    "candidates": "the settings to try, each as max_depth,min_leaf_rows[,subsample_pct]",
+    "coverage": "the share of all contributions that the kept features must make up",
+    "csv_load": "a catalogue file to apply instead of the table catalog_loads",
+    "end": "the last event time to serve",
+    "every": "keep running and start a batch this often, such as '30 seconds'",
+    "features": "the features to fetch",
+    "files_per_batch": "the most files that one batch takes",
+    "folds": "the number of folds",
+    "k": "the rows' worth of the type's mean that every district gets",
+    "learning_rate": "the share of each tree's correction that is applied",
+    "limit": "how many to list",
+    "listings_table": "a table written by clean_listings, to use instead of listing_features",
+    "lower": "the quantile below which a price is implausible",
+    "max_depth": "the depth of each tree",
+    "min_district_rows": "the listings that a district needs to be ranked",
+    "min_leaf_rows": "the train rows that each leaf needs",
+    "min_surface": "the smallest plausible surface, in square metres",
+    "min_train_rows": "the earlier listings that a month needs to be scored",
+    "model_dir": "an output folder whose exports to use instead of served_models",
+    "month": "the month to hold out, as yyyy-MM",
+    "n_trees": "the number of trees",
+    "one_hot": "split on single categories instead of sets of them",
+    "output_dir": "the folder for the job's tables; without one they go to scratch space",
+    "pen_per_usd": "the exchange rate, in soles per dollar",
+    "region": "the region to work on",
+    "retry_horizon": "forget seen keys after this long, such as '7 days'",
+    "seconds": "the time between two readings",
+    "seed": "the seed of random draws",
+    "seeds": "the seeds to split under",
+    "start": "the first event time to serve",
+    "state_partitions": "the partitions of the stream's state, fixed by its first run",
+    "store_dir": "an output folder whose online table to read",
+    "strengths": "the values of k to compare",
+    "strict": "fail on any mismatch, after writing the report",
+    "subsample_pct": "the percentage of train rows that each tree sees",
+    "test_share": "the share of rows to hold out",
+    "threshold": "the distance from which a feature has drifted",
+    "tolerance": "the absolute and relative difference allowed, on the log scale",
+    "ttl_days": "the age at which features expire; 0 means never",
+    "upper": "the quantile above which a price is implausible",
+}
+
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one job. Its run reports go to standard error and its result to standard output."""
@@ -92,16 +137,15 @@ def _add_common_options(command: argparse.ArgumentParser) -> None:
 
 
 def _add_option(group, name: str, kind: type, default: object) -> None:
-    flag = "--" + name.replace("_", "-")
-    if kind is bool:
-        group.add_argument(flag, action=argparse.BooleanOptionalAction, default=default)
-        return
     item = next((each for each in get_args(kind) if each is not NoneType), kind)
-    details = {"type": item, "help": "default: %(default)s"}
-    if item is Settings:
-        details = {"type": _settings, "help": "each as max_depth,min_leaf_rows[,subsample_pct]"}
-    count = "+" if get_origin(kind) is Sequence else None
-    group.add_argument(flag, nargs=count, default=default, **details)
+    if kind is bool:
+        parsing = {"action": argparse.BooleanOptionalAction}
+    else:
+        count = "+" if get_origin(kind) is Sequence else None
+        parsing = {"type": _settings if item is Settings else item, "nargs": count}
+    shown = "" if default is None or item is Settings else " (default: %(default)s)"
+    flag = "--" + name.replace("_", "-")
+    group.add_argument(flag, default=default, help=OPTION_HELP.get(name, "") + shown, **parsing)
 
 
 def _pair(text: str) -> tuple[str, str]:

@@ -62,7 +62,7 @@ def cross_validate(cells: Cells, keys: Sequence[str], candidates: Sequence[Setti
     """
     models = fit_cells(cells.where(is_train()), [*keys, "fold"], candidates)
     scores = (
-        models.predict_cells(cells.table.where(~is_train()))
+        models.predict_cells(cells.where(~is_train()))
         .groupBy(*keys, "candidate", "fold", "n_train")
         .agg(F.sum("rows").alias("n_valid"), cell_r2().alias("r2"))
     )
@@ -76,7 +76,7 @@ def with_candidate_prices(rows: DataFrame, cells: Cells, models: ModelSet) -> Da
     """
     place = [*models.keys, *cells.inputs.names]
     prices = F.collect_list(F.struct("candidate", PREDICTED)).alias("_prices")
-    scored = models.predict_cells(cells.table.select(*place).distinct())
+    scored = models.predict_cells(cells.regrouped(cells.table.select(*place).distinct()))
     per_cell = scored.groupBy(*place, "n_train", NAIVE).agg(prices)
     priced = attach(rows.withColumns(cells.inputs.bins()), per_cell, place, "inner")
     return priced.select("*", F.inline("_prices")).drop("_prices")

@@ -13,11 +13,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from listinglab.models import forest, shapley
+from listinglab.models.cells import Cells
 from listinglab.models.forest import Forest
 from listinglab.models.spec import MODEL_COLUMNS, PREDICTED, PRICE_INPUTS, Inputs
 from listinglab.operators.dictionary import with_codes
 from listinglab.operators.lookup import Lookup, join_on
-from listinglab.session import spread
+from listinglab.session import CELLS_PER_TASK, spread
 from listinglab.sources.workspace import measured_checkpoint
 
 # The code travels with the task, so executors need only numpy and pyarrow.
@@ -56,11 +57,13 @@ class ModelSet:
         """
         return self._predict(self._route(rows, labels))
 
-    def predict_cells(self, cells: DataFrame) -> DataFrame:
+    def predict_cells(self, cells: Cells) -> DataFrame:
         """Like `predict`, for few rows and many models: each task gets a few of the models."""
-        partitions = spread(cells.sparkSession)
-        dealt = self._route(cells).repartition(partitions, "_model", F.spark_partition_id())
-        return self._predict(dealt)
+        spark = cells.table.sparkSession
+        pieces = 1 + cells.count // CELLS_PER_TASK.of(spark)
+        piece = F.pmod(F.hash(*self.inputs.names), F.lit(pieces))
+        partitions = min(spread(spark), 1 + pieces * len(self._models))
+        return self._predict(self._route(cells.table).repartition(partitions, "_model", piece))
 
     def with_stages(self, rows: DataFrame) -> DataFrame:
         """Add `stages`, the list of predictions after 0, 1, 2, ... trees."""

@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from listinglab.functions.listings import surface
 from listinglab.functions.numbers import finite
 from listinglab.market import LOWER_PRICE_SHARE, MIN_SURFACE, PEN_PER_USD, UPPER_PRICE_SHARE
 from listinglab.operators.lookup import Lookup
@@ -24,7 +25,7 @@ def is_accepted() -> Column:
 
 
 def is_complete(district: str) -> Column:
-    return F.isnotnull("price") & F.isnotnull("surface") & F.isnotnull(district)
+    return F.isnotnull("price") & F.isnotnull(surface()) & F.isnotnull(district)
 
 
 @dataclass(frozen=True)

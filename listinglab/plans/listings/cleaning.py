@@ -82,7 +82,8 @@ def write_listings(
     tag: str | None = None,
 ) -> None:
     """Clean one region into the `listings` table and report the rows left after each stage."""
-    cleaning = Cleaning(drop_reposts(advertisements.where(F.col("l2") == region)), rules)
+    regional = advertisements.where(F.col("l2") == region)
+    cleaning = Cleaning(drop_reposts(regional, undescribed=~is_complete("l4")), rules)
     listings.replace(cleaning.listings(), tag)
     report("clean_listings", region=region, **cleaning.totals())
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from listinglab.functions.hashing import fingerprint
@@ -29,8 +29,16 @@ def posting_order() -> Order:
     return [*nulls_last("created_on"), *nulls_last("id")]
 
 
-def drop_reposts(advertisements: DataFrame) -> DataFrame:
-    """The original of every advertisement, with its number of `copies`."""
+def drop_reposts(advertisements: DataFrame, undescribed: Column | None = None) -> DataFrame:
+    """The original of every advertisement, with its number of `copies`.
+
+    Descriptions make up most of the shuffle. Rows that meet `undescribed`, a condition on their
+    content, will not need theirs again and carry only its fingerprint.
+    """
+    if undescribed is not None:
+        stand_in = F.when(undescribed, fingerprint(["description"]).cast("string"))
+        description = stand_in.otherwise(F.col("description"))
+        advertisements = advertisements.withColumn("description", description)
     return keep_first(advertisements, CONTENT_COLUMNS, posting_order())
 
 

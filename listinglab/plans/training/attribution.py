@@ -13,7 +13,7 @@ from listinglab.models.cells import Cells
 from listinglab.models.fitting import fit_cells
 from listinglab.models.scoring import ModelSet
 from listinglab.models.spec import PREDICTED, Inputs, Numeric, Settings
-from listinglab.operators.cleaning import CleaningRules
+from listinglab.operators.cleaning import CleaningRules, is_complete
 from listinglab.operators.lookup import attach
 from listinglab.operators.splits import is_test, is_train, with_three_way_split
 from listinglab.plans.listings.cleaning import Cleaning
@@ -54,7 +54,8 @@ def feature_attribution(
     model gets only those, and both are scored on test rows. Writes the table `feature_attribution`.
     """
     raw = read_advertisements(spark, source).where(F.col("l2") == region)
-    originals = drop_reposts(raw).drop("title", "description")
+    originals = drop_reposts(raw.where(is_complete("l4")), undescribed=F.lit(True))
+    originals = originals.drop("title", "description")
     listings = Cleaning(originals, rules).listings().where(is_priced() & is_modelled())
     rows = with_three_way_split(listings.withColumnsRenamed({"l3": "province", "l4": "district"}))
     cells = Cells.of(rows.where(is_train()), KEYS, [settings], CANDIDATE_INPUTS)

@@ -15,10 +15,9 @@ from listinglab.models.exports import Exports
 from listinglab.models.fitting import fit
 from listinglab.models.registry import Registry
 from listinglab.models.spec import Settings
-from listinglab.operators.as_of import as_of_join
 from listinglab.operators.splits import is_train, with_hash_split
 from listinglab.sources.readers import Source, read_table
-from listinglab.sources.workspace import checkpoint, output_folder
+from listinglab.sources.workspace import output_folder, stage
 
 
 def learnable(listings: DataFrame) -> DataFrame:
@@ -30,9 +29,9 @@ def training_frame(offline: DataFrame) -> DataFrame:
     """Each label of the offline table with the features that held at its event time."""
     labels = offline.select("id", F.col("created_on").alias("event_timestamp"), "price_usd")
     features = offline.select("id", "created_on", *SERVED_FEATURES)
-    # The id is the table's key, so each timeline holds one label and one version.
-    joined = as_of_join(labels, features, ["id"], "event_timestamp", "created_on", largest_group=2)
-    return checkpoint(learnable(joined.select("id", "match.*", "price_usd")))
+    # The table holds one version of each id, so the as-of join comes down to a plain one.
+    joined = labels.join(features, "id").where("created_on <= event_timestamp")
+    return stage(learnable(joined.select("id", *SERVED_FEATURES, "price_usd")))
 
 
 def train_and_register(

@@ -55,6 +55,12 @@ def test_the_help_explains_every_job():
     assert all(inspect.getdoc(job).splitlines()[0] in text for job in JOBS.values())
 
 
+def test_every_option_is_explained():
+    parser = cli.build_parser()
+    options = {option for name in JOBS for option in vars(parser.parse_args([name]))}
+    assert options - set(vars(parser.parse_args(["null_report"]))) == set(cli.OPTION_HELP)
+
+
 def test_a_result_is_printed_or_saved(spark, small, out, capsys, monkeypatch):
     monkeypatch.setattr(cli, "build_session", lambda master, conf: spark)
     command = ["recent_predictions", "--source", small, "--limit", "2"]
