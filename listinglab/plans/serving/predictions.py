@@ -58,10 +58,12 @@ def serve_predictions(
     """
     models = models_in_service(spark, source, model_dir)
     log = prediction_log(spark, output_folder(spark, output_dir))
-    logged = log.read().select(F.col("id").alias("request_id"))
-    requests = read_table(spark, source, "score_requests").distinct()
+    requests = read_table(spark, source, "score_requests")
+    # Ids tend to rise with time, so this bound lets the scan skip most of a long log.
+    lowest = requests.agg(F.min("request_id")).scalar()
+    logged = log.read().where(F.col("id") >= lowest).select(F.col("id").alias("request_id"))
     waiting, seen = measured_checkpoint(
-        check_requests(requests.join(logged, "request_id", "left_anti")).drop("body"),
+        check_requests(requests.distinct().join(logged, "request_id", "left_anti")).drop("body"),
         invalid=F.count_if(~is_valid()),
     )
     appended = log.append(as_log_rows(waiting.where(is_valid()), models))["rows"]

@@ -61,9 +61,10 @@ def ingest_new_listings(
 
     accepted = judged.where(is_accepted()).withColumn("created_on", midnight("created_on"))
     versions = accepted.select("row_id", *LISTING_FEATURES)
+    incoming = latest_per_key(versions, ["id"], ["created_on", "row_id"])
     # An earlier run may have stopped between its merge and its push.
     online.catch_up(offline)
-    counts = merge_into(offline, stored, latest_per_key(versions, ["id"], ["created_on", "row_id"]))
+    counts = merge_into(offline, stored, incoming, batch.count())
     report("ingest_new_listings", **counts, pushed=online.catch_up(offline))
     origin = F.when(F.col("_is_incoming"), "new").otherwise("stored")
     return offline.read_with_notes().select(*LISTING_FEATURES, origin.alias("origin"))

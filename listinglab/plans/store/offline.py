@@ -39,10 +39,15 @@ def stored_listings(offline: Table, source: Source) -> DataFrame:
     return offline.read_or(initial).select(*LISTING_FEATURES)
 
 
-def merge_into(offline: Table, stored: DataFrame, incoming: DataFrame) -> dict:
-    """Upsert in one write, noting the `_action` on each row. Returns the counts of the actions."""
-    counts = {name: F.count_if(F.col("_action") == name) for name in ("inserted", "updated")}
-    return offline.replace(merge_newer(stored, incoming, "id", "created_on"), **counts)
+def merge_into(offline: Table, stored: DataFrame, incoming: DataFrame, delivered: int) -> dict:
+    """Upsert what is left of the `delivered` rows in one write, noting the `_action` on each row.
+
+    Returns how many rows were inserted, updated and ignored.
+    """
+    actions = {name: F.count_if(F.col("_action") == name) for name in ("inserted", "updated")}
+    merged = merge_newer(stored, incoming, "id", "created_on", at_most=delivered)
+    counts = offline.replace(merged, **actions)
+    return {**counts, "ignored": delivered - counts["inserted"] - counts["updated"]}
 
 
 def replace_feature_table(
@@ -105,7 +110,6 @@ def upsert_feature_rows(
     """
     table = offline_table(spark, output_dir)
     updates = read_table(spark, source, "feature_updates")
-    counts = merge_into(table, stored_listings(table, source), usable_updates(updates))
-    ignored = updates.count() - counts["inserted"] - counts["updated"]
-    report("upsert_feature_rows", **counts, ignored=ignored)
+    stored, incoming = stored_listings(table, source), usable_updates(updates)
+    report("upsert_feature_rows", **merge_into(table, stored, incoming, updates.count()))
     return table.read_with_notes().select(*LISTING_FEATURES, F.col("_action").alias("action"))

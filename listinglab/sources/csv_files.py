@@ -34,6 +34,7 @@ def read_csv_with_misfits(spark: SparkSession, path: str, schema: Schema) -> Dat
     return reader.csv(path, mode="PERMISSIVE", columnNameOfCorruptRecord=MISFIT)
 
 
-def write_csv(rows: DataFrame, path: str) -> None:
+def write_csv(rows: DataFrame, path: str, rows_per_file: int = 0) -> None:
     """Write a new folder of files; nulls and non-finite numbers become empty fields."""
-    null_non_finite(rows).write.options(**DIALECT, emptyValue="").csv(path)
+    writer = null_non_finite(rows).write.options(**DIALECT, maxRecordsPerFile=rows_per_file)
+    writer.csv(path, emptyValue="")

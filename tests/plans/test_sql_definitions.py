@@ -29,6 +29,7 @@ SIZE_DEPENDENT = (
     "point_in_time_join",
     "upsert_feature_catalog",
     "feature_constraint_report",
+    "upsert_feature_rows",
     "register_model_runs",
     "request_counter_series",
     "drift_report",
