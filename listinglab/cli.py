@@ -26,6 +26,7 @@ OPTION_HELP = {
     "candidates": "the settings to try, each as max_depth,min_leaf_rows[,subsample_pct]",
     "coverage": "the share of all contributions that the kept features must make up",
     "csv_load": "a catalogue file to apply instead of the table catalog_loads",
+    "drop_copies": "remember the ids seen, and drop a row that is delivered again",
     "end": "the last event time to serve",
     "every": "keep running and start a batch this often, such as '30 seconds'",
     "features": "the features to fetch",

@@ -79,6 +79,8 @@ class Exports:
 
     def load(self) -> ModelSet:
         """The exports in service, labelled with their `version`."""
+        if not any(lists.table.exists() for lists in self.lists):
+            raise FileNotFoundError(f"no export in {self.models.path} is in service")
         entries = reduce(DataFrame.unionByName, (lists.read() for lists in self.lists))
         in_service = entries.select(*KEYS, "export_id").distinct()
         trees = self.models.read().join(in_service, [*KEYS, "export_id"], "left_semi")

@@ -67,7 +67,8 @@ def serve_predictions(
         invalid=F.count_if(~is_valid()),
     )
     appended = log.append(as_log_rows(waiting.where(is_valid()), models))["rows"]
-    report("serve_predictions", waiting=seen["rows"], invalid=seen["invalid"], logged=appended)
+    no_model = seen["rows"] - seen["invalid"] - appended
+    report("serve_predictions", logged=appended, invalid=seen["invalid"], no_model=no_model)
     return log.read().withColumnRenamed("id", "request_id").drop("latency_ms")
 
 

@@ -48,11 +48,14 @@ def full_rebuild(
     Returns what the tables hold for each modelled operation type.
     """
     folder = output_folder(spark, output_dir)
-    options = (region, start, end, rules, settings)
-    tag = input_tag(spark, source, ["raw_listings", "catalog_loads"], *options)
     listings, features = (output_table(spark, folder, name) for name in ("listings", "features"))
     offline, online = offline_table(spark, folder), OnlineTable(spark, folder)
     registry, exports = Registry(spark, folder), Exports(spark, folder)
+    options = (region, start, end, rules, settings)
+    work = input_tag(spark, source, ["raw_listings", "catalog_loads"], *options)
+    # Only the last rebuild can be resumed: an earlier one's tables have been replaced since.
+    is_resumed = listings.last_tag().startswith(work)
+    tag = listings.last_tag() if is_resumed else f"{work}.{listings.version()}"
 
     if not listings.has(tag):
         write_listings(read_advertisements(spark, source), listings, region, rules, tag)

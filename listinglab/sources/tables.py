@@ -19,8 +19,8 @@ from pyspark.sql.types import StructType
 from listinglab.sources import files
 from listinglab.sources.workspace import observed, output_folder
 
-# A write's folder: its number, whether it is the whole table or a part, and its tag.
-WRITE_NAME = re.compile(r"(?P<number>\d{8})-(?P<kind>full|part)(-[\w.-]+)?")
+# A write's folder: its number; whether it holds the whole table, more rows or upserts; its tag.
+WRITE_NAME = re.compile(r"(?P<number>\d{8})-(?P<kind>full|part|diff)(-(?P<tag>[\w.-]+))?")
 WRITE_NUMBER = "_write_number"
 MAX_UNMERGED_WRITES = 16
 
@@ -28,6 +28,7 @@ MAX_UNMERGED_WRITES = 16
 class _Write(NamedTuple):
     number: int
     kind: str
+    tag: str
     path: str
 
 
@@ -58,6 +59,10 @@ class Table:
         """The number of the last write that took effect, or 0."""
         return next((write.number for write in self._done()), 0)
 
+    def last_tag(self) -> str:
+        """The tag of the last write that took effect, or ''."""
+        return next((write.tag for write in self._done()), "")
+
     def exists(self) -> bool:
         return self.version() > 0
 
@@ -83,6 +88,13 @@ class Table:
         """The table, or `initial` while nothing has been written."""
         return self.read() if self.exists() else initial
 
+    def appended_files(self) -> str:
+        """A pattern by which a stream can follow the appended rows.
+
+        A write that fails at its very end shows up there too, so rows may come twice.
+        """
+        return f"{self.path}/????????-part*"
+
     def replace(
         self,
         rows: DataFrame,
@@ -122,6 +134,8 @@ class Table:
         return observation.get
 
     def _combine(self, writes: list[_Write]) -> DataFrame:
+        if any(write.kind == "diff" for write in writes):
+            raise TypeError(f"{self.path} holds upserts, so only its KeyedTable can read it")
         return self._scan([write.path for write in writes])
 
     def _scan(self, paths: list[str]) -> DataFrame:
@@ -143,7 +157,8 @@ class Table:
         """The writes, finished or not, newest first."""
         for name in files.names_matching(self.spark, f"{self.path}/{pattern}"):
             if parsed := WRITE_NAME.fullmatch(name):
-                yield _Write(int(parsed["number"]), parsed["kind"], f"{self.path}/{name}")
+                number, kind, tag = parsed.group("number", "kind", "tag")
+                yield _Write(int(number), kind, tag or "", f"{self.path}/{name}")
 
 
 class KeyedTable(Table):
@@ -165,14 +180,14 @@ class KeyedTable(Table):
 
     def upsert(self, rows: DataFrame, tag: str | None = None) -> dict:
         """Merge in `rows`, which hold each key once."""
-        figures = self.append(rows, tag)
+        figures = self._write(rows, "diff", tag, {})
         if len(self._current()) > MAX_UNMERGED_WRITES:
             self.replace(self.read())
         return figures
 
     def _combine(self, writes: list[_Write]) -> DataFrame:
         if len(writes) == 1:
-            return super()._combine(writes)
+            return self._scan([writes[0].path])
         numbered = [self._scan([w.path]).withColumn(WRITE_NUMBER, F.lit(w.number)) for w in writes]
         return self.merge(reduce(DataFrame.unionByName, numbered))
 

@@ -26,6 +26,11 @@ REQUEST_METRICS = (
 )
 
 
+def request_metrics(spark: SparkSession, folder: str) -> KeyedTable:
+    """The table that `stream_request_metrics` keeps in an output folder."""
+    return KeyedTable(spark, f"{folder}/request_metrics", _added_up, REQUEST_METRICS)
+
+
 def stream_dedup_requests(
     spark: SparkSession, source: Source, output_dir: str | None = None, *, pacing: Pacing = Pacing()
 ) -> DataFrame:
@@ -44,8 +49,7 @@ def stream_request_metrics(
     Each batch adds its own counts to the table `request_metrics`, so no window is held open,
     withheld or closed.
     """
-    folder = output_folder(spark, output_dir)
-    metrics = KeyedTable(spark, f"{folder}/request_metrics", _added_up, REQUEST_METRICS)
+    metrics = request_metrics(spark, output_folder(spark, output_dir))
     figures = {
         "requests": F.count("*"),
         "duration_count": F.count("duration_s"),

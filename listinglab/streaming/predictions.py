@@ -64,25 +64,32 @@ def stream_serve_predictions(
     )
 
 
+def daily_drift(spark: SparkSession, folder: str) -> KeyedTable:
+    """The table that `stream_drift_monitor` keeps in an output folder."""
+    return KeyedTable(spark, f"{folder}/daily_drift", _last_measured, DAILY_DRIFT)
+
+
 def stream_drift_monitor(
     spark: SparkSession,
     source: Source,
     output_dir: str | None = None,
     *,
     threshold: float = DRIFT_THRESHOLD,
+    drop_copies: bool = False,
     pacing: Pacing = Pacing(),
 ) -> DataFrame:
     """Keep the table `daily_drift` current as `prediction_logs` arrive.
 
     The training data is profiled once. Each batch adds its value counts to `daily_profiles`, and
-    only the days it touches are measured again, so late rows correct their own day.
+    only the days it touches are measured again, so late rows correct their own day. The log holds
+    each id once; `drop_copies` is for sources that may deliver a row again.
     """
     folder = output_folder(spark, output_dir)
     training = output_table(spark, folder, "training_profile")
     if not training.exists():
         training.replace(input_profile(read_table(spark, source, "listing_features")))
     profiles = KeyedTable(spark, f"{folder}/daily_profiles", _added_up)
-    drift = KeyedTable(spark, f"{folder}/daily_drift", _last_measured, DAILY_DRIFT)
+    drift = daily_drift(spark, folder)
     distance = F.coalesce("ks_distance", "js_distance")
     figures = {
         "n_unseen_district": of_feature("district", "n_new_rows"),
@@ -103,7 +110,10 @@ def stream_drift_monitor(
         distances = PeriodComparison(training.read(), touched, KEYS, "request_date").distances()
         drift.upsert(distances.groupBy(*DAY, "n_current").agg(*named(figures)), tag)
 
-    pacing.run(pacing.arrivals(spark, source, "prediction_logs"), measure, drift)
+    logs = pacing.arrivals(spark, source, "prediction_logs")
+    if drop_copies:
+        logs = pacing.first_arrivals(logs, "id", "requested_at")
+    pacing.run(logs, measure, drift)
     return drift.read()
 
 

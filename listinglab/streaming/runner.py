@@ -39,14 +39,15 @@ class Pacing:
     retry_horizon: str | None = None
 
     def arrivals(self, spark: SparkSession, source: Source, table: str) -> DataFrame:
-        """The stream given for `table`, or the files arriving in the folder given for it."""
+        """The stream given for `table`, or the files that arrive in its folder or output table."""
         given = locate(source, table)
         if isinstance(given, DataFrame):
             return conform(given, table)
         reader = spark.readStream.schema(ddl(TABLES[table]))
         if self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
-        return reader.parquet(given)
+        written = Table(spark, given)
+        return reader.parquet(written.appended_files() if written.exists() else given)
 
     def first_arrivals(self, stream: DataFrame, key: str, time: str) -> DataFrame:
         """Drop rows whose `key` has come before, in whichever batch or run."""

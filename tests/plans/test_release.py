@@ -171,15 +171,18 @@ def test_a_rebuild_resumes_after_any_stop(spark, small, out, reported):
         assert row["test_mape_pct"] > 0
 
 
-def test_a_rebuild_trains_nothing_on_too_few_rows(spark, tmp_path):
+def test_a_rebuild_trains_nothing_on_too_few_rows_and_can_go_back(spark, tmp_path, out):
     offer = {"l2": "Quelmara", "l4": "Centre", "price": 5.0, "currency": "USD"}
     kind = {"operation_type": "Venta", "property_type": "Casa", "created_on": "2020-01-01"}
     rows = [{"id": str(n), "surface_total": 20.0 + n, **offer, **kind} for n in range(19)]
-    summary = full_rebuild(spark, write_source(tmp_path, raw_listings=rows, catalog_loads=[]))
-    assert [tuple(row) for row in summary.collect()] == [
-        ("Venta", 19, 19, 19, None, None, None),
-        ("Alquiler", 0, 0, 0, None, None, None),
-    ]
+    source = write_source(tmp_path / "in", raw_listings=rows, catalog_loads=[])
+    for region, size in (("Quelmara", 19), ("Nowhere", 0), ("Quelmara", 19)):
+        assert full_rebuild(spark, source, out, region=region).collect() == [
+            ("Venta", size, size, size, None, None, None),
+            ("Alquiler", 0, 0, 0, None, None, None),
+        ]
+    with pytest.raises(FileNotFoundError, match="in service"):
+        Exports(spark, out).load()
 
 
 def test_registered_runs_get_no_further_version(spark, small, out):

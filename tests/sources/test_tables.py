@@ -72,6 +72,8 @@ def test_upserts_are_compacted_and_keep_their_tags(spark, out, monkeypatch):
         table.upsert(frame(spark, schema, [(0, number), (number, number)]), f"batch-{number}")
     assert_same_rows(table.read(), frame(spark, schema, [(0, 4), (1, 1), (2, 2), (3, 3), (4, 4)]))
     assert len({Path(file).parent for file in table.read().inputFiles()}) == 2
+    with pytest.raises(TypeError, match="upserts"):
+        Table(spark, out).read()
 
 
 def test_a_written_table_can_be_the_input_of_another_job(spark, small, out):

@@ -12,11 +12,16 @@ from listinglab.plans.monitoring.sql import (
     category_distances,
     surface_distances,
 )
+from listinglab.plans.serving.predictions import serve_predictions
 from listinglab.plans.serving.sql import SERVE_PREDICTIONS
 from listinglab.sources.readers import read_table, with_tables
 from listinglab.streaming.access_log import stream_dedup_requests, stream_request_metrics
 from listinglab.streaming.listings import stream_clean_new_listings, stream_materialize_incremental
-from listinglab.streaming.predictions import stream_drift_monitor, stream_serve_predictions
+from listinglab.streaming.predictions import (
+    daily_drift,
+    stream_drift_monitor,
+    stream_serve_predictions,
+)
 from listinglab.streaming.runner import Pacing
 from tests.support import (
     assert_same_rows,
@@ -120,6 +125,13 @@ def test_late_logs_correct_the_drift_of_their_own_day(interrupted, odd):
         assert_same_rows(found, run_sql(odd, expected))
 
 
+def test_the_monitor_can_follow_the_log_that_serving_appends_to(spark, small, out):
+    logged = serve_predictions(spark, small, out).count()
+    source = with_tables(small, prediction_logs=f"{out}/prediction_logs")
+    stream_drift_monitor(spark, source, out, drop_copies=True, pacing=FILE_BY_FILE)
+    assert sum(day["n_current"] for day in records(daily_drift(spark, out).read())) == logged
+
+
 def test_a_retry_horizon_still_drops_timely_copies(spark, tmp_path):
     def response(number, hours):
         return number, datetime(2026, 7, 1) + timedelta(hours=hours), "GET", "/", 200, 0.1
