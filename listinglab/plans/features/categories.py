@@ -33,7 +33,11 @@ ONE_HOT_FEATURES = (*CATEGORICAL_FEATURES, "operation_type")
 def category_dictionary(
     spark: SparkSession, source: Source, output_dir: str | None = None, *, seed: int = SEED
 ) -> DataFrame:
-    """Code each model's train categories in sorted order, as one JSON file per operation type."""
+    """Code each model's train categories in sorted order, as one JSON file per operation type.
+
+    Codes start at 0 and come from the train rows of `listing_features` only, so a value that only
+    test rows have stays unknown. Returns the dictionary as read back from the files.
+    """
     folder = output_folder(spark, output_dir)
     train = with_hash_split(read_modelled_listings(spark, source), seed).where(is_train())
     dictionary = sorted_dictionary(train, ["operation_type"], CATEGORICAL_FEATURES)
@@ -70,7 +74,11 @@ def one_hot_features(
 def unseen_categories(
     spark: SparkSession, source: Source, *, month: str = HELD_OUT_MONTH, seed: int = SEED
 ) -> DataFrame:
-    """Find categories of test rows that the train rows lack, for the random and the month split."""
+    """Find categories of test rows that the train rows lack, for the random and the month split.
+
+    A model treats such values as missing, so many of them would explain a poor test score. Each
+    operation type of `listing_features` is looked at on its own.
+    """
     listings = read_priced_listings(spark, source)
     at_random = with_hash_split(listings, seed).withColumn("split_kind", F.lit("random"))
     by_month = with_month_split(listings, month).withColumn("split_kind", F.lit("out_of_time"))

@@ -94,7 +94,11 @@ def kfold_target_encoding(
     seed: int = SEED,
     k: int = SMOOTHING_ROWS,
 ) -> DataFrame:
-    """Refit the district price inside every fold, so that no validation price leaks into it."""
+    """Refit the district price inside every fold, so that no validation price leaks into it.
+
+    Gives each priced row of `listing_features` once per fold, with the `role` it has there. A train
+    row leaves its own price out; a validation row gets the value of the train rows.
+    """
     listings = with_own_fold(read_priced_listings(spark, source), folds, seed)
     prices = DistrictPrices.fit_per_fold(listings, folds)
     encoded = prices.encode(in_every_fold(listings, folds), is_train(), k)

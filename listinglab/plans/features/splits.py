@@ -40,7 +40,10 @@ def split_train_test(
 
 
 def split_three_way(spark: SparkSession, source: Source, *, seed: int = SEED) -> DataFrame:
-    """Split about 60/20/20 by id alone, so that later listings never move earlier ones."""
+    """Split about 60/20/20 by id alone, so that later listings never move earlier ones.
+
+    Each row of `listing_features` gets the `split` 'train', 'validation' or 'test'.
+    """
     listings = read_table(spark, source, "listing_features")
     return with_three_way_split(listings.select("id", "operation_type"), seed)
 
@@ -53,7 +56,11 @@ def split_stratified_by_price(
     test_share: float = TEST_SHARE,
     seed: int = SEED,
 ) -> DataFrame:
-    """Draw the test share from every price bin, so that both sets keep the price distribution."""
+    """Draw the test share from every price bin, so that both sets keep the price distribution.
+
+    Each operation type's finite prices in `listing_features` are cut into equally filled bins. The
+    share is exact in every `price_bin`, rounded up.
+    """
     listings = read_table(spark, source, "listing_features").where(is_finite("price_usd"))
     binned = with_quantile_bin(listings, ["operation_type"], "price_usd", bins, "price_bin")
     strata = ["operation_type", "price_bin"]
@@ -63,7 +70,11 @@ def split_stratified_by_price(
 def kfold_assignment(
     spark: SparkSession, source: Source, *, folds: int = FOLDS, seed: int = SEED
 ) -> DataFrame:
-    """Deal each operation type's listings at random into folds of equal size."""
+    """Deal each operation type's listings at random into folds of equal size.
+
+    The same rows of `listing_features` and the same seed give the same folds, whatever their order
+    and the size of the cluster.
+    """
     listings = read_table(spark, source, "listing_features").select("id", "operation_type")
     return with_equal_folds(listings, ["operation_type"], folds, seed)
 

@@ -110,7 +110,11 @@ def clean_listings(
 def cleaning_funnel(
     spark: SparkSession, source: Source, *, rules: CleaningRules = CleaningRules()
 ) -> DataFrame:
-    """Count, for every region, the advertisements that each cleaning stage would leave."""
+    """Count, for every region, the advertisements that each cleaning stage would leave.
+
+    Each region of `raw_listings` gets price bounds of its own, and nothing is written. Of the clean
+    rows, `n_geo_missing` lack a coordinate and `n_geo_unfilled` would still lack one after filling.
+    """
     raw = read_advertisements(spark, source).dropna(subset="l2")
     judged_by = ["surface_total", "surface_covered", "price", "currency", "operation_type"]
     originals = count_copies(raw, CONTENT_COLUMNS, [*DISTRICT, *COORDINATES, *judged_by])
@@ -120,7 +124,11 @@ def cleaning_funnel(
 def price_bounds(
     spark: SparkSession, source: Source, *, rules: CleaningRules = CleaningRules()
 ) -> DataFrame:
-    """Compare each operation type's own price bounds with one pair for all, by what they cut."""
+    """Compare each operation type's own price bounds with one pair for all, by what they cut.
+
+    Sales cost hundreds of times a rent, so shared bounds would cut mostly cheap rents and dear
+    sales. All dollar prices in `raw_listings` count, reposts included.
+    """
     keys = ["operation_type"]
     prices = _dollar_prices(spark, source, keys, rules)
     # Each price counts a second time under a null type, which stands for all types together.
@@ -142,7 +150,11 @@ def price_bounds(
 def approx_price_bounds(
     spark: SparkSession, source: Source, *, rules: CleaningRules = CleaningRules()
 ) -> DataFrame:
-    """Estimate the price bounds and median of every region and operation type in one pass."""
+    """Estimate the price bounds and median of every region and operation type in one pass.
+
+    The exact bounds take two passes over `raw_listings`. An estimate is a real price whose rank is
+    off by less than one row in a thousand.
+    """
     keys = ["l2", "operation_type"]
     prices = _dollar_prices(spark, source, keys, rules)
     shares = {"lower_usd": rules.lower, "median_usd": 0.5, "upper_usd": rules.upper}
@@ -157,7 +169,11 @@ def _dollar_prices(
 
 
 def impute_coordinates(spark: SparkSession, source: Source) -> DataFrame:
-    """Fill missing coordinates across the country with the centre of the same district."""
+    """Fill missing coordinates across the country with the centre of the same district.
+
+    Returns every row of `raw_listings`. Latitude and longitude are filled each on its own, and stay
+    null where the district has none or is itself unknown.
+    """
     raw = read_advertisements(spark, source).select("id", *DISTRICT, *COORDINATES)
     centres = Lookup.of(raw.dropna(subset=DISTRICT).groupBy(*DISTRICT).agg(*centre()), DISTRICT)
     flags = {name: f"{name}_filled" for name in COORDINATES}
@@ -169,7 +185,11 @@ def impute_coordinates(spark: SparkSession, source: Source) -> DataFrame:
 def tiny_surface_listings(
     spark: SparkSession, source: Source, *, rules: CleaningRules = CleaningRules()
 ) -> DataFrame:
-    """Rank advertisements below the surface floor by price per square metre, to expose typos."""
+    """Rank advertisements below the surface floor by price per square metre, to expose typos.
+
+    Ranks run within each operation type of `raw_listings`, dearest first. A surface of zero or less
+    gives no price per square metre and comes last.
+    """
     raw = with_surface_and_price(read_table(spark, source, "raw_listings"), rules.pen_per_usd)
     tiny = (
         raw.where(F.col("surface") < rules.min_surface)

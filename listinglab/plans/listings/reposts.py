@@ -57,7 +57,11 @@ def dedup_reposts(spark: SparkSession, source: Source, output_dir: str | None =
 
 
 def repost_groups(spark: SparkSession, source: Source) -> DataFrame:
-    """List every member of a repost group, with groups and copies numbered for inspection."""
+    """List every member of a repost group, with groups and copies numbered for inspection.
+
+    Advertisements in `raw_listings` that were never reposted are left out. `copy_no` 1 is the
+    original, and groups are numbered from 0 in the order of their originals' ids.
+    """
     content = fingerprint(CONTENT_COLUMNS).alias("content")
     postings = checkpoint(read_advertisements(spark, source).select("id", "created_on", content))
     contents = postings.groupBy("content").agg(
@@ -74,7 +78,11 @@ def repost_groups(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def duplicate_report(spark: SparkSession, source: Source) -> DataFrame:
-    """Measure reposts per region, and how many of them match only for lack of a title."""
+    """Measure reposts per region, and how many of them match only for lack of a title.
+
+    Of a region's rows in `raw_listings`, `n_involved` belong to one of `n_groups` repost groups,
+    and cleaning would drop `n_excess` of them.
+    """
     raw = read_advertisements(spark, source).withColumn("untitled", F.isnull("title"))
     copies, reposted = F.col("copies"), F.col("copies") > 1
     figures = {

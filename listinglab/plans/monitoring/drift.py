@@ -91,7 +91,11 @@ def fetch_drift_report(spark: SparkSession, output_dir: str, name: str) -> DataF
 def drift_numeric(
     spark: SparkSession, source: Source, *, threshold: float = DRIFT_THRESHOLD
 ) -> DataFrame:
-    """Measure surface drift exactly, by Kolmogorov-Smirnov and by Wasserstein distance."""
+    """Measure surface drift exactly, by Kolmogorov-Smirnov and by Wasserstein distance.
+
+    Compares `prediction_logs` with `listing_features` per operation type. The first distance is the
+    largest gap between their distribution functions, the second the area between them.
+    """
     sides = (rows.where(is_finite("surface")) for rows in _sides(spark, source))
     distances = Comparison(*sides, KEYS, feature_values(numeric=["surface"])).numeric()
     flags = {
@@ -104,7 +108,11 @@ def drift_numeric(
 def drift_categorical(
     spark: SparkSession, source: Source, *, threshold: float = DRIFT_THRESHOLD
 ) -> DataFrame:
-    """Measure how the mix of districts and property types has moved, by three statistics."""
+    """Measure how the mix of districts and property types has moved, by three statistics.
+
+    Compares `prediction_logs` with `listing_features` per operation type, by Jensen-Shannon
+    distance, population stability index and chi-squared. Only the first decides what has `drifted`.
+    """
     values = feature_values(categorical=CATEGORICAL_FEATURES)
     distances = Comparison(*_sides(spark, source), KEYS, values).categorical()
     flagged = distances.withColumn("drifted", F.col("js_distance") >= threshold)
@@ -114,7 +122,11 @@ def drift_categorical(
 def drift_by_week(
     spark: SparkSession, source: Source, *, threshold: float = DRIFT_THRESHOLD
 ) -> DataFrame:
-    """Repeat the drift check for each week of traffic, to show when drift began."""
+    """Repeat the drift check for each week of traffic, to show when drift began.
+
+    Weeks of `prediction_logs` start on Monday. Each is compared on its own with all of
+    `listing_features`, by the distances of `drift_report`.
+    """
     training, traffic = _sides(spark, source)
     keys = [*KEYS, "week_start"]
     weekly = input_profile(traffic.withColumn("week_start", week_of("requested_at")), keys)
@@ -131,7 +143,11 @@ def drift_by_week(
 def approx_drift_numeric(
     spark: SparkSession, source: Source, *, threshold: float = DRIFT_THRESHOLD
 ) -> DataFrame:
-    """Estimate surface drift for every district, to find where the traffic has moved."""
+    """Estimate surface drift for every district, to find where the traffic has moved.
+
+    Gives the Kolmogorov-Smirnov distance for each operation type and district that both
+    `listing_features` and `prediction_logs` have, from one pass over each.
+    """
     sides = (rows.where(is_finite("surface")) for rows in _sides(spark, source))
     estimates = estimated_ks(*sides, [*KEYS, "district"], "surface")
     return estimates.withColumn("drifted", F.col("ks_estimate") >= threshold)

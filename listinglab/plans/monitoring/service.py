@@ -40,7 +40,11 @@ def _responses(spark: SparkSession, source: Source, *columns: Column | str) -> D
 
 
 def monitoring_summary(spark: SparkSession, source: Source) -> DataFrame:
-    """Show the number of requests and the mean latency of each method, route and status."""
+    """Show the number of requests and the mean latency of each method, route and status.
+
+    Rows that `http_requests` holds twice count once. A response without a duration counts as a
+    request but not towards the latency.
+    """
     summary = {
         "label": F.format_string("%s %s (%d)", *SERIES),
         "requests": F.count("*"),
@@ -50,7 +54,11 @@ def monitoring_summary(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def request_error_rates(spark: SparkSession, source: Source) -> DataFrame:
-    """Report throughput and the share of client and server errors per route and hour."""
+    """Report throughput and the share of client and server errors per route and hour.
+
+    A row of `http_requests` counts in the hour in which it was answered, however late it was
+    shipped. Hours without requests have no row.
+    """
     status, requests = F.col("status_code"), F.count("*")
     rates = {
         "requests": requests,
@@ -67,7 +75,11 @@ def request_error_rates(spark: SparkSession, source: Source) -> DataFrame:
 def latency_histogram(
     spark: SparkSession, source: Source, *, bounds: Sequence[float] = LATENCY_BOUNDS
 ) -> DataFrame:
-    """Build each series' cumulative histogram of response times; `bounds` are in seconds."""
+    """Build each series' cumulative histogram of response times; `bounds` are in seconds.
+
+    Gives one row per method, route and status of `http_requests` and upper bound `le`, the last of
+    which is '+Inf'.
+    """
     bounds = sorted({*map(float, bounds), float("inf")})
     labels = [repr(bound).removesuffix(".0").replace("inf", "+Inf") for bound in bounds]
     timed = _responses(spark, source, *SERIES, "duration_s").dropna(subset="duration_s")
@@ -80,7 +92,11 @@ def latency_histogram(
 def request_counter_series(
     spark: SparkSession, source: Source, *, seconds: int = SCRAPE_SECONDS
 ) -> DataFrame:
-    """Rebuild the ever-growing request counters at each reading that sees them rise."""
+    """Rebuild the ever-growing request counters at each reading that sees them rise.
+
+    A monitor reads the counters at every whole multiple of `seconds`. A row of `http_requests` is
+    first seen by the next reading after it.
+    """
     reading = interval_of("ts", seconds)["end"].alias("scraped_at")
     rises = (
         _responses(spark, source, *SERIES, reading, "duration_s")
@@ -94,7 +110,11 @@ def request_counter_series(
 
 
 def approx_latency_quantiles(spark: SparkSession, source: Source) -> DataFrame:
-    """Estimate the median and tail response times of each route and day."""
+    """Estimate the median and tail response times of each route and day.
+
+    An estimate is a real duration from `http_requests` whose rank is off by less than one row in a
+    thousand.
+    """
     day = F.col("ts").cast("date").alias("request_date")
     responses = _responses(spark, source, "route", day, "duration_s")
     shares = {"p50_s": 0.5, "p95_s": 0.95, "p99_s": 0.99}
@@ -102,7 +122,10 @@ def approx_latency_quantiles(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def served_version_summary(spark: SparkSession, source: Source) -> DataFrame:
-    """Trace each model version through the prediction log: when it served, how much, how fast."""
+    """Trace each model version through the prediction log: when it served, how much, how fast.
+
+    Gives one row per operation type and version in `prediction_logs`, with exact latency quantiles.
+    """
     keys = ["operation_type", "model_version"]
     logs = read_table(spark, source, "prediction_logs")
     service = logs.groupBy(*keys).agg(

@@ -29,7 +29,11 @@ PERCENTILES = {
 
 
 def price_statistics(spark: SparkSession, source: Source) -> DataFrame:
-    """Describe prices and prices per square metre per operation type, far upper tail included."""
+    """Describe prices and prices per square metre per operation type, far upper tail included.
+
+    Gives the mean, the sample deviation, the extremes and exact percentiles of each `measure` over
+    the priced rows of `listing_features`.
+    """
     keys = ["operation_type", "measure"]
     measures = {"price_usd": F.col("price_usd"), "price_per_m2": price_per_m2()}
     values = read_priced_listings(spark, source).select(
@@ -48,7 +52,11 @@ def price_statistics(spark: SparkSession, source: Source) -> DataFrame:
 def median_price_per_m2(
     spark: SparkSession, source: Source, *, min_district_rows: int = 20
 ) -> DataFrame:
-    """Rank districts and property types by their median price per square metre."""
+    """Rank districts and property types by their median price per square metre.
+
+    A wide spread within an operation type shows that the category is worth giving to the model.
+    Districts with fewer than `min_district_rows` rows in `listing_features` are left out.
+    """
     ranking, median = ["operation_type", "dimension"], "median_price_per_m2"
     values = read_priced_listings(spark, source).select(
         "operation_type",
@@ -62,7 +70,10 @@ def median_price_per_m2(
 
 
 def monthly_listing_counts(spark: SparkSession, source: Source) -> DataFrame:
-    """Tabulate listings by month and operation type, to choose a month worth holding out."""
+    """Tabulate listings by month and operation type, to choose a month worth holding out.
+
+    Every row of `listing_features` counts; types without a model are summed up in `n_other`.
+    """
     counts = {
         f"n_{name.lower()}": F.count_if(F.col("operation_type") == name)
         for name in MODELLED_OPERATIONS
@@ -74,7 +85,11 @@ def monthly_listing_counts(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def target_bin_chi2(spark: SparkSession, source: Source, *, bins: int = 5) -> DataFrame:
-    """Test each categorical feature against equally filled price bins with chi-squared."""
+    """Test each categorical feature against equally filled price bins with chi-squared.
+
+    Gives one row per operation type of `listing_features` and feature. A `chi2` far above its
+    degrees of freedom, `dof`, means that the feature says much about the price.
+    """
     keys, columns = ["operation_type", "feature"], [f"bin_{k}" for k in range(bins)]
     listings = read_priced_listings(spark, source)
     binned = with_quantile_bin(listings, ["operation_type"], "price_usd", bins, "bin").select(
@@ -102,7 +117,11 @@ def target_bin_chi2(spark: SparkSession, source: Source, *, bins: int = 5) -> Da
 
 
 def target_leakage_audit(spark: SparkSession, source: Source) -> DataFrame:
-    """Show how much each listing's own price moves its district's plain average."""
+    """Show how much each listing's own price moves its district's plain average.
+
+    For each priced row of `listing_features`, `naive_mean` includes its own price per square metre
+    and `loo_mean` does not. A large `diff_pct` means the plain average would give the label away.
+    """
     listings = read_priced_listings(spark, source)
     total, size = F.col("district_sum"), F.col("district_rows")
     naive, without_own = total / size, F.try_divide(total - price_per_m2(), size - 1)
@@ -118,7 +137,10 @@ def target_leakage_audit(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def smallest_district_listings(spark: SparkSession, source: Source, *, limit: int = 3) -> DataFrame:
-    """List the listings of each type's smallest districts, where averages are least reliable."""
+    """List the listings of each type's smallest districts, where averages are least reliable.
+
+    Sizes count the priced rows of `listing_features`, and equal sizes are ordered by name.
+    """
     keys = ["operation_type", "district"]
     listings = read_priced_listings(spark, source)
     sizes = listings.groupBy(*keys).agg(F.count("*").alias("district_size"))

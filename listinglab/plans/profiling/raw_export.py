@@ -29,7 +29,11 @@ SKETCH_BITS = 14
 
 
 def null_report(spark: SparkSession, source: Source) -> DataFrame:
-    """Report per region how often each column that the price model needs is missing."""
+    """Report per region how often each column that the price model needs is missing.
+
+    Gives one row per region of `raw_listings` and column. A non-finite number is missing; an empty
+    text and a zero are not.
+    """
     raw = read_advertisements(spark, source)
     counts = raw.groupBy("l2").agg(
         F.count("*").alias("n_rows"), *(F.count(name).alias(name) for name in MODEL_COLUMNS)
@@ -43,7 +47,12 @@ def null_report(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def surface_coverage(spark: SparkSession, source: Source) -> DataFrame:
-    """Show per region how many rows the covered surface rescues, and how the two surfaces agree."""
+    """Show per region how many rows the covered surface rescues, and how the two surfaces agree.
+
+    This is the case for falling back on the covered surface: `n_usable_strict` rows of
+    `raw_listings` could be cleaned with the total surface alone, `n_usable_either` with the
+    fallback. The gap is the total less the covered surface.
+    """
     has_total, has_covered = map(F.isnotnull, SURFACE_COLUMNS)
     is_usable = F.isnotnull("price") & F.isnotnull("l4") & F.isnotnull("currency")
     raw = read_advertisements(spark, source)
@@ -69,7 +78,11 @@ def surface_coverage(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def surface_price_correlation(spark: SparkSession, source: Source) -> DataFrame:
-    """Correlate ln(price) with the logarithm of each surface column, per region."""
+    """Correlate ln(price) with the logarithm of each surface column, per region.
+
+    If both correlate alike, one can stand in for the other. Prices in `raw_listings` are taken as
+    they are, whatever their currency. A constant column has no correlation.
+    """
 
     def logarithms(name: str) -> dict:
         both = is_positive("price") & is_positive(name)
@@ -84,7 +97,10 @@ def surface_price_correlation(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def feature_correlation(spark: SparkSession, source: Source) -> DataFrame:
-    """Correlate every pair of numeric candidate features per operation type, to find repeats."""
+    """Correlate every pair of numeric candidate features per operation type, to find repeats.
+
+    Each pair uses the `n` rows of `raw_listings` in which both of its values are finite.
+    """
     pairs = list(combinations(NUMERIC_CANDIDATES, 2))
     raw = read_advertisements(spark, source).dropna(subset="operation_type")
     # Pairs go by number until they are aggregated, since texts are slow to group by.
@@ -101,7 +117,11 @@ def feature_correlation(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def location_cardinality(spark: SparkSession, source: Source) -> DataFrame:
-    """Count the distinct and the missing values at each level of the location hierarchy."""
+    """Count the distinct and the missing values at each level of the location hierarchy.
+
+    Gives one row for each of `l1` to `l6` in `raw_listings`, which shows the level that names
+    regions and the one that names districts.
+    """
     values = read_advertisements(spark, source).select(category_values(LOCATION_LEVELS))
     counts = values.groupBy("column_name", "value").count()
 
@@ -117,7 +137,11 @@ def location_cardinality(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def approx_column_cardinality(spark: SparkSession, source: Source) -> DataFrame:
-    """Estimate the distinct values of every text column in one pass, without shuffling a row."""
+    """Estimate the distinct values of every text column in one pass, without shuffling a row.
+
+    Meant for a `raw_listings` export whose ids and descriptions are too many to count exactly. The
+    number of nulls is exact.
+    """
 
     def figures(name: str) -> dict:
         # The sketch is fed hashes, since it would skip an empty text.
@@ -132,7 +156,11 @@ def approx_column_cardinality(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def category_value_counts(spark: SparkSession, source: Source) -> DataFrame:
-    """Count per region the values, null included, of the categories that later jobs rely on."""
+    """Count per region the values, null included, of the categories that later jobs rely on.
+
+    Gives one row per region of `raw_listings`, column and value, with the value's `share` of the
+    region. Stray currencies and misspelt types show up here.
+    """
     raw = read_advertisements(spark, source)
     values = raw.select("l2", category_values(CATEGORY_COLUMNS))
     counts = values.groupBy("l2", "column_name", "value").agg(F.count("*").alias("n"))
@@ -141,7 +169,11 @@ def category_value_counts(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def top_districts(spark: SparkSession, source: Source, *, limit: int = 20) -> DataFrame:
-    """List each region's districts with the most advertisements."""
+    """List each region's districts with the most advertisements.
+
+    Reposts in `raw_listings` count, and the advertisements without a district compete as one entry.
+    Equal counts are ordered by name.
+    """
     counts = read_advertisements(spark, source).groupBy("l2", "l4").agg(F.count("*").alias("n"))
     top = top_rows(counts, ["l2"], [F.desc("n"), F.asc_nulls_last("l4")], limit)
     return top.select("l2", "position", "l4", "n")

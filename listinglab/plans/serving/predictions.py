@@ -73,7 +73,10 @@ def serve_predictions(
 
 
 def recent_predictions(spark: SparkSession, source: Source, *, limit: int = 20) -> DataFrame:
-    """Show the most recent rows of the prediction log, newest first."""
+    """Show the most recent rows of the prediction log, newest first.
+
+    Rows of `prediction_logs` with the same time are ordered by descending id.
+    """
     logs = read_table(spark, source, "prediction_logs")
     newest = logs.orderBy(F.desc("requested_at"), F.desc("id")).limit(limit)
     entry = F.struct("requested_at", "id", F.struct("*").alias("row"))
@@ -83,7 +86,11 @@ def recent_predictions(spark: SparkSession, source: Source, *, limit: int = 20)
 
 
 def encode_model_inputs(spark: SparkSession, source: Source) -> DataFrame:
-    """Rebuild each logged prediction's 32-bit model input with the lists of its model version."""
+    """Rebuild each logged prediction's 32-bit model input with the lists of its model version.
+
+    This shows what the model really saw for a row of `prediction_logs`. A code is null if the value
+    is unlisted or `served_models` lacks that version.
+    """
     keys = ["operation_type", "model_version"]
     served = read_table(spark, source, "served_models")
     served = served.withColumn("model_version", F.col("version").cast("string"))
@@ -100,7 +107,11 @@ def encode_model_inputs(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def compare_model_versions(spark: SparkSession, source: Source) -> DataFrame:
-    """Score the stored listings with every served version and compare the errors."""
+    """Score the stored listings with every served version and compare the errors.
+
+    Gives one row per model of `served_models`. `n_unseen` counts the rows of `listing_features`
+    with a district or property type that the version does not know.
+    """
     served = read_table(spark, source, "served_models")
     scored = served_versions(served).predict(read_priced_listings(spark, source))
     coded = with_codes(scored, served_dictionary(served), CATEGORICAL_FEATURES)

@@ -45,7 +45,11 @@ def historical_features(entities: DataFrame, history: DataFrame, ttl_days: float
 def point_in_time_join(
     spark: SparkSession, source: Source, output_dir: str | None = None
 ) -> DataFrame:
-    """Write the table `training_frame`: every labelled row with the features of its event time."""
+    """Write the table `training_frame`: every labelled row with the features of its event time.
+
+    Each row of `entity_rows` stays, and gets the latest row of `feature_updates` for its id that is
+    not later than the event, or nulls. The job fails if rows were lost or multiplied.
+    """
     entities = null_nans(read_table(spark, source, "entity_rows"))
     joined = historical_features(entities, read_table(spark, source, "feature_updates"))
     frame = output_table(spark, output_dir, "training_frame")
@@ -57,7 +61,11 @@ def point_in_time_join(
 def point_in_time_join_ttl(
     spark: SparkSession, source: Source, *, ttl_days: float = 30.0
 ) -> DataFrame:
-    """Fetch historical features under a time to live, as 'fresh', 'expired' or 'missing'."""
+    """Fetch historical features under a time to live, as 'fresh', 'expired' or 'missing'.
+
+    Like `point_in_time_join`, but features older than `ttl_days` are withheld; their `feature_time`
+    still tells how old they are.
+    """
     entities = read_table(spark, source, "entity_rows").select("id", "event_timestamp")
     return historical_features(entities, read_table(spark, source, "feature_updates"), ttl_days)
 

@@ -75,7 +75,12 @@ def materialize_online_store(
     start: str = ONLINE_START,
     end: str = ONLINE_END,
 ) -> DataFrame:
-    """Push each listing's latest features from `start` to `end`, inclusive, to the online table."""
+    """Push each listing's latest features from `start` to `end`, inclusive, to the online table.
+
+    Rows come from `feature_updates`; of two with the same time the higher `update_id` wins.
+    Listings that the range does not touch stay as they are, and the label is never served. Returns
+    the table `online_features`.
+    """
     online = OnlineTable(spark, output_folder(spark, output_dir))
     was_empty = not online.exists()
     pushed = online.push(created_between(read_table(spark, source, "feature_updates"), start, end))

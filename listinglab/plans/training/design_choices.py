@@ -72,7 +72,11 @@ def _with_district_prices(*names: str) -> Inputs:
 def unified_vs_segmented(
     spark: SparkSession, source: Source, *, settings: Settings = DEEP_TREES
 ) -> DataFrame:
-    """Compare one model for sales and rents with one for each, on raw and on logarithmic prices."""
+    """Compare one model for sales and rents with one for each, on raw and on logarithmic prices.
+
+    All four setups are scored in dollars on each type's own test rows, since a score over both
+    types would hide how badly one model of raw prices treats the rents.
+    """
     segments = {"unified": F.lit("all"), "segmented": F.col("operation_type")}
     is_log = F.col("target") == "log"
 

@@ -33,7 +33,11 @@ def register_model_runs(
 
 
 def latest_model_metrics(spark: SparkSession, source: Source) -> DataFrame:
-    """List the metrics of every model's highest registered version, one per row."""
+    """List the metrics of every model's highest registered version, one per row.
+
+    Runs in `model_runs` that still wait for a version do not count. Of a metric logged twice the
+    last value holds, and a run without metrics gives one row of nulls.
+    """
     run = ["model_name", "version", "run_id"]
     latest = latest_runs(read_table(spark, source, "model_runs").select(*run, "metrics"))
     metrics = F.explode_outer(pairs_to_map("metrics")).alias("metric", "value")

@@ -29,7 +29,11 @@ def _predictions(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def regression_metrics(spark: SparkSession, source: Source) -> DataFrame:
-    """Compute R², RMSE, MAE and MAPE in dollars for every trial, fold and split."""
+    """Compute R², RMSE, MAE and MAPE in dollars for every trial, fold and split.
+
+    Reads the logarithmic predictions in `trial_predictions`. R² is taken around the same rows'
+    mean, and is null if their prices are all equal.
+    """
     errors = Errors.of(PREDICTED)
     metrics = {"r2": errors.r2, "rmse": errors.rmse, "mae": errors.mae, "mape_pct": errors.mape_pct}
     groups = _predictions(spark, source).groupBy(*FOLD, "split")
@@ -37,7 +41,10 @@ def regression_metrics(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def overfit_gap(spark: SparkSession, source: Source) -> DataFrame:
-    """Set train and test quality side by side; positive gaps mean overfitting."""
+    """Set train and test quality side by side; positive gaps mean overfitting.
+
+    Gives one row per operation type, configuration and fold of `trial_predictions`.
+    """
     train, test = (Errors.of(PREDICTED).where(split) for split in (is_train(), is_test()))
     gaps = {
         "train_r2": train.r2,
@@ -52,7 +59,11 @@ def overfit_gap(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def cv_summary(spark: SparkSession, source: Source) -> DataFrame:
-    """Summarize each configuration by the mean and spread of its folds, weighted equally."""
+    """Summarize each configuration by the mean and spread of its folds, weighted equally.
+
+    Only the held-out rows of `trial_predictions` count. A large `std_r2` warns that a good score on
+    one split may be luck.
+    """
     summary = {
         "n_folds": F.count("*"),
         "mean_r2": F.avg("r2"),
@@ -63,7 +74,10 @@ def cv_summary(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def best_config(spark: SparkSession, source: Source, *, limit: int = 3) -> DataFrame:
-    """Rank each operation type's configurations by their held-out MAPE over all folds."""
+    """Rank each operation type's configurations by their held-out MAPE over all folds.
+
+    The rows of all folds in `trial_predictions` are pooled. `position` 1 is the choice.
+    """
     held_out = _predictions(spark, source).where(is_test())
     scores = held_out.groupBy(*CONFIG).agg(
         F.count("*").alias("n"), Errors.of(PREDICTED).mape_pct.alias("val_mape_pct")
@@ -73,7 +87,11 @@ def best_config(spark: SparkSession, source: Source, *, limit: int = 3) -> DataF
 
 
 def baseline_verdict(spark: SparkSession, source: Source) -> DataFrame:
-    """Decide for every trial and fold whether it beats answering the mean, and by what factor."""
+    """Decide for every trial and fold whether it beats answering the mean, and by what factor.
+
+    A fold of `trial_predictions` beats the baseline if its held-out R² is above 0.
+    `mape_improvement` is the MAPE of the fold's mean train price divided by the model's.
+    """
     model, naive = Errors.of(PREDICTED), Errors.of(NAIVE)
     verdict = {
         "r2": model.r2,

@@ -40,7 +40,11 @@ def grid_search_cv(
     candidates: Sequence[Settings] = CV_GRID,
     folds: int = FOLDS,
 ) -> DataFrame:
-    """Cross-validate tree depth and leaf size; the best mean R² of each type is `chosen`."""
+    """Cross-validate tree depth and leaf size; the best mean R² of each type is `chosen`.
+
+    Gives one row per operation type, candidate and fold, since the spread over the folds matters as
+    much as their mean. `listing_features` is read once for all of them.
+    """
     listings = with_own_fold(read_modelled_listings(spark, source), folds)
     cells = Cells.of(listings, [*KEYS, "own_fold"], candidates)
     scores = cross_validate(cells.regrouped(in_every_fold(cells.table, folds)), KEYS, candidates)
@@ -55,7 +59,11 @@ def grid_search_cv(
 def grid_search_validation(
     spark: SparkSession, source: Source, *, candidates: Sequence[Settings] = VALIDATION_GRID
 ) -> DataFrame:
-    """Pick each type's setting by validation MAPE, then check only that one on the test rows."""
+    """Pick each type's setting by validation MAPE, then check only that one on the test rows.
+
+    This is cheaper than cross-validation but trusts a single split of `listing_features`. Only the
+    `chosen` row has a test score, so that the test rows cannot steer the choice.
+    """
     listings = with_three_way_split(read_modelled_listings(spark, source))
     cells = Cells.of(listings, [*KEYS, "split"], candidates)
     models = fit_cells(cells.where(is_train()), KEYS, candidates)

@@ -24,7 +24,10 @@ KEYS = ["operation_type"]
 
 
 def naive_baseline(spark: SparkSession, source: Source, *, seed: int = SEED) -> DataFrame:
-    """Score always answering the mean train price: the bar that every model has to clear."""
+    """Score always answering the mean train price: the bar that every model has to clear.
+
+    Gives one row per operation type of `listing_features` that has both train and test rows.
+    """
     held_out = with_naive_price(with_hash_split(read_priced_listings(spark, source), seed), KEYS)
     errors = Errors.of(NAIVE)
     scores = {
@@ -46,7 +49,11 @@ def out_of_time_validation(
     month: str = HELD_OUT_MONTH,
     settings: Settings = Settings(),
 ) -> DataFrame:
-    """Train on the months before `month` (yyyy-MM) and price each of that month's listings."""
+    """Train on the months before `month` (yyyy-MM) and price each of that month's listings.
+
+    Unlike a random split, this shows how the model fares on a market it has not seen. Later rows of
+    `listing_features` are ignored. R² and MAPE of both periods go to the run report.
+    """
     rows = with_month_split(read_modelled_listings(spark, source), month)
     models = fit(rows.where(is_train()), KEYS, [settings])
     errors = Errors.of(PREDICTED)
@@ -86,7 +93,10 @@ def seed_stability(
     seeds: Sequence[int] = (SEED, 1, 2, 3, 4),
     settings: Settings = Settings(),
 ) -> DataFrame:
-    """Repeat the train and test split under several seeds, to see how much of a score is luck."""
+    """Repeat the train and test split under several seeds, to see how much of a score is luck.
+
+    Gives one row per operation type and seed, with the mean and the spread of the type's R².
+    """
     keys = [*KEYS, "seed"]
     repeated = read_modelled_listings(spark, source).withColumn("seed", each_of(seeds))
     rows = with_hash_split(repeated, F.col("seed"))

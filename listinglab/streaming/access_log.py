@@ -34,7 +34,11 @@ def request_metrics(spark: SparkSession, folder: str) -> KeyedTable:
 def stream_dedup_requests(
     spark: SparkSession, source: Source, output_dir: str | None = None, *, pacing: Pacing = Pacing()
 ) -> DataFrame:
-    """Append each response in the arriving `http_requests` to the table `responses`, once."""
+    """Append each response in the arriving `http_requests` to the table `responses`, once.
+
+    A response is known by its `log_id`. A copy is dropped however long after the original it comes,
+    and a first arrival is kept however old it is.
+    """
     folder = output_folder(spark, output_dir)
     responses = Table(spark, f"{folder}/responses", ddl(HTTP_REQUESTS))
     pacing.run(_new_responses(spark, source, pacing), responses.append, responses)

@@ -22,7 +22,11 @@ JUDGED_LISTINGS = {**NEW_LISTINGS, "surface": "double", "price_usd": "double", "
 def stream_materialize_incremental(
     spark: SparkSession, source: Source, output_dir: str | None = None, *, pacing: Pacing = Pacing()
 ) -> DataFrame:
-    """Push arriving `feature_updates` to the online table, where late rows lose to newer ones."""
+    """Push arriving `feature_updates` to the online table, where late rows lose to newer ones.
+
+    Each batch writes only its own listings. No row is dropped for being late: it still fills an
+    unknown id or replaces an older row.
+    """
     folder = output_folder(spark, output_dir)
     online = OnlineTable(spark, folder)
     pacing.run(pacing.arrivals(spark, source, "feature_updates"), online.push, online)

@@ -10,6 +10,8 @@ from listinglab.models.spec import Settings
 from listinglab.operators.cleaning import CleaningRules
 from tests.support import keyed
 
+ROOT = Path(__file__).parents[1]
+
 
 def call_of(command: str):
     """The source and the options that a command line passes to its job."""
@@ -50,9 +52,9 @@ def test_mistakes_end_with_a_usage_message(command, capsys):
     assert "usage:" in capsys.readouterr().err
 
 
-def test_the_help_explains_every_job():
-    text = cli.build_parser().format_help()
-    assert all(inspect.getdoc(job).splitlines()[0] in text for job in JOBS.values())
+def test_the_help_and_the_job_list_explain_every_job():
+    for text in (cli.build_parser().format_help(), (ROOT / "JOBS.md").read_text("utf-8")):
+        assert all(inspect.getdoc(job).splitlines()[0] in text for job in JOBS.values())
 
 
 def test_every_option_is_explained():
@@ -72,7 +74,7 @@ def test_a_result_is_printed_or_saved(spark, small, out, capsys, monkeypatch):
 
 def test_the_stages_in_the_readme_feed_each_other(spark, small, out, monkeypatch, reported):
     monkeypatch.setattr(cli, "build_session", lambda master, conf: spark)
-    readme = (Path(__file__).parents[1] / "README.md").read_text()
+    readme = (ROOT / "README.md").read_text("utf-8")
     stages = readme.split("one at a time")[1].split("```")[1]
     for command in re.findall(r"python -m listinglab (.*)", stages):
         located = re.sub(r"(?<=[ =])store\b", out, command).replace(" data", f" {small}")
