@@ -20,11 +20,12 @@ def with_json_object(rows: DataFrame, text: str, into: str) -> DataFrame:
     The parser takes no options, so this turns on `LAST_FIELD_COUNTS` for the session.
     """
     rows.sparkSession.conf.set(LAST_FIELD_COUNTS, "true")
-    seal = F.xxhash64(text).cast("string")
-    parsed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]")))
-    is_whole = F.try_variant_get(into, "$[1]", "string") == seal
+    seal = F.xxhash64(text)
+    sealed = F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]"))
+    is_whole = F.try_variant_get(into, "$[1]", "bigint") == seal
     is_object = F.col(text).rlike(STARTS_AN_OBJECT)
-    return rows.withColumn(into, parsed).withColumn(into, F.when(is_whole & is_object, F.col(into)))
+    parsed = rows.withColumn(into, F.try_parse_json(sealed))
+    return parsed.withColumn(into, F.when(is_whole & is_object, F.col(into)))
 
 
 def json_string(parsed: str, field: str) -> Column:
@@ -35,6 +36,7 @@ def json_string(parsed: str, field: str) -> Column:
 
 def json_number(parsed: str, field: str) -> Column:
     """A top-level field of a parsed object if it is a JSON number, else null."""
-    is_boolean = F.try_variant_get(parsed, f"$[0].{field}", "string").isin("true", "false")
-    is_number = json_string(parsed, field).isNull() & ~is_boolean
-    return F.when(is_number, F.try_variant_get(parsed, f"$[0].{field}", "double"))
+    number, text = (F.try_variant_get(parsed, f"$[0].{field}", k) for k in ("double", "string"))
+    # Booleans and numeric strings can be read as numbers too.
+    is_number = json_string(parsed, field).isNull() & ~text.isin("true", "false")
+    return F.when(is_number, number)

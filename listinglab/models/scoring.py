@@ -25,8 +25,9 @@ from listinglab.sources.workspace import measured_checkpoint
 cloudpickle.register_pickle_by_value(forest)
 cloudpickle.register_pickle_by_value(shapley)
 
-# About 300 MB. The production model has 700 nodes, however many rows it was trained on.
-MAX_BROADCAST_NODES = 5_000_000
+# A model's size follows from its settings, not from its data: the production one takes 50 kB.
+MAX_BROADCAST_BYTES = 512 * 2**20
+MODEL_BYTES = "64L * size(nodes) + 4L * size(flatten(array_compact(nodes.codes)))"
 
 
 class ModelSet:
@@ -44,10 +45,12 @@ class ModelSet:
         inputs: Inputs = PRICE_INPUTS,
         dictionary: Lookup | None = None,
     ):
-        self.trees, size = measured_checkpoint(trees, nodes=F.zeroifnull(F.sum(F.size("nodes"))))
         self.keys, self.inputs, self.dictionary = keys, inputs, dictionary
-        if size["nodes"] > MAX_BROADCAST_NODES:
-            raise ValueError(f"{size['nodes']} tree nodes are too many; use fewer models at once")
+        lists = F.lit(0) if dictionary else F.octet_length(F.col("categories").cast("string"))
+        total = F.zeroifnull(F.sum(F.expr(MODEL_BYTES) + lists))
+        self.trees, size = measured_checkpoint(trees, bytes=total)
+        if size["bytes"] > MAX_BROADCAST_BYTES:
+            raise ValueError(f"{size['bytes']} bytes are too many; use fewer models at once")
 
     def predict(self, rows: DataFrame, labels: Sequence[str] = ()) -> DataFrame:
         """Add the `prediction`, its exponential as the predicted price, and `latency_ms`.

@@ -78,7 +78,10 @@ def raw_to_features(
     rules: CleaningRules = CleaningRules(),
     k: int = SMOOTHING_ROWS,
 ) -> DataFrame:
-    """Clean a region's raw advertisements into `listings`, then derive `features` from them."""
+    """Clean a region's raw advertisements into `listings`, then derive `features` from them.
+
+    This is `clean_listings` and `build_features` in one run. A rerun replaces both tables.
+    """
     folder = output_folder(spark, output_dir)
     listings = clean_listings(spark, source, folder, region=region, rules=rules)
     features = output_table(spark, folder, "features")

@@ -15,6 +15,7 @@ from listinglab.operators.lookup import attach, join_on
 from listinglab.operators.ordering import top_rows
 from listinglab.operators.quantiles import exact_quantiles
 from listinglab.sources.readers import Source, read_advertisements
+from listinglab.sources.workspace import checkpoint
 
 LOCATION_LEVELS = ("l1", "l2", "l3", "l4", "l5", "l6")
 SURFACE_COLUMNS = ("surface_total", "surface_covered")
@@ -163,9 +164,10 @@ def category_value_counts(spark: SparkSession, source: Source) -> DataFrame:
     """
     raw = read_advertisements(spark, source)
     values = raw.select("l2", category_values(CATEGORY_COLUMNS))
-    counts = values.groupBy("l2", "column_name", "value").agg(F.count("*").alias("n"))
-    with_totals = attach(counts, raw.groupBy("l2").count(), ["l2"])
-    return with_totals.withColumn("share", F.col("n") / F.col("count")).drop("count")
+    keys = ["l2", "column_name"]
+    counts = checkpoint(values.groupBy(*keys, "value").agg(F.count("*").alias("n")))
+    with_totals = attach(counts, counts.groupBy(*keys).agg(F.sum("n").alias("total")), keys)
+    return with_totals.withColumn("share", F.col("n") / F.col("total")).drop("total")
 
 
 def top_districts(spark: SparkSession, source: Source, *, limit: int = 20) -> DataFrame:

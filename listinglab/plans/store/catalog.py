@@ -19,6 +19,8 @@ from listinglab.sources.schemas import CATALOG_FILE
 from listinglab.sources.tables import Table, output_table
 from listinglab.sources.workspace import output_folder
 
+REFUSALS = ("null_value", "bad_date", "repeated_name")
+
 
 def catalog_table(spark: SparkSession, folder: str) -> Table:
     return output_table(spark, folder, "feature_catalog")
@@ -33,7 +35,7 @@ def refusals(loads: DataFrame) -> DataFrame:
         F.bool_or(has_bad_date).alias("bad_date"),
         (F.count("name") > 1).alias("repeated_name"),
     )
-    flaws = (F.when(F.bool_or(flaw), flaw) for flaw in ("null_value", "bad_date", "repeated_name"))
+    flaws = (F.when(F.bool_or(flaw), flaw) for flaw in REFUSALS)
     per_load = per_name.groupBy("load_id").agg(F.array_compact(F.array(*flaws)).alias("reasons"))
     return per_load.where(F.size("reasons") > 0)
 
@@ -46,13 +48,15 @@ def apply_loads(loads: DataFrame, folder: str, tag: str | None = None) -> Table:
     """
     spark = loads.sparkSession
     refused = Lookup.of(refusals(loads), ["load_id"])
-    n_refused = output_table(spark, folder, "refused_loads").replace(refused.entries)["rows"]
+    reasons = {flaw: F.count_if(F.array_contains("reasons", flaw)) for flaw in REFUSALS}
+    listed = output_table(spark, folder, "refused_loads").replace(refused.entries, **reasons)
+    report("refused_loads", **listed)
     rows = refused.join(loads, "left_anti").withColumn("created_at", iso_date("created_at"))
     catalog = catalog_table(spark, folder)
     if catalog.exists():
         rows = rows.unionByName(catalog.read(), allowMissingColumns=True)
     written = catalog.replace(latest_per_key(rows, ["name"], ["load_id"]).drop("load_id"), tag)
-    report("upsert_feature_catalog", features=written["rows"], refused_loads=n_refused)
+    report("upsert_feature_catalog", features=written["rows"])
     return catalog
 
 

@@ -98,6 +98,6 @@ def test_rows_without_a_model_are_told_apart(listings):
 
 
 def test_models_too_large_to_broadcast_are_refused(listings, monkeypatch):
-    monkeypatch.setattr(scoring, "MAX_BROADCAST_NODES", 10)
+    monkeypatch.setattr(scoring, "MAX_BROADCAST_BYTES", 1000)
     with pytest.raises(ValueError, match="too many"):
         fit(listings, candidates=[FEW_TREES])

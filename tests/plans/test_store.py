@@ -153,7 +153,7 @@ def test_the_same_batch_again_as_csv_changes_nothing(spark, small, tmp_path, out
     assert second["pushed"] == 0
 
 
-def test_catalogue_files_take_effect_whole_or_not_at_all(spark, tmp_path, out):
+def test_catalogue_files_take_effect_whole_or_not_at_all(spark, tmp_path, out, reported):
     def applied(*lines):
         file = tmp_path / "catalog.csv"
         file.write_text("\n".join([",".join(CATALOG_FILE), *lines]))
@@ -166,6 +166,7 @@ def test_catalogue_files_take_effect_whole_or_not_at_all(spark, tmp_path, out):
     assert first["surface"]["created_at"] == date(2026, 7, 27)
     assert applied(f"{surface},9", f"{district},1", f"{district},1") == first
     assert records(stored(spark, out, "refused_loads"))[0]["reasons"] == ["repeated_name"]
+    assert [run["repeated_name"] for run in reported("refused_loads")] == [0, 1]
     downgraded = applied(f"{surface},1")
     assert downgraded == {**first, "surface": {**first["surface"], "version": 1}}
     assert applied(f"{surface},1") == downgraded
