@@ -44,6 +44,7 @@ def start_session(folder: Path) -> SparkSession:
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.ui.retainedExecutions": "10",
         "spark.driver.memory": "4g",
+        "spark.buffer.pageSize": "2m",
     }
     spark = build_session("local[*]", conf)
     spark.sparkContext.setLogLevel("ERROR")
