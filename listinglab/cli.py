@@ -33,6 +33,7 @@ OPTION_HELP = {
     "files_per_batch": "the most files that one batch takes",
     "folds": "the number of folds",
     "k": "the rows' worth of the type's mean that every district gets",
+    "leaf_penalty": "rows added to each leaf's count, to shrink small leaves",
     "learning_rate": "the share of each tree's correction that is applied",
     "limit": "how many to list",
     "listings_table": "a table written by clean_listings, to use instead of listing_features",
@@ -42,7 +43,7 @@ OPTION_HELP = {
     "min_leaf_rows": "the train rows that each leaf needs",
     "min_surface": "the smallest plausible surface, in square metres",
     "min_train_rows": "the earlier listings that a month needs to be scored",
-    "model_dir": "an output folder whose exports to use instead of served_models",
+    "model_dir": "an output folder whose models to use instead of served_models",
     "month": "the month to hold out, as yyyy-MM",
     "n_trees": "the number of trees",
     "one_hot": "split on single categories instead of sets of them",

@@ -95,6 +95,7 @@ STAGES: dict[str, tuple[Job, ...]] = {
         validation.boosting_loss_curve,
         tuning.grid_search_cv,
         tuning.grid_search_validation,
+        tuning.regularization_comparison,
         design_choices.feature_ablation,
         design_choices.unified_vs_segmented,
         design_choices.encoding_comparison,

@@ -12,8 +12,6 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-# Added to a leaf's row count, which shrinks the values of small leaves.
-LEAF_PENALTY = 1.0
 MIN_GAIN = 1e-9
 
 NODE = pa.struct(
@@ -65,9 +63,9 @@ def _grow(features: list, rows: np.ndarray, residuals: np.ndarray, settings) ->
     for depth in range(settings.max_depth + 1):
         slots = 2**depth
         count, total = (np.bincount(slot, weights, slots) for weights in (rows, residuals))
-        leaf = settings.learning_rate * total / (count + LEAF_PENALTY)
+        leaf = settings.learning_rate * total / (count + settings.leaf_penalty)
         tried = features if depth < settings.max_depth else []
-        splits = [f.split(slot, slots, rows, residuals, settings.min_leaf_rows) for f in tried]
+        splits = [f.split(slot, slots, rows, residuals, settings) for f in tried]
         best = np.argmax([np.full(slots, MIN_GAIN), *(gain for gain, _ in splits)], axis=0) - 1
 
         for place in growing:
@@ -100,20 +98,32 @@ class _Feature:
         """Where each cell lies in an array with one row per node and one column per bin."""
         return slot * self.width + self.bins
 
-    def split(self, slot, slots: int, rows, residuals, min_rows: int) -> tuple:
+    def split(self, slot, slots: int, rows, residuals, settings) -> tuple:
         """Per node, the gain of its best split on this feature and which bins then say yes."""
         places, size = self.places(slot), slots * self.width
         counts, sums = (np.bincount(places, w, size).reshape(slots, -1) for w in (rows, residuals))
         count, total = counts.sum(axis=1, keepdims=True), sums.sum(axis=1, keepdims=True)
 
+        def worth(leaf_rows: np.ndarray, leaf_sum: np.ndarray) -> np.ndarray:
+            """By how much a leaf lowers the squared error."""
+            return leaf_sum**2 / (leaf_rows + settings.leaf_penalty)
+
         def best_of(yes_count: np.ndarray, yes_sum: np.ndarray) -> tuple:
-            gain = _fit_of(yes_count, yes_sum) + _fit_of(count - yes_count, total - yes_sum)
-            is_allowed = np.minimum(yes_count, count - yes_count) >= min_rows
-            gain = _coarse((gain - _fit_of(count, total)) * is_allowed)
+            gain = worth(yes_count, yes_sum) + worth(count - yes_count, total - yes_sum)
+            is_allowed = np.minimum(yes_count, count - yes_count) >= settings.min_leaf_rows
+            gain = _coarse((gain - worth(count, total)) * is_allowed)
             return gain.max(axis=1), gain.argmax(axis=1, keepdims=True)
 
         return self._choose(counts, sums, best_of)
 
+    def _choose(self, counts, sums, best_of) -> tuple:
+        """Offer this kind of feature's possible yes sides to `best_of`, and mark the one taken."""
+        raise NotImplementedError
+
+    def node(self, yes_bins: np.ndarray, yes: int) -> dict:
+        """The fields of a node that sends `yes_bins` to the child `yes` and others to the next."""
+        raise NotImplementedError
+
 
 class _Number(_Feature):
     """Values below a threshold say yes, and so do missing ones."""
@@ -158,11 +168,6 @@ class _Indicators(_Category):
         return gain, np.arange(self.width) == chosen
 
 
-def _fit_of(count: np.ndarray, total: np.ndarray) -> np.ndarray:
-    """By how much a leaf with these rows lowers the squared error."""
-    return total**2 / (count + LEAF_PENALTY)
-
-
 def _coarse(values: np.ndarray) -> np.ndarray:
     """Drop the last 24 bits, so that the order in which Spark added up a cell decides no tie."""
     return (values.view(np.int64) >> 24 << 24).view(float)

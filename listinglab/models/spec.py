@@ -76,13 +76,19 @@ PRICE_INPUTS = Inputs((Numeric("surface"),), CATEGORICAL_FEATURES)
 
 @dataclass(frozen=True)
 class Settings:
-    """Least-squares boosting. With `one_hot`, a split tests one category's indicator."""
+    """Least-squares boosting.
+
+    `leaf_penalty` is added to a leaf's row count, which shrinks the values of small leaves; MLlib,
+    which fits only very large models, has no such term. With `one_hot`, a split tests one
+    category's indicator instead of a set of categories.
+    """
 
     max_depth: int = 2
     min_leaf_rows: int = 20
     subsample_pct: int = 100
     n_trees: int = 100
     learning_rate: float = 0.3
+    leaf_penalty: float = 1.0
     one_hot: bool = False
     seed: int = SEED
 
@@ -91,3 +97,5 @@ class Settings:
             raise ValueError("a model needs trees of depth 1 to 10 with at least one row per leaf")
         if not (0 < self.subsample_pct <= 100 and 0 < self.learning_rate <= 1):
             raise ValueError("subsample_pct must lie in (0, 100] and learning_rate in (0, 1]")
+        if self.leaf_penalty <= 0:
+            raise ValueError("leaf_penalty must be above 0")

@@ -10,8 +10,9 @@ from listinglab.functions.reshape import named
 from listinglab.functions.statistics import Errors
 from listinglab.market import CATEGORICAL_FEATURES
 from listinglab.models.exports import Exports
+from listinglab.models.registry import Registry
 from listinglab.models.scoring import ModelSet
-from listinglab.models.served import latest_served, served_dictionary, served_versions
+from listinglab.models.served import as_served, latest_served, served_dictionary, served_versions
 from listinglab.models.spec import PREDICTED
 from listinglab.operators.dictionary import with_codes
 from listinglab.operators.lookup import attach
@@ -106,13 +107,18 @@ def encode_model_inputs(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def compare_model_versions(spark: SparkSession, source: Source) -> DataFrame:
+def compare_model_versions(
+    spark: SparkSession, source: Source, *, model_dir: str | None = None
+) -> DataFrame:
     """Score the stored listings with every served version and compare the errors.
 
-    Gives one row per model of `served_models`. `n_unseen` counts the rows of `listing_features`
-    with a district or property type that the version does not know.
+    Gives one row per model of `served_models`, or of the registry in `model_dir`. `n_unseen`
+    counts the rows of `listing_features` with a category that the version does not know.
     """
-    served = read_table(spark, source, "served_models")
+    if model_dir:
+        served = as_served(Registry(spark, model_dir).table.read())
+    else:
+        served = read_table(spark, source, "served_models")
     scored = served_versions(served).predict(read_priced_listings(spark, source))
     coded = with_codes(scored, served_dictionary(served), CATEGORICAL_FEATURES)
     highest = F.max("version").over(Window.partitionBy("operation_type"))

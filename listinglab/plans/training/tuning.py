@@ -19,6 +19,7 @@ from listinglab.operators.splits import (
     in_every_fold,
     is_test,
     is_train,
+    with_hash_split,
     with_own_fold,
     with_three_way_split,
 )
@@ -32,6 +33,14 @@ CV_GRID = tuple(Settings(*pair) for pair in [(5, 3), (6, 1), (3, 10), (2, 10), (
 # The candidates for one validation set: each max_depth, min_leaf_rows and subsample_pct.
 VALIDATION_GRID = tuple(Settings(*mix) for mix in product((2, 3, 4, 6), (1, 3, 5, 10), (70, 100)))
 
+# Unrestrained trees, and three hand-picked ways of holding them back.
+RESTRAINTS = (
+    Settings(6, 1, 100, n_trees=200),
+    Settings(3, 5, 80, n_trees=200),
+    Settings(3, 10, 70, n_trees=200, leaf_penalty=5.0),
+    Settings(4, 10, 80, n_trees=200, leaf_penalty=5.0),
+)
+
 
 def grid_search_cv(
     spark: SparkSession,
@@ -85,6 +94,31 @@ def grid_search_validation(
     )
 
 
+def regularization_comparison(
+    spark: SparkSession, source: Source, *, candidates: Sequence[Settings] = RESTRAINTS
+) -> DataFrame:
+    """Set train and test scores side by side for settings that restrain the trees more or less.
+
+    Any restraint narrows `r2_gap`; a useful one also improves the test scores. Gives one row per
+    operation type of `listing_features` and candidate.
+    """
+    listings = with_hash_split(read_modelled_listings(spark, source))
+    cells = Cells.of(listings, [*KEYS, "split"], candidates)
+    models = fit_cells(cells.where(is_train()), KEYS, candidates)
+    train, test = (Errors.of(PREDICTED).where(split) for split in (is_train(), is_test()))
+    figures = {
+        "n_test": F.count_if(is_test()),
+        "train_r2": train.r2,
+        "test_r2": test.r2,
+        "r2_gap": train.r2 - test.r2,
+        "test_mape_pct": test.mape_pct,
+    }
+    priced = with_candidate_prices(listings, cells, models)
+    scores = priced.groupBy(*KEYS, "candidate", "n_train").agg(*named(figures))
+    settings = _described(candidates, "max_depth", "min_leaf_rows", "subsample_pct", "leaf_penalty")
+    return scores.select(*KEYS, *settings, "n_train", *figures)
+
+
 def _is_best(order: Column) -> Column:
     """Whether the row's candidate comes first in its type; a tie goes to the one listed first."""
     best_first = Window.partitionBy(*KEYS).orderBy(order, "candidate")

@@ -74,7 +74,7 @@ def boosted(tests: list[np.ndarray], labels: np.ndarray, settings) -> np.ndarray
     """The fitted values of trees that try every one of the `tests`, row masks, at every node."""
 
     def worth(residuals: np.ndarray) -> float:
-        return residuals.sum() ** 2 / (len(residuals) + 1)
+        return residuals.sum() ** 2 / (len(residuals) + settings.leaf_penalty)
 
     def tree(here: np.ndarray, residuals: np.ndarray, depth: int) -> np.ndarray:
         def gain(sides: tuple) -> float:
@@ -84,7 +84,8 @@ def boosted(tests: list[np.ndarray], labels: np.ndarray, settings) -> np.ndarray
         allowed = [s for s in splits if min(side.sum() for side in s) >= settings.min_leaf_rows]
         best = max(allowed, key=gain, default=None)
         if best is None or gain(best) <= 1e-9:
-            return here * settings.learning_rate * residuals[here].sum() / (here.sum() + 1)
+            leaf = residuals[here].sum() / (here.sum() + settings.leaf_penalty)
+            return here * settings.learning_rate * leaf
         return sum(tree(side, residuals, depth + 1) for side in best)
 
     fitted = np.full(len(labels), labels.mean())

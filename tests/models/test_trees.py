@@ -64,6 +64,7 @@ def every_test(rows, one_hot):
     [
         Settings(1, 1, n_trees=8),
         Settings(3, 1, n_trees=8),
+        Settings(2, 1, n_trees=8, leaf_penalty=30, learning_rate=0.5),
         Settings(3, 25, n_trees=8, one_hot=True),
     ],
 )

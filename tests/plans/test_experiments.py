@@ -13,7 +13,12 @@ from listinglab.plans.training.design_choices import (
     feature_ablation,
     unified_vs_segmented,
 )
-from listinglab.plans.training.tuning import grid_search_cv, grid_search_validation
+from listinglab.plans.training.tuning import (
+    RESTRAINTS,
+    grid_search_cv,
+    grid_search_validation,
+    regularization_comparison,
+)
 from listinglab.plans.training.validation import (
     boosting_loss_curve,
     monthly_backtest,
@@ -137,6 +142,15 @@ def test_grid_search_validation(spark, medium, sales, prices_from):
     assert winner.test_mape_pct == pytest.approx(errors[is_test].mean())
 
 
+def test_regularization_comparison(spark, medium, sales, prices_from):
+    scores = regularization_comparison(spark, medium).where("operation_type = 'Venta'")
+    found = keyed(scores, "max_depth", "min_leaf_rows")
+    assert max(found, key=lambda candidate: found[candidate]["r2_gap"]) == (6, 1)
+    train, held_out = sales[sales.bucket >= 20], sales[sales.bucket < 20]
+    predicted = prices_from(train, held_out, RESTRAINTS[3])
+    assert found[4, 10]["test_r2"] == pytest.approx(by_hand.r2(held_out.price_usd, predicted))
+
+
 def test_feature_ablation(spark, medium, sales, prices_from):
     scores = feature_ablation(spark, medium).toPandas()
     assert len(scores) == 2 * 3 * 5

@@ -11,7 +11,7 @@ from listinglab.models.exports import Exports, ParityError
 from listinglab.models.registry import Registry
 from listinglab.models.spec import Settings
 from listinglab.plans.features.sql import RAW_TO_FEATURES
-from listinglab.plans.serving.predictions import serve_predictions
+from listinglab.plans.serving.predictions import compare_model_versions, serve_predictions
 from listinglab.plans.store.sql import INGEST_NEW_LISTINGS
 from listinglab.plans.training.rebuild import full_rebuild
 from listinglab.plans.training.release import export_price_models, train_price_models
@@ -128,6 +128,8 @@ def test_retraining_survives_a_stop_and_a_rerun(spark, medium, out):
         assert row["mape_pct"] == pytest.approx(by_hand.mape_pct(test.price_usd, predicted))
         naive = by_hand.mape_pct(test.price_usd, train.price_usd.mean())
         assert row["mape_pct"] < naive == pytest.approx(row["naive_mape_pct"])
+    compared = records(compare_model_versions(spark, medium, model_dir=out))
+    assert {(row["version"], row["is_latest"]) for row in compared} == {(1, False), (2, True)}
 
 
 def test_only_a_drifted_type_is_retrained_and_only_once(spark, small, tmp_path, out):
