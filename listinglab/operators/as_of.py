@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from listinglab.functions.sorting import sort_key
-from listinglab.operators.slices import Slices, earlier_rows, fits_one_task
+from listinglab.operators.slices import Slices, earlier_rows
 
 # On a timeline, versions come before the events of the same moment. `_origin`, the partition that
 # a row was read in, orders exact copies, so that even a flood of these can be cut into slices.
@@ -23,7 +23,7 @@ def as_of_join(
     valid_from: str,
     *,
     tie_break: str | None = None,
-    largest_group: int | None = None,
+    size: int | None = None,
 ) -> DataFrame:
     """Add `match` to every event: its key's latest history row not after it, as a struct.
 
@@ -31,6 +31,7 @@ def as_of_join(
     it, so there is one shuffle and the work is linear however many versions and events a key has.
     Of versions with the same time the highest `tie_break` wins. Events without a match keep a
     null. Large inputs are read more than once to find heavy keys, so they should be plain scans.
+    Their rows are counted unless the caller knows a bound on their combined `size`.
     """
     versions = history.dropna(subset=[*keys, valid_from]).select(
         *keys,
@@ -43,10 +44,9 @@ def as_of_join(
     timeline = moments.unionByName(versions, allowMissingColumns=True)
     timeline = timeline.withColumn("_origin", F.spark_partition_id())
 
-    slices = None
-    if not fits_one_task(events, largest_group):
+    if size is None:
         size = events.select().union(history.select()).count()
-        slices = Slices.find(timeline, size, keys, TIMELINE_ORDER)
+    slices = Slices.find(timeline, size, keys, TIMELINE_ORDER)
     if slices is None:
         matched = timeline.withColumn("match", _last().over(earlier_rows(keys, TIMELINE_ORDER)))
     else:

@@ -85,9 +85,7 @@ class PeriodComparison:
     def _located(self) -> DataFrame:
         """The current steps with the reference's step at the same value, which may be flat."""
         steps = self.reference.select(*self.keys, "value", "count", "low", "high", "integral")
-        located = as_of_join(
-            self.current, steps, self.keys, "value", "value", largest_group=self.size
-        )
+        located = as_of_join(self.current, steps, self.keys, "value", "value", size=self.size)
         step = {
             "reference_count": F.expr("if(match.value = value, match.count, 0)"),
             "reference_low": F.expr("zeroifnull(if(match.value = value, match.low, match.high))"),
@@ -125,7 +123,7 @@ class PeriodComparison:
             rows_of([{"share": F.col("low"), "sign": 1}, {"share": F.col("high"), "sign": -1}]),
         )
         steps = self.reference.select(*self.keys, "number", "low", "high", "integral")
-        met = as_of_join(corners, steps, self.keys, "share", "low", largest_group=2 * self.size)
+        met = as_of_join(corners, steps, self.keys, "share", "low", size=2 * self.size)
         height = F.col("reference_high") - F.col("share")
         integral_to_share = F.expr("match.integral - match.number * (match.high - share)")
         wedge = F.col("number") * height - (F.col("reference_integral") - integral_to_share)

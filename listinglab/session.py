@@ -32,7 +32,7 @@ class Limit:
 
 # The largest lookup table that is broadcast.
 BROADCAST_BYTES = Limit("spark.listinglab.broadcastBytes", 32 * 2**20)
-# The most rows that are ordered without first looking for heavy groups to cut.
+# The most rows that are ordered without looking for heavy groups, or merged without a shuffle.
 UNSLICED_ROWS = Limit("spark.listinglab.unslicedRows", 100_000)
 # The most histogram cells from which a single task fits a model.
 CELLS_PER_TASK = Limit("spark.listinglab.cellsPerTask", 250_000)
