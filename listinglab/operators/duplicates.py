@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -34,3 +36,17 @@ def count_copies(rows: DataFrame, content: Sequence[str], shown: Sequence[str])
     """
     groups = rows.groupBy(fingerprint(content), *shown)
     return groups.agg(F.count("*").alias("copies")).select(*shown, "copies")
+
+
+def thin_copies(rows: DataFrame, key: str) -> DataFrame:
+    """Keep one row per `key` out of every Arrow batch, without a shuffle or any state.
+
+    A stream's `dropDuplicates`, unlike a table's, combines nothing before its shuffle. Without
+    this step, a row that is re-sent without end would flood a single task.
+    """
+
+    def thinned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(pc.index_in(batch[key].unique(), batch[key]))
+
+    return rows.mapInArrow(thinned, rows.schema)

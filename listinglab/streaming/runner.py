@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from listinglab.operators.duplicates import thin_copies
 from listinglab.session import configured
 from listinglab.sources.readers import Source, conform, locate
 from listinglab.sources.schemas import TABLES, ddl
@@ -33,7 +34,7 @@ class Pacing:
     again and older rows are dropped. Without one, keys are remembered for good.
     """
 
-    files_per_batch: int | None = None
+    files_per_batch: int = 1_000
     every: str | None = None
     state_partitions: int | None = None
     retry_horizon: str | None = None
@@ -44,13 +45,13 @@ class Pacing:
         if isinstance(given, DataFrame):
             return conform(given, table)
         reader = spark.readStream.schema(ddl(TABLES[table]))
-        if self.files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
+        reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
         written = Table(spark, given)
         return reader.parquet(written.appended_files() if written.exists() else given)
 
     def first_arrivals(self, stream: DataFrame, key: str, time: str) -> DataFrame:
         """Drop rows whose `key` has come before, in whichever batch or run."""
+        stream = thin_copies(stream, key)
         if not self.retry_horizon:
             return stream.dropDuplicates([key])
         timed = stream.withColumn("_event_time", F.col(time).cast("timestamp"))

@@ -1,5 +1,5 @@
 from listinglab.functions.sorting import nulls_last
-from listinglab.operators.duplicates import count_copies, keep_first
+from listinglab.operators.duplicates import count_copies, keep_first, thin_copies
 from tests.support import frame, keyed, records
 
 SCHEMA = "id int, day string, a string, b string, x double"
@@ -29,3 +29,10 @@ def test_the_first_of_equal_rows_is_kept(spark):
 def test_fingerprints_tell_the_same_rows_apart(spark):
     groups = records(count_copies(frame(spark, SCHEMA, ROWS), CONTENT, []))
     assert sorted(group["copies"] for group in groups) == [1, 1, 1, 1, 1, 2, 3]
+
+
+def test_thinning_leaves_every_key_and_few_copies(spark):
+    rows = spark.range(0, 60_000, numPartitions=2).selectExpr("if(id % 3 = 0, NULL, id) AS key")
+    kept = [row["key"] for row in records(thin_copies(rows, "key"))]
+    assert len(set(kept)) == 40_001
+    assert kept.count(None) <= 6
