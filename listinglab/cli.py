@@ -58,7 +58,7 @@ OPTION_HELP = {
     "state_partitions": "the partitions of the stream's state, fixed by its first run",
     "store_dir": "an output folder whose online table to read",
     "strengths": "the values of k to compare",
-    "strict": "fail on any mismatch, after writing the report",
+    "strict": "fail if the check does, after reporting why",
     "subsample_pct": "the percentage of train rows that each tree sees",
     "test_share": "the share of rows to hold out",
     "threshold": "the distance from which a feature has drifted",

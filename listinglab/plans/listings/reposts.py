@@ -104,7 +104,7 @@ def merge_raw_batch(
     The table `raw_history` starts as `raw_listings`; rows from a batch keep their `row_id`.
     """
     table = output_table(spark, output_dir, "raw_history")
-    history = table.read_or(read_advertisements(spark, source))
+    history = table.read() if table.exists() else read_advertisements(spark, source)
     batch = (
         null_non_finite(read_table(spark, source, "new_listings"))
         .drop("received_at")

@@ -9,7 +9,7 @@ from listinglab.functions.reshape import rows_of
 from listinglab.operators.constraints import ConstraintError, Constraints, offends
 from listinglab.operators.versions import latest_per_key, merge_newer
 from listinglab.reporting import report
-from listinglab.sources.readers import Source, read_table
+from listinglab.sources.readers import Source, is_given, read_table
 from listinglab.sources.schemas import LISTING_FEATURES
 from listinglab.sources.tables import Table, output_table
 from listinglab.sources.workspace import checkpoint
@@ -35,8 +35,9 @@ def usable_updates(updates: DataFrame) -> DataFrame:
 
 def stored_listings(offline: Table, source: Source) -> DataFrame:
     """The rows of the offline table, which starts as `listing_features`."""
-    initial = read_table(offline.spark, source, "listing_features")
-    return offline.read_or(initial).select(*LISTING_FEATURES)
+    if offline.exists():
+        return offline.read()
+    return read_table(offline.spark, source, "listing_features")
 
 
 def merge_into(offline: Table, stored: DataFrame, incoming: DataFrame, delivered: int) -> dict:
@@ -51,21 +52,23 @@ def merge_into(offline: Table, stored: DataFrame, incoming: DataFrame, delivered
 
 
 def replace_feature_table(
-    spark: SparkSession, source: Source, output_dir: str | None = None
+    spark: SparkSession, source: Source, output_dir: str | None = None, *, strict: bool = False
 ) -> DataFrame:
     """Replace the offline table, which starts as `listing_features`, with `feature_updates`.
 
     A load with a null or a repeated id is refused whole. The job then reports why and offers
-    each listing's latest complete row instead.
+    each listing's latest complete row instead, or with `strict` raises `ConstraintError`.
     """
     table = offline_table(spark, output_dir)
-    if not table.exists():
+    if not table.exists() and is_given(source, "listing_features"):
         table.replace(read_table(spark, source, "listing_features"))
     updates = read_table(spark, source, "feature_updates")
     try:
         load_features(table, updates)
     except ConstraintError as refusal:
         report("load_refused", **refusal.violations)
+        if strict:
+            raise
         load_features(table, checkpoint(usable_updates(updates)))
     return table.read()
 

@@ -84,7 +84,7 @@ def _of_large_types(rows: DataFrame) -> DataFrame:
 def _load_offline(features: DataFrame, offline: Table, set_aside: Table, tag: str) -> None:
     checked = CONSTRAINTS.with_broken_rules(features)
     refused = set_aside.replace(checked.where(offends()))["rows"]
-    loaded = offline.replace(checked.where(~offends()).drop("broken_rules"), tag)["rows"]
+    loaded = offline.replace(checked.where(~offends()).select(*CONSTRAINTS.schema), tag)["rows"]
     report("load_accepted", rows=loaded, set_aside=refused)
 
 

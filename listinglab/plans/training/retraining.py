@@ -19,7 +19,6 @@ from listinglab.sources.readers import Source, input_tag, read_table
 from listinglab.sources.workspace import measured_checkpoint, output_folder
 
 KEYS = ["operation_type"]
-MERGED_INPUTS = ("listing_features", "new_listings")
 
 
 def retrain_after_merge(
@@ -33,7 +32,7 @@ def retrain_after_merge(
     """Merge `new_listings` into the store, retrain, and compare the new version with the old.
 
     An empty registry first gets a version trained on `listing_features`. Both versions are scored
-    on the same held-out rows of the batch. The work is named after its inputs, so a restart merges
+    on the same held-out rows of the batch. The work is named after the batch, so a restart merges
     no row and registers no version twice.
     """
     folder = output_folder(spark, output_dir)
@@ -42,7 +41,7 @@ def retrain_after_merge(
         stored = learnable(read_table(spark, source, "listing_features"))
         train_and_register(stored, registry, settings)
     merged = learnable(ingest_new_listings(spark, source, folder, rules=rules))
-    tag = input_tag(spark, source, MERGED_INPUTS, rules, settings)
+    tag = input_tag(spark, source, ["new_listings"], rules, settings)
     train_and_register(merged, registry, settings, tag, lowest_version=2)
 
     models, keys = registry.load_with_predecessors(tag), [*KEYS, "version"]
@@ -68,7 +67,7 @@ def retrain_on_drift(
 
     Their new versions learn from the store with `new_listings` merged in. Returns one row per
     checked type: its drift, and for a retrained one the new version with its test scores. Without
-    drift nothing is merged or trained, and the same inputs never register a version twice.
+    drift nothing is merged or trained, and the same batch never registers a version twice.
     """
     folder = output_folder(spark, output_dir)
     registry = Registry(spark, folder)
@@ -80,7 +79,7 @@ def retrain_on_drift(
         types=F.collect_set(F.when(F.col("dataset_drift"), F.col("operation_type"))),
     )
     drifted = sorted(found["types"])
-    tag = input_tag(spark, source, MERGED_INPUTS, rules, settings, drifted)
+    tag = input_tag(spark, source, ["new_listings"], rules, settings, drifted)
     if drifted and not registry.has(tag):
         merged = ingest_new_listings(spark, source, folder, rules=rules)
         rows = learnable(merged.where(F.col("operation_type").isin(drifted)))

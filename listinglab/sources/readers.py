@@ -25,6 +25,10 @@ def with_tables(folder: str, **tables: str | DataFrame) -> Source:
     return {name: locate(folder, name) for name in TABLES} | tables
 
 
+def is_given(source: Source, name: str) -> bool:
+    return not isinstance(source, Mapping) or name in source
+
+
 def locate(source: Source, name: str) -> str | DataFrame:
     if not isinstance(source, Mapping):
         return f"{source}/{name}.parquet"

@@ -84,10 +84,6 @@ class Table:
             raise FileNotFoundError(f"no table has been written to {self.path}")
         return self.spark.createDataFrame([], self.schema).limit(0)
 
-    def read_or(self, initial: DataFrame) -> DataFrame:
-        """The table, or `initial` while nothing has been written."""
-        return self.read() if self.exists() else initial
-
     def appended_files(self) -> str:
         """A pattern by which a stream can follow the appended rows.
 

@@ -10,6 +10,7 @@ from listinglab.plans.store.offline import (
     feature_constraint_report,
     load_features,
     offline_table,
+    replace_feature_table,
     upsert_feature_rows,
 )
 from listinglab.plans.store.online import OnlineTable, materialize_online_store, online_lookup
@@ -63,6 +64,13 @@ def test_a_refused_load_leaves_the_old_table(spark, out):
     assert records(table.read()) == [listing("old")]
 
 
+def test_a_strict_replacement_offers_no_second_load(spark, small, out, reported):
+    with pytest.raises(ConstraintError):
+        replace_feature_table(spark, small, out, strict=True)
+    assert reported("load_refused")[0]["unique:id"] > 0
+    assert_same_rows(offline_table(spark, out).read(), read_table(spark, small, "listing_features"))
+
+
 def test_offending_and_conforming_rows_make_up_the_load(spark, small, out):
     feature_constraint_report(spark, small, out)
     checked = stored(spark, out, "checked_load")

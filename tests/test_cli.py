@@ -6,6 +6,7 @@ import pytest
 
 from listinglab import cli
 from listinglab.jobs import JOBS
+from listinglab.models.registry import Registry
 from listinglab.models.spec import Settings
 from listinglab.operators.cleaning import CleaningRules
 from tests.support import keyed
@@ -81,3 +82,7 @@ def test_the_stages_in_the_readme_feed_each_other(spark, small, out, monkeypatch
         cli.main(located.split())
     assert reported("materialize_online_store")[0]["keys"] > 0
     assert reported("drift_report") == [{"written": ["Alquiler", "Venta"], "skipped": []}]
+
+    batch = f"new_listings={small}/new_listings.parquet"
+    cli.main(["retrain_after_merge", "--table", batch, "--output-dir", out])
+    assert sorted(Registry(spark, out).latest().labels("version")) == [2, 2]
