@@ -1,7 +1,7 @@
 """DuckDB definitions of the validation and scoring jobs."""
 
 from listinglab.plans.monitoring.sql import DRIFT_REPORT
-from listinglab.plans.sql import BATCH, HISTORY_BOUNDS, PRICED_LISTINGS, mape, not_nan, r2
+from listinglab.plans.sql import BATCH, HISTORY_BOUNDS, PRICED_LISTINGS, mape, r2
 
 _LATEST_MODELS = """(
     FROM served_models QUALIFY version = max(version) OVER (PARTITION BY operation_type)
@@ -93,7 +93,8 @@ FROM prediction_logs QUALIFY position <= 20
 
 ENCODE_MODEL_INPUTS = f"""
 SELECT id, model_id, (list_position(districts, district) - 1)::FLOAT AS district_code,
-    ({not_nan("surface")})::FLOAT AS surface,
+    if(isnan(surface), NULL, coalesce(TRY_CAST(surface AS FLOAT), sign(surface) * 'inf'::FLOAT))
+        AS surface,
     (list_position(property_types, property_type) - 1)::FLOAT AS property_type_code
 FROM prediction_logs l
 LEFT JOIN served_models m
