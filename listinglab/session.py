@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import dataclass
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 MAX_SPREAD = 16_384
@@ -36,6 +38,8 @@ BROADCAST_BYTES = Limit("spark.listinglab.broadcastBytes", 32 * 2**20)
 UNSLICED_ROWS = Limit("spark.listinglab.unslicedRows", 100_000)
 # The most histogram cells from which a single task fits a model.
 CELLS_PER_TASK = Limit("spark.listinglab.cellsPerTask", 250_000)
+# How many models are fitted at the same time, each by Spark jobs of its own.
+CONCURRENT_FITS = Limit("spark.listinglab.concurrentFits", 12)
 
 
 def spread(spark: SparkSession) -> int:
@@ -66,3 +70,10 @@ def configured(spark: SparkSession, conf: Mapping[str, str]) -> Iterator[None]:
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+def side_by_side(spark: SparkSession, work: Callable, items: Iterable) -> list:
+    """`work` for each of the `items`, with the Spark jobs of several running at once."""
+    with ThreadPoolExecutor(CONCURRENT_FITS.of(spark)) as pool:
+        pending = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
+        return [outcome.result() for outcome in pending]
