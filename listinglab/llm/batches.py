@@ -66,11 +66,13 @@ def starts_run(values: np.ndarray) -> np.ndarray:
     return starts
 
 
-def portions(batches: Iterable[pa.RecordBatch], column: str, size: int) -> Iterator[pa.RecordBatch]:
-    """Slices that hold at most `size` bytes or list items of a column, or else a single row."""
+def portions(
+    batches: Iterable[pa.RecordBatch], column: str, size: int, per_row: int = 1
+) -> Iterator[pa.RecordBatch]:
+    """Slices of one row, or of at most `size`: a column's bytes or list items, plus `per_row`."""
     for batch in batches:
         length = pc.list_value_length if pa.types.is_list(batch[column].type) else pc.binary_length
-        bounds = bounds_of(length(batch[column]).fill_null(0).to_numpy() + 1)
+        bounds = bounds_of(length(batch[column]).fill_null(0).to_numpy() + per_row)
         start = 0
         while start < batch.num_rows:
             end = max(start + 1, bounds.searchsorted(bounds[start] + size, "right") - 1)

@@ -2,12 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from listinglab.llm.bpe import ByteBpe
+from listinglab.llm.embedding_dedup import embedding_groups
+from listinglab.llm.jaccard import near_duplicate_groups
+from listinglab.llm.language_id import identify_languages, learn_languages
+from listinglab.llm.language_model import train_and_score
 from listinglab.llm.mixing import Mix, plan_mix
 from listinglab.llm.quality import judge_quality
+from listinglab.llm.secret_scan import SecretScanner
+from listinglab.llm.starter_findings import starter_findings
+from listinglab.llm.suffix_dedup import remove_repeats
 
 PRODUCTION_MIX = Mix(weights=(1, 2, 3), max_epochs=3)
 
@@ -16,16 +23,59 @@ def read_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     return spark.read.parquet(f"{sf_dir}/documents.parquet")
 
 
+def in_fold(fold: int, folds: int) -> Column:
+    """Whether a document's id falls into a fold, by a checksum that any tool can reproduce."""
+    return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
+
+
 def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many words of each document a mix takes in which sources weigh 1, 2, 3, 1, ..."""
     return plan_mix(read_documents(spark, sf_dir), PRODUCTION_MIX)
 
 
+def jaccard_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's group of near duplicates, at 75% of five-word shingles."""
+    return near_duplicate_groups(read_documents(spark, sf_dir))
+
+
+def masked_secrets(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's credentials, and its text with them masked."""
+    return SecretScanner.fit(starter_findings(spark)).scan(read_documents(spark, sf_dir))
+
+
+def predicted_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's language, as learned from three quarters of them."""
+    docs = read_documents(spark, sf_dir).withColumn("held_out", in_fold(2, 4))
+    model = learn_languages(docs.where("NOT held_out"))
+    return identify_languages(docs, model, carry=["doc_id", "held_out"])
+
+
 def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's quality measures, and whether it and its source pass."""
     return judge_quality(read_documents(spark, sf_dir))
 
 
+def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What is left of each document without the passages of 200 bytes that occur twice."""
+    return remove_repeats(read_documents(spark, sf_dir)).select(
+        "doc_id",
+        "n_bytes",
+        "n_removed",
+        F.size("spans").cast("bigint").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def embedding_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each vector's links and group, at a cosine of 0.9."""
+    return embedding_groups(spark.read.parquet(f"{sf_dir}/embeddings.parquet"))
+
+
+def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's likelihood under a model of nine tenths of them."""
+    return train_and_score(read_documents(spark, sf_dir), held_out=in_fold(0, 10))[1]
+
+
 def bpe_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's token count, with digests of its ids and of what they decode to."""
     return ByteBpe.load().round_trip(read_documents(spark, sf_dir)).select(
