@@ -40,7 +40,10 @@ MAX_PIECE_WINDOWS = 512
 SHARD_BYTES = 2 * 2**20
 
 TEXT, PIECE = ["text_id", "text_tag"], ["anchor", "content"]
-PIECES = "text_id bigint, text_tag int, start int, length int, anchor bigint, content bigint"
+PIECES = (
+    "text_id bigint, text_tag int, start int, length int, anchor bigint, content bigint, "
+    "holds_anchor_twice boolean"
+)
 REPEATS = "anchor bigint, content bigint, first int, last int"
 
 
@@ -90,21 +93,23 @@ def _candidate_pieces(texts: DataFrame, min_bytes: int) -> DataFrame:
             yield _pieces(batch, min_bytes)
 
     pieces = written(texts.where(F.length("data") >= min_bytes).mapInArrow(cut, PIECES))
-    recurring = pieces.groupBy("anchor").count().where("count > 1")
-    return written(pieces.join(recurring, "anchor", "left_semi"))
+    recurs = (F.count("*") > 1) | F.bool_or("holds_anchor_twice")
+    recurring = pieces.groupBy("anchor").agg(recurs.alias("recurs")).where("recurs")
+    return written(pieces.drop("holds_anchor_twice").join(recurring, "anchor", "left_semi"))
 
 
 def _pieces(texts: pa.RecordBatch, min_bytes: int) -> pa.RecordBatch:
     data, bounds = bytes_of(texts["data"])
-    changes, anchors = map(np.concatenate, zip(*_anchor_changes(data, min_bytes)))
+    changes, anchors, arrivals = map(np.concatenate, zip(*_anchor_changes(data, min_bytes)))
     starts = np.union1d(changes, bounds[:-1])
     owner = bounds.searchsorted(starts, "right") - 1
     ends = np.minimum(np.append(starts[1:], len(data)), bounds[owner + 1] - min_bytes + 1)
     # Runs that cross into the next text get no part, and the endless runs of periodic text many.
     parts = np.maximum(0, -((starts - ends) // MAX_PIECE_WINDOWS))
     starts = starts.repeat(parts) + MAX_PIECE_WINDOWS * places_within(parts)
-    ends = np.minimum(ends.repeat(parts), starts + MAX_PIECE_WINDOWS) + min_bytes - 1
-    owner, raw = owner.repeat(parts), data.tobytes()
+    ends = np.minimum(ends.repeat(parts), starts + MAX_PIECE_WINDOWS)
+    holds_anchor_twice = arrivals.searchsorted(ends) > arrivals.searchsorted(starts + 1)
+    owner, raw, ends = owner.repeat(parts), data.tobytes(), ends + min_bytes - 1
     contents = (xxh3_64_intdigest(raw[a:b]) for a, b in zip(starts.tolist(), ends.tolist()))
     return pa.record_batch(
         {
@@ -113,22 +118,24 @@ def _pieces(texts: pa.RecordBatch, min_bytes: int) -> pa.RecordBatch:
             "length": (ends - starts).astype(np.int32),
             "anchor": anchors[changes.searchsorted(starts, "right") - 1].view(np.int64),
             "content": np.fromiter(contents, np.uint64, len(starts)).view(np.int64),
+            "holds_anchor_twice": holds_anchor_twice,
         }
     )
 
 
-def _anchor_changes(data: np.ndarray, min_bytes: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The windows whose anchor differs from that of the window before, and their anchors."""
+def _anchor_changes(data: np.ndarray, min_bytes: int) -> Iterator[tuple[np.ndarray, ...]]:
+    """The windows at which the anchor changes, their anchors, and the windows that end in theirs."""
     for first in range(0, len(data) - min_bytes + 1, WINDOWS_AT_ONCE):
         hashes, width = data[first : first + WINDOWS_AT_ONCE + min_bytes].astype(np.uint64), 1
         while 6 * width <= min_bytes:
             hashes = hashes[:-width] * np.uint64(pow(0x100000001B3, width, 2**64)) + hashes[width:]
             width *= 2
-        least, covered = scrambled(hashes), 1
+        hashes = scrambled(hashes)
+        least, covered = hashes, 1
         while step := min(covered, min_bytes - width + 1 - covered):
             least, covered = np.minimum(least[:-step], least[step:]), covered + step
         changes = np.flatnonzero(starts_run(least))[first > 0 :]
-        yield first + changes, least[changes]
+        yield first + changes, least[changes], first + np.flatnonzero(hashes[covered - 1 :] == least)
 
 
 def _repeats_in_pieces(
