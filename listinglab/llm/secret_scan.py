@@ -94,7 +94,8 @@ class SecretScanner:
         gaps = F.when(F.size("candidates") > 0, F.split("text", CANDIDATE))
 
         def described(candidate: Column, at: Column) -> Column:
-            return features_of(candidate, F.get("gaps", at), F.get("gaps", at + 1), F.col("path"))
+            before = F.concat_ws("", F.get("candidates", at - 1), F.get("gaps", at))
+            return features_of(candidate, before, F.get("gaps", at + 1), F.col("path"))
 
         return (
             docs.select(row, F.col("text").cast("string"), F.col(path).cast("string").alias("path"))
