@@ -61,7 +61,8 @@ class Hmm:
             onward[before] *= future
             belief[before] *= future
         emitted = [np.bincount(in_step, own, len(self.emission)) for own in belief.T]
-        return np.vstack([belief[: len(lengths)].sum(axis=0), moves, np.transpose(emitted)]).ravel()
+        starts = belief[: len(lengths)].sum(axis=0)
+        return np.vstack([starts, moves * self.transition, np.transpose(emitted)]).ravel()
 
     def _forward(self, in_step: np.ndarray, steps: list) -> tuple[np.ndarray, np.ndarray]:
         """The belief in each state after each symbol, and the symbol's chance given the earlier."""
