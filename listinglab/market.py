@@ -30,6 +30,10 @@ ONLINE_END = "2020-04-01"
 DRIFT_THRESHOLD = 0.1
 DATASET_DRIFT_SHARE = 0.5
 
-# The features that the stores serve, and those of them that the price models take as categories.
+# The features that describe a listing, and those of them that the price models take as categories.
 SERVED_FEATURES = ("district", "surface", "property_type", "operation_type")
 CATEGORICAL_FEATURES = ("district", "property_type")
+
+# The one derived feature, which the stores hold as well.
+DISTRICT_PRICE = "district_avg_price_per_m2"
+STORED_FEATURES = (*SERVED_FEATURES, DISTRICT_PRICE)

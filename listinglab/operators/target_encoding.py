@@ -9,12 +9,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from listinglab.functions.listings import price_per_m2
-from listinglab.market import SMOOTHING_ROWS
+from listinglab.market import DISTRICT_PRICE, SMOOTHING_ROWS
 from listinglab.operators.lookup import Lookup
 from listinglab.operators.splits import in_every_fold, is_train
 
-DISTRICT_PRICE = "district_avg_price_per_m2"
-
 
 def district_totals(rows: DataFrame, *keys: str) -> DataFrame:
     """`district_sum` and `district_rows` of the price per square metre, per type and district."""

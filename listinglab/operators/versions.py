@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from listinglab.functions.sorting import Order, sort_key
 from listinglab.operators.lookup import Lookup
-from listinglab.operators.slices import fits_one_task
 
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
@@ -19,37 +18,16 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFr
     return latest.selectExpr(*(name if name in keys else f"_row.{name}" for name in rows.columns))
 
 
-def merge_newer(
-    stored: DataFrame, incoming: DataFrame, key: str, time: str, at_most: int | None = None
-) -> DataFrame:
-    """Upsert `incoming` into `stored`, both with one row per key, unless the stored row is later.
+def not_older(stored: DataFrame, incoming: DataFrame, key: str, time: str) -> DataFrame:
+    """The `incoming` rows that win an upsert into `stored`, both with one row per key.
 
-    Adds `_is_incoming`, and `_action`: 'inserted', 'updated' if a value changed, else 'unchanged'.
-    If `at_most` shows that few rows are incoming, the stored ones are not shuffled.
+    Adds `action`: 'inserted', 'updated' if a value changes, else 'unchanged'. If the incoming rows
+    prove few, only the stored rows with their keys are shuffled.
     """
-    values = F.struct(*(name for name in stored.columns if name != key))
-    old, new = F.col("_old"), F.col("_new")
-    sides = stored.select(key, values.alias("_old")), incoming.select(key, values.alias("_new"))
-    pairs = _full_join(*sides, key, at_most)
-    is_incoming = new.isNotNull() & ~F.coalesce(old[time] > new[time], F.lit(False))
-    action = (
-        F.when(old.isNull(), "inserted")
-        .when(is_incoming & ~old.eqNullSafe(new), "updated")
-        .otherwise("unchanged")
-    )
-    decided = pairs.select(
-        key,
-        F.when(is_incoming, new).otherwise(old).alias("_row"),
-        is_incoming.alias("_is_incoming"),
-        action.alias("_action"),
-    )
-    return decided.select(key, "_row.*", "_is_incoming", "_action")
-
-
-def _full_join(stored: DataFrame, incoming: DataFrame, key: str, at_most: int | None) -> DataFrame:
-    """Spark cannot broadcast a side of a full join, but it can in its left and its anti half."""
-    if fits_one_task(incoming, at_most) and (few := Lookup.of(incoming, [key])).is_small:
-        known = few.part(few.join(stored.select(key), "left_semi"))
-        unknown = known.join(few.entries, "left_anti")
-        return few.join(stored).unionByName(unknown, allowMissingColumns=True)
-    return stored.join(incoming, key, "full")
+    values = F.struct(*(name for name in incoming.columns if name != key))
+    arrived, old = Lookup.of(incoming, [key]), F.col("_old")
+    rivals = arrived.join(stored, "left_semi") if arrived.is_small else stored
+    pairs = arrived.entries.join(rivals.select(key, values.alias("_old")), key, "left")
+    action = F.when(old.isNull(), "inserted").when(old.eqNullSafe(values), "unchanged")
+    winners = pairs.where(~F.coalesce(old[time] > F.col(time), F.lit(False)))
+    return winners.select(*incoming.columns, action.otherwise("updated").alias("action"))

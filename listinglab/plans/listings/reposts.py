@@ -15,13 +15,14 @@ from listinglab.operators.lookup import Lookup, join_on
 from listinglab.operators.ordering import with_position
 from listinglab.reporting import report
 from listinglab.sources.readers import Source, read_advertisements, read_table
-from listinglab.sources.schemas import RAW_LISTINGS
-from listinglab.sources.tables import output_table
-from listinglab.sources.workspace import checkpoint
+from listinglab.sources.schemas import RAW_LISTINGS, ddl
+from listinglab.sources.tables import Table, output_table
+from listinglab.sources.workspace import checkpoint, measured_checkpoint, output_folder
 
 # What may differ between an advertisement and its repost.
 POSTING_COLUMNS = ("id", "start_date", "end_date", "created_on", "l6")
 CONTENT_COLUMNS = [name for name in RAW_LISTINGS if name not in POSTING_COLUMNS]
+RAW_HISTORY = {**RAW_LISTINGS, "row_id": "bigint", "_content": "string", "_shape": "string"}
 
 
 def posting_order() -> Order:
@@ -101,10 +102,15 @@ def merge_raw_batch(
 ) -> DataFrame:
     """Add a hand-collected batch of one region to the raw history, dropping reposts.
 
-    The table `raw_history` starts as `raw_listings`; rows from a batch keep their `row_id`.
+    The table `raw_history` starts as `raw_listings`; rows from a batch keep their `row_id`. A batch
+    has no titles or descriptions, and such bare rows lie in a folder of their own. So after the
+    first load a batch reads only the region's bare rows, and writes only the rows that it adds.
     """
-    table = output_table(spark, output_dir, "raw_history")
-    history = table.read() if table.exists() else read_advertisements(spark, source)
+    table = Table(spark, f"{output_folder(spark, output_dir)}/raw_history", ddl(RAW_HISTORY))
+    if is_loaded := table.exists():
+        history = table.read_with_notes().where("_shape = 'bare'").where(F.col("l2") == region)
+    else:
+        history = read_advertisements(spark, source)
     batch = (
         null_non_finite(read_table(spark, source, "new_listings"))
         .drop("received_at")
@@ -112,14 +118,24 @@ def merge_raw_batch(
         .withColumnRenamed("district", "l4")
         .withColumns({"l2": F.lit(region), "_arrived": F.lit(True)})
     )
-    together = history.unionByName(batch, allowMissingColumns=True)
+    together = history.drop("_content", "_shape").unionByName(batch, allowMissingColumns=True)
+    notes = {
+        "_content": fingerprint(CONTENT_COLUMNS).cast("string"),
+        "_shape": F.when(F.isnull("title") & F.isnull("description"), "bare").otherwise("worded"),
+    }
     merged = keep_first(together, CONTENT_COLUMNS, [*posting_order(), "row_id", "_arrived"])
-    written = table.replace(
-        merged.withColumnRenamed("copies", "_copies"),
-        rows_added=F.count("_arrived"),
-        reposts_dropped=F.zeroifnull(F.sum(F.col("_copies") - 1)),
-    )
-    report("merge_raw_batch", **written)
+    merged = merged.withColumns(notes).withColumnRenamed("copies", "_copies")
+    figures = {
+        "rows_added": F.count("_arrived"),
+        "reposts_dropped": F.zeroifnull(F.sum(F.col("_copies") - 1)),
+    }
+    if is_loaded:
+        merged, written = measured_checkpoint(merged.where("_arrived OR _copies > 1"), **figures)
+        if written["rows_added"]:
+            table.amend(merged.where("_arrived").select(*RAW_HISTORY), "_content")
+    else:
+        written = table.replace(merged, partition_by="_shape", **figures)
+    report("merge_raw_batch", **{name: written[name] for name in figures})
     return table.read().select(
         F.when(F.isnull("row_id"), "history").otherwise("batch").alias("origin"),
         *("row_id", "id", "created_on", "l2", "l4", "surface_total", "surface_covered"),

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from itertools import product, starmap
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,12 +13,19 @@ from listinglab.functions.numbers import null_nans
 from listinglab.functions.reshape import rows_of
 from listinglab.market import ONLINE_END, ONLINE_START, SERVED_FEATURES
 from listinglab.operators.as_of import as_of_join
+from listinglab.plans.store.offline import offline_table
+from listinglab.plans.store.online import check_served
 from listinglab.reporting import expect_rows
 from listinglab.sources.readers import Source, read_table
 from listinglab.sources.tables import output_table
 
 
-def historical_features(entities: DataFrame, history: DataFrame, ttl_days: float = 0) -> DataFrame:
+def historical_features(
+    entities: DataFrame,
+    history: DataFrame,
+    ttl_days: float = 0,
+    features: Sequence[str] = SERVED_FEATURES,
+) -> DataFrame:
     """Give each row with an `id` and an `event_timestamp` the features that held at that time.
 
     `status` is 'missing' without such features, 'expired' if they are older than `ttl_days`, in
@@ -25,7 +33,8 @@ def historical_features(entities: DataFrame, history: DataFrame, ttl_days: float
     """
     if ttl_days < 0:
         raise ValueError("the time to live cannot be negative")
-    versions = null_nans(history.select("id", "created_on", "update_id", *SERVED_FEATURES))
+    update = F.col("update_id") if "update_id" in history.columns else F.lit(0).alias("update_id")
+    versions = null_nans(history.select("id", "created_on", update, *features))
     joined = as_of_join(
         entities, versions, ["id"], "event_timestamp", "created_on", tie_break="update_id"
     )
@@ -38,20 +47,31 @@ def historical_features(entities: DataFrame, history: DataFrame, ttl_days: float
         *entities.columns,
         status.alias("status"),
         feature_time.alias("feature_time"),
-        *(F.when(~is_expired, F.col(f"match.{name}")).alias(name) for name in SERVED_FEATURES),
+        *(F.when(~is_expired, F.col(f"match.{name}")).alias(name) for name in features),
     )
 
 
 def point_in_time_join(
-    spark: SparkSession, source: Source, output_dir: str | None = None
+    spark: SparkSession,
+    source: Source,
+    output_dir: str | None = None,
+    *,
+    features: Sequence[str] = SERVED_FEATURES,
+    store_dir: str | None = None,
 ) -> DataFrame:
     """Write the table `training_frame`: every labelled row with the features of its event time.
 
     Each row of `entity_rows` stays, and gets the latest row of `feature_updates` for its id that is
-    not later than the event, or nulls. The job fails if rows were lost or multiplied.
+    not later than the event, or nulls. With `store_dir`, that folder's offline table is asked
+    instead. The job fails if rows were lost or multiplied.
     """
+    check_served(features, bool(store_dir))
+    if store_dir:
+        history = offline_table(spark, store_dir).read()
+    else:
+        history = read_table(spark, source, "feature_updates")
     entities = null_nans(read_table(spark, source, "entity_rows"))
-    joined = historical_features(entities, read_table(spark, source, "feature_updates"))
+    joined = historical_features(entities, history, features=features)
     frame = output_table(spark, output_dir, "training_frame")
     written = frame.replace(joined.drop("status"))
     expect_rows("point_in_time_join", written["rows"], entities.count())

@@ -64,10 +64,10 @@ def ingest_new_listings(
     incoming = latest_per_key(versions, ["id"], ["created_on", "row_id"])
     # An earlier run may have stopped between its merge and its push.
     online.catch_up(offline)
-    counts = merge_into(offline, stored, incoming, batch.count())
+    merged, counts = merge_into(offline, stored, incoming, batch.count())
     report("ingest_new_listings", **counts, pushed=online.catch_up(offline))
-    origin = F.when(F.col("_is_incoming"), "new").otherwise("stored")
-    return offline.read_with_notes().select(*LISTING_FEATURES, origin.alias("origin"))
+    origin = F.when(F.isnotnull("action"), "new").otherwise("stored")
+    return merged.select(*LISTING_FEATURES, origin.alias("origin"))
 
 
 def _with_store_rules(judged: DataFrame) -> DataFrame:

@@ -5,9 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from listinglab.functions.listings import is_priced
 from listinglab.functions.reshape import rows_of
+from listinglab.market import DISTRICT_PRICE
 from listinglab.operators.constraints import ConstraintError, Constraints, offends
-from listinglab.operators.versions import latest_per_key, merge_newer
+from listinglab.operators.lookup import Lookup
+from listinglab.operators.target_encoding import DistrictPrices
+from listinglab.operators.versions import latest_per_key, not_older
 from listinglab.reporting import report
 from listinglab.sources.readers import Source, is_given, read_table
 from listinglab.sources.schemas import LISTING_FEATURES
@@ -15,6 +19,7 @@ from listinglab.sources.tables import Table, output_table
 from listinglab.sources.workspace import checkpoint
 
 CONSTRAINTS = Constraints(LISTING_FEATURES, "id")
+WITH_DISTRICT_PRICE = Constraints({**LISTING_FEATURES, DISTRICT_PRICE: "double"}, "id")
 
 
 def offline_table(spark: SparkSession, output_dir: str | None) -> Table:
@@ -23,8 +28,9 @@ def offline_table(spark: SparkSession, output_dir: str | None) -> Table:
 
 def load_features(table: Table, load: DataFrame) -> None:
     """Replace the table with `load`, or raise `ConstraintError` and leave it as it is."""
-    CONSTRAINTS.enforce(load)
-    report("load_accepted", **table.replace(load.select(*LISTING_FEATURES)))
+    constraints = WITH_DISTRICT_PRICE if DISTRICT_PRICE in load.columns else CONSTRAINTS
+    constraints.enforce(load)
+    report("load_accepted", **table.replace(load.select(*constraints.schema)))
 
 
 def usable_updates(updates: DataFrame) -> DataFrame:
@@ -35,20 +41,31 @@ def usable_updates(updates: DataFrame) -> DataFrame:
 
 def stored_listings(offline: Table, source: Source) -> DataFrame:
     """The rows of the offline table, which starts as `listing_features`."""
-    if offline.exists():
-        return offline.read()
-    return read_table(offline.spark, source, "listing_features")
+    if not offline.exists():
+        offline.replace(read_table(offline.spark, source, "listing_features"))
+    return offline.read()
 
 
-def merge_into(offline: Table, stored: DataFrame, incoming: DataFrame, delivered: int) -> dict:
-    """Upsert what is left of the `delivered` rows in one write, noting the `_action` on each row.
+def merge_into(
+    offline: Table, stored: DataFrame, incoming: DataFrame, delivered: int
+) -> tuple[DataFrame, dict]:
+    """Upsert what is left of the `delivered` rows, writing only those that change the table.
 
-    Returns how many rows were inserted, updated and ignored.
+    If the table holds the district price, they get it from the `stored` listings. Returns the table
+    afterwards, with the `action` of each row that came in, and the counts of what happened.
     """
-    actions = {name: F.count_if(F.col("_action") == name) for name in ("inserted", "updated")}
-    merged = merge_newer(stored, incoming, "id", "created_on", at_most=delivered)
-    counts = offline.replace(merged, **actions)
-    return {**counts, "ignored": delivered - counts["inserted"] - counts["updated"]}
+    actions = {name: F.count_if(F.col("action") == name) for name in ("inserted", "updated")}
+    winners = not_older(stored, incoming.select(*LISTING_FEATURES), "id", "created_on")
+    winners = Lookup.of(winners, ["id"], **actions)
+    counts = {name: winners.figures[name] for name in actions}
+    if any(counts.values()):
+        changed = winners.entries.where("action <> 'unchanged'")
+        if DISTRICT_PRICE in stored.columns:
+            others = winners.join(stored.where(is_priced()), "left_anti")
+            changed = DistrictPrices.fit(others).encode(changed)
+        offline.amend(changed.select(*stored.columns), "id")
+    merged = winners.part(winners.entries.select("id", "action")).join(offline.read())
+    return merged, {**counts, "ignored": delivered - sum(counts.values())}
 
 
 def replace_feature_table(
@@ -114,5 +131,6 @@ def upsert_feature_rows(
     table = offline_table(spark, output_dir)
     updates = read_table(spark, source, "feature_updates")
     stored, incoming = stored_listings(table, source), usable_updates(updates)
-    report("upsert_feature_rows", **merge_into(table, stored, incoming, updates.count()))
-    return table.read_with_notes().select(*LISTING_FEATURES, F.col("_action").alias("action"))
+    merged, counts = merge_into(table, stored, incoming, updates.count())
+    report("upsert_feature_rows", **counts)
+    return merged.select(*LISTING_FEATURES, "action").fillna({"action": "unchanged"})

@@ -10,7 +10,13 @@ from pyspark.sql import functions as F
 from listinglab.functions.dates import moment
 from listinglab.functions.numbers import null_nans
 from listinglab.functions.sorting import nulls_last
-from listinglab.market import ONLINE_END, ONLINE_START, SERVED_FEATURES
+from listinglab.market import (
+    DISTRICT_PRICE,
+    ONLINE_END,
+    ONLINE_START,
+    SERVED_FEATURES,
+    STORED_FEATURES,
+)
 from listinglab.operators.versions import latest_per_key
 from listinglab.reporting import report
 from listinglab.sources.readers import Source, read_table
@@ -18,7 +24,10 @@ from listinglab.sources.schemas import FEATURE_UPDATES, ddl
 from listinglab.sources.tables import WRITE_NUMBER, KeyedTable, Table
 from listinglab.sources.workspace import output_folder
 
-ONLINE_COLUMNS = ("id", "created_on", *SERVED_FEATURES, "update_id")
+ONLINE_ROW = {
+    **{name: FEATURE_UPDATES[name] for name in ("id", "created_on", *SERVED_FEATURES, "update_id")},
+    DISTRICT_PRICE: "double",
+}
 
 
 def latest_features(rows: DataFrame, *then_by: str) -> DataFrame:
@@ -43,28 +52,34 @@ class OnlineTable(KeyedTable):
             spark,
             f"{folder}/online_features",
             lambda rows: latest_features(rows, WRITE_NUMBER),
-            ddl({name: FEATURE_UPDATES[name] for name in ONLINE_COLUMNS}),
+            ddl(ONLINE_ROW),
         )
 
     def push(self, rows: DataFrame, tag: str | None = None) -> int:
         """Upsert each listing's latest row among `rows`. Returns the number of listings."""
-        return self.upsert(_as_served(rows), tag)["rows"]
+        return self.upsert(as_served(rows), tag)["rows"]
 
     def rebuild(self, rows: DataFrame, tag: str | None = None) -> int:
         """Like `push`, but listings that `rows` lack are no longer served."""
-        return self.replace(_as_served(rows), tag)["rows"]
+        return self.replace(as_served(rows), tag)["rows"]
 
     def catch_up(self, offline: Table) -> int:
         """Push the rows that the last merge into `offline` changed, unless that has been done."""
-        if not offline.exists() or "_action" not in (rows := offline.read_with_notes()).columns:
-            return 0
-        return self.push(rows.where("_action <> 'unchanged'"), f"merge-{offline.version()}")
+        number, changed = offline.last_amendment() or (0, None)
+        return self.push(changed, f"merge-{number}") if number else 0
 
 
-def _as_served(rows: DataFrame) -> DataFrame:
-    if "update_id" not in rows.columns:
-        rows = rows.withColumn("update_id", F.lit(None).cast("bigint"))
-    return latest_features(null_nans(rows.select(*ONLINE_COLUMNS)))
+def as_served(rows: DataFrame) -> DataFrame:
+    """Each listing's latest row, without its label."""
+    absent = {"update_id", DISTRICT_PRICE}.difference(rows.columns)
+    padded = rows.withColumns({name: F.lit(None).cast(ONLINE_ROW[name]) for name in absent})
+    return latest_features(null_nans(padded.select(*ONLINE_ROW)))
+
+
+def check_served(features: Sequence[str], is_written: bool) -> None:
+    """Refuse names that are no feature. Only a written store has the derived one."""
+    if unknown := set(features) - set(STORED_FEATURES if is_written else SERVED_FEATURES):
+        raise ValueError(f"the store does not serve {sorted(unknown)}")
 
 
 def materialize_online_store(
@@ -84,7 +99,7 @@ def materialize_online_store(
     online = OnlineTable(spark, output_folder(spark, output_dir))
     was_empty = not online.exists()
     pushed = online.push(created_between(read_table(spark, source, "feature_updates"), start, end))
-    served = online.read().drop("update_id")
+    served = online.read().drop("update_id", DISTRICT_PRICE)
     keys = pushed if was_empty else served.count()
     report("materialize_online_store", keys_pushed=pushed, keys=keys)
     return served
@@ -102,9 +117,7 @@ def online_lookup(
     They come from the online table in `store_dir`. Without one they are derived from the feature
     history, as `materialize_online_store` would push them.
     """
-    unknown = set(features) - set(SERVED_FEATURES)
-    if unknown:
-        raise ValueError(f"the online table does not serve {sorted(unknown)}")
+    check_served(features, bool(store_dir))
     if store_dir:
         table = OnlineTable(spark, store_dir)
         if not table.exists():

@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import closing
 
 from pyspark.sql import SparkSession
-from pyspark.sql import functions as F
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -20,10 +20,25 @@ def names_matching(spark: SparkSession, pattern: str) -> Iterator[str]:
     return (status.getPath().getName() for status in reversed(found))
 
 
-def state_of(spark: SparkSession, paths: list[str]) -> int:
-    """A number that changes when a file under `paths` is added, removed or rewritten."""
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)
-    return files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0] or 0
+def size_of(spark: SparkSession, path: str) -> int:
+    """The bytes in all files under a folder."""
+    system, located = _locate(spark, path)
+    return system.getContentSummary(located).getLength()
+
+
+def read_note(spark: SparkSession, path: str) -> str:
+    """The text of a small file, or '' if there is none."""
+    system, located = _locate(spark, path)
+    if not system.exists(located):
+        return ""
+    with closing(system.open(located)) as stream:
+        return stream.readAllBytes().decode()
+
+
+def write_note(spark: SparkSession, path: str, text: str) -> None:
+    system, located = _locate(spark, path)
+    with closing(system.create(located, False)) as stream:
+        stream.write(text.encode())
 
 
 def _locate(spark: SparkSession, path: str):

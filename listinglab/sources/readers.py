@@ -63,7 +63,8 @@ def conform(rows: DataFrame, name: str) -> DataFrame:
     absent = [column for column in TABLES[name] if column not in rows.columns]
     if lacking := [column for column in absent if column not in OPTIONAL_COLUMNS.get(name, ())]:
         raise ValueError(f"the rows given as {name} lack the columns {lacking}")
-    padded = rows.withColumns({column: F.lit(None) for column in absent})
+    pairs = {each: F.map_entries(each) for each, kind in rows.dtypes if kind.startswith("map")}
+    padded = rows.withColumns({column: F.lit(None) for column in absent} | pairs)
     return padded.select(*(F.col(column).cast(kind) for column, kind in TABLES[name].items()))
 
 
@@ -83,6 +84,7 @@ def read_modelled_listings(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def input_tag(spark: SparkSession, source: Source, tables: Sequence[str], *options: object) -> str:
-    """A name for a piece of work that stays the same while its files and its options do."""
-    state = files.state_of(spark, [table_path(source, name) for name in tables])
+    """A name for a piece of work that stays the same while its rows and its options do."""
+    content = F.sum(F.xxhash64(F.to_json(F.struct("*"))).cast("decimal(28)"))
+    state = [read_table(spark, source, name).agg(content).first()[0] for name in tables]
     return hashlib.sha256(repr((state, options)).encode()).hexdigest()[:16]

@@ -3,10 +3,15 @@
 Overwriting a Parquet folder first empties it, so a reader or a crash can meet a broken table.
 Here every write goes to a new numbered folder and counts once Spark has put its `_SUCCESS` marker
 there. Nothing is ever renamed or deleted. A table has one writer at a time.
+
+A change costs what its own rows cost. Changes are merged on reading, and folded together once they
+are many. A fold takes in an older write only if that is no larger than the newer ones together,
+so a row is rewritten a logarithmic number of times, however long the table lives.
 """
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Callable, Iterator
 from functools import reduce
@@ -16,13 +21,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from listinglab.operators.lookup import join_on
+from listinglab.operators.versions import latest_per_key
 from listinglab.sources import files
 from listinglab.sources.workspace import observed, output_folder
 
-# A write's folder: its number; whether it holds the whole table, more rows or upserts; its tag.
-WRITE_NAME = re.compile(r"(?P<number>\d{8})-(?P<kind>full|part|diff)(-(?P<tag>[\w.-]+))?")
+# A write's folder: its number; whether it holds the whole table, more rows, upserts, or rows that
+# replace those with the same key; its tag.
+WRITE_NAME = re.compile(r"(?P<number>\d{8})-(?P<kind>full|part|diff|by_\w+)(-(?P<tag>[\w.-]+))?")
+FOLD_TAG = re.compile(r"fold\.(\d+)\.\d+")
 WRITE_NUMBER = "_write_number"
 MAX_UNMERGED_WRITES = 16
+# Every so many writes list the earlier ones that count, which spares readers a look at each.
+MANIFEST, MANIFEST_END, WRITES_PER_MANIFEST = "_manifest", ".", 16
 
 
 class _Write(NamedTuple):
@@ -31,9 +42,19 @@ class _Write(NamedTuple):
     tag: str
     path: str
 
+    @property
+    def since(self) -> int:
+        """The number of the first write that this one stands for."""
+        folded = FOLD_TAG.fullmatch(self.tag)
+        return int(folded[1]) if folded else self.number
+
+    @property
+    def has_manifest(self) -> bool:
+        return self.since < self.number or self.number % WRITES_PER_MANIFEST == 0
+
 
 class Table:
-    """The latest full write in a folder, plus the parts appended since.
+    """The latest full write in a folder, plus the parts appended and the rows amended since.
 
     A write may carry a tag that names its piece of work, such as a micro-batch. A tag that has
     taken effect is not written again, which is what lets a stopped job simply be restarted.
@@ -68,7 +89,7 @@ class Table:
 
     def has(self, tag: str | None) -> bool:
         """Whether a write with this tag has taken effect."""
-        return bool(tag) and any(self._done(f"????????-????-{tag}"))
+        return bool(tag) and any(write.tag == tag for write in self._done(f"*-{tag}"))
 
     def read(self) -> DataFrame:
         """The table; one with a declared schema starts out empty."""
@@ -109,6 +130,27 @@ class Table:
         """Add `rows` to the table. Returns the number of `rows` and the aggregates `figures`."""
         return self._write(rows, "part", tag, figures)
 
+    def amend(self, rows: DataFrame, key: str) -> None:
+        """Insert `rows`, which hold each `key` once, in place of any stored with that key."""
+        self._write(rows, f"by_{key}", None, {})
+        self._fold()
+
+    def last_amendment(self) -> tuple[int, DataFrame] | None:
+        """The number and the rows of the last change, if `amend` made it."""
+        write = next((write for write in self._done() if write.since == write.number), None)
+        if write and write.kind.startswith("by_"):
+            return write.number, self._scan([write.path])
+        return None
+
+    def superseded(self) -> list[str]:
+        """The folders whose Parquet files are no longer read, and may be expired.
+
+        The write before the last is spared, as a job may be at work on it. The folders themselves
+        and their `_SUCCESS` markers must stay: they record which tags have taken effect.
+        """
+        needed, version = self._current(), self.version()
+        return [w.path for w in self._begun() if w.number < version - 1 and w not in needed]
+
     def _write(
         self,
         rows: DataFrame,
@@ -126,42 +168,83 @@ class Table:
             raise ValueError(f"a tag may hold letters, digits, '.', '_' and '-', not {tag!r}")
         watched, observation = observed(rows, **figures)
         writer = watched.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.save(f"{self.path}/{name}", self.file_format, partitionBy=partition_by)
+        write = self._named(name)
+        writer.save(write.path, self.file_format, partitionBy=partition_by)
+        if write.has_manifest:
+            earlier = (other.path.rpartition("/")[2] for other in self._current()[1:])
+            manifest = "\n".join([*earlier, MANIFEST_END])
+            files.write_note(self.spark, f"{write.path}/{MANIFEST}", manifest)
         return observation.get
 
+    def _fold(self, partition_by: str | None = None) -> None:
+        current = self._current()
+        if len(current) > MAX_UNMERGED_WRITES:
+            sizes, taken = [files.size_of(self.spark, write.path) for write in current], 2
+            while taken < len(current) and sizes[taken] <= sum(sizes[:taken]):
+                taken += 1
+            since = current[taken - 1].since if taken < len(current) else 0
+            tag = f"fold.{since}.{current[0].number}"
+            self._write(self._combine(current[:taken]), current[0].kind, tag, {}, partition_by)
+
     def _combine(self, writes: list[_Write]) -> DataFrame:
         if any(write.kind == "diff" for write in writes):
             raise TypeError(f"{self.path} holds upserts, so only its KeyedTable can read it")
-        return self._scan([write.path for write in writes])
+        amendments = [write for write in writes if write.kind.startswith("by_")]
+        others = [write.path for write in writes if write not in amendments]
+        if not amendments:
+            return self._scan(others)
+        key = [amendments[0].kind.removeprefix("by_")]
+        amended = self._merged(amendments, lambda rows: latest_per_key(rows, key, [WRITE_NUMBER]))
+        if not others:
+            return amended
+        untouched = join_on(self._scan(others), amended.select(key), key, "left_anti")
+        return untouched.unionByName(amended, allowMissingColumns=True)
+
+    def _merged(self, writes: list[_Write], merge: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        if len(writes) == 1:
+            return self._scan([writes[0].path])
+        numbered = [self._scan([w.path]).withColumn(WRITE_NUMBER, F.lit(w.number)) for w in writes]
+        return merge(reduce(DataFrame.unionByName, numbered)).drop(WRITE_NUMBER)
 
     def _scan(self, paths: list[str]) -> DataFrame:
         return self.spark.read.load(paths, self.file_format, self.schema)
 
     def _current(self) -> list[_Write]:
-        current = []
-        for write in self._done():
-            current.append(write)
-            if write.kind == "full":
-                break
+        """The writes that make up the table, newest first."""
+        current, below = [], math.inf
+        for write in self._begun():
+            if write.number < below and self._is_done(write):
+                current.append(write)
+                below = write.since
+                if write.kind == "full" or not below:
+                    break
+                if write.has_manifest:
+                    listed = files.read_note(self.spark, f"{write.path}/{MANIFEST}").split()
+                    if listed[-1:] == [MANIFEST_END]:
+                        return [*current, *map(self._named, listed[:-1])]
         return current
 
+    def _is_done(self, write: _Write) -> bool:
+        return files.exists(self.spark, f"{write.path}/_SUCCESS")
+
     def _done(self, pattern: str = "*") -> Iterator[_Write]:
-        writes = self._begun(pattern)
-        return (write for write in writes if files.exists(self.spark, f"{write.path}/_SUCCESS"))
+        return filter(self._is_done, self._begun(pattern))
 
     def _begun(self, pattern: str = "*") -> Iterator[_Write]:
         """The writes, finished or not, newest first."""
-        for name in files.names_matching(self.spark, f"{self.path}/{pattern}"):
-            if parsed := WRITE_NAME.fullmatch(name):
-                number, kind, tag = parsed.group("number", "kind", "tag")
-                yield _Write(int(number), kind, tag or "", f"{self.path}/{name}")
+        names = files.names_matching(self.spark, f"{self.path}/{pattern}")
+        return map(self._named, filter(WRITE_NAME.fullmatch, names))
+
+    def _named(self, name: str) -> _Write:
+        number, kind, tag = WRITE_NAME.fullmatch(name).group("number", "kind", "tag")
+        return _Write(int(number), kind, tag or "", f"{self.path}/{name}")
 
 
 class KeyedTable(Table):
     """A table with one row per key that takes upserts at the cost of the new rows alone.
 
     `merge` reduces the rows of several writes, numbered in `WRITE_NUMBER`, to one row per key.
-    It runs on reading, and every few upserts its result is written out in full.
+    With `partition_by`, a key column, a reader of some of its values opens only their files.
     """
 
     def __init__(
@@ -170,22 +253,19 @@ class KeyedTable(Table):
         path: str,
         merge: Callable[[DataFrame], DataFrame],
         schema: StructType | str | None = None,
+        partition_by: str | None = None,
     ):
         super().__init__(spark, path, schema)
-        self.merge = merge
+        self.merge, self.partition_by = merge, partition_by
 
     def upsert(self, rows: DataFrame, tag: str | None = None) -> dict:
         """Merge in `rows`, which hold each key once."""
-        figures = self._write(rows, "diff", tag, {})
-        if len(self._current()) > MAX_UNMERGED_WRITES:
-            self.replace(self.read())
+        figures = self._write(rows, "diff", tag, {}, self.partition_by)
+        self._fold(self.partition_by)
         return figures
 
     def _combine(self, writes: list[_Write]) -> DataFrame:
-        if len(writes) == 1:
-            return self._scan([writes[0].path])
-        numbered = [self._scan([w.path]).withColumn(WRITE_NUMBER, F.lit(w.number)) for w in writes]
-        return self.merge(reduce(DataFrame.unionByName, numbered))
+        return self._merged(writes, self.merge)
 
 
 def output_table(spark: SparkSession, output_dir: str | None, name: str) -> Table:

@@ -9,7 +9,15 @@ from listinglab.plans.listings.cleaning import clean_listings
 from listinglab.plans.listings.reposts import dedup_reposts, merge_raw_batch
 from listinglab.sources.csv_files import write_csv
 from listinglab.sources.readers import read_table
-from tests.support import NAN, assert_same_rows, keyed, records, stored, write_source
+from tests.support import (
+    NAN,
+    assert_same_rows,
+    keyed,
+    records,
+    rows_per_write,
+    stored,
+    write_source,
+)
 
 KEEP_EVERY_PRICE = CleaningRules(lower=0, upper=1)
 
@@ -105,3 +113,17 @@ def test_merging_a_raw_batch_again_changes_nothing(spark, small, out, reported):
     assert_same_rows(merge_raw_batch(spark, small, out), merged)
     first, second = reported("merge_raw_batch")
     assert (first["rows_added"] > 0, second["rows_added"]) == (True, 0)
+
+
+def test_a_later_batch_writes_only_the_rows_that_it_adds(spark, tmp_path, out):
+    def collected(number, day, price):
+        return {"row_id": number, "created_on": f"2026-05-0{day}", "price": price}
+
+    source = write_source(tmp_path / "in", raw_listings=[advertisement(str(n)) for n in range(50)])
+    earlier_copy, later_copy, new = collected(3, 1, 1.0), collected(4, 9, 2.0), collected(5, 5, 3.0)
+    first, second = [collected(1, 5, 1.0), collected(2, 5, 2.0)], [earlier_copy, later_copy, new]
+    for batch in (first, second, second):
+        write_source(tmp_path / "in", new_listings=batch)
+        merged = records(merge_raw_batch(spark, source, out))
+    assert sorted(row["row_id"] or 0 for row in merged) == [0] * 50 + [2, 3, 5]
+    assert rows_per_write(out, "raw_history") == [52, 2]

@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from listinglab.operators.versions import latest_per_key
-from listinglab.sources import tables
+from listinglab.sources import files, tables
 from listinglab.sources.readers import input_tag, read_table
 from listinglab.sources.tables import WRITE_NUMBER, KeyedTable, Table
 from listinglab.sources.workspace import new_folder, shared_folder
@@ -76,6 +76,33 @@ def test_upserts_are_compacted_and_keep_their_tags(spark, out, monkeypatch):
         Table(spark, out).read()
 
 
+def test_small_changes_never_rewrite_a_large_table(spark, out, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_UNMERGED_WRITES", 3)
+    table = Table(spark, out)
+    table.replace(spark.range(20_000).selectExpr("id", "sha2(string(id), 256) AS value"))
+    for number in range(7):
+        changes = [(0, str(number)), (-1 - number, "new")]
+        table.amend(frame(spark, "id bigint, value string", changes), "id")
+    rows = Table(spark, out).read()
+    assert (rows.count(), rows.where("id = 0").first().value) == (20_007, "6")
+    needed = {Path(file).parent.name for file in rows.inputFiles()}
+    assert "00000001-full" in needed and len(needed) <= 3
+    assert files.size_of(spark, out) < 1.1 * files.size_of(spark, f"{out}/00000001-full")
+    retired = {Path(folder).name for folder in table.superseded()}
+    assert retired and not retired & needed
+
+
+def test_a_manifest_spares_readers_a_look_at_every_part(spark, out, monkeypatch):
+    monkeypatch.setattr(tables, "WRITES_PER_MANIFEST", 4)
+    table, looks, exists = Table(spark, out), [], files.exists
+    for number in range(9):
+        table.append(spark.range(number, number + 1))
+    monkeypatch.setattr(files, "exists", lambda *given: looks.append(given) or exists(*given))
+    assert (ids(table.read()), len(looks)) == (list(range(9)), 2)
+    monkeypatch.setattr(files, "read_note", lambda *_: "00000007-part\n0000")
+    assert ids(table.read()) == list(range(9))
+
+
 def test_a_written_table_can_be_the_input_of_another_job(spark, small, out):
     listings = read_table(spark, small, "listing_features")
     Table(spark, out).replace(listings.withColumn("extra", F.lit(1)))
@@ -92,7 +119,7 @@ def test_a_data_frame_can_be_an_input(spark, small):
         read_table(spark, {"feature_updates": listings.drop("surface")}, "feature_updates")
 
 
-def test_an_input_tag_follows_files_and_options(spark, tmp_path):
+def test_an_input_tag_follows_rows_and_options(spark, tmp_path):
     source = write_source(tmp_path, entity_rows=[])
     first, again, other = (input_tag(spark, source, ["entity_rows"], x) for x in (1, 1, 2))
     write_source(tmp_path, entity_rows=[{"id": "a"}])

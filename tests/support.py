@@ -90,6 +90,12 @@ def stored(spark: SparkSession, folder: Path | str, name: str) -> DataFrame:
     return Table(spark, f"{folder}/{name}").read()
 
 
+def rows_per_write(folder: Path | str, name: str) -> list[int]:
+    """How many rows each write to a table has put on disk."""
+    writes = sorted(Path(folder, name).glob("0*"))
+    return [sum(pq.read_metadata(file).num_rows for file in w.rglob("*.parquet")) for w in writes]
+
+
 def plan_of(rows: DataFrame) -> str:
     with redirect_stdout(io.StringIO()) as text:
         rows.explain("formatted")
