@@ -4,15 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from listinglab.functions.reshape import named
 from listinglab.functions.statistics import Errors
-from listinglab.models.cells import Cells, cell_r2
-from listinglab.models.fitting import fit_cells
+from listinglab.models.fitting import fit
 from listinglab.models.scoring import ModelSet
-from listinglab.models.spec import NAIVE, PREDICTED, Settings
+from listinglab.models.spec import NAIVE, PREDICTED, PRICE_INPUTS, Inputs, Settings
 from listinglab.operators.lookup import attach
 from listinglab.operators.splits import is_test, is_train
 
@@ -54,32 +53,26 @@ def run_scores(rows: DataFrame, models: ModelSet) -> DataFrame:
     return per_model.withColumn("r2_gap", F.col("train_r2") - F.col("test_r2"))
 
 
-def cross_validate(cells: Cells, keys: Sequence[str], candidates: Sequence[Settings]) -> DataFrame:
-    """Fit and score every group, `candidate` and `fold` of cells that are in every fold.
+def cross_validate(
+    rows: DataFrame,
+    keys: Sequence[str],
+    candidates: Sequence[Settings],
+    inputs: Inputs = PRICE_INPUTS,
+    **figures: Column,
+) -> DataFrame:
+    """Fit and score every group, `candidate` and `fold` of rows that are in every fold.
 
-    Gives `n_train`, `n_valid`, the held-out `r2` and its spread over the folds, all without
-    reading the listings again.
+    Gives `n_train`, `n_valid`, further `figures` over the scored rows of both splits, and the
+    held-out `r2` with its spread over the folds.
     """
-    models = fit_cells(cells.where(is_train()), [*keys, "fold"], candidates)
-    scores = (
-        models.predict_cells(cells.where(~is_train()))
-        .groupBy(*keys, "candidate", "fold", "n_train")
-        .agg(F.sum("rows").alias("n_valid"), cell_r2().alias("r2"))
+    models = fit(rows.where(is_train()), [*keys, "fold"], candidates, inputs)
+    scored = models.predict(rows if figures else rows.where(~is_train()))
+    scores = scored.groupBy(*keys, "candidate", "fold", "n_train").agg(
+        F.count_if(~is_train()).alias("n_valid"),
+        *named(figures),
+        Errors.of(PREDICTED).where(~is_train()).r2.alias("r2"),
     )
-    return with_r2_spread(scores, [*keys, "candidate"])
-
-
-def with_candidate_prices(rows: DataFrame, cells: Cells, models: ModelSet) -> DataFrame:
-    """Repeat each row per `candidate` with its predicted price, given the `cells` of these rows.
-
-    Only the cells pass through the models, so many candidates cost little more than one.
-    """
-    place = [*models.keys, *cells.inputs.names]
-    prices = F.collect_list(F.struct("candidate", PREDICTED)).alias("_prices")
-    scored = models.predict_cells(cells.regrouped(cells.table.select(*place).distinct()))
-    per_cell = scored.groupBy(*place, "n_train", NAIVE).agg(prices)
-    priced = attach(rows.withColumns(cells.inputs.bins()), per_cell, place, "inner")
-    return priced.select("*", F.inline("_prices")).drop("_prices")
+    return with_r2_spread(scores.where("n_valid > 0"), [*keys, "candidate"])
 
 
 def with_r2_spread(scores: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -12,9 +12,8 @@ from listinglab.functions.reshape import named
 from listinglab.functions.statistics import PARITY_TOLERANCE, is_close
 from listinglab.market import CATEGORICAL_FEATURES, MODELLED_OPERATIONS
 from listinglab.models.scoring import ModelSet
-from listinglab.operators.dictionary import dictionary_lookup, listed_dictionary, sorted_dictionary
-from listinglab.operators.lookup import Lookup
-from listinglab.operators.splits import is_test, is_train
+from listinglab.operators.dictionary import dictionary_lookup
+from listinglab.operators.splits import is_test
 from listinglab.reporting import report
 from listinglab.sources.category_lists import CategoryLists
 from listinglab.sources.schemas import SERVED_MODELS, ddl
@@ -54,10 +53,8 @@ class Exports:
         earlier export of that type then stays in service.
         """
         export_id = export_id or uuid.uuid4().hex
-        entries = sorted_dictionary(rows.where(is_train()), KEYS, CATEGORICAL_FEATURES)
-        dictionary = dictionary_lookup(entries, KEYS)
-        recoded = _recoded(models, dictionary).withColumn("export_id", F.lit(export_id))
-        self.models.append(recoded, export_id)
+        dictionary = models.dictionary
+        self.models.append(_slimmed(models).withColumn("export_id", F.lit(export_id)), export_id)
 
         reloaded = self.models.read().where(F.col("export_id") == export_id).drop("export_id")
         exported = ModelSet(reloaded, dictionary=dictionary)
@@ -87,26 +84,13 @@ class Exports:
         return ModelSet(trees.drop("export_id"), dictionary=dictionary_lookup(entries, KEYS))
 
 
-def _recoded(models: ModelSet, dictionary: Lookup) -> DataFrame:
-    """The trees over the dictionary's codes, with 32-bit leaves and without train counts."""
-    lists = {name: f"categories.{name}" for name in CATEGORICAL_FEATURES}
-    own = listed_dictionary(models.trees, KEYS, lists).withColumnRenamed("code", "own_code")
-    pair = F.struct(F.concat_ws(":", "column_name", "own_code"), "code")
-    translation = dictionary.join(own, "inner").groupBy(*KEYS)
-    translation = translation.agg(F.map_from_entries(F.collect_list(pair)).alias("new_code"))
+def _slimmed(models: ModelSet) -> DataFrame:
+    """The trees with 32-bit leaves and without train counts."""
 
-    def recoded(node: Column) -> Column:
-        codes = F.transform(
-            node["codes"], lambda code: F.col("new_code")[F.concat_ws(":", node["feature"], code)]
-        )
-        return (
-            node.withField("codes", F.array_compact(codes))
-            .withField("leaf", node["leaf"].cast("float").cast("double"))
-            .dropFields("rows")
-        )
+    def slim(node: Column) -> Column:
+        return node.withField("leaf", node["leaf"].cast("float").cast("double")).dropFields("rows")
 
-    trees = models.trees.join(translation, KEYS, "left")
-    return trees.withColumn("nodes", F.transform("nodes", recoded)).select(*EXPORTED_MODEL)
+    return models.trees.withColumn("nodes", F.transform("nodes", slim)).select(*EXPORTED_MODEL)
 
 
 def _compare(rows: DataFrame, saved: ModelSet, exported: ModelSet, tolerance: float) -> DataFrame:

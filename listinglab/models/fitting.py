@@ -1,42 +1,32 @@
-"""Fitting one boosted model per group and candidate setting, all side by side.
+"""Fitting one boosted model per group and candidate setting, several at a time.
 
-Spark deals the cells out by model. A model whose cells are verified to be few is fitted by one
-task; any other is fitted across the cluster by MLlib.
+Each group's train rows are coded and written once, in as many parts as their number calls for.
+Every candidate is then fitted from there across the cluster, by the same learner at any size.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import asdict
-from functools import reduce
-from operator import and_
-from types import SimpleNamespace
+from itertools import product
 
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from listinglab.functions.reshape import rows_of
-from listinglab.models import histogram_boosting
-from listinglab.models.cells import Cells
-from listinglab.models.cluster_boosting import boost_on_cluster
-from listinglab.models.histogram_boosting import boost
+from listinglab.functions.reshape import named
+from listinglab.models.boosting import Layout, boost
 from listinglab.models.scoring import ModelSet
-from listinglab.models.spec import NAIVE, PRICE_INPUTS, Inputs, Settings
-from listinglab.operators.dictionary import frequent_values, with_codes
-from listinglab.session import CELLS_PER_TASK, spread
-from listinglab.sources.workspace import checkpoint
+from listinglab.models.spec import NAIVE, PRICE_INPUTS, TREES, Inputs, Settings
+from listinglab.operators.dictionary import dictionary_lookup, sorted_dictionary, with_codes
+from listinglab.operators.lookup import Lookup
+from listinglab.session import side_by_side
+from listinglab.sources.schemas import ddl
+from listinglab.sources.workspace import new_folder
 
-# The code travels with the task, so executors need only numpy and pyarrow.
-cloudpickle.register_pickle_by_value(histogram_boosting)
-
-# A model tells this many values of a category apart. Rows with a rarer value still train it,
-# together with the missing values, so a model's size does not grow with the data.
-MAX_CATEGORIES = 1_000
-
-TOTALS = ("rows", "label_sum", "price_sum")
+ROWS_PER_PART = 2_000_000
+MODEL = {"candidate": "int", "n_train": "bigint", NAIVE: "double", "n_features": "int", **TREES}
 
 
 def fit(
@@ -44,73 +34,60 @@ def fit(
     keys: Sequence[str] = ("operation_type",),
     candidates: Sequence[Settings] = (Settings(),),
     inputs: Inputs = PRICE_INPUTS,
+    label: Column | None = None,
+    categories_from: DataFrame | None = None,
 ) -> ModelSet:
-    """Fit ln(price_usd) per group and candidate, from one pass over the priced `listings`."""
-    return fit_cells(Cells.of(listings, keys, candidates, inputs), keys, candidates)
+    """Fit the `label`, by default ln(price_usd), per group of priced `listings` and candidate.
 
-
-def fit_cells(
-    cells: Cells, keys: Sequence[str], candidates: Sequence[Settings], label_sum: str = "log_sum"
-) -> ModelSet:
-    """Fit the label that `label_sum` adds up, per group of `cells` and candidate.
-
-    Each model is labelled with its `candidate` number, its `n_train` rows and their mean price.
+    Each model is labelled with its `candidate` number, its `n_train` rows, their mean price and
+    its `n_features`. It tells apart all categories of its train rows, or of `categories_from`.
     """
-    inputs, limit = cells.inputs, CELLS_PER_TASK.of(cells.table.sparkSession)
-    table = cells.table.withColumn("label_sum", F.col(label_sum))
-    # The number of values is an estimate, hence the wide margin.
-    if cells.most_values > MAX_CATEGORIES / 2:
-        table = _pool_rare_values(table, keys, inputs.categorical)
-    on_cluster = []
-    if cells.count > limit:
-        table = checkpoint(_added_up(table, keys, inputs))
-        large = table.groupBy(*keys).count().where(F.col("count") > limit)
-        for group in large.collect():
-            labels = {key: F.lit(group[key]).cast(table.schema[key].dataType) for key in keys}
-            is_own = reduce(and_, (F.col(key).eqNullSafe(labels[key]) for key in keys), F.lit(True))
-            for number, settings in enumerate(candidates):
-                model = boost_on_cluster(table.where(is_own), inputs, settings)
-                on_cluster.append(model.withColumns({**labels, "candidate": F.lit(number)}))
-            table = table.where(~is_own)
-    in_tasks = _fit_in_tasks(table, keys, candidates, inputs)
-    return ModelSet(reduce(DataFrame.unionByName, on_cluster, in_tasks), keys, inputs)
-
-
-def _pool_rare_values(cells: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    frequent = frequent_values(cells, keys, columns, "rows", MAX_CATEGORIES)
-    kept = {name: F.when(F.isnotnull(f"{name}_code"), F.col(name)) for name in columns}
-    return with_codes(cells, frequent, columns).withColumns(kept)
-
-
-def _added_up(cells: DataFrame, keys: Sequence[str], inputs: Inputs) -> DataFrame:
-    totals = (F.sum(name).alias(name) for name in TOTALS)
-    return cells.groupBy(*keys, *inputs.names, "lot").agg(*totals)
-
-
-def _fit_in_tasks(
-    cells: DataFrame, keys: Sequence[str], candidates: Sequence[Settings], inputs: Inputs
-) -> DataFrame:
-    model_keys = [*keys, "candidate"]
-    numeric, categorical = inputs.numeric_names, inputs.categorical
-    plain_settings = [SimpleNamespace(**asdict(settings)) for settings in candidates]
-
-    def fit_one(group: pa.Table) -> pa.Table:
-        # A fixed order of the cells makes the random draws, and so the model, reproducible.
-        group = group.sort_by([(name, "ascending") for name in (*numeric, *categorical, "lot")])
-        model = boost(group, numeric, categorical, plain_settings[group["candidate"][0].as_py()])
-        n_train, prices = (pc.sum(group[name]).as_py() for name in ("rows", "price_sum"))
-        labels = {key: group[key][:1] for key in model_keys}
-        return pa.table({**labels, "n_train": [n_train], NAIVE: [prices / n_train], **model})
-
-    each_candidate = rows_of(
-        {"candidate": number, "_draws_lots": settings.subsample_pct < 100}
-        for number, settings in enumerate(candidates)
+    spark = listings.sparkSession
+    rows = listings.withColumn("label", F.ln("price_usd") if label is None else label)
+    known = rows if categories_from is None else categories_from
+    dictionary = dictionary_lookup(sorted_dictionary(known, keys, inputs.categorical), keys)
+    sizes = dictionary.entries.groupBy(*keys, "column_name").count()
+    sizes = {tuple(place): count for *place, count in sizes.collect()}
+    groups = _groups(rows, keys, inputs)
+    coded = with_codes(rows, dictionary, inputs.categorical)
+    examples = _write_examples(groups.join(coded), inputs)
+
+    def fitted(task: tuple[dict, int]) -> dict:
+        group, candidate = task
+        place, settings = [group[key] for key in keys], candidates[candidate]
+        values = {name: sizes.get((*place, name), 0) for name in inputs.categorical}
+        layout = Layout(inputs, values, group["has_nulls"], settings.one_hot)
+        model = boost(examples.where(F.col("group") == group["group"]), layout, settings)
+        return {**group, "candidate": candidate, **model}
+
+    tasks = product(groups.entries.toArrow().to_pylist(), range(len(candidates)))
+    schema = StructType([*(rows.schema[key] for key in keys), *StructType.fromDDL(ddl(MODEL))])
+    models = pa.Table.from_pylist(side_by_side(spark, fitted, tasks), to_arrow_schema(schema))
+    return ModelSet(spark.createDataFrame(models, schema), keys, inputs, dictionary)
+
+
+def _groups(rows: DataFrame, keys: Sequence[str], inputs: Inputs) -> Lookup:
+    """One row for each set of train rows, numbered in `group`."""
+    figures = {
+        "n_train": F.count("*"),
+        NAIVE: F.avg("price_usd"),
+        # Sums differ in their last digits with the order of the rows, and a model must not.
+        "base_score": F.format_string("%.11e", F.avg("label")).cast("double"),
+        "has_nulls": F.struct(*(F.bool_or(F.isnull(n)).alias(n) for n in inputs.categorical)),
+        "group": F.row_number().over(Window.orderBy(*keys)),
+    }
+    return Lookup.of(rows.groupBy(*keys).agg(*named(figures)), keys)
+
+
+def _write_examples(coded: DataFrame, inputs: Inputs) -> DataFrame:
+    """A folder per group, whose rows lie in a fixed order so that seeded draws repeat."""
+    part = F.pmod(F.xxhash64("id"), F.ceil(F.col("n_train") / ROWS_PER_PART))
+    examples = coded.repartition("group", part).sortWithinPartitions("group", "id", "label").select(
+        "group",
+        (F.col("label") - F.col("base_score")).alias("label"),
+        *inputs.numeric,
+        *(f"{name}_code" for name in inputs.categorical),
     )
-    dealt = cells.select("*", each_candidate).withColumn("lot", F.expr("if(_draws_lots, lot, 0)"))
-    # The partitions are set by hand: the cells are few bytes but much work, and adaptive
-    # execution would merge them into one task.
-    dealt = dealt.repartition(spread(cells.sparkSession), *model_keys)
-    kinds = dict(dealt.dtypes)
-    labels = ", ".join(f"{key} {kinds[key]}" for key in model_keys)
-    schema = f"{labels}, n_train bigint, {NAIVE} double, {inputs.model_schema}"
-    return _added_up(dealt, model_keys, inputs).groupBy(*model_keys).applyInArrow(fit_one, schema)
+    folder = new_folder(coded.sparkSession)
+    examples.write.partitionBy("group").parquet(folder)
+    return coded.sparkSession.read.schema(examples.schema).parquet(folder)

@@ -13,7 +13,7 @@ MAX_REMEMBERED_CELLS = 2**18
 
 
 class Forest:
-    """A model as a table `step[node, bin]` of next nodes, in which leaves lead to themselves.
+    """A model as arrays over its nodes, in which leaves lead to themselves.
 
     A feature's `marks` are the thresholds or codes that its nodes name. They divide its values
     into bins that no node tells apart; the last bin holds the missing values.
@@ -30,15 +30,13 @@ class Forest:
         if tested.null_count != self.nodes.field("feature").null_count:
             raise ValueError(f"the model tests a feature that is not among {self.names}")
         self.feature = tested.fill_null(-1).to_numpy().astype(np.intp)
-        self.yes, self.no, missing = map(self._children, ("yes_node", "no_node", "missing_node"))
+        branches = ("yes_node", "no_node", "missing_node")
+        self.yes, self.no, self.missing = map(self._children, branches)
 
-        self.marks, answers = zip(*map(self._answers, range(len(self.names))))
+        self.marks, ranges = zip(*map(self._yes_ranges, range(len(self.names))))
         self.shape = [len(marks) + 2 for marks in self.marks]
-        self.step = np.arange(len(self.nodes), dtype=np.int32)[:, None].repeat(max(self.shape), 1)
-        for index, (says_yes, bins) in enumerate(zip(answers, self.shape)):
-            at = self.feature == index
-            self.step[at, : bins - 1] = np.where(says_yes, self.yes[at, None], self.no[at, None])
-            self.step[at, bins - 1] = missing[at]
+        self.missing_bin = np.take(self.shape, self.feature) - 1
+        self.yes_edges = np.sort(np.concatenate(ranges))
         cells = math.prod(self.shape)
         self.remembered = np.full(cells, np.nan) if cells <= MAX_REMEMBERED_CELLS else None
 
@@ -74,12 +72,18 @@ class Forest:
         """Each row's predictions after 0, 1, 2, ... trees."""
         return self.base_score + np.pad(self._leaves(bins), ((0, 0), (1, 0))).cumsum(axis=1)
 
+    def step(self, nodes: np.ndarray, bins: np.ndarray) -> np.ndarray:
+        """Where each of the `nodes` sends a value in the given bin of its feature."""
+        says_yes = self.yes_edges.searchsorted((nodes << 32) + bins, side="right") % 2
+        known = np.where(says_yes, self.yes[nodes], self.no[nodes])
+        return np.where(bins == self.missing_bin[nodes], self.missing[nodes], known)
+
     def _leaves(self, bins: np.ndarray) -> np.ndarray:
         """The leaf value that each row reaches in each tree."""
-        rows, width = bins.shape[1], np.intp(self.step.shape[1])
+        rows = bins.shape[1]
         at, row = np.tile(self.roots, (rows, 1)), np.arange(rows)[:, None]
         while ((feature := self.feature.take(at)) >= 0).any():
-            at = self.step.take(at * width + bins.take(feature * rows + row))
+            at = self.step(at, bins.take(feature * rows + row))
         return self.leaf.take(at)
 
     def _children(self, branch: str) -> np.ndarray:
@@ -88,16 +92,19 @@ class Forest:
         addresses = tree_start + self.field("node")
         order = addresses.argsort()
         child = pc.coalesce(*map(self.nodes.field, (branch, "no_node", "node"))).to_numpy()
-        return order.take(addresses[order].searchsorted(tree_start + child), mode="clip")
+        found = order.take(addresses[order].searchsorted(tree_start + child), mode="clip")
+        return np.where(self.feature < 0, np.arange(len(found)), found)
+
+    def _yes_ranges(self, feature: int) -> tuple[np.ndarray, np.ndarray]:
+        """A feature's marks, and the edges of the ranges of (node, bin) that take a yes branch.
 
-    def _answers(self, feature: int) -> tuple[np.ndarray, np.ndarray]:
-        """A feature's marks, and for each node that tests it the bins that take its yes branch."""
+        A node has one range per threshold or code that it names, however many bins there are.
+        """
         at = np.flatnonzero(self.feature == feature)
         if self.is_category[feature]:
             lists = self.nodes.field("codes").take(at)
             codes, member = np.unique(lists.flatten().to_numpy(False), return_inverse=True)
-            says_yes = np.zeros((len(at), len(codes) + 1), bool)
-            says_yes[lists.value_parent_indices().to_numpy(), member] = True
-            return codes, says_yes
+            starts = np.unique((at[lists.value_parent_indices().to_numpy()] << 32) + member)
+            return codes, np.append(starts, starts + 1)
         thresholds, rank = np.unique(self.field("threshold")[at], return_inverse=True)
-        return thresholds, np.arange(len(thresholds) + 1) <= rank[:, None]
+        return thresholds, np.append(at << 32, (at << 32) + rank + 1)

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from listinglab.functions.reshape import each_of
 from listinglab.models.evaluation import RUN_METRICS
 from listinglab.models.scoring import ModelSet
-from listinglab.models.spec import MODEL_COLUMNS, NAIVE, PRICE_INPUTS, Settings
+from listinglab.models.spec import NAIVE, TREES, Settings
+from listinglab.operators.dictionary import dictionary_lookup
 from listinglab.operators.lookup import Lookup
 from listinglab.operators.ordering import with_position
 from listinglab.operators.versions import latest_per_key
@@ -32,6 +33,7 @@ RUN = {
     NAIVE: "double",
     "tag": "string",
 }
+CATEGORY = {"run_id": "string", "column_name": "string", "value": "string", "code": "int"}
 
 
 def with_versions(runs: DataFrame) -> DataFrame:
@@ -67,27 +69,29 @@ def latest_runs(runs: DataFrame) -> DataFrame:
 
 
 class Registry:
-    """The table `models`, with one row per run that also holds the run's model.
+    """The table `models`, with one row per run that also holds the run's trees.
 
     Saving, logging and registering are thus one write: a version exists completely or not at all.
+    The dictionaries that the trees read are written before, to the table `model_categories`.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.table = Table(spark, f"{folder}/models", f"{ddl(RUN)}, {PRICE_INPUTS.model_schema}")
+        self.table = Table(spark, f"{folder}/models", ddl(RUN | TREES))
+        self.categories = Table(spark, f"{folder}/model_categories", ddl(CATEGORY))
 
     def has(self, tag: str | None) -> bool:
         return self.table.has(tag)
 
     def runs(self, tag: str | None = None) -> DataFrame:
         """The log of all runs, or of those registered under `tag`."""
-        return self._rows(tag).drop(*MODEL_COLUMNS)
+        return self._rows(tag).drop(*TREES)
 
     def latest(self) -> ModelSet:
         """The highest version of each operation type."""
         return self._as_models(latest_runs(self.table.read()))
 
-    def load(self, tag: str) -> ModelSet:
-        """The models registered under `tag`."""
+    def load(self, tag: str | None = None) -> ModelSet:
+        """All models, or those registered under `tag`."""
         return self._as_models(self._rows(tag))
 
     def load_with_predecessors(self, tag: str) -> ModelSet:
@@ -117,15 +121,19 @@ class Registry:
             "created_at": F.convert_timezone(None, F.lit("UTC"), F.localtimestamp()),
             "tag": F.lit(tag).cast("string"),
         }
+        entries = models.dictionary.entries.withColumn("run_id", run["run_id"])
+        self.categories.append(entries.select(*CATEGORY))
         rows = models.trees
         for details in (scores, highest):
             rows = rows.join(details, "operation_type", "left")
-        self.table.append(rows.withColumns(run).select(*RUN, *MODEL_COLUMNS), tag)
+        self.table.append(rows.withColumns(run).select(*RUN, *TREES), tag)
 
     def _rows(self, tag: str | None) -> DataFrame:
         rows = self.table.read()
         return rows.where(F.col("tag") == tag) if tag else rows
 
-    @staticmethod
-    def _as_models(runs: DataFrame) -> ModelSet:
-        return ModelSet(runs.select("operation_type", "version", "n_train", NAIVE, *MODEL_COLUMNS))
+    def _as_models(self, runs: DataFrame) -> ModelSet:
+        version = ["operation_type", "version"]
+        entries = self.categories.read().join(runs.select("run_id", *version), "run_id")
+        trees = runs.select(*version, "n_train", NAIVE, *TREES)
+        return ModelSet(trees, dictionary=dictionary_lookup(entries, version))

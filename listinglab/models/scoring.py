@@ -13,19 +13,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from listinglab.models import forest, shapley
-from listinglab.models.cells import Cells
 from listinglab.models.forest import Forest
 from listinglab.models.spec import MODEL_COLUMNS, PREDICTED, PRICE_INPUTS, Inputs
 from listinglab.operators.dictionary import with_codes
 from listinglab.operators.lookup import Lookup, join_on
-from listinglab.session import CELLS_PER_TASK, spread
 from listinglab.sources.workspace import measured_checkpoint
 
 # The code travels with the task, so executors need only numpy and pyarrow.
 cloudpickle.register_pickle_by_value(forest)
 cloudpickle.register_pickle_by_value(shapley)
 
-# A model's size follows from its settings, not from its data: the production one takes 50 kB.
+# A model's size follows from its settings and categories: the production one takes 30 kB.
 MAX_BROADCAST_BYTES = 512 * 2**20
 MODEL_BYTES = "64L * size(nodes) + 4L * size(flatten(array_compact(nodes.codes)))"
 
@@ -60,14 +58,6 @@ class ModelSet:
         """
         return self._predict(self._route(rows, labels))
 
-    def predict_cells(self, cells: Cells) -> DataFrame:
-        """Like `predict`, for few rows and many models: each task gets a few of the models."""
-        spark = cells.table.sparkSession
-        pieces = 1 + cells.count // CELLS_PER_TASK.of(spark)
-        piece = F.pmod(F.hash(*self.inputs.names), F.lit(pieces))
-        partitions = min(spread(spark), 1 + pieces * len(self._models))
-        return self._predict(self._route(cells.table).repartition(partitions, "_model", piece))
-
     def with_stages(self, rows: DataFrame) -> DataFrame:
         """Add `stages`, the list of predictions after 0, 1, 2, ... trees."""
         stages = self._evaluated(Forest.stages, "array<double>")["value"]
@@ -103,9 +93,10 @@ class ModelSet:
         return F.broadcast(self.trees.sparkSession.createDataFrame(routes))
 
     def _route(self, rows: DataFrame, labels: Sequence[str] = ()) -> DataFrame:
+        routed = join_on(rows, self._routes, [*self.keys, *labels], "inner")
         if self.dictionary:
-            rows = with_codes(rows, self.dictionary, self.inputs.categorical)
-        return join_on(rows, self._routes, [*self.keys, *labels], "inner")
+            return with_codes(routed, self.dictionary, self.inputs.categorical)
+        return routed
 
     def _predict(self, routed: DataFrame) -> DataFrame:
         outcome = {
@@ -119,7 +110,7 @@ class ModelSet:
     def _evaluated(self, method: Callable[[Forest, np.ndarray], np.ndarray], kind: str) -> Column:
         """A struct of `latency_ms` and the `value` that `method` gives under the row's model."""
         models = self._broadcast
-        numeric, categorical = self.inputs.numeric_names, self.inputs.categorical
+        numeric, categorical = self.inputs.numeric, self.inputs.categorical
         forests: dict[int, Forest] = {}
 
         def evaluate_with(number: int, columns: list[pa.Array]) -> pa.Array:

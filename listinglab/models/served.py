@@ -10,7 +10,6 @@ from listinglab.models.spec import MODEL_COLUMNS
 from listinglab.operators.dictionary import dictionary_lookup, listed_dictionary
 from listinglab.operators.lookup import Lookup
 from listinglab.operators.versions import latest_per_key
-from listinglab.sources.schemas import SERVED_MODELS
 
 # The column that lists the values of each categorical input.
 CATEGORY_LISTS = {"district": "districts", "property_type": "property_types"}
@@ -31,10 +30,3 @@ def latest_served(served: DataFrame) -> ModelSet:
 def served_dictionary(served: DataFrame) -> Lookup:
     """The codes that the lists of each `model_id` spell out."""
     return dictionary_lookup(listed_dictionary(served, ["model_id"], CATEGORY_LISTS), ["model_id"])
-
-
-def as_served(registered: DataFrame) -> DataFrame:
-    """Rows of a registry's table in the layout of `served_models`."""
-    lists = {column: F.col(f"categories.{name}") for name, column in CATEGORY_LISTS.items()}
-    numbered = registered.withColumn("model_id", F.xxhash64("run_id"))
-    return numbered.withColumns(lists).select(*SERVED_MODELS)

@@ -34,7 +34,7 @@ def contributions(forest: Forest, bins: np.ndarray) -> np.ndarray:
             credit(node, path)
             return
         follows, odds = path.get(feature, (True, 1.0))
-        taken = forest.step[node].take(bins[feature])
+        taken = forest.step(node, bins[feature])
         for child in (forest.yes[node], forest.no[node]):
             branch = follows & (taken == child), odds * train_rows[child] / train_rows[node]
             descend(child, {**path, feature: branch})

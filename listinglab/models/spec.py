@@ -4,91 +4,47 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 from listinglab.market import CATEGORICAL_FEATURES, SEED
 from listinglab.sources.schemas import TREE_NODE
 
+# A fitted model. Its nodes are those of a served one, plus the train `rows` that reached each.
+TREES = {"base_score": "double", "nodes": f"array<struct<{TREE_NODE}, rows: double>>"}
+
 # A model is one table row with these columns. Any others, such as a version, are its labels.
+# Only served models list their `categories`; fitted ones keep them in a dictionary table.
 MODEL_COLUMNS = ("base_score", "categories", "nodes")
 
 # The price that a model predicts, and the naive answer it has to beat: the mean train price.
 PREDICTED, NAIVE = "predicted_price_usd", "naive_price_usd"
 
 
-@dataclass(frozen=True)
-class Numeric:
-    """A numeric input, cut into 2 ** `bits` bins each time its magnitude doubles.
-
-    The bins are fixed in advance: finding them takes no pass over the data, and no row, held out
-    or not, moves them. Trees split only between bins.
-    """
-
-    name: str
-    bits: int = 3
-
-    def bin_start(self, value: Column) -> Column:
-        width = self._bin_width(value)
-        return F.coalesce(F.floor(F.try_divide(value, width)) * width, value)
-
-    def bin_end(self, value: Column) -> Column:
-        """Where the next bin starts. Zero has no magnitude and is a bin of its own."""
-        return self.bin_start(value) + F.coalesce(self._bin_width(value), F.lit(1e-300))
-
-    def _bin_width(self, value: Column) -> Column:
-        return F.pow(2.0, F.floor(F.log2(F.abs(value))) - self.bits)
-
-
 @dataclass(frozen=True)
 class Inputs:
     """The columns that a model reads."""
 
-    numeric: tuple[Numeric, ...]
+    numeric: tuple[str, ...]
     categorical: tuple[str, ...]
 
-    @property
-    def numeric_names(self) -> list[str]:
-        return [number.name for number in self.numeric]
-
     @property
     def names(self) -> list[str]:
-        return [*self.numeric_names, *self.categorical]
+        return [*self.numeric, *self.categorical]
 
-    def bins(self) -> dict[str, Column]:
-        """The numbers moved to the start of their bin, which changes no prediction."""
-        return {number.name: number.bin_start(F.col(number.name)) for number in self.numeric}
 
-    @property
-    def model_schema(self) -> str:
-        """The `MODEL_COLUMNS` of a fitted model.
-
-        A category's code is its position in `categories`. Nodes are laid out like those of the
-        served models, plus the number of train `rows` that reached each.
-        """
-        lists = ", ".join(f"{name}: array<string>" for name in self.categorical)
-        nodes = f"array<struct<{TREE_NODE}, rows: double>>"
-        return f"base_score double, categories struct<{lists}>, nodes {nodes}"
-
-
-PRICE_INPUTS = Inputs((Numeric("surface"),), CATEGORICAL_FEATURES)
+PRICE_INPUTS = Inputs(("surface",), CATEGORICAL_FEATURES)
 
 
 @dataclass(frozen=True)
 class Settings:
-    """Least-squares boosting.
+    """Least-squares boosting. The first tree counts in full, later ones by `learning_rate`.
 
-    `leaf_penalty` is added to a leaf's row count, which shrinks the values of small leaves; MLlib,
-    which fits only very large models, has no such term. With `one_hot`, a split tests one
-    category's indicator instead of a set of categories.
+    With `one_hot`, a split tests one category's indicator instead of a set of categories.
     """
 
     max_depth: int = 2
     min_leaf_rows: int = 20
     subsample_pct: int = 100
-    n_trees: int = 100
+    n_trees: int = 50
     learning_rate: float = 0.3
-    leaf_penalty: float = 1.0
     one_hot: bool = False
     seed: int = SEED
 
@@ -97,5 +53,10 @@ class Settings:
             raise ValueError("a model needs trees of depth 1 to 10 with at least one row per leaf")
         if not (0 < self.subsample_pct <= 100 and 0 < self.learning_rate <= 1):
             raise ValueError("subsample_pct must lie in (0, 100] and learning_rate in (0, 1]")
-        if self.leaf_penalty <= 0:
-            raise ValueError("leaf_penalty must be above 0")
+
+    @classmethod
+    def trial(
+        cls, max_depth: int = 2, min_leaf_rows: int = 20, subsample_pct: int = 100
+    ) -> Settings:
+        """Fewer and bolder trees, for experiments that fit dozens of models."""
+        return cls(max_depth, min_leaf_rows, subsample_pct, n_trees=12, learning_rate=0.5)

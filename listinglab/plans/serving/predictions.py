@@ -12,7 +12,7 @@ from listinglab.market import CATEGORICAL_FEATURES
 from listinglab.models.exports import Exports
 from listinglab.models.registry import Registry
 from listinglab.models.scoring import ModelSet
-from listinglab.models.served import as_served, latest_served, served_dictionary, served_versions
+from listinglab.models.served import latest_served, served_dictionary, served_versions
 from listinglab.models.spec import PREDICTED
 from listinglab.operators.dictionary import with_codes
 from listinglab.operators.lookup import attach
@@ -46,6 +46,14 @@ def as_log_rows(requests: DataFrame, models: ModelSet) -> DataFrame:
     return models.predict(requests).withColumns(log_entry).select(*PREDICTION_LOGS)
 
 
+def not_logged(requests: DataFrame, log: Table) -> DataFrame:
+    """The requests that the log does not hold, whichever job wrote it."""
+    # Ids tend to rise with time, so this bound lets the scan skip most of a long log.
+    lowest = requests.agg(F.min("request_id")).scalar()
+    logged = log.read().where(F.col("id") >= lowest).select(F.col("id").alias("request_id"))
+    return requests.join(logged, "request_id", "left_anti")
+
+
 def serve_predictions(
     spark: SparkSession,
     source: Source,
@@ -60,11 +68,8 @@ def serve_predictions(
     models = models_in_service(spark, source, model_dir)
     log = prediction_log(spark, output_folder(spark, output_dir))
     requests = read_table(spark, source, "score_requests")
-    # Ids tend to rise with time, so this bound lets the scan skip most of a long log.
-    lowest = requests.agg(F.min("request_id")).scalar()
-    logged = log.read().where(F.col("id") >= lowest).select(F.col("id").alias("request_id"))
     waiting, seen = measured_checkpoint(
-        check_requests(requests.distinct().join(logged, "request_id", "left_anti")).drop("body"),
+        check_requests(not_logged(requests.distinct(), log)).drop("body"),
         invalid=F.count_if(~is_valid()),
     )
     appended = log.append(as_log_rows(waiting.where(is_valid()), models))["rows"]
@@ -115,12 +120,13 @@ def compare_model_versions(
     Gives one row per model of `served_models`, or of the registry in `model_dir`. `n_unseen`
     counts the rows of `listing_features` with a category that the version does not know.
     """
+    listings = read_priced_listings(spark, source)
     if model_dir:
-        served = as_served(Registry(spark, model_dir).table.read())
+        coded = Registry(spark, model_dir).load().predict(listings)
     else:
         served = read_table(spark, source, "served_models")
-    scored = served_versions(served).predict(read_priced_listings(spark, source))
-    coded = with_codes(scored, served_dictionary(served), CATEGORICAL_FEATURES)
+        scored = served_versions(served).predict(listings)
+        coded = with_codes(scored, served_dictionary(served), CATEGORICAL_FEATURES)
     highest = F.max("version").over(Window.partitionBy("operation_type"))
     errors = Errors.of(PREDICTED)
     figures = {

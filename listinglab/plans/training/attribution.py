@@ -9,10 +9,9 @@ from listinglab.functions.listings import is_modelled, is_priced
 from listinglab.functions.reshape import named
 from listinglab.functions.statistics import Errors
 from listinglab.market import HOME_REGION
-from listinglab.models.cells import Cells
-from listinglab.models.fitting import fit_cells
+from listinglab.models.fitting import fit
 from listinglab.models.scoring import ModelSet
-from listinglab.models.spec import PREDICTED, Inputs, Numeric, Settings
+from listinglab.models.spec import PREDICTED, Inputs, Settings
 from listinglab.operators.cleaning import CleaningRules, is_complete
 from listinglab.operators.lookup import attach
 from listinglab.operators.splits import is_test, is_train, with_three_way_split
@@ -24,13 +23,9 @@ from listinglab.sources.workspace import checkpoint
 
 KEYS = ["operation_type"]
 
-# Everything that an advertisement says about the property. Coordinates differ only in their
-# decimals, so they need much finer bins than sizes do.
+# Everything that an advertisement says about the property.
 CANDIDATE_INPUTS = Inputs(
-    (
-        *map(Numeric, ("surface", "surface_covered", "rooms", "bedrooms", "bathrooms")),
-        *(Numeric(name, bits=11) for name in ("lat", "lon")),
-    ),
+    ("surface", "surface_covered", "rooms", "bedrooms", "bathrooms", "lat", "lon"),
     ("province", "district", "property_type", "price_period"),
 )
 SCREENING_TREES = Settings(max_depth=3, n_trees=40)
@@ -58,10 +53,11 @@ def feature_attribution(
     originals = originals.drop("title", "description")
     listings = Cleaning(originals, rules).listings().where(is_priced() & is_modelled())
     rows = with_three_way_split(listings.withColumnsRenamed({"l3": "province", "l4": "district"}))
-    cells = Cells.of(rows.where(is_train()), KEYS, [settings], CANDIDATE_INPUTS)
-    full = fit_cells(cells, KEYS, [settings])
+    rows = checkpoint(rows.select("id", *KEYS, *CANDIDATE_INPUTS.names, "price_usd", "split"))
+    train = rows.where(is_train())
+    full = fit(train, KEYS, [settings], CANDIDATE_INPUTS)
     ranking = checkpoint(_ranked(full, rows.where("split = 'validation'"), coverage))
-    reduced = fit_cells(_only_kept(cells, ranking), KEYS, [settings])
+    reduced = fit(_only_kept(train, ranking), KEYS, [settings], CANDIDATE_INPUTS)
 
     for name, models in (("mape_all_pct", full), ("mape_kept_pct", reduced)):
         tested = models.predict(rows.where(is_test())).groupBy(*KEYS)
@@ -93,8 +89,8 @@ def _ranked(models: ModelSet, rows: DataFrame, coverage: float) -> DataFrame:
     return means.select(*KEYS, *named(verdict))
 
 
-def _only_kept(cells: Cells, ranking: DataFrame) -> Cells:
-    """The cells with every input that their type does not keep made missing."""
+def _only_kept(rows: DataFrame, ranking: DataFrame) -> DataFrame:
+    """The rows with every input that their type does not keep made missing."""
     kept = ranking.where("kept").groupBy(*KEYS).agg(F.collect_list("feature").alias("kept"))
-    inputs = {n: F.when(F.array_contains("kept", n), F.col(n)) for n in cells.inputs.names}
-    return cells.regrouped(attach(cells.table, kept, KEYS).withColumns(inputs))
+    inputs = {n: F.when(F.array_contains("kept", n), F.col(n)) for n in CANDIDATE_INPUTS.names}
+    return attach(rows, kept, KEYS).withColumns(inputs)

@@ -10,10 +10,9 @@ from pyspark.sql import functions as F
 from listinglab.functions.reshape import each_of, named, rows_of
 from listinglab.functions.statistics import Errors
 from listinglab.market import CATEGORICAL_FEATURES, FOLDS
-from listinglab.models.cells import Cells
 from listinglab.models.evaluation import cross_validate
-from listinglab.models.fitting import fit_cells
-from listinglab.models.spec import NAIVE, PREDICTED, PRICE_INPUTS, Inputs, Numeric, Settings
+from listinglab.models.fitting import fit
+from listinglab.models.spec import NAIVE, PREDICTED, PRICE_INPUTS, Inputs, Settings
 from listinglab.operators.dictionary import category_values
 from listinglab.operators.splits import (
     in_every_fold,
@@ -23,19 +22,23 @@ from listinglab.operators.splits import (
     with_own_fold,
 )
 from listinglab.operators.target_encoding import DISTRICT_PRICE, DistrictPrices, with_district_price
+from listinglab.session import side_by_side
 from listinglab.sources.readers import Source, read_modelled_listings, read_priced_listings
 
 KEYS = ["operation_type"]
 
 WITH_OPERATION = Inputs(PRICE_INPUTS.numeric, (*CATEGORICAL_FEATURES, "operation_type"))
+WITH_DISTRICT_PRICE = Inputs((*PRICE_INPUTS.numeric, DISTRICT_PRICE), CATEGORICAL_FEATURES)
 # Raw prices and mixed operation types need deeper trees, as their effects multiply.
 DEEP_TREES = Settings(max_depth=4)
-# District prices lie close together, so their bins are about 0.3% wide.
-DISTRICT_PRICE_BITS = 8
 
 
 def feature_ablation(
-    spark: SparkSession, source: Source, *, folds: int = FOLDS, settings: Settings = Settings()
+    spark: SparkSession,
+    source: Source,
+    *,
+    folds: int = FOLDS,
+    settings: Settings = Settings.trial(),
 ) -> DataFrame:
     """Cross-validate the model without the district price, and with two versions of it.
 
@@ -46,27 +49,15 @@ def feature_ablation(
     leaky = with_district_price(listings).withColumnRenamed(DISTRICT_PRICE, "whole_table")
     repeated = in_every_fold(leaky.drop("district_rows"), folds)
     encoded = DistrictPrices.fit_per_fold(listings, folds).encode(repeated, is_train())
-    cells = Cells.of(
-        encoded.withColumnRenamed(DISTRICT_PRICE, "fold_fitted"),
-        [*KEYS, "fold", "split"],
-        [settings],
-        _with_district_prices("whole_table", "fold_fitted"),
-    )
     prices = {
         "without": F.lit(None).cast("double"),
         "whole_table": F.col("whole_table"),
         "fold_fitted": F.col("fold_fitted"),
     }
     each_variant = rows_of({"variant": name, DISTRICT_PRICE: x} for name, x in prices.items())
-    variants = cells.regrouped(
-        cells.table.select("*", each_variant), _with_district_prices(DISTRICT_PRICE)
-    )
-    return cross_validate(variants, [*KEYS, "variant"], [settings]).drop("candidate")
-
-
-def _with_district_prices(*names: str) -> Inputs:
-    added = (Numeric(name, DISTRICT_PRICE_BITS) for name in names)
-    return Inputs((*PRICE_INPUTS.numeric, *added), CATEGORICAL_FEATURES)
+    variants = encoded.withColumnRenamed(DISTRICT_PRICE, "fold_fitted").select("*", each_variant)
+    scores = cross_validate(variants, [*KEYS, "variant"], [settings], WITH_DISTRICT_PRICE)
+    return scores.drop("candidate")
 
 
 def unified_vs_segmented(
@@ -85,10 +76,9 @@ def unified_vs_segmented(
         return rows.select("*", scopes).withColumn("target", each_of(["raw", "log"]))
 
     listings = with_hash_split(read_modelled_listings(spark, source))
-    cells = Cells.of(listings.where(is_train()), KEYS, [settings], WITH_OPERATION)
-    target_sum = F.when(is_log, F.col("log_sum")).otherwise(F.col("price_sum"))
-    setups = cells.regrouped(in_every_setup(cells.table).withColumn("target_sum", target_sum))
-    models = fit_cells(setups, ["segment", "target"], [settings], "target_sum")
+    label = F.when(is_log, F.ln("price_usd")).otherwise(F.col("price_usd"))
+    train = in_every_setup(listings.where(is_train()))
+    models = fit(train, ["segment", "target"], [settings], WITH_OPERATION, label)
 
     dollars = F.when(is_log, F.col(PREDICTED)).otherwise(F.col("prediction"))
     errors = Errors(F.col("price_usd"), dollars)
@@ -109,27 +99,31 @@ def encoding_comparison(
 ) -> DataFrame:
     """Compare splitting on sets of categories with splitting on one-hot indicators.
 
-    Both models learn the raw price of all operation types together.
+    Both models learn the raw price of all operation types together. There is an indicator for
+    every value of either split, and `n_features` is the width of the vector that was fitted.
     """
-    inputs = WITH_OPERATION
-    candidates = [replace(settings, one_hot=False), replace(settings, one_hot=True)]
+    inputs, errors = WITH_OPERATION, Errors.of("prediction")
     listings = with_hash_split(read_priced_listings(spark, source))
-    cells = Cells.of(listings, ["split"], candidates, inputs)
-    models = fit_cells(cells.where(is_train()), [], candidates, "price_sum")
-
-    held_out = listings.where(is_test()).withColumn("candidate", each_of([0, 1]))
-    errors = Errors.of("prediction")
-    figures = {"r2": errors.r2, "mae": errors.mae, "naive_mae": Errors.of(NAIVE).mae}
-    scores = models.predict(held_out, ["candidate"]).groupBy("candidate").agg(*named(figures))
-
-    values = cells.table.select(category_values(inputs.categorical)).distinct().count()
-    widths = {"native": len(inputs.names), "one_hot": len(inputs.numeric) + values}
-    sizes = {
-        "n_train": F.zeroifnull(F.sum(F.when(is_train(), F.col("rows")))),
-        "n_test": F.zeroifnull(F.sum(F.when(is_test(), F.col("rows")))),
-    }
-    encodings = rows_of(
-        {"candidate": number, "encoding": name, "n_features": widths[name], **sizes}
-        for number, name in enumerate(widths)
-    )
-    return cells.table.select(encodings).join(scores, "candidate", "left").drop("candidate")
+    n_train, n_test = listings.agg(F.count_if(is_train()), F.count_if(is_test())).first()
+
+    def unfitted_width(one_hot: bool) -> int:
+        values = listings.select(category_values(inputs.categorical)).distinct()
+        return len(inputs.numeric) + values.count() if one_hot else len(inputs.names)
+
+    def scores(encoding: str) -> DataFrame:
+        rows, one_hot = listings.withColumn("encoding", F.lit(encoding)), encoding == "one_hot"
+        train, candidate = rows.where(is_train()), replace(settings, one_hot=one_hot)
+        known = rows if one_hot else train
+        models = fit(train, ["encoding"], [candidate], inputs, F.col("price_usd"), known)
+        figures = {
+            "encoding": encoding,
+            "n_features": models.labels("n_features")[0] if n_train else unfitted_width(one_hot),
+            "n_train": F.lit(n_train).cast("bigint"),
+            "n_test": F.lit(n_test).cast("bigint"),
+            "r2": errors.r2,
+            "mae": errors.mae,
+            "naive_mae": Errors.of(NAIVE).mae,
+        }
+        return models.predict(rows.where(is_test())).agg(*named(figures))
+
+    return DataFrame.union(*side_by_side(spark, scores, ["native", "one_hot"]))

@@ -18,13 +18,13 @@ from listinglab.operators.lookup import attach
 from listinglab.plans.features.district_price import as_feature_rows, write_features
 from listinglab.plans.listings.cleaning import write_listings
 from listinglab.plans.store.catalog import apply_loads, catalog_table
-from listinglab.plans.store.offline import CONSTRAINTS, offline_table
+from listinglab.plans.store.offline import WITH_DISTRICT_PRICE, offline_table
 from listinglab.plans.store.online import OnlineTable, created_between
 from listinglab.plans.training.release import learnable, train_and_register
 from listinglab.reporting import report
 from listinglab.sources.readers import Source, input_tag, read_advertisements, read_table
 from listinglab.sources.tables import Table, output_table
-from listinglab.sources.workspace import output_folder
+from listinglab.sources.workspace import output_folder, stage
 
 # An operation type with fewer rows gets no model.
 MIN_MODEL_ROWS = 20
@@ -43,7 +43,7 @@ def full_rebuild(
 ) -> DataFrame:
     """Rebuild listings, features, catalogue, both stores and the exported models in one folder.
 
-    Every stage marks its output with a tag made from the input files and the options. A restart
+    Every stage marks its output with a tag made from the input rows and the options. A restart
     skips the stages that carry it; changed inputs rebuild everything and add a model version.
     Returns what the tables hold for each modelled operation type.
     """
@@ -82,9 +82,10 @@ def _of_large_types(rows: DataFrame) -> DataFrame:
 
 
 def _load_offline(features: DataFrame, offline: Table, set_aside: Table, tag: str) -> None:
-    checked = CONSTRAINTS.with_broken_rules(features)
+    checked = stage(WITH_DISTRICT_PRICE.with_broken_rules(features))
     refused = set_aside.replace(checked.where(offends()))["rows"]
-    loaded = offline.replace(checked.where(~offends()).select(*CONSTRAINTS.schema), tag)["rows"]
+    conforming = checked.where(~offends()).select(*WITH_DISTRICT_PRICE.schema)
+    loaded = offline.replace(conforming, tag)["rows"]
     report("load_accepted", rows=loaded, set_aside=refused)
 
 

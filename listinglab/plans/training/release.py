@@ -16,6 +16,7 @@ from listinglab.models.fitting import fit
 from listinglab.models.registry import Registry
 from listinglab.models.spec import Settings
 from listinglab.operators.splits import is_train, with_hash_split
+from listinglab.plans.store.history import historical_features
 from listinglab.sources.readers import Source, read_table
 from listinglab.sources.workspace import output_folder, stage
 
@@ -25,12 +26,9 @@ def learnable(listings: DataFrame) -> DataFrame:
     return with_hash_split(listings.where(is_priced() & is_modelled()))
 
 
-def training_frame(offline: DataFrame) -> DataFrame:
-    """Each label of the offline table with the features that held at its event time."""
-    labels = offline.select("id", F.col("created_on").alias("event_timestamp"), "price_usd")
-    features = offline.select("id", "created_on", *SERVED_FEATURES)
-    # The table holds one version of each id, so the as-of join comes down to a plain one.
-    joined = labels.join(features, "id").where("created_on <= event_timestamp")
+def training_frame(labels: DataFrame, history: DataFrame) -> DataFrame:
+    """Each label with the features that held at its `event_timestamp`."""
+    joined = historical_features(labels.select("id", "event_timestamp", "price_usd"), history)
     return stage(learnable(joined.select("id", *SERVED_FEATURES, "price_usd")))
 
 
@@ -57,15 +55,24 @@ def train_price_models(
     source: Source,
     output_dir: str | None = None,
     *,
+    from_history: bool = False,
     settings: Settings = Settings(),
 ) -> DataFrame:
     """Train one model of ln(price) for sales and one for rents, and register both.
 
+    Labels and features are those of `listing_features`, or `from_history` those of `entity_rows`
+    and `feature_updates`.
+
     Every run adds a version to the table `models` and keeps the earlier ones. Returns the scores
     in dollars, next to that of always answering the mean train price.
     """
     registry = Registry(spark, output_folder(spark, output_dir))
-    rows = training_frame(read_table(spark, source, "listing_features"))
+    if from_history:
+        labels, history = (read_table(spark, source, n) for n in ("entity_rows", "feature_updates"))
+    else:
+        history = read_table(spark, source, "listing_features")
+        labels = history.withColumnRenamed("created_on", "event_timestamp")
+    rows = training_frame(labels, history)
     runs = train_and_register(rows, registry, settings).where(F.col("n_test") > 0)
     metrics = (F.col("metrics")[name].alias(name) for name in RUN_METRICS)
     return runs.select("operation_type", "n_train", "n_test", *metrics)

@@ -5,11 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from listinglab.functions.dates import moment
 from listinglab.functions.statistics import Errors
-from listinglab.market import DRIFT_THRESHOLD
-from listinglab.models.registry import Registry
+from listinglab.market import DRIFT_THRESHOLD, HELD_OUT_MONTH
+from listinglab.models.evaluation import RUN_METRICS
+from listinglab.models.registry import Registry, latest_runs
 from listinglab.models.spec import NAIVE, PREDICTED, Settings
 from listinglab.operators.cleaning import CleaningRules
+from listinglab.operators.lookup import attach
 from listinglab.operators.splits import is_test
 from listinglab.plans.monitoring.drift import drift_report
 from listinglab.plans.store.ingest import ingest_new_listings
@@ -32,16 +35,16 @@ def retrain_after_merge(
     """Merge `new_listings` into the store, retrain, and compare the new version with the old.
 
     An empty registry first gets a version trained on `listing_features`. Both versions are scored
-    on the same held-out rows of the batch. The work is named after the batch, so a restart merges
-    no row and registers no version twice.
+    on the same held-out rows of the batch. The work is named after the batch's rows, so a restart
+    merges no row and registers no version twice.
     """
     folder = output_folder(spark, output_dir)
     registry = Registry(spark, folder)
+    tag = input_tag(spark, source, ["new_listings"], rules, settings)
     if not registry.table.exists():
         stored = learnable(read_table(spark, source, "listing_features"))
         train_and_register(stored, registry, settings)
     merged = learnable(ingest_new_listings(spark, source, folder, rules=rules))
-    tag = input_tag(spark, source, ["new_listings"], rules, settings)
     train_and_register(merged, registry, settings, tag, lowest_version=2)
 
     models, keys = registry.load_with_predecessors(tag), [*KEYS, "version"]
@@ -95,3 +98,27 @@ def retrain_on_drift(
         "n_test",
         *(F.col("metrics")[name].alias(name) for name in metrics),
     )
+
+
+def retrained_model_overview(
+    spark: SparkSession,
+    source: Source,
+    output_dir: str | None = None,
+    *,
+    month: str = HELD_OUT_MONTH,
+    train: bool = True,
+    settings: Settings = Settings(),
+) -> DataFrame:
+    """Train on the listings before `month`, retrain on all, and list each type's latest version.
+
+    The overview with the metrics of each run is read from the written registry alone. Without
+    `train` nothing else happens, so it also shows what any other job registered in the folder.
+    """
+    registry = Registry(spark, output_folder(spark, output_dir))
+    if train:
+        listings = learnable(read_table(spark, source, "listing_features"))
+        for rows in (listings.where(F.col("created_on") < moment(f"{month}-01")), listings):
+            tested = rows.where(is_test()).select(*KEYS).distinct()
+            train_and_register(attach(rows, tested, KEYS, "left_semi"), registry, settings)
+    metrics = (F.col("metrics")[name].alias(name) for name in RUN_METRICS)
+    return latest_runs(registry.runs()).select(*KEYS, "version", *metrics)

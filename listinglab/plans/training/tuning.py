@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from itertools import product
+from itertools import product, starmap
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -11,9 +11,8 @@ from pyspark.sql import functions as F
 from listinglab.functions.reshape import named
 from listinglab.functions.statistics import Errors
 from listinglab.market import FOLDS
-from listinglab.models.cells import Cells
-from listinglab.models.evaluation import cross_validate, with_candidate_prices
-from listinglab.models.fitting import fit_cells
+from listinglab.models.evaluation import cross_validate
+from listinglab.models.fitting import fit
 from listinglab.models.spec import NAIVE, PREDICTED, Settings
 from listinglab.operators.splits import (
     in_every_fold,
@@ -23,23 +22,20 @@ from listinglab.operators.splits import (
     with_own_fold,
     with_three_way_split,
 )
+from listinglab.operators.target_encoding import DISTRICT_PRICE, DistrictPrices
+from listinglab.plans.training.design_choices import WITH_DISTRICT_PRICE
 from listinglab.sources.readers import Source, read_modelled_listings
 
 KEYS = ["operation_type"]
 
 # The candidates for cross-validation, as (max_depth, min_leaf_rows).
-CV_GRID = tuple(Settings(*pair) for pair in [(5, 3), (6, 1), (3, 10), (2, 10), (2, 20), (1, 10)])
+CV_GRID = tuple(starmap(Settings.trial, [(5, 3), (6, 1), (3, 10), (2, 10), (2, 20), (1, 10)]))
 
 # The candidates for one validation set: each max_depth, min_leaf_rows and subsample_pct.
-VALIDATION_GRID = tuple(Settings(*mix) for mix in product((2, 3, 4, 6), (1, 3, 5, 10), (70, 100)))
+VALIDATION_GRID = tuple(starmap(Settings.trial, product((2, 3, 4, 6), (1, 3, 5, 10), (70, 100))))
 
 # Unrestrained trees, and three hand-picked ways of holding them back.
-RESTRAINTS = (
-    Settings(6, 1, 100, n_trees=200),
-    Settings(3, 5, 80, n_trees=200),
-    Settings(3, 10, 70, n_trees=200, leaf_penalty=5.0),
-    Settings(4, 10, 80, n_trees=200, leaf_penalty=5.0),
-)
+RESTRAINTS = tuple(starmap(Settings, [(6, 1, 100), (3, 5, 80), (3, 10, 70), (4, 10, 80)]))
 
 
 def grid_search_cv(
@@ -52,17 +48,36 @@ def grid_search_cv(
     """Cross-validate tree depth and leaf size; the best mean R² of each type is `chosen`.
 
     Gives one row per operation type, candidate and fold, since the spread over the folds matters as
-    much as their mean. `listing_features` is read once for all of them.
+    much as their mean. Further candidates do not read `listing_features` again.
     """
     listings = with_own_fold(read_modelled_listings(spark, source), folds)
-    cells = Cells.of(listings, [*KEYS, "own_fold"], candidates)
-    scores = cross_validate(cells.regrouped(in_every_fold(cells.table, folds)), KEYS, candidates)
-    return scores.select(
-        *KEYS,
-        *_described(candidates, "max_depth", "min_leaf_rows"),
-        *("fold", "n_train", "n_valid", "r2", "mean_r2", "std_r2"),
-        _is_best(F.desc_nulls_last("mean_r2")).alias("chosen"),
+    scores = cross_validate(in_every_fold(listings, folds), KEYS, candidates)
+    return _with_choice(scores, candidates)
+
+
+def grid_search_district_price(
+    spark: SparkSession,
+    source: Source,
+    *,
+    candidates: Sequence[Settings] = CV_GRID,
+    folds: int = FOLDS,
+) -> DataFrame:
+    """Cross-validate tree settings with the district price, to see if any makes it dependable.
+
+    Like `grid_search_cv`, but the models also get the district price, fitted on each fold's train
+    rows alone. A `train_r2` far above `r2` shows trees that read their own label out of it.
+    """
+    listings = with_own_fold(read_modelled_listings(spark, source), folds)
+    prices = DistrictPrices.fit_per_fold(listings, folds)
+    scores = cross_validate(
+        prices.encode(in_every_fold(listings, folds), is_train()),
+        KEYS,
+        candidates,
+        WITH_DISTRICT_PRICE,
+        mean_district_price=F.avg(F.when(~is_train(), F.col(DISTRICT_PRICE))),
+        train_r2=Errors.of(PREDICTED).where(is_train()).r2,
     )
+    return _with_choice(scores, candidates)
 
 
 def grid_search_validation(
@@ -74,9 +89,8 @@ def grid_search_validation(
     `chosen` row has a test score, so that the test rows cannot steer the choice.
     """
     listings = with_three_way_split(read_modelled_listings(spark, source))
-    cells = Cells.of(listings, [*KEYS, "split"], candidates)
-    models = fit_cells(cells.where(is_train()), KEYS, candidates)
-    held_out = with_candidate_prices(listings.where(~is_train()), cells.where(~is_train()), models)
+    models = fit(listings.where(is_train()), KEYS, candidates)
+    held_out = models.predict(listings.where(~is_train()))
     figures = {
         "n_valid": F.count_if(~is_test()),
         "n_test": F.count_if(is_test()),
@@ -103,8 +117,7 @@ def regularization_comparison(
     operation type of `listing_features` and candidate.
     """
     listings = with_hash_split(read_modelled_listings(spark, source))
-    cells = Cells.of(listings, [*KEYS, "split"], candidates)
-    models = fit_cells(cells.where(is_train()), KEYS, candidates)
+    models = fit(listings.where(is_train()), KEYS, candidates)
     train, test = (Errors.of(PREDICTED).where(split) for split in (is_train(), is_test()))
     figures = {
         "n_test": F.count_if(is_test()),
@@ -113,12 +126,21 @@ def regularization_comparison(
         "r2_gap": train.r2 - test.r2,
         "test_mape_pct": test.mape_pct,
     }
-    priced = with_candidate_prices(listings, cells, models)
-    scores = priced.groupBy(*KEYS, "candidate", "n_train").agg(*named(figures))
-    settings = _described(candidates, "max_depth", "min_leaf_rows", "subsample_pct", "leaf_penalty")
+    scores = models.predict(listings).groupBy(*KEYS, "candidate", "n_train").agg(*named(figures))
+    settings = _described(candidates, "max_depth", "min_leaf_rows", "subsample_pct")
     return scores.select(*KEYS, *settings, "n_train", *figures)
 
 
+def _with_choice(scores: DataFrame, candidates: Sequence[Settings]) -> DataFrame:
+    """Cross-validated `scores` under their settings, with each type's best mean R² `chosen`."""
+    return scores.select(
+        *KEYS,
+        *_described(candidates, "max_depth", "min_leaf_rows"),
+        *scores.drop(*KEYS, "candidate").columns,
+        _is_best(F.desc_nulls_last("mean_r2")).alias("chosen"),
+    )
+
+
 def _is_best(order: Column) -> Column:
     """Whether the row's candidate comes first in its type; a tie goes to the one listed first."""
     best_first = Window.partitionBy(*KEYS).orderBy(order, "candidate")

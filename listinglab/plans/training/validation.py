@@ -11,17 +11,21 @@ from listinglab.functions.dates import month_of
 from listinglab.functions.reshape import each_of, named
 from listinglab.functions.statistics import Errors
 from listinglab.market import HELD_OUT_MONTH, SEED
-from listinglab.models.cells import Cells
 from listinglab.models.evaluation import with_naive_price, with_r2_spread
-from listinglab.models.fitting import fit, fit_cells
+from listinglab.models.fitting import fit
 from listinglab.models.spec import NAIVE, PREDICTED, Settings
 from listinglab.operators.lookup import attach
 from listinglab.operators.splits import is_test, is_train, with_hash_split, with_month_split
+from listinglab.operators.target_encoding import DISTRICT_PRICE, with_district_price
+from listinglab.plans.training.design_choices import WITH_DISTRICT_PRICE
 from listinglab.reporting import report
 from listinglab.sources.readers import Source, read_modelled_listings, read_priced_listings
 
 KEYS = ["operation_type"]
 
+# Unrestrained trees, and slightly smaller ones, as (max_depth, min_leaf_rows).
+NAMED_SETTINGS = {"default": Settings.trial(6, 1), "restrained": Settings.trial(5, 3)}
+
 
 def naive_baseline(spark: SparkSession, source: Source, *, seed: int = SEED) -> DataFrame:
     """Score always answering the mean train price: the bar that every model has to clear.
@@ -64,24 +68,49 @@ def out_of_time_validation(
     return models.predict(rows.where(is_test())).select("id", *KEYS, "price_usd", PREDICTED, NAIVE)
 
 
+def out_of_time_settings(
+    spark: SparkSession, source: Source, *, month: str = HELD_OUT_MONTH
+) -> DataFrame:
+    """Score default and restrained trees with the district price on a later `month` (yyyy-MM).
+
+    Both the district price and the trees are fitted on the earlier months alone. Gives one row per
+    operation type and setting, with the scores of both periods.
+    """
+    rows = with_month_split(read_modelled_listings(spark, source), month)
+    rows = with_district_price(rows, is_train())
+    models = fit(rows.where(is_train()), KEYS, [*NAMED_SETTINGS.values()], WITH_DISTRICT_PRICE)
+    train, test = (Errors.of(PREDICTED).where(split) for split in (is_train(), is_test()))
+    figures = {
+        "n_test": F.count_if(is_test()),
+        "mean_district_price": F.avg(F.when(is_test(), F.col(DISTRICT_PRICE))),
+        "train_r2": train.r2,
+        "train_mape_pct": train.mape_pct,
+        "test_r2": test.r2,
+        "test_mape_pct": test.mape_pct,
+        "naive_mape_pct": Errors.of(NAIVE).where(is_test()).mape_pct,
+    }
+    setting = F.lit([*NAMED_SETTINGS])[F.col("candidate")].alias("setting")
+    scores = models.predict(rows).groupBy(*KEYS, setting, "n_train").agg(*named(figures))
+    return scores.where("n_test > 0")
+
+
 def monthly_backtest(
     spark: SparkSession,
     source: Source,
     *,
     min_train_rows: int = 20,
-    settings: Settings = Settings(),
+    settings: Settings = Settings.trial(),
 ) -> DataFrame:
     """Score every month with a model that was trained on all earlier months.
 
-    The rows are summarized once per month; only those cells are repeated for the later months.
+    Gives one row per operation type and month that has `min_train_rows` listings before it.
     """
     keys = [*KEYS, "month"]
     rows = read_modelled_listings(spark, source).withColumn("month", month_of("created_on"))
-    cells = Cells.of(rows, keys, [settings])
-    calendar = cells.table.groupBy(*KEYS).agg(F.collect_set("month").alias("months"))
+    calendar = rows.groupBy(*KEYS).agg(F.collect_set("month").alias("months"))
     later_month = F.explode(F.filter("months", lambda tested: tested > F.col("month")))
-    train = attach(cells.table, calendar, KEYS).withColumn("month", later_month)
-    models = fit_cells(cells.regrouped(train), keys, [settings])
+    train = attach(rows, calendar, KEYS).withColumn("month", later_month)
+    models = fit(train, keys, [settings])
     scores = models.predict(rows).groupBy(*keys, "n_train").agg(*_held_out_scores())
     return scores.where(F.col("n_train") >= min_train_rows)
 
@@ -91,7 +120,7 @@ def seed_stability(
     source: Source,
     *,
     seeds: Sequence[int] = (SEED, 1, 2, 3, 4),
-    settings: Settings = Settings(),
+    settings: Settings = Settings.trial(),
 ) -> DataFrame:
     """Repeat the train and test split under several seeds, to see how much of a score is luck.
 
@@ -106,21 +135,19 @@ def seed_stability(
 
 
 def boosting_loss_curve(
-    spark: SparkSession, source: Source, *, settings: Settings = Settings()
+    spark: SparkSession, source: Source, *, settings: Settings = Settings(n_trees=100)
 ) -> DataFrame:
     """Follow train and test RMSE on the log scale as trees are added, to see overfitting start.
 
-    Rows in a cell share every prediction, so their count, mean and variance give the exact error.
+    Gives one row per operation type and number of trees, from one fit and one pass of scoring.
     """
     listings = with_hash_split(read_modelled_listings(spark, source))
-    cells = Cells.of(listings, [*KEYS, "split"], [settings])
-    staged = fit_cells(cells.where(is_train()), KEYS, [settings]).with_stages(cells.table)
+    staged = fit(listings.where(is_train()), KEYS, [settings]).with_stages(listings)
     stages = staged.select("*", F.posexplode("stages").alias("n_trees", "prediction"))
-    squared_error = F.expr("log_variance + pow(log_sum / rows - prediction, 2)")
+    squared_error = F.expr("pow(ln(price_usd) - prediction, 2)")
 
     def rmse(split: Column) -> Column:
-        weight = F.when(split, F.col("rows"))
-        return F.sqrt(F.sum(weight * squared_error) / F.sum(weight))
+        return F.sqrt(F.avg(F.when(split, squared_error)))
 
     curve = stages.groupBy(*KEYS, "n_trees").agg(
         rmse(is_train()).alias("train_rmse"), rmse(is_test()).alias("test_rmse")

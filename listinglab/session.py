@@ -36,8 +36,6 @@ class Limit:
 BROADCAST_BYTES = Limit("spark.listinglab.broadcastBytes", 32 * 2**20)
 # The most rows that are ordered without looking for heavy groups, or merged without a shuffle.
 UNSLICED_ROWS = Limit("spark.listinglab.unslicedRows", 100_000)
-# The most histogram cells from which a single task fits a model.
-CELLS_PER_TASK = Limit("spark.listinglab.cellsPerTask", 250_000)
 # How many models are fitted at the same time, each by Spark jobs of its own.
 CONCURRENT_FITS = Limit("spark.listinglab.concurrentFits", 12)
 

@@ -14,6 +14,18 @@ def bucket(key: str, buckets: int, seed: int = 42) -> int:
     return int(hashlib.md5(f"{key}:{seed}".encode()).hexdigest()[:8], 16) % buckets
 
 
+def listed_models(models) -> list[dict]:
+    """The rows of a model set, each with its `categories` as lists in code order."""
+    entries = sorted(models.dictionary.entries.collect(), key=lambda entry: entry.code)
+
+    def lists(model: dict) -> dict:
+        keys = [key for key in models.dictionary.keys if key in model]
+        own = [entry for entry in entries if all(entry[key] == model[key] for key in keys)]
+        return {n: [e.value for e in own if e.column_name == n] for n in models.inputs.categorical}
+
+    return [model | {"categories": lists(model)} for model in models.trees.toArrow().to_pylist()]
+
+
 def next_node(node: dict, categories: dict, row: dict) -> int:
     value = row[node["feature"]]
     if node["feature"] not in categories:
@@ -74,7 +86,7 @@ def boosted(tests: list[np.ndarray], labels: np.ndarray, settings) -> np.ndarray
     """The fitted values of trees that try every one of the `tests`, row masks, at every node."""
 
     def worth(residuals: np.ndarray) -> float:
-        return residuals.sum() ** 2 / (len(residuals) + settings.leaf_penalty)
+        return residuals.sum() ** 2 / len(residuals)
 
     def tree(here: np.ndarray, residuals: np.ndarray, depth: int) -> np.ndarray:
         def gain(sides: tuple) -> float:
@@ -84,13 +96,12 @@ def boosted(tests: list[np.ndarray], labels: np.ndarray, settings) -> np.ndarray
         allowed = [s for s in splits if min(side.sum() for side in s) >= settings.min_leaf_rows]
         best = max(allowed, key=gain, default=None)
         if best is None or gain(best) <= 1e-9:
-            leaf = residuals[here].sum() / (here.sum() + settings.leaf_penalty)
-            return here * settings.learning_rate * leaf
+            return here * residuals[here].mean()
         return sum(tree(side, residuals, depth + 1) for side in best)
 
     fitted = np.full(len(labels), labels.mean())
-    for _ in range(settings.n_trees):
-        fitted += tree(np.ones(len(labels), bool), labels - fitted, 0)
+    for weight in [1, *[settings.learning_rate] * (settings.n_trees - 1)]:
+        fitted += weight * tree(np.ones(len(labels), bool), labels - fitted, 0)
     return fitted
 
 

@@ -4,8 +4,7 @@ from pyspark.sql import functions as F
 
 from listinglab.models import fitting, scoring
 from listinglab.models.fitting import fit
-from listinglab.models.spec import NAIVE, Numeric, Settings
-from listinglab.session import CELLS_PER_TASK, configured
+from listinglab.models.spec import NAIVE, Settings
 from listinglab.sources.schemas import LISTING_FEATURES, ddl
 from tests.models import by_hand
 from tests.support import frame, keyed, plan_of
@@ -38,23 +37,13 @@ def log_error(models, listings):
     return scored.agg(F.expr("sqrt(avg(pow(prediction - ln(price_usd), 2)))")).first()[0]
 
 
-def test_every_number_lies_in_its_bin(spark):
-    edges = [sign * 2.0**power for power in range(-60, 60) for sign in (1, -1)]
-    numbers = [0.0, 115.0, -16.4, *edges, *np.nextafter(edges, 0).tolist()]
-    binning, x = Numeric("x"), F.col("x")
-    start, end = binning.bin_start(x), binning.bin_end(x)
-    table = frame(spark, "x double", [(number,) for number in numbers])
-    is_narrow = end - start <= F.abs(x) / 7 + 1e-300
-    assert table.where(~((start <= x) & (x < end) & is_narrow)).isEmpty()
-
-
 def test_each_group_gets_a_model_that_scores_its_rows(listings, rows):
     models = fit(listings)
     scored = models.predict(listings)
     assert "hashpartitioning" not in plan_of(scored)
     predictions = keyed(scored, "id")
-    for operation, model in keyed(models.trees, "operation_type").items():
-        own = [row for row in rows if row["operation_type"] == operation]
+    for model in by_hand.listed_models(models):
+        own = [row for row in rows if row["operation_type"] == model["operation_type"]]
         assert model["n_train"] == len(own)
         assert model[NAIVE] == pytest.approx(np.mean([row["price_usd"] for row in own]))
         found = [predictions[row["id"]]["prediction"] for row in own]
@@ -63,33 +52,62 @@ def test_each_group_gets_a_model_that_scores_its_rows(listings, rows):
 
 
 def test_the_partitioning_of_the_rows_does_not_change_a_model(listings):
-    settings = [Settings(4, 2, subsample_pct=70)]
+    settings = [Settings(4, 2, subsample_pct=70, n_trees=5)]
     first, second = (fit(listings.repartition(n), candidates=settings) for n in (1, 7))
     assert log_error(first, listings) == pytest.approx(log_error(second, listings), rel=1e-9)
 
 
-def test_rare_categories_are_pooled_but_still_learned_from(listings, monkeypatch):
-    monkeypatch.setattr(fitting, "MAX_CATEGORIES", 4)
-    own_name = F.when(F.col("id").endswith("1"), F.col("id")).otherwise(F.col("district"))
-    model = keyed(fit(listings.withColumn("district", own_name)).trees, "operation_type")["Venta"]
-    assert model["categories"]["district"] == ["d0", "d1", "d2", "d3"]
-    assert model["n_train"] == model["nodes"][0]["rows"] == 1450
+def sales(spark, count, district, surface, price):
+    columns = {"district": district, "surface": surface, "price_usd": price}
+    described = (f"{value} AS {name}" for name, value in columns.items())
+    fixed = "'Casa' AS property_type", "'Venta' AS operation_type"
+    return spark.range(count).selectExpr("id", *described, *fixed)
+
+
+def test_thousands_of_districts_are_all_told_apart(spark):
+    listings = sales(spark, 30_000, "string(id % 3000)", "80D", "exp(pmod(hash(district), 8))")
+    models = fit(listings, candidates=[Settings(3, n_trees=3)])
+    assert len(by_hand.listed_models(models)[0]["categories"]["district"]) == 3_000
+    assert log_error(models, listings) < 0.01
+
+
+def test_surfaces_that_lie_close_together_are_told_apart(spark):
+    listings = sales(spark, 4_000, "'a'", "128 + id / 250", "1000 * surface")
+    assert log_error(fit(listings, candidates=[FEW_TREES]), listings) < 0.003
+
+
+def test_a_category_for_every_row(spark):
+    listings = sales(spark, 3, "string(id)", "80D", "exp(id)")
+    assert log_error(fit(listings, candidates=[Settings(2, 1, n_trees=1)]), listings) < 1e-9
 
 
 @pytest.mark.parametrize("one_hot", [False, True])
-def test_a_model_with_too_many_cells_is_fitted_across_the_cluster(spark, listings, rows, one_hot):
+def test_a_model_is_fitted_from_many_parts(listings, rows, monkeypatch, one_hot):
+    monkeypatch.setattr(fitting, "ROWS_PER_PART", 400)
+    own = [row for row in rows if row["operation_type"] == "Venta"]
     settings = Settings(3, 5, n_trees=20, one_hot=one_hot)
-    with configured(spark, {CELLS_PER_TASK.key: "60"}):
-        models = fit(listings, candidates=[settings])
-    trees = keyed(models.trees, "operation_type")
-    assert (trees["Venta"]["n_train"], trees["Alquiler"]["n_train"]) == (1450, 50)
-    counted = {(node["tree"], node["node"]): node["rows"] for node in trees["Venta"]["nodes"]}
-    sales = [row for row in rows if row["operation_type"] == "Venta"]
-    assert by_hand.visits(trees["Venta"], sales) == counted
+    models = fit(listings.where("operation_type = 'Venta'"), candidates=[settings])
+    [model] = by_hand.listed_models(models)
+    counted = {(node["tree"], node["node"]): node["rows"] for node in model["nodes"]}
+    assert by_hand.visits(model, own) == counted
     assert min(counted.values()) >= 5
-    on_cluster = log_error(models, listings)
-    assert on_cluster < 1.3 * NOISE
-    assert on_cluster != pytest.approx(log_error(fit(listings, candidates=[settings]), listings))
+    assert model["n_features"] == (6 if one_hot else 3)
+    assert log_error(models, listings) < 1.3 * NOISE
+
+
+def test_further_candidates_do_not_read_the_source_again(spark, listings):
+    read = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    counted, stump = listings.mapInArrow(counting, listings.schema), Settings(1, n_trees=2)
+    fit(counted, candidates=[stump])
+    for_one = read.value
+    fit(counted, candidates=[stump] * 5)
+    assert read.value == 2 * for_one
 
 
 def test_rows_without_a_model_are_told_apart(listings):

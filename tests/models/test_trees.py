@@ -1,21 +1,24 @@
-"""The code that runs inside tasks, against versions that work row by row."""
+"""Fitted trees and the code that walks them, against versions that work row by row."""
 
+from functools import cache
 from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from listinglab.models import forest, shapley
+from listinglab.models.fitting import fit
 from listinglab.models.forest import Forest
-from listinglab.models.histogram_boosting import boost
-from listinglab.models.spec import Settings
+from listinglab.models.spec import Inputs, Settings
 from tests.models import by_hand
-from tests.support import INF
+from tests.support import INF, frame
 
 NUMERIC, CATEGORICAL = ["size"], ["area", "kind"]
 NAMES = [*NUMERIC, *CATEGORICAL]
 INPUTS = pa.schema({"size": pa.float64(), "area": pa.string(), "kind": pa.string()})
+DEEP = Settings(4, 2, n_trees=6)
 STRANGERS = [
     {"size": INF, "area": "unseen", "kind": "x"},
     {"size": -1.0, "area": "a", "kind": "X"},
@@ -36,12 +39,20 @@ def rows():
     return rows
 
 
-def fitted(rows, settings) -> pa.StructScalar:
-    table = pa.Table.from_pylist(rows, INPUTS.append(pa.field("label", pa.float64())))
-    groups = table.group_by(NAMES, use_threads=False)
-    cells = groups.aggregate([("label", "sum"), ([], "count_all")])
-    model = boost(cells.rename_columns({"count_all": "rows"}), NUMERIC, CATEGORICAL, settings)
-    return pa.table(model).to_struct_array()[0]
+def model_of(spark, rows, settings) -> pa.StructScalar:
+    schema = "id int, size double, area string, kind string, label double, price_usd double"
+    table = frame(spark, schema, [{"id": number, **row} for number, row in enumerate(rows)])
+    inputs = Inputs(tuple(NUMERIC), tuple(CATEGORICAL))
+    models = fit(table.withColumn("all", F.lit(1)), ["all"], [settings], inputs, F.col("label"))
+    [model] = by_hand.listed_models(models)
+    kinds = pa.struct(dict.fromkeys(CATEGORICAL, pa.list_(pa.string())))
+    lists = pa.array([model["categories"]], kinds)
+    return models.trees.toArrow().append_column("categories", lists).to_struct_array()[0]
+
+
+@pytest.fixture(scope="module")
+def fitted(spark, rows):
+    return cache(lambda settings: model_of(spark, rows, settings))
 
 
 def walker_and_bins(model, rows):
@@ -52,7 +63,7 @@ def walker_and_bins(model, rows):
 def every_test(rows, one_hot):
     tests = [np.array([(row["size"] or 0) < size for row in rows]) for size in range(1, 9)]
     for name in CATEGORICAL:
-        values = {row[name] for row in rows} - {None}
+        values = {row[name] for row in rows}
         for size in range(1, 2 if one_hot else len(values) + 1):
             for chosen in combinations(values, size):
                 tests.append(np.array([row[name] in chosen for row in rows]))
@@ -64,40 +75,42 @@ def every_test(rows, one_hot):
     [
         Settings(1, 1, n_trees=8),
         Settings(3, 1, n_trees=8),
-        Settings(2, 1, n_trees=8, leaf_penalty=30, learning_rate=0.5),
+        Settings(2, 1, n_trees=8, learning_rate=0.5),
         Settings(3, 25, n_trees=8, one_hot=True),
     ],
 )
-def test_cells_give_the_trees_that_an_exhaustive_search_of_the_rows_gives(rows, settings):
+def test_the_trees_are_those_that_an_exhaustive_search_gives(fitted, rows, settings):
     labels = np.array([row["label"] for row in rows])
     expected = by_hand.boosted(every_test(rows, settings.one_hot), labels, settings)
-    assert by_hand.predict(fitted(rows, settings).as_py(), rows) == pytest.approx(expected)
+    assert by_hand.predict(fitted(settings).as_py(), rows) == pytest.approx(expected)
 
 
-def test_depth_and_leaf_size_are_respected(rows):
-    nodes = fitted(rows, Settings(3, 30, n_trees=20)).as_py()["nodes"]
+def test_depth_and_leaf_size_are_respected(fitted):
+    nodes = fitted(Settings(3, 30, n_trees=20)).as_py()["nodes"]
     assert {node["tree"] for node in nodes} == set(range(20))
     assert 7 <= max(node["node"] for node in nodes) <= 14
     assert min(node["rows"] for node in nodes) >= 30
 
 
-def test_each_tree_draws_its_share_of_the_rows(rows):
-    nodes = fitted(rows, Settings(subsample_pct=70)).as_py()["nodes"]
-    drawn = [node["rows"] for node in nodes if node["node"] == 0]
-    assert np.mean(drawn) == pytest.approx(0.7 * len(rows), rel=0.03)
+def test_each_tree_draws_its_share_of_the_rows_even_if_a_third_are_alike(spark, rows):
+    skewed = rows * 5 + rows[:1] * 1_000
+    nodes = model_of(spark, skewed, Settings(1, subsample_pct=70, n_trees=20)).as_py()["nodes"]
+    drawn = [node["rows"] / len(skewed) for node in nodes if node["node"] == 0]
+    assert drawn == pytest.approx([0.7] * 20, abs=0.03)
     assert len(set(drawn)) > 10
 
 
-def test_a_single_row_without_inputs_gives_its_label():
-    model = fitted([{"label": 4.0}], Settings())
+@pytest.mark.parametrize("one_hot", [False, True])
+def test_a_single_row_gives_its_label(spark, one_hot):
+    model = model_of(spark, [{"label": 4.0, "kind": "x"}], Settings(n_trees=2, one_hot=one_hot))
     walker, bins = walker_and_bins(model, STRANGERS)
     assert walker.predict(bins).tolist() == [4.0] * len(STRANGERS)
 
 
 @pytest.mark.parametrize("remembered_cells", [0, 2**18])
-def test_batches_are_scored_like_single_rows(rows, monkeypatch, remembered_cells):
+def test_batches_are_scored_like_single_rows(fitted, rows, monkeypatch, remembered_cells):
     monkeypatch.setattr(forest, "MAX_REMEMBERED_CELLS", remembered_cells)
-    model = fitted(rows, Settings(4, 2, n_trees=15))
+    model = fitted(DEEP)
     walker, bins = walker_and_bins(model, rows + STRANGERS)
     expected = by_hand.predict(model.as_py(), rows + STRANGERS)
     for _ in range(2):
@@ -106,20 +119,20 @@ def test_batches_are_scored_like_single_rows(rows, monkeypatch, remembered_cells
     assert set(walker.stages(bins)[:, 0]) == {model["base_score"].as_py()}
 
 
-def test_the_order_of_the_stored_nodes_does_not_matter(rows):
-    model = fitted(rows, Settings(n_trees=5))
+def test_the_order_of_the_stored_nodes_does_not_matter(fitted, rows):
+    model = fitted(DEEP)
     backwards = pa.scalar({**model.as_py(), "nodes": model["nodes"].as_py()[::-1]}, model.type)
     walker, bins = walker_and_bins(backwards, rows)
     assert walker.predict(bins) == pytest.approx(by_hand.predict(model.as_py(), rows))
 
 
-def test_a_model_of_other_inputs_is_refused(rows):
+def test_a_model_of_other_inputs_is_refused(fitted):
     with pytest.raises(ValueError, match="not among"):
-        Forest(fitted(rows, Settings()), NUMERIC, ["kind"])
+        Forest(fitted(DEEP), NUMERIC, ["kind"])
 
 
-def test_contributions_are_the_shapley_values(rows):
-    model, explained = fitted(rows, Settings(4, 2, n_trees=6)), rows[:30] + STRANGERS
+def test_contributions_are_the_shapley_values(fitted, rows):
+    model, explained = fitted(DEEP), rows[:30] + STRANGERS
     found = shapley.contributions(*walker_and_bins(model, explained))
     assert found == pytest.approx(by_hand.shapley_values(model.as_py(), explained, NAMES))
 

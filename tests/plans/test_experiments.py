@@ -4,11 +4,13 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from listinglab.market import DISTRICT_PRICE
 from listinglab.models.fitting import fit
-from listinglab.models.spec import Settings
+from listinglab.models.spec import PRICE_INPUTS, Settings
 from listinglab.plans.training.attribution import feature_attribution
 from listinglab.plans.training.design_choices import (
     DEEP_TREES,
+    WITH_DISTRICT_PRICE,
     encoding_comparison,
     feature_ablation,
     unified_vs_segmented,
@@ -16,18 +18,20 @@ from listinglab.plans.training.design_choices import (
 from listinglab.plans.training.tuning import (
     RESTRAINTS,
     grid_search_cv,
+    grid_search_district_price,
     grid_search_validation,
     regularization_comparison,
 )
 from listinglab.plans.training.validation import (
     boosting_loss_curve,
     monthly_backtest,
+    out_of_time_settings,
     out_of_time_validation,
     seed_stability,
 )
 from listinglab.sources.schemas import LISTING_FEATURES, ddl
 from tests.models import by_hand
-from tests.support import frame, keyed, records, write_source
+from tests.support import frame, keyed, write_source
 
 
 @pytest.fixture(scope="module")
@@ -46,14 +50,25 @@ def sales(priced):
 def prices_from(spark):
     """Fit a model that is given nothing but `train`, and price `held_out` row by row."""
 
-    def predicted(train, held_out, settings=Settings()):
-        rows = frame(spark, ddl(LISTING_FEATURES), train.to_dict("records"))
-        [model] = records(fit(rows, candidates=[settings]).trees)
+    def predicted(train, held_out, settings=Settings.trial(), inputs=PRICE_INPUTS):
+        schema = ddl({**LISTING_FEATURES, DISTRICT_PRICE: "double"})
+        rows = frame(spark, schema, train.to_dict("records"))
+        [model] = by_hand.listed_models(fit(rows, candidates=[settings], inputs=inputs))
         return np.exp(by_hand.predict(model, held_out.to_dict("records")))
 
     return predicted
 
 
+def with_district_prices(train, held_out):
+    """Both sets of rows with the district price that the train rows give them."""
+    x = train.price_usd / train.surface
+    for rows, own, own_count in ((train, x, 1), (held_out, 0, 0)):
+        districts = x.groupby(train.district)
+        total, count = rows.district.map(districts.sum()), rows.district.map(districts.size())
+        price = (total.fillna(0) - own + 10 * x.mean()) / (count.fillna(0) - own_count + 10)
+        yield rows.assign(**{DISTRICT_PRICE: price})
+
+
 def assert_spread(scores, keys):
     for _, runs in scores.groupby(keys):
         assert runs.mean_r2.tolist() == pytest.approx([runs.r2.mean()] * len(runs))
@@ -66,7 +81,8 @@ def test_out_of_time_validation(spark, medium, sales, prices_from, reported):
     train, held_out = sales[month < "2020-02"], sales[month == "2020-02"]
     own = found.loc[held_out.id]
     assert len(own) == (found.operation_type == "Venta").sum()
-    assert own.predicted_price_usd.to_numpy() == pytest.approx(prices_from(train, held_out))
+    expected = prices_from(train, held_out, Settings())
+    assert own.predicted_price_usd.to_numpy() == pytest.approx(expected)
     assert own.naive_price_usd.to_numpy() == pytest.approx(train.price_usd.mean())
     model, naive = (by_hand.mape_pct(own.price_usd, own[name]) for name in own.columns[-2:])
     assert model < naive / 2
@@ -75,6 +91,34 @@ def test_out_of_time_validation(spark, medium, sales, prices_from, reported):
     assert scores["Venta", "test"]["mape_pct"] == pytest.approx(model)
 
 
+def test_the_held_out_month_teaches_neither_setting(spark, tmp_path, sales, prices_from):
+    month = sales.created_on.dt.strftime("%Y-%m")
+    dearer = sales.assign(price_usd=sales.price_usd * np.where(month < "2020-02", 1, 1.1))
+    source = write_source(tmp_path, listing_features=dearer.to_dict("records"))
+    found = keyed(out_of_time_settings(spark, source), "setting")
+    train, held_out = with_district_prices(sales[month < "2020-02"], dearer[month == "2020-02"])
+    predicted = prices_from(train, held_out, Settings.trial(5, 3), WITH_DISTRICT_PRICE)
+    row = found["restrained"]
+    assert (row["n_train"], row["n_test"]) == (len(train), len(held_out))
+    assert row["mean_district_price"] == pytest.approx(held_out[DISTRICT_PRICE].mean())
+    assert row["test_mape_pct"] == pytest.approx(by_hand.mape_pct(held_out.price_usd, predicted))
+    assert row["test_mape_pct"] < row["naive_mape_pct"]
+    assert found["default"]["train_r2"] > row["train_r2"] > 0
+
+
+def test_the_district_price_of_a_fold_comes_from_the_other_folds(spark, medium, sales, prices_from):
+    settings = Settings(3, 10, n_trees=5)
+    scores = grid_search_district_price(spark, medium, candidates=[settings]).toPandas()
+    assert_spread(scores, "operation_type")
+    row = scores.set_index(["operation_type", "fold"]).loc["Venta", 2]
+    inside = sales.bucket % 5 == 2
+    train, held_out = with_district_prices(sales[~inside], sales[inside])
+    predicted = prices_from(train, pd.concat([train, held_out]), settings, WITH_DISTRICT_PRICE)
+    assert row.mean_district_price == pytest.approx(held_out[DISTRICT_PRICE].mean())
+    assert row.train_r2 == pytest.approx(by_hand.r2(train.price_usd, predicted[: row.n_train]))
+    assert row.r2 == pytest.approx(by_hand.r2(held_out.price_usd, predicted[-row.n_valid :]))
+
+
 def test_monthly_backtest(spark, medium, sales, prices_from):
     found = keyed(monthly_backtest(spark, medium).where("operation_type = 'Venta'"), "month")
     months = sales.created_on.dt.to_period("M").dt.start_time.dt.date
@@ -103,7 +147,7 @@ def test_boosting_loss_curve(spark, medium, sales, prices_from):
     curves = boosting_loss_curve(spark, medium).toPandas()
     curve = curves[curves.operation_type == "Venta"].set_index("n_trees").sort_index()
     train, held_out = sales[sales.bucket >= 20], sales[sales.bucket < 20]
-    errors = np.log(prices_from(train, held_out) / held_out.price_usd)
+    errors = np.log(prices_from(train, held_out, Settings(n_trees=100)) / held_out.price_usd)
     assert list(curve.index) == list(range(101))
     assert curve.train_rmse.diff().max() < 1e-12
     assert curve.start_rmse.to_numpy() == pytest.approx(np.std(np.log(train.price_usd)))
@@ -119,7 +163,7 @@ def test_grid_search_cv(spark, medium, sales, prices_from):
     assert (scores.chosen == (scores.mean_r2 == best)).all()
     assert (best > 0).all()
     inside = sales.bucket % 5 == 2
-    predicted = prices_from(sales[~inside], sales[inside], Settings(5, 3))
+    predicted = prices_from(sales[~inside], sales[inside], Settings.trial(5, 3))
     row = scores.set_index([*candidate, "fold"]).loc["Venta", 5, 3, 2]
     assert (row.n_train, row.n_valid) == ((~inside).sum(), inside.sum())
     assert row.r2 == pytest.approx(by_hand.r2(sales[inside].price_usd, predicted))
@@ -134,7 +178,7 @@ def test_grid_search_validation(spark, medium, sales, prices_from):
     assert winner.naive_mape_pct > winner.val_mape_pct == own.val_mape_pct.min()
 
     train, held_out = sales[sales.bucket >= 40], sales[sales.bucket < 40]
-    settings = Settings(winner.max_depth, winner.min_leaf_rows, winner.subsample_pct)
+    settings = Settings.trial(winner.max_depth, winner.min_leaf_rows, winner.subsample_pct)
     errors = 100 * abs(prices_from(train, held_out, settings) / held_out.price_usd - 1)
     is_test = held_out.bucket < 20
     assert (winner.n_train, winner.n_valid) == (len(train), (~is_test).sum())
@@ -217,6 +261,7 @@ def test_odd_rows_give_finite_scores(spark, odd, job):
 def test_constant_prices_have_no_r2_and_the_first_candidate_wins(spark, tmp_path, sales):
     rows = sales.head(40).assign(price_usd=0.1 + 0.2).to_dict("records")
     source = write_source(tmp_path, listing_features=rows)
-    scores = grid_search_cv(spark, source, candidates=[Settings(3), Settings(1)]).toPandas()
+    candidates = [Settings(3, n_trees=2), Settings(1, n_trees=2)]
+    scores = grid_search_cv(spark, source, candidates=candidates).toPandas()
     assert scores[["r2", "mean_r2"]].isna().all(axis=None)
     assert (scores.chosen == (scores.max_depth == 3)).all()

@@ -5,6 +5,8 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from listinglab.functions.hashing import stable_bucket
+from listinglab.market import DISTRICT_PRICE
 from listinglab.models import exports
 from listinglab.models.evaluation import RUN_METRICS
 from listinglab.models.exports import Exports, ParityError
@@ -12,11 +14,17 @@ from listinglab.models.registry import Registry
 from listinglab.models.spec import Settings
 from listinglab.plans.features.sql import RAW_TO_FEATURES
 from listinglab.plans.serving.predictions import compare_model_versions, serve_predictions
+from listinglab.plans.store.history import point_in_time_join
+from listinglab.plans.store.online import online_lookup
 from listinglab.plans.store.sql import INGEST_NEW_LISTINGS
 from listinglab.plans.training.rebuild import full_rebuild
 from listinglab.plans.training.release import export_price_models, train_price_models
-from listinglab.plans.training.retraining import retrain_after_merge, retrain_on_drift
-from listinglab.plans.training.run_log import register_model_runs
+from listinglab.plans.training.retraining import (
+    retrain_after_merge,
+    retrain_on_drift,
+    retrained_model_overview,
+)
+from listinglab.plans.training.run_log import latest_model_metrics, register_model_runs
 from listinglab.plans.training.trials import prediction_parity
 from listinglab.sources.readers import read_table, with_tables
 from tests.models import by_hand
@@ -31,6 +39,8 @@ from tests.support import (
     write_source,
 )
 
+FEW_TREES = Settings(n_trees=3)
+
 
 def versions(spark, folder):
     runs = records(Registry(spark, folder).runs())
@@ -44,6 +54,11 @@ def split(rows, operation):
     return rows[~is_test], rows[is_test]
 
 
+def saved_models(spark, folder):
+    models = by_hand.listed_models(Registry(spark, folder).load())
+    return {(model["operation_type"], model["version"]): model for model in models}
+
+
 def prices(model, rows):
     return np.exp(by_hand.predict(model, rows.to_dict("records")))
 
@@ -54,7 +69,8 @@ def test_the_logged_metrics_are_those_of_the_saved_model(spark, medium, out):
     assert set(scores) == {"Venta", "Alquiler"}
     for run in records(stored(spark, out, "models")):
         train, test = split(listings, run["operation_type"])
-        fitted, predicted = prices(run, train), prices(run, test)
+        model = saved_models(spark, out)[run["operation_type"], 1]
+        fitted, predicted = prices(model, train), prices(model, test)
         expected = {
             "train_r2": by_hand.r2(train.price_usd, fitted),
             "train_mape_pct": by_hand.mape_pct(train.price_usd, fitted),
@@ -78,7 +94,7 @@ def test_an_export_scores_from_sorted_codes_like_the_saved_model(spark, odd, out
     listings = pd.read_parquet(f"{odd}/listing_features.parquet")
     train, test = split(listings[np.isfinite(listings.surface + listings.price_usd)], "Venta")
     codes = {name: code for code, name in enumerate(sorted(set(train.district)))}
-    model = keyed(stored(spark, out, "models"), "operation_type")["Venta"]
+    model = saved_models(spark, out)["Venta", 1]
     assert set(compared) == set(test.id)
     assert set(test.district) - set(codes)
     for row, expected in zip(test.itertuples(), by_hand.predict(model, test.to_dict("records"))):
@@ -93,15 +109,15 @@ def test_a_faulty_export_fails_and_the_earlier_one_keeps_serving(spark, small, o
     train_price_models(spark, small, out, settings=Settings(n_trees=10))
     assert versions(spark, out) == [("Alquiler", 1), ("Alquiler", 2), ("Venta", 1), ("Venta", 2)]
 
-    recoded, shifted = exports._recoded, F.expr("base_score + int(operation_type = 'Venta')")
+    slimmed, shifted = exports._slimmed, F.expr("base_score + int(operation_type = 'Venta')")
     monkeypatch.setattr(
-        exports, "_recoded", lambda *given: recoded(*given).withColumn("base_score", shifted)
+        exports, "_slimmed", lambda *given: slimmed(*given).withColumn("base_score", shifted)
     )
     with pytest.raises(ParityError, match="Venta"):
         export_price_models(spark, small, out)
 
     served = pd.DataFrame(records(serve_predictions(spark, small, model_dir=out)))
-    saved = keyed(stored(spark, out, "models"), "operation_type", "version")
+    saved = saved_models(spark, out)
     for operation, version in (("Venta", 1), ("Alquiler", 2)):
         own = served[served.operation_type == operation]
         expected = prices(saved[operation, version], own)
@@ -114,13 +130,17 @@ def test_retraining_survives_a_stop_and_a_rerun(spark, medium, out):
         retrain_after_merge(spark, medium, out)
     scores = retrain_after_merge(spark, medium, out)
     found = keyed(scores, "operation_type", "version")
-    assert_same_rows(retrain_after_merge(spark, medium, out), list(found.values()))
+    batch = read_table(spark, medium, "new_listings")
+    copy = with_tables(medium, new_listings=batch.repartition(3))
+    assert_same_rows(retrain_after_merge(spark, copy, out), list(found.values()))
     assert versions(spark, out) == sorted(found)
+    shown = records(latest_model_metrics(spark, {"model_runs": f"{out}/models"}))
+    assert {(row["version"], row["metric"]) for row in shown} == {(2, n) for n in RUN_METRICS}
 
     old_train, _ = split(pd.read_parquet(f"{medium}/listing_features.parquet"), "Venta")
     new_train, test = split(pd.DataFrame(run_sql(medium, INGEST_NEW_LISTINGS)), "Venta")
     test = test[test.origin == "new"]
-    saved = keyed(stored(spark, out, "models"), "operation_type", "version")
+    saved = saved_models(spark, out)
     for version, train in ((1, old_train), (2, new_train)):
         row = found["Venta", version]
         predicted = prices(saved["Venta", version], test)
@@ -172,6 +192,44 @@ def test_a_rebuild_resumes_after_any_stop(spark, small, out, reported):
         assert (row["model_version"], row["export_matches"]) == (1, True)
         assert row["test_mape_pct"] > 0
 
+    built = stored(spark, out, "features").dropna()
+    asked = {"entity_rows": built.withColumnRenamed("created_on", "event_timestamp")}
+    for fetch in (online_lookup, point_in_time_join):
+        fetched = fetch(spark, asked, features=[DISTRICT_PRICE], store_dir=out)
+        assert_same_rows(fetched.select("id", DISTRICT_PRICE), built.select("id", DISTRICT_PRICE))
+
+
+def test_the_overview_shows_the_retrained_version_and_keeps_the_first(spark, small, out):
+    found = records(retrained_model_overview(spark, small, out, settings=FEW_TREES))
+    assert_same_rows(retrained_model_overview(spark, {}, out, train=False), found)
+    listings, saved = pd.read_parquet(f"{small}/listing_features.parquet"), saved_models(spark, out)
+    assert len(found) == 2
+    for row in found:
+        train, test = split(listings, row["operation_type"])
+        first, second = (saved[row["operation_type"], version] for version in (1, 2))
+        assert (first["n_train"], row["version"]) == ((train.created_on < "2020-02-01").sum(), 2)
+        assert row["test_mae"] == pytest.approx(np.mean(abs(prices(second, test) - test.price_usd)))
+
+
+def test_labels_learn_from_the_features_of_their_own_time(spark, small, out):
+    listings = read_table(spark, small, "listing_features")
+    labels = listings.withColumnRenamed("created_on", "event_timestamp")
+    later = {"created_on": F.expr("created_on + INTERVAL 1 SECOND"), "district": F.lit("Future")}
+    source = {"entity_rows": labels, "feature_updates": listings.union(listings.withColumns(later))}
+    assert_same_rows(
+        train_price_models(spark, source, out, from_history=True, settings=FEW_TREES),
+        train_price_models(spark, small, settings=FEW_TREES),
+    )
+
+
+def test_held_out_prices_change_no_model(spark, small, out):
+    listings = read_table(spark, small, "listing_features")
+    factor = F.when(stable_bucket("id", 100) < 20, 9).otherwise(1)
+    for rows in (listings, listings.withColumn("price_usd", factor * F.col("price_usd"))):
+        train_price_models(spark, {"listing_features": rows}, out, settings=FEW_TREES)
+    saved = saved_models(spark, out)
+    assert saved["Venta", 1]["nodes"] == saved["Venta", 2]["nodes"]
+
 
 def test_a_rebuild_trains_nothing_on_too_few_rows_and_can_go_back(spark, tmp_path, out):
     offer = {"l2": "Quelmara", "l4": "Centre", "price": 5.0, "currency": "USD"}
