@@ -32,8 +32,8 @@ OPTION_HELP = {
     "features": "the features to fetch",
     "files_per_batch": "the most files that one batch takes",
     "folds": "the number of folds",
+    "from_history": "take labels from entity_rows and features from feature_updates",
     "k": "the rows' worth of the type's mean that every district gets",
-    "leaf_penalty": "rows added to each leaf's count, to shrink small leaves",
     "learning_rate": "the share of each tree's correction that is applied",
     "limit": "how many to list",
     "listings_table": "a table written by clean_listings, to use instead of listing_features",
@@ -50,19 +50,19 @@ OPTION_HELP = {
     "output_dir": "the folder for the job's tables; without one they go to scratch space",
     "pen_per_usd": "the exchange rate, in soles per dollar",
     "region": "the region to work on",
-    "retry_horizon": "forget seen keys after this long, such as '7 days'",
     "seconds": "the time between two readings",
     "seed": "the seed of random draws",
     "seeds": "the seeds to split under",
     "start": "the first event time to serve",
     "state_partitions": "the partitions of the stream's state, fixed by its first run",
-    "store_dir": "an output folder whose online table to read",
+    "store_dir": "an output folder whose feature stores to read",
     "strengths": "the values of k to compare",
     "strict": "fail if the check does, after reporting why",
     "subsample_pct": "the percentage of train rows that each tree sees",
     "test_share": "the share of rows to hold out",
     "threshold": "the distance from which a feature has drifted",
     "tolerance": "the absolute and relative difference allowed, on the log scale",
+    "train": "train two versions first, and do not just read the registry",
     "ttl_days": "the age at which features expire; 0 means never",
     "upper": "the quantile above which a price is implausible",
 }

@@ -2,30 +2,65 @@
 
 from __future__ import annotations
 
+import json
+from collections.abc import Sequence
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Spark refuses an object with a repeated field unless this is set; then the last one counts.
-LAST_FIELD_COUNTS = "spark.sql.variant.allowDuplicateKeys"
-STARTS_AN_OBJECT = r"\A\s*\{"
+LOOKS_LIKE_AN_OBJECT = r"(?s)\A\s*\{.*\}\s*\z"
 
 
-def with_json_object(rows: DataFrame, text: str, into: str) -> DataFrame:
+def with_json_object(rows: DataFrame, text: str, into: str, fields: Sequence[str]) -> DataFrame:
     """Add `into`: the parsed text, or null unless it is exactly one JSON object.
 
-    Spark's parser stops at the end of the first value. The text is therefore parsed inside a
-    list whose second element is a seal, the text's own hash, which the text cannot forge:
-    finding the seal proves that nothing followed the object.
+    Spark's parser refuses some sound objects: those with a repeated field, an endless name or
+    number, or very deep nesting. Texts that it refuses get a second reading, in batches, which
+    reduces them to the wanted `fields`.
+    """
+    is_candidate = F.col(text).rlike(LOOKS_LIKE_AN_OBJECT)
+    parsed = rows.withColumn(into, F.when(is_candidate, _whole_value(F.col(text))))
+    refused = F.when(F.isnull(into) & is_candidate, F.col(text))
+    reduced = parsed.withColumn("_reduced", _reduced(refused, fields))
+    return reduced.withColumn(into, F.coalesce(into, F.try_parse_json("_reduced"))).drop("_reduced")
+
 
-    The parser takes no options, so this turns on `LAST_FIELD_COUNTS` for the session.
+def _whole_value(text: Column) -> Column:
+    """A list that starts with the text's value, or null if there is more to the text than that.
+
+    Spark's parser stops at the end of the first value. The list's second element is therefore a
+    seal, the text's own hash, which the text cannot forge.
     """
-    rows.sparkSession.conf.set(LAST_FIELD_COUNTS, "true")
     seal = F.xxhash64(text)
     sealed = F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]"))
-    is_whole = F.try_variant_get(into, "$[1]", "bigint") == seal
-    is_object = F.col(text).rlike(STARTS_AN_OBJECT)
-    parsed = rows.withColumn(into, F.try_parse_json(sealed))
-    return parsed.withColumn(into, F.when(is_whole & is_object, F.col(into)))
+
+    def is_intact(both: Column) -> Column:
+        return F.try_variant_get(both, "$[1]", "bigint") == seal
+
+    whole = F.filter(F.array(F.try_parse_json(sealed)), is_intact)
+    return F.get(whole, 0)
+
+
+def _reduced(text: Column, fields: Sequence[str]) -> Column:
+    """JSON for a list of one object: those `fields` of the text that are strings or numbers."""
+
+    def written(value: str | float) -> str:
+        return json.dumps(value) if isinstance(value, str) else repr(value).replace("inf", "1e999")
+
+    def reduce_one(body: str) -> str | None:
+        try:
+            # `int` refuses the constants, such as NaN, that JSON does not have.
+            found = json.loads(body, parse_int=float, parse_constant=int)
+        except (ValueError, RecursionError):
+            return None
+        wanted = (name for name in fields if isinstance(found.get(name), str | float))
+        return "[{" + ",".join(f"{json.dumps(n)}:{written(found[n])}" for n in wanted) + "}]"
+
+    def reduce_all(bodies: pa.Array) -> pa.Array:
+        return pa.array([body and reduce_one(body) for body in bodies.to_pylist()], pa.string())
+
+    return F.arrow_udf(reduce_all, "string")(text)
 
 
 def json_string(parsed: str, field: str) -> Column:

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from listinglab.functions.reshape import named, rows_of
@@ -25,8 +25,29 @@ def profile(rows: DataFrame, keys: Sequence[str], values: Column) -> DataFrame:
     return rows.select(*keys, values).groupBy(*keys, *VALUE_KEYS).count()
 
 
+def as_steps(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each value of a profile as a step of its distribution function, from `low` up to `high`.
+
+    `integral` is that of the quantile function up to `high`: the sum of number * share.
+    """
+    keys, order = [*keys, "feature"], ["number", "category"]
+    counts, size = measured_checkpoint(counts)
+    totals = counts.groupBy(*keys).agg(
+        F.sum("count").alias("n"), F.expr("sum(count * number) / sum(count)").alias("mean")
+    )
+    sums = {"below": F.col("count"), "sum_below": F.expr("count * number")}
+    running = with_sums_before(counts, keys, order, sums, size=size["rows"])
+    step = {
+        "value": F.struct(*order),
+        "low": F.expr("below / n"),
+        "high": F.expr("(below + count) / n"),
+        "integral": F.expr("(sum_below + count * number) / n"),
+    }
+    return attach(running, totals, keys).withColumns(step).drop("category", *sums)
+
+
 class PeriodComparison:
-    """A reference profile against each `period` of a current one, for the groups that both hold.
+    """A stored reference, `as_steps`, against each `period` of a profile, for the groups of both.
 
     Results have one row per group, feature and period, with the period's `n_current` rows.
     """
@@ -34,13 +55,11 @@ class PeriodComparison:
     def __init__(self, reference: DataFrame, current: DataFrame, keys: Sequence[str], period: str):
         self.keys = [*keys, "feature"]
         self.period_keys = [*self.keys, period]
-        # The reference goes through the same steps as the periods, as the one without a date.
-        both = current.dropna(subset=period).unionByName(reference, allowMissingColumns=True)
-        counts, size = measured_checkpoint(both)
-        self.size = size["rows"]
-        steps = checkpoint(self._as_steps(counts, period))
-        self.reference = steps.where(F.isnull(period))
-        self.current = steps.where(F.isnotnull(period))
+        self.reference = reference
+        sizes = reference.where("low = 0").selectExpr(*self.keys, "n AS n_reference")
+        steps = as_steps(current.dropna(subset=period), [*keys, period])
+        self.current, size = measured_checkpoint(attach(steps, sizes, self.keys, "inner"))
+        self.size = size["rows"] + reference.count()
 
     def distances(self) -> DataFrame:
         """`ks_distance` for a number; `js_distance` and the `n_new_rows` for a category."""
@@ -58,30 +77,6 @@ class PeriodComparison:
             areas.select(*self.period_keys, distance), self.period_keys, "left"
         )
 
-    def _as_steps(self, counts: DataFrame, period: str) -> DataFrame:
-        """Each value as a step of its distribution function, which rises from `low` to `high`.
-
-        `integral` is that of the quantile function up to `high`: the sum of number * share.
-        """
-        rows = F.sum("count")
-        of_reference = F.max(F.when(F.isnull(period), rows)).over(Window.partitionBy(*self.keys))
-        totals = counts.groupBy(*self.period_keys).agg(
-            rows.alias("n"),
-            of_reference.alias("n_reference"),
-            F.expr("sum(count * number) / sum(count)").alias("mean"),
-        )
-        sums = {"below": F.col("count"), "sum_below": F.expr("count * number")}
-        order = ["number", "category"]
-        running = with_sums_before(counts, self.period_keys, order, sums, size=self.size)
-        step = {
-            "value": F.struct(*order),
-            "low": F.expr("below / n"),
-            "high": F.expr("(below + count) / n"),
-            "integral": F.expr("(sum_below + count * number) / n"),
-        }
-        known = attach(running, totals.dropna(subset="n_reference"), self.period_keys, "inner")
-        return known.withColumns(step).drop("category", *sums)
-
     def _located(self) -> DataFrame:
         """The current steps with the reference's step at the same value, which may be flat."""
         steps = self.reference.select(*self.keys, "value", "count", "low", "high", "integral")

@@ -18,11 +18,11 @@ from listinglab.market import (
     MODELLED_OPERATIONS,
 )
 from listinglab.operators.distances import Comparison, estimated_ks, feature_values
-from listinglab.operators.period_distances import PeriodComparison, profile
+from listinglab.operators.period_distances import PeriodComparison, as_steps, profile
 from listinglab.reporting import report
 from listinglab.sources.readers import Source, read_table
 from listinglab.sources.tables import Table, output_table
-from listinglab.sources.workspace import measured_checkpoint, output_folder
+from listinglab.sources.workspace import measured_checkpoint, output_folder, stage
 
 KEYS = ["operation_type"]
 WATCHED_FEATURES = ("surface", *CATEGORICAL_FEATURES)
@@ -130,7 +130,8 @@ def drift_by_week(
     training, traffic = _sides(spark, source)
     keys = [*KEYS, "week_start"]
     weekly = input_profile(traffic.withColumn("week_start", week_of("requested_at")), keys)
-    comparison = PeriodComparison(input_profile(training), weekly, KEYS, "week_start")
+    reference = stage(as_steps(input_profile(training), KEYS))
+    comparison = PeriodComparison(reference, weekly, KEYS, "week_start")
     distances = comparison.distances_with_wasserstein()
     n_drifted = F.count_if(_statistic() >= threshold)
     return distances.groupBy(*keys, "n_current").agg(

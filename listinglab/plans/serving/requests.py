@@ -24,7 +24,7 @@ def check_requests(requests: DataFrame) -> DataFrame:
     """
     fields = {name: json_string("json", name) for name in SERVED_FEATURES}
     fields["surface"] = json_number("json", "surface")
-    typed = with_json_object(requests, "body", "json").withColumns(fields)
+    typed = with_json_object(requests, "body", "json", SERVED_FEATURES).withColumns(fields)
     rules = {
         "district": F.col("district") != "",
         "surface": F.col("surface") > 0,

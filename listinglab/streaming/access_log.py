@@ -70,7 +70,7 @@ def stream_request_metrics(
 
 
 def _new_responses(spark: SparkSession, source: Source, pacing: Pacing) -> DataFrame:
-    return pacing.first_arrivals(pacing.arrivals(spark, source, "http_requests"), "log_id", "ts")
+    return pacing.first_arrivals(pacing.arrivals(spark, source, "http_requests"), "log_id")
 
 
 def _added_up(metrics: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from listinglab.market import HOME_REGION
+from listinglab.market import DISTRICT_PRICE, HOME_REGION
 from listinglab.operators.cleaning import CleaningRules, centre, fill_coordinates, is_accepted
 from listinglab.operators.lookup import Lookup
 from listinglab.plans.store.ingest import frozen_bounds, judge_new_listings
@@ -30,7 +30,7 @@ def stream_materialize_incremental(
     folder = output_folder(spark, output_dir)
     online = OnlineTable(spark, folder)
     pacing.run(pacing.arrivals(spark, source, "feature_updates"), online.push, online)
-    return online.read()
+    return online.read().drop(DISTRICT_PRICE)
 
 
 def stream_clean_new_listings(
@@ -61,7 +61,7 @@ def stream_clean_new_listings(
         rejects.append(judged.where(~is_accepted()), tag)
 
     arrivals = pacing.arrivals(spark, source, "new_listings")
-    pacing.run(pacing.first_arrivals(arrivals, "row_id", "received_at"), clean, rejects)
+    pacing.run(pacing.first_arrivals(arrivals, "row_id"), clean, rejects)
     return listings.read().unionByName(rejects.read()).select(
         "row_id", "id", "district", "operation_type", "status", "surface", "price_usd", "lat", "lon"
     )

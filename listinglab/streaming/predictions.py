@@ -11,10 +11,15 @@ from listinglab.functions.reshape import named
 from listinglab.market import DATASET_DRIFT_SHARE, DRIFT_THRESHOLD
 from listinglab.models.spec import PREDICTED
 from listinglab.operators.distances import VALUE_KEYS
-from listinglab.operators.period_distances import PeriodComparison
+from listinglab.operators.period_distances import PeriodComparison, as_steps
 from listinglab.operators.versions import latest_per_key
 from listinglab.plans.monitoring.drift import KEYS, input_profile, of_feature
-from listinglab.plans.serving.predictions import as_log_rows, models_in_service, prediction_log
+from listinglab.plans.serving.predictions import (
+    as_log_rows,
+    models_in_service,
+    not_logged,
+    prediction_log,
+)
 from listinglab.plans.serving.requests import check_requests, is_valid
 from listinglab.sources.readers import Source, read_table
 from listinglab.sources.tables import WRITE_NUMBER, KeyedTable, Table, output_table
@@ -22,6 +27,10 @@ from listinglab.sources.workspace import checkpoint, measured_checkpoint, output
 from listinglab.streaming.runner import Pacing
 
 DAY = [*KEYS, "request_date"]
+PROFILE = (
+    "operation_type string, request_date date, feature string, category string, number double, "
+    "count bigint"
+)
 DAILY_DRIFT = (
     "operation_type string, request_date date, n_current bigint, n_unseen_district bigint, "
     "surface_ks double, district_js double, property_type_js double, alert boolean"
@@ -39,16 +48,16 @@ def stream_serve_predictions(
     """Price arriving `score_requests`, each exactly once, with the models in service at the start.
 
     Scored requests go to the prediction log and all others to `unserved_requests`, with their
-    errors. Returns the `outcome` of every request so far.
+    errors. One that the log holds already is skipped. Returns the `outcome` of every request.
     """
     folder = output_folder(spark, output_dir)
     models, log = models_in_service(spark, source, model_dir), prediction_log(spark, folder)
     arrivals = pacing.arrivals(spark, source, "score_requests")
-    checked = check_requests(pacing.first_arrivals(arrivals, "request_id", "received_at"))
+    checked = check_requests(pacing.first_arrivals(arrivals, "request_id"))
     rejects = Table(spark, f"{folder}/unserved_requests", checked.schema)
 
     def serve(batch: DataFrame, tag: str) -> None:
-        requests = checkpoint(batch)
+        requests = not_logged(checkpoint(batch), log)
         valid = requests.where(is_valid())
         log.append(as_log_rows(valid, models), tag)
         unroutable = models.without_model(valid).withColumn("errors", F.lit("no_model"))
@@ -80,15 +89,16 @@ def stream_drift_monitor(
 ) -> DataFrame:
     """Keep the table `daily_drift` current as `prediction_logs` arrive.
 
-    The training data is profiled once. Each batch adds its value counts to `daily_profiles`, and
-    only the days it touches are measured again, so late rows correct their own day. The log holds
-    each id once; `drop_copies` is for sources that may deliver a row again.
+    The training data's distributions are stored once. Each batch adds its value counts to
+    `daily_profiles`, and only the days it touches are read and measured again, so late rows correct
+    their own day. The log holds each id once; `drop_copies` is for sources that repeat rows.
     """
     folder = output_folder(spark, output_dir)
-    training = output_table(spark, folder, "training_profile")
+    training = output_table(spark, folder, "training_steps")
     if not training.exists():
-        training.replace(input_profile(read_table(spark, source, "listing_features")))
-    profiles = KeyedTable(spark, f"{folder}/daily_profiles", _added_up)
+        listings = read_table(spark, source, "listing_features")
+        training.replace(as_steps(input_profile(listings), KEYS))
+    profiles = KeyedTable(spark, f"{folder}/daily_profiles", _added_up, PROFILE, "request_date")
     drift = daily_drift(spark, folder)
     distance = F.coalesce("ks_distance", "js_distance")
     figures = {
@@ -112,7 +122,7 @@ def stream_drift_monitor(
 
     logs = pacing.arrivals(spark, source, "prediction_logs")
     if drop_copies:
-        logs = pacing.first_arrivals(logs, "id", "requested_at")
+        logs = pacing.first_arrivals(logs, "id")
     pacing.run(logs, measure, drift)
     return drift.read()
 

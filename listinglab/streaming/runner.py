@@ -6,7 +6,6 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from listinglab.operators.duplicates import thin_copies
 from listinglab.session import configured
@@ -30,14 +29,11 @@ class Pacing:
 
     Without `every`, such as '30 seconds', a job works off the files that are there and returns.
     `state_partitions` is fixed by a job's first run and defaults to the session's partitions.
-    `retry_horizon`, such as '7 days', bounds the memory of seen keys: later copies then count
-    again and older rows are dropped. Without one, keys are remembered for good.
     """
 
     files_per_batch: int = 1_000
     every: str | None = None
     state_partitions: int | None = None
-    retry_horizon: str | None = None
 
     def arrivals(self, spark: SparkSession, source: Source, table: str) -> DataFrame:
         """The stream given for `table`, or the files that arrive in its folder or output table."""
@@ -49,14 +45,9 @@ class Pacing:
         written = Table(spark, given)
         return reader.parquet(written.appended_files() if written.exists() else given)
 
-    def first_arrivals(self, stream: DataFrame, key: str, time: str) -> DataFrame:
+    def first_arrivals(self, stream: DataFrame, key: str) -> DataFrame:
         """Drop rows whose `key` has come before, in whichever batch or run."""
-        stream = thin_copies(stream, key)
-        if not self.retry_horizon:
-            return stream.dropDuplicates([key])
-        timed = stream.withColumn("_event_time", F.col(time).cast("timestamp"))
-        watermarked = timed.withWatermark("_event_time", self.retry_horizon)
-        return watermarked.dropDuplicatesWithinWatermark([key]).drop("_event_time")
+        return thin_copies(stream, key).dropDuplicates([key])
 
     def run(
         self,

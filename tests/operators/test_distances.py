@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from listinglab.operators.distances import Comparison, estimated_ks, feature_values
-from listinglab.operators.period_distances import PeriodComparison, profile
+from listinglab.operators.period_distances import PeriodComparison, as_steps, profile
 from tests.support import frame, keyed
 
 SCHEMA = "group string, period int, x double, kind string"
@@ -74,7 +74,7 @@ def test_many_periods_against_one_reference(spark, either_plan, samples):
     old = as_rows("a", 0, base) + as_rows("only old", 0, [1.0])
     new = [row for n, x in enumerate(currents) for row in as_rows("a", n, x)]
     comparison = PeriodComparison(
-        profile(frame(spark, SCHEMA, old), ["group"], values),
+        as_steps(profile(frame(spark, SCHEMA, old), ["group"], values), ["group"]),
         profile(frame(spark, SCHEMA, new + as_rows("b", 0, [1.0])), ["group", "period"], values),
         ["group"],
         "period",

@@ -30,6 +30,11 @@ BODIES = {
     body(surface='"big"', more=', "surface": 5'): "",
     body(surface='{"a": 1, "a": 2}', more=', "surface": 5'): "",
     body(more=', "Surface": -1'): "",
+    body(more=f', "{"n" * 60_000}": 1'): "",
+    body(more=f', "extra": {"7" * 9_000}'): "",
+    body(more=f', "extra": {"[" * 1_100}{"]" * 1_100}'): "",
+    body(surface="true", more=f', "extra": {"7" * 1_200}'): "surface",
+    body(more=f', "extra": {"[" * 1_100}{"]" * 1_099}'): "body",
     body(more=', "surface": null'): "surface",
     body(more=', "surface": "80"'): "surface",
     body(surface="0"): "surface",

@@ -1,7 +1,7 @@
 """Each stream is stopped mid-batch, resumed, given more files, and held to its batch result."""
 
 import random
-from datetime import datetime, timedelta
+from datetime import datetime
 
 import pyarrow.parquet as pq
 import pytest
@@ -15,6 +15,7 @@ from listinglab.plans.monitoring.sql import (
 from listinglab.plans.serving.predictions import serve_predictions
 from listinglab.plans.serving.sql import SERVE_PREDICTIONS
 from listinglab.sources.readers import read_table, with_tables
+from listinglab.streaming import predictions
 from listinglab.streaming.access_log import stream_dedup_requests, stream_request_metrics
 from listinglab.streaming.listings import stream_clean_new_listings, stream_materialize_incremental
 from listinglab.streaming.predictions import (
@@ -25,7 +26,7 @@ from listinglab.streaming.predictions import (
 from listinglab.streaming.runner import Pacing
 from tests.support import (
     assert_same_rows,
-    keyed,
+    plan_of,
     records,
     run_sql,
     stopped_at,
@@ -132,12 +133,32 @@ def test_the_monitor_can_follow_the_log_that_serving_appends_to(spark, small, ou
     assert sum(day["n_current"] for day in records(daily_drift(spark, out).read())) == logged
 
 
-def test_a_retry_horizon_still_drops_timely_copies(spark, tmp_path):
-    def response(number, hours):
-        return number, datetime(2026, 7, 1) + timedelta(hours=hours), "GET", "/", 200, 0.1
-
-    write_rows(tmp_path / "0.parquet", "http_requests", [response(1, 0), response(2, 5)])
-    write_rows(tmp_path / "1.parquet", "http_requests", [response(1, 0), response(3, 1)])
-    pacing = Pacing(files_per_batch=1, state_partitions=2, retry_horizon="1 day")
-    responses = stream_dedup_requests(spark, {"http_requests": str(tmp_path)}, pacing=pacing)
-    assert set(keyed(responses, "log_id")) == {1, 2, 3}
+@pytest.mark.parametrize("order", [1, -1], ids=["batch first", "stream first"])
+def test_the_batch_job_and_the_stream_log_no_request_twice(spark, small, tmp_path, out, order):
+    read_table(spark, small, "score_requests").write.parquet(str(tmp_path / "inbox"))
+    source = with_tables(small, score_requests=str(tmp_path / "inbox"))
+    for job in [serve_predictions, stream_serve_predictions][::order]:
+        job(spark, source, out)
+    logged = stored(spark, out, "prediction_logs").selectExpr("id AS request_id")
+    assert_same_rows(logged, run_sql(small, f"SELECT request_id FROM ({SERVE_PREDICTIONS})"))
+
+
+def test_a_batch_reads_only_its_own_days_and_the_stored_reference(
+    spark, small, tmp_path, out, monkeypatch
+):
+    plans, comparison = [], predictions.PeriodComparison
+
+    def recording(reference, current, *keys):
+        plans.append((plan_of(reference), plan_of(current)))
+        return comparison(reference, current, *keys)
+
+    monkeypatch.setattr(predictions, "PeriodComparison", recording)
+    for day in (1, 2):
+        log = (day, datetime(2026, 7, day), "Venta", "Centre", 80.0, "Casa", 1.0, "1", 1.0)
+        write_rows(tmp_path / "inbox" / f"{day}.parquet", "prediction_logs", [log])
+    source = with_tables(small, prediction_logs=str(tmp_path / "inbox"))
+    assert stream_drift_monitor(spark, source, out, pacing=FILE_BY_FILE).count() == len(plans) == 2
+    for reference, current in plans:
+        assert "training_steps/00000001-full" in reference and "Sort" not in reference
+        pruned_scans = current.count("PartitionFilters: [isnotnull(request_date")
+        assert pruned_scans == current.count("Location") > 0
