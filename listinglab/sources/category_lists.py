@@ -1,8 +1,8 @@
 """One model's category dictionary as a JSON file, for scoring code that has no Spark.
 
 A line holds each column's values in code order, starting at its `first_code`. A dictionary of
-ordinary size is a single line in a single file; a longer one goes on in further lines, in any
-order, so that no task has to hold it whole.
+ordinary size is a single line. A longer one goes on in further lines, which are built apart and
+streamed into the one file in order, so that no task has to hold it whole.
 """
 
 from __future__ import annotations
@@ -45,7 +45,7 @@ class CategoryLists:
             .agg(*map(in_code_order, CATEGORICAL_FEATURES))
             .withColumn("export_id", F.lit(export_id).cast("string"))
         )
-        self.table.replace(lines, export_id)
+        self.table.replace(lines.repartition(1).sortWithinPartitions("first_code"), export_id)
 
     def read(self) -> DataFrame:
         """Rows of `operation_type`, `column_name`, `value`, `code` and `export_id`."""

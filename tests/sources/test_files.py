@@ -7,6 +7,7 @@ from pathlib import Path
 import pytest
 
 from listinglab.plans.listings.csv_export import ingest_listings_csv
+from listinglab.session import configured
 from listinglab.sources import category_lists
 from listinglab.sources.category_lists import CategoryLists
 from listinglab.sources.csv_files import write_csv
@@ -94,10 +95,11 @@ def test_category_lists_are_one_json_file(spark, out, monkeypatch, per_line, lin
     entries.append(("Venta", "property_type", "Casa", 0))
     schema = "operation_type string, column_name string, value string, code int"
     lists = CategoryLists(spark, out, "Venta")
-    lists.write(frame(spark, schema, [*entries, ("Alquiler", "district", "other", 0)]))
+    with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        lists.write(frame(spark, schema, [*entries, ("Alquiler", "district", "other", 0)]))
 
     [file] = Path(out).glob("venta_categories/*/*.json")
-    parts = sorted(map(json.loads, file.read_text().splitlines()), key=lambda x: x["first_code"])
+    parts = list(map(json.loads, file.read_text().splitlines()))
     assert len(parts) == lines
     assert [name for part in parts for name in part["district"]] == districts
     assert_same_rows(lists.read().drop("export_id"), frame(spark, schema, entries))
