@@ -11,7 +11,7 @@ from listinglab.plans.listings import cleaning, csv_export, reposts
 from listinglab.plans.monitoring import drift, service
 from listinglab.plans.profiling import prices, raw_export
 from listinglab.plans.serving import current_market, predictions, requests
-from listinglab.plans.store import catalog, history, ingest, offline, online
+from listinglab.plans.store import catalog, history, ingest, offline, online, publishing
 from listinglab.plans.training import (
     attribution,
     design_choices,
@@ -86,14 +86,18 @@ STAGES: dict[str, tuple[Job, ...]] = {
         history.point_in_time_join,
         history.point_in_time_join_ttl,
         history.store_consistency,
+        publishing.publish_feature_store,
+        publishing.audit_written_stores,
     ),
     "Validate and tune models": (
         validation.naive_baseline,
         validation.out_of_time_validation,
+        validation.out_of_time_settings,
         validation.monthly_backtest,
         validation.seed_stability,
         validation.boosting_loss_curve,
         tuning.grid_search_cv,
+        tuning.grid_search_district_price,
         tuning.grid_search_validation,
         tuning.regularization_comparison,
         design_choices.feature_ablation,
@@ -112,6 +116,7 @@ STAGES: dict[str, tuple[Job, ...]] = {
         release.export_price_models,
         retraining.retrain_after_merge,
         retraining.retrain_on_drift,
+        retraining.retrained_model_overview,
         rebuild.full_rebuild,
         run_log.register_model_runs,
         run_log.latest_model_metrics,

@@ -1,5 +1,6 @@
 """DuckDB definitions of the feature store jobs."""
 
+from listinglab.plans.features.sql import BUILD_FEATURES
 from listinglab.plans.sql import BATCH, HISTORY_BOUNDS, iso_date, not_nan
 
 _STORED = "id, created_on, district, surface, property_type, operation_type, price_usd"
@@ -105,6 +106,21 @@ STORE_CONSISTENCY = " UNION ALL ".join(
     for name in ("district", "surface", "property_type", "operation_type")
 )
 
+PUBLISH_FEATURE_STORE = " UNION ALL ".join(
+    f"""
+    SELECT e.id, event_timestamp, '{store}' AS store, f.id IS NOT NULL AS found,
+        created_on AS feature_time, district, surface, property_type, operation_type,
+        district_avg_price_per_m2
+    FROM (SELECT DISTINCT id, event_timestamp FROM entity_rows) e
+    LEFT JOIN ({BUILD_FEATURES}) f ON e.id = f.id AND created_on {when}
+    WHERE e.id IS NOT NULL AND event_timestamp IS NOT NULL
+    """
+    for store, when in (
+        ("offline", "<= event_timestamp"),
+        ("online", "BETWEEN '2019-01-01' AND '2020-04-01'"),
+    )
+)
+
 UPSERT_FEATURE_CATALOG = f"""
 WITH loads AS (SELECT * REPLACE ({iso_date("created_at")} AS created_at) FROM catalog_loads),
     sizes AS (SELECT load_id, count(*) AS n FROM loads GROUP BY load_id),

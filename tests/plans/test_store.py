@@ -2,6 +2,7 @@ from datetime import date, datetime, timedelta
 
 import pytest
 
+from listinglab.market import DISTRICT_PRICE
 from listinglab.operators.constraints import ConstraintError
 from listinglab.plans.store.catalog import upsert_feature_catalog
 from listinglab.plans.store.history import point_in_time_join_ttl
@@ -14,6 +15,7 @@ from listinglab.plans.store.offline import (
     upsert_feature_rows,
 )
 from listinglab.plans.store.online import OnlineTable, materialize_online_store, online_lookup
+from listinglab.plans.store.publishing import audit_written_stores, publish_feature_store
 from listinglab.sources.csv_files import write_csv
 from listinglab.sources.readers import read_table, with_tables
 from listinglab.sources.schemas import CATALOG_FILE, LISTING_FEATURES, ddl
@@ -23,6 +25,7 @@ from tests.support import (
     frame,
     keyed,
     records,
+    rows_per_write,
     stopped_at,
     stored,
     write_source,
@@ -88,6 +91,51 @@ def test_the_same_upsert_again_changes_nothing(spark, small, out, reported):
     assert reported("upsert_feature_rows")[0]["inserted"] > 0
 
 
+def test_a_merge_writes_only_what_it_changes(spark, tmp_path, out, either_plan):
+    history = [listing(str(number)) for number in range(100)]
+    older = update(3, "3", created_on=DAY - timedelta(1))
+    batch = [update(1, "1", surface=1.0), update(2, "2"), older]
+    source = write_source(tmp_path / "in", listing_features=history, feature_updates=batch)
+    for _ in range(2):
+        upsert_feature_rows(spark, source, out)
+    assert rows_per_write(out, "offline_features") == [100, 1]
+    history[1]["surface"] = 1.0
+    assert_same_rows(stored(spark, out, "offline_features"), history)
+
+
+def test_listings_merged_into_a_published_store_get_a_district_price(spark, tmp_path, out):
+    history = [listing("a", surface=100.0), listing("b", surface=50.0, district="Hill")]
+    tables = {"listing_features": history, "entity_rows": [], "new_listings": [arrival(1, "c")]}
+    source = write_source(tmp_path / "in", **tables)
+    publish_feature_store(spark, source, out)
+    ingest_new_listings(spark, source, out)
+    for store in (stored(spark, out, "offline_features"), OnlineTable(spark, out).read()):
+        prices = {key: row[DISTRICT_PRICE] for key, row in keyed(store, "id").items()}
+        assert prices == pytest.approx({"a": 15, "b": 15, "c": (10 + 10 * 15) / 11})
+
+
+def test_the_audit_finds_every_way_in_which_written_stores_part(spark, tmp_path, out, reported):
+    history = [listing(key) for key in ("stale", "ahead", "mismatch", "consistent")]
+    batch = [
+        update(1, "missing"),
+        update(2, "stale", created_on=DAY + timedelta(1)),
+        update(3, "mismatch", property_type="casa", district="Hill"),
+        update(4, "not due", created_on=datetime(2021, 1, 1)),
+    ]
+    tables = {"listing_features": history, "feature_updates": batch, "entity_rows": []}
+    source = write_source(tmp_path / "in", **tables)
+    publish_feature_store(spark, source, out)
+    upsert_feature_rows(spark, source, out)
+    strays = [listing("orphaned"), listing("ahead", created_on=DAY + timedelta(1))]
+    OnlineTable(spark, out).push(frame(spark, ddl(LISTING_FEATURES), strays))
+    found = keyed(audit_written_stores(spark, {}, store_dir=out), "id")
+    assert len(found) == 6 and all(row["status"] == key for key, row in found.items())
+    differing = [found[key]["differing_features"] for key in ("mismatch", "consistent", "missing")]
+    assert differing == ["district,property_type", "", None]
+    [figures] = reported("audit_written_stores")
+    assert (figures["stale"], figures["district_differs"], figures["surface_differs"]) == (1, 1, 0)
+
+
 def test_ranges_add_to_the_online_table_and_older_rows_never_win(spark, tmp_path, out, reported):
     updates = [
         update(1, "a", created_on=datetime(2019, 5, 1), surface=1.0),
