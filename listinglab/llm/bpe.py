@@ -202,7 +202,8 @@ class _Codec:
         )
         ids = np.fromiter(chain.from_iterable(calls), np.int32)
         chunk_bounds = bounds_of(np.fromiter(map(len, chunks), np.int64))
-        cuts, packed = 4 * bounds_of(self.token_lengths[ids]).searchsorted(chunk_bounds), ids.tobytes()
+        cuts = 4 * bounds_of(self.token_lengths[ids]).searchsorted(chunk_bounds)
+        packed = ids.tobytes()
         return (packed[start:end] for start, end in pairwise(cuts.tolist()))
 
 

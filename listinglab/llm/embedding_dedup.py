@@ -67,7 +67,8 @@ def embedding_groups(embeddings: DataFrame, search: Search = Search()) -> DataFr
 
     usable = rows.where(F.isnotnull("vec_id") & _has_direction(F.col("vector")))
     usable = usable.groupBy("vec_id").agg(F.min("vector").alias("vector"))
-    signed = written(usable.withColumn("signatures", F.arrow_udf(signatures, "array<bigint>")("vector")))
+    hashed = F.arrow_udf(signatures, "array<bigint>")("vector")
+    signed = written(usable.withColumn("signatures", hashed))
     tiles, cliques = _tiles(signed, search)
     found = tiles.groupBy(*BUCKET, "low", "high").applyInArrow(
         lambda tile: planes.links_in(tile, search.min_cosine),
@@ -136,7 +137,8 @@ def _cliques(crowded_members: DataFrame, signed: DataFrame, search: Search) -> D
 
     offers = crowded_members.select("vec_id", "pivot").distinct().join(signed, "vec_id")
     offers = offers.join(signed.selectExpr("vec_id AS pivot", "vector AS centre"), "pivot")
-    cosine = F.try_divide(dot("vector", "centre"), F.sqrt(dot("vector", "vector") * dot("centre", "centre")))
+    lengths = F.sqrt(dot("vector", "vector") * dot("centre", "centre"))
+    cosine = F.try_divide(dot("vector", "centre"), lengths)
     is_close = cosine.between(math.cos(math.acos(search.min_cosine) / 2) + 1e-9, 1 + 1e-9)
     joined = offers.where(is_close).groupBy("vec_id").agg(_drawn("pivot").alias("pivot"))
     # A pivot may have joined another clique, so each is named after a vector that is in it.

@@ -35,7 +35,8 @@ class Hmm:
         """The model that best explains the summed `expected_counts`."""
         states = len(self.start)
         start, moves, emitted = np.split(counts.reshape(-1, states) + PSEUDO_COUNT, [1, 1 + states])
-        return Hmm(start[0] / start.sum(), moves / moves.sum(axis=1)[:, None], emitted / emitted.sum(axis=0))
+        transition = moves / moves.sum(axis=1, keepdims=True)
+        return Hmm(start[0] / start.sum(), transition, emitted / emitted.sum(axis=0))
 
     @property
     def size(self) -> int:

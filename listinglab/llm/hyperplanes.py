@@ -21,7 +21,7 @@ class Hyperplanes:
 
     @classmethod
     def reaching(cls, recall: float, min_cosine: float, bits: int, seed: int) -> Hyperplanes:
-        """As many tables as it takes for a pair at `min_cosine` to meet with the chance `recall`."""
+        """Enough tables for a pair at `min_cosine` to meet with the chance `recall`."""
         meets_in_one = (1 - math.acos(min_cosine) / math.pi) ** bits
         return cls(math.ceil(math.log1p(-recall) / math.log1p(-meets_in_one)), bits, seed)
 
@@ -30,7 +30,8 @@ class Hyperplanes:
         lengths = vectors.value_lengths().to_numpy()
         signatures = np.zeros((len(vectors), self.tables), np.int64)
         for length in np.unique(lengths):
-            signatures[lengths == length] = self.hashes(unit_rows(vectors.filter(lengths == length)))
+            alike = lengths == length
+            signatures[alike] = self.hashes(unit_rows(vectors.filter(alike)))
         return lists(signatures.ravel(), self.tables * np.arange(len(vectors) + 1))
 
     def hashes(self, units: np.ndarray, tables: int | None = None) -> np.ndarray:

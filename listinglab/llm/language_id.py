@@ -132,7 +132,8 @@ def _examples(sample: DataFrame, tasks: int) -> DataFrame:
             features = features_of(batch["text"])
             (rows, slots), (count, width) = features.nonzero(), features.shape
             bounds = bounds_of(np.bincount(rows, minlength=count))
-            sparse = [np.zeros(count, np.int8), np.full(count, width), lists(slots, bounds), lists(features[rows, slots], bounds)]
+            entries = lists(slots, bounds), lists(features[rows, slots], bounds)
+            sparse = [np.zeros(count, np.int8), np.full(count, width), *entries]
             parts = [pa.array(part).cast(field.type) for part, field in zip(sparse, vector)]
             vectors = pa.StructArray.from_arrays(parts, fields=list(vector))
             yield pa.record_batch({"lang": batch["lang"], "features": vectors})

@@ -165,7 +165,8 @@ def beta_prior(hosts: DataFrame) -> tuple[float, float]:
     host. Whatever spread of the rates chance does not explain is the spread of the prior.
     """
     rate = F.col("failures") / F.col("pages")
-    mean, spread, chance = hosts.agg(F.avg(rate), F.var_samp(rate), F.avg(1 / F.col("pages"))).first()
+    moments = F.avg(rate), F.var_samp(rate), F.avg(1 / F.col("pages"))
+    mean, spread, chance = hosts.agg(*moments).first()
     weakest, strongest = PRIOR_STRENGTH
     if not spread or chance == 1:
         return mean or 0.0, weakest

@@ -22,7 +22,9 @@ _SHAPES = (
 CANDIDATE = rf"(?<!{_TOKEN})(?={_VALUE}{{8}})(?:{'|'.join(_SHAPES)})"
 
 # How well-known providers begin their credentials.
-PROVIDER_PREFIX = r"^(A[KS]IA|gh[pousr]_|github_pat_|glpat-|xox[abprs]-|[sr]k[_-]|AIza|eyJ|-----BEGIN)"
+PROVIDER_PREFIX = (
+    r"^(A[KS]IA|gh[pousr]_|github_pat_|glpat-|xox[abprs]-|[sr]k[_-]|AIza|eyJ|-----BEGIN)"
+)
 # Words that announce a credential, a harmless identifier, and a stand-in.
 SECRET_WORDS = "pass|pwd|secret|token|key|auth(?!or\\b)|bearer|credential|://[\\w.-]+:$"
 IDENTIFIER_WORDS = "sha\\d|md5|hash|digest|checksum|commit|revision|etag|public|(\\b|_|uu)id\\b"

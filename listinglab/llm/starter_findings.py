@@ -50,6 +50,9 @@ def starter_findings(spark: SparkSession, rows: int = 4_000, seed: int = 0) -> D
     def joined(*parts: Column | str) -> Column:
         return F.concat(*map(F.lit, parts))
 
+    def alphanumeric(least: int, most: int) -> Column:
+        return dice.run(ALPHANUMERIC, least, most)
+
     syllables = [first + second for first in "bcdhlmnrst" for second in "aeiou"]
     word = dice.run(syllables, 4, 22)
     hexadecimal = dice.pick([dice.run(HEX, size) for size in (32, 40, 64)])
@@ -57,7 +60,7 @@ def starter_findings(spark: SparkSession, rows: int = 4_000, seed: int = 0) -> D
         "prose": joined(" ", dice.run(syllables, 4, joint=" "), " "),
         "assignment": dice.pick(ASSIGNMENTS),
         "digest": dice.pick([hexadecimal, hexadecimal, F.upper(hexadecimal)]),
-        "random": dice.pick([dice.run(ALPHANUMERIC, 16, 48), joined(dice.run(BASE64, 22, 86), "=")]),
+        "random": dice.pick([alphanumeric(16, 48), joined(dice.run(BASE64, 22, 86), "=")]),
         "uuid": F.concat_ws("-", *(dice.run(HEX, size) for size in (8, 4, 4, 4, 12))),
         "password": dice.pick(
             [
@@ -68,9 +71,9 @@ def starter_findings(spark: SparkSession, rows: int = 4_000, seed: int = 0) -> D
         "branded": dice.pick(
             [
                 joined("AKIA", dice.run(string.ascii_uppercase + string.digits, 16)),
-                joined(dice.pick(["ghp_", "sk_live_", "sk-", "AIza"]), dice.run(ALPHANUMERIC, 24, 48)),
+                joined(dice.pick(["ghp_", "sk_live_", "sk-", "AIza"]), alphanumeric(24, 48)),
                 joined("xoxb-", dice.run(string.digits, 12), "-", dice.run(ALPHANUMERIC, 24)),
-                joined("eyJ", F.concat_ws(".", *(dice.run(ALPHANUMERIC, 20, 60) for _ in range(3)))),
+                joined("eyJ", F.concat_ws(".", *(alphanumeric(20, 60) for _ in range(3)))),
                 joined("-----BEGIN PRIVATE KEY-----\n", dice.run(BASE64, 40, 200)),
             ]
         ),
@@ -81,7 +84,9 @@ def starter_findings(spark: SparkSession, rows: int = 4_000, seed: int = 0) -> D
                 F.replace(dice.run(DICTIONARY, 2, 6, " "), F.lit(" "), dice.pick(list("_-/."))),
             ]
         ),
-        "number": dice.pick([dice.run(string.digits, 8, 24), dice.run(["2024", "07", "31"], 3, 5, "-")]),
+        "number": dice.pick(
+            [dice.run(string.digits, 8, 24), dice.run(["2024", "07", "31"], 3, 5, "-")]
+        ),
         "stand_in": dice.pick(
             [
                 dice.pick([dice.run(filler, 8, 40) for filler in "x*0X"]),

@@ -52,7 +52,8 @@ class SuffixSorter:
                 continue
             drawn = self._sorted(np.unique(self.random.choice(bucket, 31)))
             parts = np.array_split(bucket, len(bucket) // size + 1)
-            is_below = np.concatenate([self._precede(part, drawn[[len(drawn) // 2]]) for part in parts])
+            splitter = drawn[[len(drawn) // 2]]
+            is_below = np.concatenate([self._precede(part, splitter) for part in parts])
             pending += [bucket[~is_below], bucket[is_below]]
 
     def _sample_ranks(self) -> np.ndarray:
@@ -70,7 +71,8 @@ class SuffixSorter:
         """-1, 0 or 1 for each pair of suffixes that agree in their first `PERIOD` bytes."""
 
         def rank(position: np.ndarray) -> np.ndarray:
-            return self.ranks[position // PERIOD * len(COVER) + self.place_in_cover[position % PERIOD]]
+            period, remainder = np.divmod(position, PERIOD)
+            return self.ranks[period * len(COVER) + self.place_in_cover[remainder]]
 
         shift = self.shift_to_sample[suffixes % PERIOD, others % PERIOD]
         return np.sign(rank(suffixes + shift) - rank(others + shift))

@@ -124,7 +124,7 @@ def _pieces(texts: pa.RecordBatch, min_bytes: int) -> pa.RecordBatch:
 
 
 def _anchor_changes(data: np.ndarray, min_bytes: int) -> Iterator[tuple[np.ndarray, ...]]:
-    """The windows at which the anchor changes, their anchors, and the windows that end in theirs."""
+    """The windows where the anchor changes, their anchors, and the windows that end in theirs."""
     for first in range(0, len(data) - min_bytes + 1, WINDOWS_AT_ONCE):
         hashes, width = data[first : first + WINDOWS_AT_ONCE + min_bytes].astype(np.uint64), 1
         while 6 * width <= min_bytes:
@@ -135,7 +135,8 @@ def _anchor_changes(data: np.ndarray, min_bytes: int) -> Iterator[tuple[np.ndarr
         while step := min(covered, min_bytes - width + 1 - covered):
             least, covered = np.minimum(least[:-step], least[step:]), covered + step
         changes = np.flatnonzero(starts_run(least))[first > 0 :]
-        yield first + changes, least[changes], first + np.flatnonzero(hashes[covered - 1 :] == least)
+        arrivals = np.flatnonzero(hashes[covered - 1 :] == least)
+        yield first + changes, least[changes], first + arrivals
 
 
 def _repeats_in_pieces(
@@ -176,8 +177,9 @@ def _sort_shards(pieces: DataFrame, shards: int, min_bytes: int) -> DataFrame:
 
 def _spread_windows(pieces: DataFrame, min_bytes: int) -> DataFrame:
     """The finest split: a bucket per window, in which all suffixes tie and need only be counted."""
-    windows = pieces.withColumn("first", F.explode(F.sequence(F.lit(0), F.col("length") - min_bytes)))
-    windows = windows.withColumn("window", digest_of(F.substring("data", F.col("first") + 1, min_bytes)))
+    starts = F.explode(F.sequence(F.lit(0), F.col("length") - min_bytes))
+    window = digest_of(F.substring("data", F.col("first") + 1, min_bytes))
+    windows = pieces.withColumn("first", starts).withColumn("window", window)
     recurring = windows.groupBy("window").agg(F.sum("copies").alias("count")).where("count > 1")
     repeated = windows.join(recurring, "window", "left_semi")
     return repeated.select(*PIECE, "first", F.col("first").alias("last"))
@@ -220,7 +222,8 @@ def _with_bytes(places: Column) -> Column:
 
     def filled(data: Column) -> Column:
         return F.transform(
-            places, lambda at: at.withField("data", F.substring(data, at["start"] + 1, at["length"]))
+            places,
+            lambda at: at.withField("data", F.substring(data, at["start"] + 1, at["length"])),
         )
 
     # Reading a binary column copies it, so it is read once and handed on as a variable.

@@ -66,7 +66,7 @@ def count_tokens(
             with _opened(file) as stream:
                 for first in file["firsts"]:
                     count = min(block_tokens, file["length"] // width - first)
-                    tokens = np.frombuffer(stream.read_at(count * width, first * width), dtype, count)
+                    tokens = np.frombuffer(stream.read_at(count * width, first * width), dtype)
                     ends = first + np.flatnonzero(tokens == end_id)
                     if first + count == file["length"] // width and tokens[-1] != end_id:
                         ends = np.append(ends, first + count)
@@ -87,7 +87,8 @@ def _opened(file: dict) -> pa.NativeFile:
 def _stitched(blocks: DataFrame, width: int) -> DataFrame:
     """Turn each block's `ends` into documents, given what the earlier blocks of its file hold."""
     earlier = earlier_rows(["path"], ["first"])
-    summaries = blocks.select("path", "first", F.size("ends").alias("n"), F.array_max("ends").alias("end"))
+    figures = F.size("ends").alias("n"), F.array_max("ends").alias("end")
+    summaries = blocks.select("path", "first", *figures)
     carried = summaries.select(
         "path",
         "first",
@@ -104,4 +105,5 @@ def _stitched(blocks: DataFrame, width: int) -> DataFrame:
             ((end + 1) * width <= F.col("length")).alias("terminated"),
         )
 
-    return blocks.join(carried, ["path", "first"]).select("path", F.inline(F.transform("ends", document)))
+    documents = F.inline(F.transform("ends", document))
+    return blocks.join(carried, ["path", "first"]).select("path", documents)

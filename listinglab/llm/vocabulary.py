@@ -24,9 +24,11 @@ END = ""
 SMOOTHING = 0.1
 ENDING_CHARS, ENDING_CLASSES = 3, 4_096
 OWN_SYMBOLS, OWN_SYMBOL_COUNT, OWN_SYMBOL_CHARS = 8_192, 20, 64
-BLOCK_BYTES = 8 * 2**20
+BLOCK_BYTES, ROW_BYTES = 8 * 2**20, 16
 
-ENCODED = "n_tokens bigint, n_known bigint, base_score double, within_classes double, symbols binary"
+ENCODED = (
+    "n_tokens bigint, n_known bigint, base_score double, within_classes double, symbols binary"
+)
 
 
 @dataclass(frozen=True)
@@ -68,10 +70,13 @@ class Vocabulary:
         Each block of texts asks the table for its distinct tokens, so even the commonest word is
         looked up only once per block.
         """
-        blocks = block_count(texts.sparkSession, total(texts, F.sum(F.octet_length("text") + 16)), BLOCK_BYTES)
+        n_bytes = total(texts, F.sum(F.octet_length("text") + ROW_BYTES))
+        blocks = block_count(texts.sparkSession, n_bytes, BLOCK_BYTES)
         others = texts.drop("text").schema
         class_mass = self.symbol_counts + SMOOTHING * self.symbol_tokens
+        # Every ending keeps a share for an unknown word.
         class_mass[1 : 1 + ENDING_CLASSES] += SMOOTHING
+        class_mass = class_mass.clip(SMOOTHING)
         whole_mass = self.n_tokens + SMOOTHING * (self.symbol_tokens.sum() + 1)
 
         def encoded(block: pa.Table, answers: pa.Table) -> pa.Table:
@@ -82,13 +87,13 @@ class Vocabulary:
             per_token = {
                 "n_known": (count > 0).astype(np.int64),
                 "base_score": np.log10((count + SMOOTHING) / whole_mass),
-                "within_classes": np.log10((count + SMOOTHING) / class_mass[symbol].clip(SMOOTHING)),
+                "within_classes": np.log10((count + SMOOTHING) / class_mass[symbol]),
             }
             return pa.table(
                 {
                     **{name: block[name] for name in others.names},
                     "n_tokens": lengths,
-                    **{name: np.add.reduceat(x[codes], bounds[:-1]) for name, x in per_token.items()},
+                    **{n: np.add.reduceat(x[codes], bounds[:-1]) for n, x in per_token.items()},
                     "symbols": binaries(symbol.astype(np.uint16)[codes], 2 * bounds),
                 }
             )
@@ -124,4 +129,5 @@ def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _asked(block: pa.Table) -> pa.Table:
     distinct = _tokens(block["text"].combine_chunks().sort()).distinct
     codes = np.arange(len(distinct), dtype=np.int32)
-    return pa.table({"block": pa.repeat(block["block"][0], len(codes)), "code": codes, "token": distinct})
+    own = pa.repeat(block["block"][0], len(codes))
+    return pa.table({"block": own, "code": codes, "token": distinct})

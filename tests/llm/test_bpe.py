@@ -31,7 +31,8 @@ def texts():
 @pytest.mark.parametrize("name", [DEFAULT_RANKS, "byte_bpe_multi_50k.tiktoken"])
 def test_ids_are_those_of_another_library_and_decode_to_the_text(spark, texts, name):
     path = Path(os.environ["TOKENIZER_DIR"], name)
-    ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, path.read_bytes().splitlines())}
+    lines = map(bytes.split, path.read_bytes().splitlines())
+    ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
     other = tiktoken.Encoding("other", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
     texts = [*texts, prose(250_000, 1)]
     found = keyed(ByteBpe.load(str(path)).round_trip(documents(spark, texts)), "doc_id")

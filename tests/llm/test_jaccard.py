@@ -43,7 +43,8 @@ def by_brute_force(texts, similarity):
         for (i, a), (j, b) in combinations(enumerate(sets), 2)
         if a and 100 * len(a & b) >= similarity.min_pct * len(a | b)
     )
-    return {n: (len(sets[n]), least) for n, least in least_reachable(range(len(sets)), links).items()}
+    least = least_reachable(range(len(sets)), links)
+    return {number: (len(own), least[number]) for number, own in enumerate(sets)}
 
 
 def groups_of(docs, similarity=Similarity()):
@@ -95,7 +96,8 @@ def test_one_row_of_each_group_stays(spark):
     assert kept.dtypes == docs.dtypes
     found = [(row["doc_id"], row["text"]) for row in records(kept)]
     assert sorted(found, key=str) == sorted([rows[0], *rows[4:]], key=str)
-    groups = [(r["component_id"], r["component_size"]) for r in records(near_duplicate_groups(docs))]
+    grouped = records(near_duplicate_groups(docs))
+    groups = [(row["component_id"], row["component_size"]) for row in grouped]
     assert sorted(groups, key=str) == [*[(5, 4)] * 4, (8, 1), (9, 1), (None, 1)]
 
 

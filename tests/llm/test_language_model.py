@@ -102,4 +102,5 @@ def test_long_texts_repeated_rows_null_ids_and_further_columns(spark):
 @pytest.mark.parametrize("held_out", [[], ["a b"]])
 def test_without_training_rows_every_token_is_unknown(spark, held_out):
     rows = records(train_and_score(documents(spark, held_out), F.lit(True), QUICK)[1])
-    assert [(r["n_known"], r["base_score"], r["score"] < 0) for r in rows] == [(0, 0, True)] * len(held_out)
+    found = [(row["n_known"], row["base_score"], row["score"] < 0) for row in rows]
+    assert found == [(0, 0, True)] * len(held_out)

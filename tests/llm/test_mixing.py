@@ -47,8 +47,8 @@ def taken_by_source(rows):
 def test_seats_are_those_that_highest_quotients_give_one_by_one(spark, either_plan):
     draw = random.Random(1)
     houses = [([5, 5, 5], 4), ([0, 0], 3), ([3, 1], 2), ([1000, *[1] * 30], 9), ([7], 0)]
-    houses += [(draw.choices(range(40), k=draw.randint(1, 9)), draw.randrange(300)) for _ in range(40)]
-    rows = [(h, p, v, seats) for h, (votes, seats) in enumerate(houses) for p, v in enumerate(votes)]
+    houses += [(draw.choices(range(40), k=1 + n % 9), draw.randrange(300)) for n in range(40)]
+    rows = [(h, *own, seats) for h, (votes, seats) in enumerate(houses) for own in enumerate(votes)]
     parties = frame(spark, "house int, party int, votes bigint, house_seats bigint", rows)
     found = keyed(sainte_lague(parties, ["house"], "party"), "house", "party")
     for house, (votes, seats) in enumerate(houses):
@@ -57,7 +57,8 @@ def test_seats_are_those_that_highest_quotients_give_one_by_one(spark, either_pl
 
 def test_sources_reach_their_capped_targets(spark, corpus):
     texts, sources = corpus
-    rows = records(plan_mix(documents(spark, texts, source=sources), SMALL_SHARDS, ["doc_id", "source"]))
+    docs = documents(spark, texts, source=sources)
+    rows = records(plan_mix(docs, SMALL_SHARDS, ["doc_id", "source"]))
     sizes = Counter()
     for text, source in zip(texts, sources):
         sizes[source] += len(words_in(text))
@@ -98,7 +99,7 @@ def test_the_mix_holds_the_planned_words_whatever_the_partitioning(spark, corpus
 def test_named_weights_a_budget_and_another_seed(spark):
     docs = documents(spark, [prose(50, n) for n in range(90)], source=["a", None, "c"] * 30)
     first, second = (
-        keyed(plan_mix(docs, Mix({"a": 3, None: 1}, 800, seed=seed), ["doc_id", "source"]), "doc_id")
+        keyed(plan_mix(docs, Mix({"a": 3, None: 1}, 800, seed=seed), docs.columns), "doc_id")
         for seed in (1, 2)
     )
     assert taken_by_source(first.values()) == {"a": 600, None: 200, "c": 0}
@@ -108,7 +109,8 @@ def test_named_weights_a_budget_and_another_seed(spark):
 def test_repeated_rows_null_ids_and_a_very_long_text(spark):
     texts = [prose(10, 1), prose(10, 1), prose(100_000, 2)]
     docs = documents(spark, texts, doc_id=[1, 1, None], source="aab")
-    sizes = Counter((r["doc_id"], len(words_in(r["text"]))) for r in records(mix_documents(docs, Mix((1,), block_words=1))))
+    mixed = records(mix_documents(docs, Mix((1,), block_words=1)))
+    sizes = Counter((row["doc_id"], len(words_in(row["text"]))) for row in mixed)
     assert sizes.pop((1, 10)) == 6
     assert sum(size * uses for (_, size), uses in sizes.items()) == 100_020 - 60
 

@@ -73,7 +73,8 @@ def test_odd_rows_and_further_columns_pass_through_the_filter(spark):
     docs = documents(spark, texts, doc_id=[1, 1, None, 2], source=["a", "a", None, None])
     kept = drop_low_quality(with_clashing_columns(docs))
     assert kept.dtypes == with_clashing_columns(docs).dtypes
-    assert Counter((r["doc_id"], r["kept"]) for r in records(kept)) == {(1, "mine"): 2, (None, "mine"): 1}
+    found = Counter((row["doc_id"], row["kept"]) for row in records(kept))
+    assert found == {(1, "mine"): 2, (None, "mine"): 1}
     judged = judge_quality(with_clashing_columns(docs), carry=["kept", "size"])
     assert Counter((r["size"], r["kept"]) for r in records(judged))["mine", True] == 3
     assert not any(name in plan_of(judged) for name in ("Python", "Arrow"))

@@ -60,18 +60,20 @@ def test_exactly_the_repeated_bytes_go(spark, length, max_anchor_pieces):
 
     def quoting(number):
         starts = (draw.randrange(len(pool)) for _ in range(draw.randrange(4)))
-        parts = (prose(draw.randrange(9), (number, at)) + pool[at : at + draw.randint(90, 260)] for at in starts)
+        quotes = (pool[at : at + draw.randint(90, 260)] for at in starts)
+        parts = (prose(draw.randrange(9), (number, quote)) + quote for quote in quotes)
         return "".join(parts)
 
     exact, short, split = prose(99, 1)[:200], prose(99, 2)[:199], prose(99, 3)[:300]
     texts = [*ODD_TEXTS, *map(quoting, range(25)), "a" * 200, "b" * 201, "xyz" * 900]
-    texts += [f"1{exact}2", f"3{exact}4", f"1{short}2", f"3{short}4", split[:150], split[150:], split]
+    texts += [f"1{exact}2", f"3{exact}4", f"1{short}2", f"3{short}4"]
+    texts += [split[:150], split[150:], split]
     assert_exact(documents(spark, texts), texts, length, max_anchor_pieces=max_anchor_pieces)
 
 
 def test_long_texts_repeated_rows_null_ids_and_further_columns(spark):
     long = prose(60_000, 1)
-    texts = [long + long[1000:1500], long[-900:-100], *[prose(60, 2)] * 2, prose(70, 3), prose(70, 4)]
+    texts = [long + long[1000:1500], long[-900:-100], *(prose(60, seed) for seed in (2, 2, 3, 4))]
     docs = documents(spark, texts, doc_id=[None, None, 1, 1, 1, None])
     assert_exact(with_clashing_columns(docs), texts, carry=["doc_id", "kept", "data"])
 

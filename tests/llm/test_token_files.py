@@ -20,7 +20,7 @@ def one_by_one(tokens):
     "dtype, block_tokens, in_ranges",
     [("<u2", 1, None), ("<u2", 64, False), ("<u4", 7, True), (">i4", 2**20, None)],
 )
-def test_counts_are_those_of_reading_token_by_token(spark, tmp_path, dtype, block_tokens, in_ranges):
+def test_counts_match_reading_token_by_token(spark, tmp_path, dtype, block_tokens, in_ranges):
     files = {
         "random.bin": np.random.default_rng(1).choice([END, *range(9)], 900).tolist(),
         "one long é%20.bin": [5] * 700 + [END],
