@@ -43,11 +43,12 @@ class Hyperplanes:
         return hashes
 
     def links_in(self, tile: pa.Table, min_cosine: float) -> pa.Table:
-        """Each vector's number of `links` that this tile finds, and a `root` of those they join.
+        """Each vector's number of `links` that this tile finds, and the least `root` they reach.
 
         A pair counts in the first table in which it meets, and there in one tile only: that of
         its two chunks. Pairs within one clique are known already.
         """
+        tile = tile.sort_by("vec_id")
         units, ids = unit_rows(tile["vector"].combine_chunks()), tile["vec_id"].to_numpy()
         chunk, clique = tile["chunk"].to_numpy(), tile["clique"].to_numpy()
         first, second = np.nonzero(np.triu(units @ units.T >= min_cosine, 1))
