@@ -84,7 +84,7 @@ def sainte_lague(parties: DataFrame, house: Sequence[str], party: str) -> DataFr
     is that of exact proportion in a house within n / 2 seats of this one. That settles all but
     about two seats per party, so only those are ranked, however large the house.
     """
-    parties, house = parties.withColumn("_house", F.lit(0)), ["_house", *house]
+    parties, house = checkpoint(parties.withColumn("_house", F.lit(0))), ["_house", *house]
     houses = parties.groupBy(*house).agg(F.sum("votes").alias("_votes"), F.count("*").alias("_n"))
     houses = Lookup.of(houses, house, most=F.max("_n"))
     share = F.zeroifnull(F.try_divide("votes", "_votes"))
@@ -122,7 +122,7 @@ def _planned(docs: DataFrame, row: Column, mix: Mix) -> DataFrame:
     dealt = attach(sized, sources, ["source"]).withColumn("shard", F.pmod("draw", shards))
     shard = ["source", "shard"]
     votes = dealt.groupBy(*shard, F.col("seats").alias("house_seats"))
-    votes = checkpoint(votes.agg(F.sum("size").alias("votes")))
+    votes = votes.agg(F.sum("size").alias("votes"))
     quotas = sainte_lague(votes, ["source"], "shard").select(
         *shard, F.col("votes").alias("shard_size"), F.col("seats").alias("quota")
     )
