@@ -78,14 +78,24 @@ def features_of(texts: pa.Array) -> np.ndarray:
     width, tail = 2**FEATURE_BITS, " " * LONGEST_GRAM
     padded = pc.binary_join_element_wise(" ", pc.utf8_lower(texts.cast(pa.string())), tail, "")
     data, bounds = bytes_of(padded)
+    counts = np.zeros(width * (len(texts) + 1), np.int64)
+    for first in range(0, len(data) - LONGEST_GRAM, PORTION_BYTES):
+        stretch = data[first : first + PORTION_BYTES + LONGEST_GRAM]
+        starts_per_text = np.diff((bounds - first).clip(0, len(stretch) - LONGEST_GRAM))
+        counts += np.bincount(_slots(stretch, starts_per_text), minlength=len(counts))
+    counts = counts.reshape(-1, width)[:-1]
+    return np.sqrt(counts / counts.sum(axis=1, keepdims=True).clip(1))
+
+
+def _slots(data: np.ndarray, starts_per_text: np.ndarray) -> np.ndarray:
+    """Each n-gram's place in a table with a row per text, and one more for what does not count."""
     data = np.where((data - np.uint8(ord("a")) < 26) | (data > 0x7F), data, np.uint8(ord(" ")))
-    first_slot = (width * np.arange(len(texts))).repeat(np.diff(bounds))[:-1]
+    row = (np.arange(len(starts_per_text)) << FEATURE_BITS).repeat(starts_per_text)
     # N-grams that start with two blanks say nothing, and might reach into the next text.
-    first_slot[(data[:-1] == ord(" ")) & (data[1:] == ord(" "))] = width * len(texts)
-    starts = len(data) - LONGEST_GRAM + 1
-    grams, slots = np.zeros(starts, np.uint32), np.empty((LONGEST_GRAM, starts), np.int64)
+    is_blank = data[: len(row) + 1] == ord(" ")
+    row[is_blank[:-1] & is_blank[1:]] = len(starts_per_text) << FEATURE_BITS
+    grams, slots = np.zeros(len(row), np.uint32), np.empty((LONGEST_GRAM, len(row)), np.int64)
     for last, own in enumerate(slots):
-        grams = grams << 8 | data[last : last + starts]
-        np.add(first_slot[:starts], grams * np.uint32(0x9E3779B1) >> (32 - FEATURE_BITS), out=own)
-    counts = np.bincount(slots.ravel(), minlength=width * (len(texts) + 1)).reshape(-1, width)[:-1]
-    return np.sqrt(counts / counts.sum(axis=1, keepdims=True).clip(1))
+        grams = grams << 8 | data[last : last + len(row)]
+        np.add(row, grams * np.uint32(0x9E3779B1) >> (32 - FEATURE_BITS), out=own)
+    return slots.ravel()
