@@ -11,7 +11,7 @@ from listinglab.llm.batches import bounds_of, places_within
 
 # Added to every expected count, so that nothing becomes impossible.
 PSEUDO_COUNT = 0.1
-# States start out persistent, which lets a few rounds tell languages and styles apart.
+# States start out persistent, which lets a few iterations tell languages and styles apart.
 INITIAL_PERSISTENCE = 0.9
 
 

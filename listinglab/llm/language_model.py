@@ -1,6 +1,6 @@
 """Scoring documents with a hidden Markov language model that is trained on the corpus itself.
 
-Each Baum-Welch round is one pass in which every task sums the expected counts of its documents.
+Each Baum-Welch iteration is one pass in which every task sums the expected counts of its texts.
 Spark adds these up, so only one table of the model's own size comes back, whatever the corpus.
 """
 
@@ -26,10 +26,10 @@ BELIEFS_AT_ONCE = 2**22
 
 @dataclass(frozen=True)
 class Training:
-    """How many hidden `states` to learn, in how many `rounds`, from which first guess."""
+    """How many hidden `states` to learn, in how many `iterations`, from which first guess."""
 
     states: int = 8
-    rounds: int = 4
+    iterations: int = 4
     seed: int = 0
 
 
@@ -80,7 +80,7 @@ def train_and_score(
     encoded = written(vocabulary.encode(texts))
     sequences = _by_length(encoded.where("NOT held_out").select("symbols"))
     hmm = Hmm.near(vocabulary.symbol_counts, training.states, training.seed)
-    for _ in range(training.rounds):
+    for _ in range(training.iterations):
         hmm = hmm.refitted(_expected_counts(sequences, hmm))
     model = LanguageModel(vocabulary, hmm)
     return model, model._scored(encoded)

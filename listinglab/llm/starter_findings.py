@@ -1,4 +1,4 @@
-"""Labelled findings to train on until reviewed ones exist. Every value here is drawn at random."""
+"""Labelled findings to train on until real ones exist. Every value here is drawn at random."""
 
 from __future__ import annotations
 

@@ -75,7 +75,8 @@ def remove_repeats(
         text_or_empty().cast("binary").alias("data"),
     )
     candidates = _candidate_pieces(texts.drop("row"), min_bytes)
-    # Both joins below read this one shuffle of the texts.
+    # Both joins below read one shuffle of the texts. A generator hides its columns from pruning,
+    # which would make two different shuffles of it.
     texts = texts.select(*TEXT, F.explode_outer(F.array(F.struct("row", "data"))).alias("whole"))
     texts = texts.repartition(*TEXT).select(*TEXT, F.inline_outer(F.array("whole")))
     repeats = _repeats_in_pieces(candidates, texts, min_bytes, max_anchor_pieces)

@@ -14,7 +14,7 @@ from tests.support import keyed, records
 
 SEQUENCES = [[1, 2, 0], [0], [3, 3, 1, 2, 0], [2, 1, 0]]
 BATCH = np.concatenate(SEQUENCES), np.array(list(map(len, SEQUENCES)))
-QUICK = Training(states=2, rounds=1)
+QUICK = Training(states=2, iterations=1)
 
 
 @pytest.fixture(scope="module")

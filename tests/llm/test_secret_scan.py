@@ -71,7 +71,7 @@ def test_lookalikes_are_candidates_but_stay(spark, scanner):
         assert (found[number]["n_candidates"] > 0) == (text in HARMLESS)
 
 
-def test_reviewed_findings_teach_the_forest_to_trust_a_path(spark):
+def test_labelled_findings_teach_the_forest_to_trust_a_path(spark):
     paths = ["tests/fixtures/a.py", "src/app.py"]
     rows = [(made_up(30, n), "token = ", None, paths[n % 2], n % 2 == 1) for n in range(400)]
     findings = frame(spark, FINDINGS, [*rows, (None, None, None, None, None)])
