@@ -130,15 +130,23 @@ def estimated_ks(
     midpoints = ", ".join(f"{(k + 0.5) / SKETCH_STEPS}D" for k in range(SKETCH_STEPS))
     shares = F.expr(f"array({midpoints})")
 
-    def sketch(rows: DataFrame, side: str, sign: int) -> DataFrame:
+    def sketch(rows: DataFrame, side: str) -> DataFrame:
         quantiles = F.percentile_approx(value, shares, SKETCH_ACCURACY)
-        steps = F.transform(quantiles, lambda x: F.struct(*named({"x": x, "step": sign})))
-        return rows.groupBy(*keys).agg(F.count("*").alias(f"n_{side}"), steps.alias(side))
+        return rows.groupBy(*keys).agg(F.count("*").alias(f"n_{side}"), quantiles.alias(side))
 
-    paired = sketch(reference, "reference", 1).join(
-        sketch(current, "current", -1).hint("merge"), list(keys)
-    )
+    def steps_of(side: str, sign: int) -> Column:
+        """One step per distinct quantile, as high as their number."""
+
+        def step(x: Column, at: Column) -> Column:
+            height = sign * (at + 2 - F.array_position(side, x))
+            is_last = ~x.eqNullSafe(F.get(side, at + 1))
+            return F.when(is_last, F.struct(*named({"x": x, "step": height})))
+
+        return F.array_compact(F.transform(side, step))
+
+    paired = sketch(reference, "reference").join(sketch(current, "current").hint("merge"), [*keys])
     group = [*keys, "n_reference", "n_current"]
-    steps = paired.select(*group, F.inline(F.concat("reference", "current")))
+    both = F.concat(steps_of("reference", 1), steps_of("current", -1))
+    steps = paired.select(*group, F.inline(both))
     gaps = steps.withColumn("gap", F.sum("step").over(Window.partitionBy(*keys).orderBy("x")))
     return gaps.groupBy(*group).agg((F.max(F.abs("gap")) / SKETCH_STEPS).alias("ks_estimate"))

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from listinglab.session import BROADCAST_BYTES
 from listinglab.sources.workspace import checkpoint, measured_checkpoint
 
-HOT_KEYS = 2_000
+# At most this many hot keys are broadcast, each with an entry of at most this size.
+HOT_KEYS, HOT_ENTRY_BYTES = 2_000, 16 * 2**10
 HOT_KEY_SAMPLE = 0.02
 FIELD_BYTES = 16
 VARIABLE_LENGTH_TYPES = ("string", "binary", "array", "struct", "map")
@@ -35,7 +36,8 @@ class Lookup:
     @classmethod
     def of(cls, entries: DataFrame, keys: Sequence[str], **figures: Column) -> Lookup:
         """Compute the entries, and in the same pass their `rows` and the aggregates `figures`."""
-        computed, found = measured_checkpoint(entries, bytes=_total_bytes(entries), **figures)
+        size = F.zeroifnull(F.sum(_row_bytes(entries)))
+        computed, found = measured_checkpoint(entries, bytes=size, **figures)
         is_small = found["bytes"] <= BROADCAST_BYTES.of(entries.sparkSession)
         return cls(computed, keys, is_small, found)
 
@@ -48,7 +50,9 @@ class Lookup:
         """Join `rows` to the entries: 'left', 'inner', 'left_semi' or 'left_anti'."""
         if self.is_small:
             return join_on(rows, F.broadcast(self.entries), self.keys, how)
-        hot = F.broadcast(_most_frequent(rows, self.keys))
+        wide = self.entries.where(_row_bytes(self.entries) > HOT_ENTRY_BYTES).select(*self.keys)
+        hot = join_on(_most_frequent(rows, self.keys), wide, self.keys, "left_anti")
+        hot = F.broadcast(checkpoint(hot))
         hot_rows = join_on(rows, hot, self.keys, "left_semi")
         hot_entries = join_on(self.entries, hot, self.keys, "left_semi")
         other_rows = join_on(rows, hot, self.keys, "left_anti")
@@ -75,15 +79,15 @@ def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) ->
 
 def _most_frequent(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The sample only steers keys to one of two exact joins; it never affects the result."""
-    counts = rows.select(*keys).sample(HOT_KEY_SAMPLE, seed=0).groupBy(*keys).count()
-    return checkpoint(counts.orderBy(F.desc("count")).limit(HOT_KEYS).select(*keys))
+    sample = rows.select(*keys).sample(HOT_KEY_SAMPLE, seed=0)
+    counts = sample.where(_row_bytes(sample) <= HOT_ENTRY_BYTES).groupBy(*keys).count()
+    return counts.orderBy(F.desc("count")).limit(HOT_KEYS).select(*keys)
 
 
-def _total_bytes(rows: DataFrame) -> Column:
+def _row_bytes(rows: DataFrame) -> Column:
     lengths = [
         f"zeroifnull(octet_length(string(`{name}`)))"
         for name, kind in rows.dtypes
         if kind.startswith(VARIABLE_LENGTH_TYPES)
     ]
-    row_bytes = " + ".join([f"{FIELD_BYTES * len(rows.columns)}L", *lengths])
-    return F.expr(f"zeroifnull(sum({row_bytes}))")
+    return F.expr(" + ".join([f"{FIELD_BYTES * len(rows.columns)}L", *lengths]))
