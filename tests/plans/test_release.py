@@ -105,6 +105,7 @@ def test_an_export_scores_from_sorted_codes_like_the_saved_model(spark, odd, out
 
 
 def test_a_faulty_export_fails_and_the_earlier_one_keeps_serving(spark, small, out, monkeypatch):
+    train_price_models(spark, small, out, settings=FEW_TREES)
     export_price_models(spark, small, out)
     train_price_models(spark, small, out, settings=Settings(n_trees=10))
     assert versions(spark, out) == [("Alquiler", 1), ("Alquiler", 2), ("Venta", 1), ("Venta", 2)]

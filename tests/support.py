@@ -45,6 +45,9 @@ def start_session(folder: Path) -> SparkSession:
         "spark.sql.ui.retainedExecutions": "10",
         "spark.driver.memory": "4g",
         "spark.buffer.pageSize": "2m",
+        "spark.broadcast.blockSize": "128k",
+        # Thousands of tiny jobs never earn back what the optimizing compiler spends on them.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
     }
     spark = build_session("local[*]", conf)
     spark.sparkContext.setLogLevel("ERROR")
