@@ -12,6 +12,7 @@ from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from listinglab.functions.numbers import finite
 from listinglab.models.spec import Inputs, Settings
 from listinglab.sources.workspace import new_folder
 
@@ -47,7 +48,8 @@ class Layout:
             is_nominal = self.one_hot or self.slots[name] > 1
             return code.alias(name, metadata=nominal if is_nominal else {})
 
-        numbers = (F.coalesce(n, F.lit(MISSING_NUMBER)).alias(n) for n in self.inputs.numeric)
+        missing = F.lit(MISSING_NUMBER)
+        numbers = (F.coalesce(finite(name), missing).alias(name) for name in self.inputs.numeric)
         rows, categories = coded.select("label", *numbers, *map(slot, self.slots)), list(self.slots)
         if self.one_hot:
             indicators = [f"{name}_indicators" for name in categories]
