@@ -6,24 +6,29 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from listinglab.functions.reshape import rows_of
+from listinglab.llm.batches import block_count
 from listinglab.sources.workspace import checkpoint, measured_checkpoint
 
+EDGES_PER_TASK = 1_000_000
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """Each `node` that links from `a` to `b` join to another, with its least `component` node.
 
-    The rounds grow with the logarithm of a component's size, however long its chains. No node's
+    The passes grow with the logarithm of a component's size, however long its chains. No node's
     neighbours are ever listed: their minimum is aggregated and joined back, so a hub is no hot key.
     """
     high, low, least = F.col("high"), F.col("low"), F.col("least")
     edges = links.select(F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low"))
+    edges, found = measured_checkpoint(edges.where(high != low))
+    # Links are far fewer than the texts for which the session's partitions were chosen.
+    tasks = block_count(links.sparkSession, found["rows"], EDGES_PER_TASK)
+    edges = edges.coalesce(tasks)
     while True:
-        edges = checkpoint(edges.where(high != low))
         ends = edges.select(rows_of([{"node": high, "other": low}, {"node": low, "other": high}]))
+        extremes = F.least("node", F.min("other")).alias("least"), F.max("other").alias("most")
         nodes, found = measured_checkpoint(
-            ends.groupBy("node").agg(
-                F.least("node", F.min("other")).alias("least"), F.max("other").alias("most")
-            ),
+            ends.groupBy("node").agg(*extremes).coalesce(tasks),
             unsettled=F.count_if((least < F.col("node")) & (least < F.col("most"))),
         )
         if not found["unsettled"]:
@@ -32,3 +37,4 @@ def connected_components(links: DataFrame) -> DataFrame:
         lowered = lowered.join(lowered.groupBy(high).agg(F.min(low).alias("least")), "high")
         moved = F.when(low == least, high).otherwise(low)
         edges = lowered.select(moved.alias("high"), least.alias("low")).distinct()
+        edges = checkpoint(edges.coalesce(tasks))

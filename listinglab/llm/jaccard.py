@@ -101,7 +101,7 @@ def _components(sets: DataFrame, similarity: Similarity) -> DataFrame:
     report("jaccard_boundary", boundary=boundary)
 
     entries = _entries(sets, similarity, boundary)
-    leaders = entries.groupBy("list").agg(F.min_by("set_id", "oddness").alias("a"))
+    leaders = entries.groupBy("list").agg(F.min("set_id").alias("a"))
     followers = entries.join(leaders, "list").select("a", F.col("set_id").alias("b"))
     found = connected_components(_linked(followers.where("a != b"), sets, similarity))
 
@@ -169,10 +169,7 @@ def _entries(sets: DataFrame, similarity: Similarity, boundary: int) -> DataFram
         F.when(size <= boundary, pairs).otherwise(F.array()),
         F.when(100 * size > similarity.min_pct * boundary, singles).otherwise(F.array()),
     )
-    # The share of a set's own shingles, with ties broken at random.
-    oddness = F.floor((1 - F.size(shared) / size) * 2**20) * 2**32 + F.hash("set_id")
-    described = sets.withColumn("oddness", oddness)
-    return described.select("*", F.inline(filed)).drop("digest", "shared", "holders")
+    return sets.select("*", F.inline(filed)).drop("digest", "shared", "holders")
 
 
 def _open_pairs(entries: DataFrame, similarity: Similarity) -> DataFrame:
@@ -187,7 +184,7 @@ def _open_pairs(entries: DataFrame, similarity: Similarity) -> DataFrame:
     hopeful = entries.join(divided.where("parts > 1"), "list").where(
         similarity.is_reached(F.col("reach"), F.col("size"), F.col("smallest"))
     )
-    hopeful = written(hopeful.drop("oddness", "parts", "smallest"))
+    hopeful = written(hopeful.drop("parts", "smallest"))
     reach = F.least("x.reach", "y.reach")
     return (
         hopeful.where("component != main")

@@ -7,15 +7,19 @@ from pyspark.sql import Column, DataFrame
 from listinglab.session import configured
 from listinglab.sources.workspace import new_folder
 
-# Once a table is written, nothing reads the shuffles that led to it.
-RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+WHILE_WRITING = {
+    # Once a table is written, nothing reads the shuffles that led to it.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A Python worker keeps the memory of the largest batch that it has ever been given.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+}
 
 
 def written(rows: DataFrame) -> DataFrame:
     """Compute the rows once, as compact Parquet, and have Spark free their shuffle space."""
     spark = rows.sparkSession
     folder = new_folder(spark)
-    with configured(spark, RELEASE_SHUFFLES):
+    with configured(spark, WHILE_WRITING):
         rows.write.parquet(folder, compression="zstd")
     return spark.read.schema(rows.schema).parquet(folder)
 

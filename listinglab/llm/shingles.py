@@ -29,8 +29,8 @@ from listinglab.llm.batches import (
 )
 from listinglab.operators.duplicates import thin_copies
 
-BLOCK_BYTES = 4 * 2**20
-BYTES_PER_COUNTER = 12 * 2**20
+BLOCK_BYTES = 2 * 2**20
+BYTES_PER_COUNTER = 8 * 2**20
 KEY_BITS = np.uint64(32)
 
 QUESTIONS = "block bigint, counter bigint, keys binary, counts binary"
@@ -43,7 +43,8 @@ def shingle_sets(texts: DataFrame, n_bytes: int, words: int, min_shared_pct: int
 
     Gives a `set_id`, the `size` of the set of shingles, the 64-bit hashes of those that may be
     `shared` with another text, and about how many `holders` each has. All sets list them in one
-    order. A set that shares under `min_shared_pct` of its shingles lists none.
+    order. A set that shares under `min_shared_pct` of its shingles lists none. The smaller the
+    share of shingles that a set has to itself, the lower its id.
     """
     spark = texts.sparkSession
     census = _Census(words, block_count(spark, n_bytes, BYTES_PER_COUNTER), min_shared_pct)
@@ -94,10 +95,11 @@ class _Census:
         shared[100 * shared < self.min_shared_pct * sizes] = 0
         listed = np.flatnonzero((holders > 1) & (shared > 0)[owner])
         listed = listed[np.lexsort((hashes[listed], holders[listed], owner[listed]))]
+        oddness = 1_000 * (sizes - shared) // sizes.clip(1)
         return pa.table(
             {
                 "digest": block["digest"],
-                "set_id": (block["block"].to_numpy() << 32) + np.arange(len(block)),
+                "set_id": oddness << 52 | block["block"].to_numpy() << 20 | np.arange(len(block)),
                 "size": sizes,
                 "shared": lists(hashes[listed].view(np.int64), bounds_of(shared)),
                 "holders": lists(holders[listed].view(np.int32), bounds_of(shared)),
@@ -133,7 +135,8 @@ def _answer(questions: pa.Table) -> pa.Table:
     (keys, bounds), (counts, _) = _unpacked(questions["keys"]), _unpacked(questions["counts"])
     _, key = np.unique(keys, return_inverse=True)
     totals = np.minimum(np.bincount(key, counts), np.iinfo(np.int32).max)
-    return questions.select(["block", "counter"]).append_column("counts", _packed(totals[key], bounds))
+    answers = _packed(totals[key], bounds)
+    return questions.select(["block", "counter"]).append_column("counts", answers)
 
 
 def _packed(numbers: np.ndarray, bounds: np.ndarray) -> pa.Array:
