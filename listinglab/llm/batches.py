@@ -9,7 +9,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 class Words(NamedTuple):
@@ -91,3 +91,9 @@ def scrambled(values: np.ndarray) -> np.ndarray:
 def block_count(spark: SparkSession, amount: float, per_block: int) -> int:
     """How many blocks keep each within `per_block` and leave no core idle."""
     return max(math.ceil(amount / per_block), 2 * spark.sparkContext.defaultParallelism)
+
+
+def in_turn(rows: DataFrame, block: str) -> DataFrame:
+    """Deal numbered blocks to the partitions in turn. Hashing would give some twice their share."""
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.withColumn(block, rows[block].cast("int")).repartitionById(partitions, block)

@@ -21,6 +21,7 @@ from listinglab.llm.batches import (
     block_count,
     bounds_of,
     bytes_of,
+    in_turn,
     lists,
     lowered_words,
     places_within,
@@ -33,8 +34,8 @@ BLOCK_BYTES = 2 * 2**20
 BYTES_PER_COUNTER = 8 * 2**20
 KEY_BITS = np.uint64(32)
 
-QUESTIONS = "block bigint, counter bigint, keys binary, counts binary"
-ANSWERS = "block bigint, counter bigint, counts binary"
+QUESTIONS = "block int, counter int, keys binary, counts binary"
+ANSWERS = "block int, counter int, counts binary"
 SETS = "digest binary, set_id bigint, size bigint, shared array<bigint>, holders array<int>"
 
 
@@ -50,10 +51,10 @@ def shingle_sets(texts: DataFrame, n_bytes: int, words: int, min_shared_pct: int
     census = _Census(words, block_count(spark, n_bytes, BYTES_PER_COUNTER), min_shared_pct)
     block = F.pmod(F.xxhash64("digest"), F.lit(block_count(spark, n_bytes, BLOCK_BYTES)))
     thinned = thin_copies(texts.select("digest", "text"), "digest").withColumn("block", block)
-    blocks = thinned.repartition("block").dropDuplicates(["block", "digest"]).groupBy("block")
+    blocks = in_turn(thinned, "block").dropDuplicates(["block", "digest"]).groupBy("block")
     questions = blocks.applyInArrow(lambda texts: census.ask(texts), QUESTIONS)
-    answers = questions.groupBy("counter").applyInArrow(_answer, ANSWERS)
-    return blocks.cogroup(answers.groupBy("block")).applyInArrow(
+    answers = in_turn(questions, "counter").groupBy("counter").applyInArrow(_answer, ANSWERS)
+    return blocks.cogroup(in_turn(answers, "block").groupBy("block")).applyInArrow(
         lambda texts, answers: census.order(texts, answers), SETS
     )
 
@@ -73,7 +74,7 @@ class _Census:
     def ask(self, block: pa.Table) -> pa.Table:
         hashes, _ = self._shingles(block)
         keys, counts = np.unique(self._keys(hashes), return_counts=True)
-        counter = (keys >> KEY_BITS).astype(np.int64)
+        counter = (keys >> KEY_BITS).astype(np.int32)
         first = np.flatnonzero(starts_run(counter))
         bounds = np.append(first, len(keys))
         return pa.table(
@@ -99,7 +100,7 @@ class _Census:
         return pa.table(
             {
                 "digest": block["digest"],
-                "set_id": oddness << 52 | block["block"].to_numpy() << 20 | np.arange(len(block)),
+                "set_id": oddness << 52 | block["block"][0].as_py() << 20 | np.arange(len(block)),
                 "size": sizes,
                 "shared": lists(hashes[listed].view(np.int64), bounds_of(shared)),
                 "holders": lists(holders[listed].view(np.int32), bounds_of(shared)),
