@@ -27,7 +27,8 @@ from listinglab.llm.text import text_or_empty, unpacked
 
 DEFAULT_RANKS = "byte_bpe_50k.tiktoken"
 PORTION_BYTES = 2**20
-REMEMBERED_CHUNKS = 400_000
+# A task remembers the first chunks that it meets, among which are all the common ones.
+REMEMBERED_CHUNKS = 150_000
 LONGEST_REMEMBERED = 32
 CHUNKS_PER_CALL = 256
 
@@ -185,13 +186,12 @@ class _Codec:
         return *bytes_of(tokens), bounds_of(ids.value_lengths().to_numpy())
 
     def _packed_ids(self, chunks: list[bytes]) -> list[bytes]:
-        if len(self.remembered) > REMEMBERED_CHUNKS:
-            self.remembered.clear()
+        has_room = len(self.remembered) < REMEMBERED_CHUNKS
         packed = list(map(self.remembered.get, chunks))
         new = [place for place, ids in enumerate(packed) if ids is None]
         for place, ids in zip(new, self._tokenized([chunks[place] for place in new])):
             packed[place] = ids
-            if len(chunks[place]) <= LONGEST_REMEMBERED:
+            if has_room and len(chunks[place]) <= LONGEST_REMEMBERED:
                 self.remembered[chunks[place]] = ids
         return packed
 
