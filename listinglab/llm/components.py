@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from listinglab.functions.reshape import rows_of
 from listinglab.llm.batches import block_count
+from listinglab.llm.scratch import join_back
 from listinglab.sources.workspace import checkpoint, measured_checkpoint
 
 EDGES_PER_TASK = 1_000_000
@@ -34,7 +35,9 @@ def connected_components(links: DataFrame) -> DataFrame:
         if not found["unsettled"]:
             return nodes.select("node", least.alias("component"))
         lowered = edges.join(nodes, low == F.col("node")).select(high, least.alias("low"))
-        lowered = lowered.join(lowered.groupBy(high).agg(F.min(low).alias("least")), "high")
+        lowered = checkpoint(lowered).coalesce(tasks)
+        lowest = lowered.groupBy(high).agg(F.min(low).alias("least")).coalesce(tasks)
+        lowered = join_back(lowered, lowest, "high")
         moved = F.when(low == least, high).otherwise(low)
         edges = lowered.select(moved.alias("high"), least.alias("low")).distinct()
         edges = checkpoint(edges.coalesce(tasks))

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from listinglab.llm.components import connected_components
-from listinglab.llm.scratch import total, written
+from listinglab.llm.scratch import join_back, total, written
 from listinglab.llm.shingles import shingle_sets
 from listinglab.llm.text import digest_of, text_or_empty, unpacked, whole_row
 from listinglab.reporting import report
@@ -61,7 +61,7 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
     members = _grouped(docs, similarity)
     groups = members.where(F.col("size") > 0).groupBy("component")
     groups = groups.agg(F.min("doc_id").alias("first"), F.count("*").alias("members"))
-    return members.join(groups, "component", "left").select(
+    return join_back(members, groups.where("members > 1"), "component", "left").select(
         "doc_id",
         F.col("size").alias("n_shingles"),
         F.coalesce("first", "doc_id").alias("component_id"),
@@ -102,7 +102,7 @@ def _components(sets: DataFrame, similarity: Similarity) -> DataFrame:
 
     entries = _entries(sets, similarity, boundary)
     leaders = entries.groupBy("list").agg(F.min("set_id").alias("a"))
-    followers = entries.join(leaders, "list").select("a", F.col("set_id").alias("b"))
+    followers = join_back(entries, leaders, "list").select("a", F.col("set_id").alias("b"))
     found = connected_components(_linked(followers.where("a != b"), sets, similarity))
 
     entries = _entries(_labelled(sets, found), similarity, boundary)
@@ -181,7 +181,7 @@ def _open_pairs(entries: DataFrame, similarity: Similarity) -> DataFrame:
         F.min("smallest").alias("smallest"),
         F.max(F.struct("sets", "component"))["component"].alias("main"),
     )
-    hopeful = entries.join(divided.where("parts > 1"), "list").where(
+    hopeful = join_back(entries, divided.where("parts > 1"), "list").where(
         similarity.is_reached(F.col("reach"), F.col("size"), F.col("smallest"))
     )
     hopeful = written(hopeful.drop("parts", "smallest"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 
 from listinglab.session import configured
-from listinglab.sources.workspace import new_folder
+from listinglab.sources.workspace import checkpoint, new_folder
 
 WHILE_WRITING = {
     # Once a table is written, nothing reads the shuffles that led to it.
@@ -24,6 +24,15 @@ def written(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def join_back(rows: DataFrame, totals: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join rows to their aggregate per `key`, which may hold any share of them.
+
+    Spark splits a skewed join only if both sides come straight from a shuffle of their own, so the
+    aggregate is set down first.
+    """
+    return rows.join(checkpoint(totals), key, how)
+
+
 def total(rows: DataFrame, figure: Column) -> int:
     """The value of one aggregate, or 0 without rows."""
     return rows.agg(figure).first()[0] or 0
