@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from listinglab.llm.components import connected_components
 from listinglab.llm.hyperplanes import Hyperplanes
 from listinglab.llm.scratch import written
-from listinglab.operators.lookup import Lookup
+from listinglab.operators.lookup import Lookup, attach
 from listinglab.reporting import report
 
 BUCKET = ["table", "length", "signature"]
@@ -75,7 +75,8 @@ def embedding_groups(embeddings: DataFrame, search: Search = Search()) -> DataFr
         "vec_id bigint, links bigint, root bigint",
     )
     sizes = cliques.groupBy("clique").agg((F.count("*") - 1).alias("links"))
-    found = written(found.union(cliques.join(sizes, "clique").select("vec_id", "links", "clique")))
+    within_cliques = attach(cliques, sizes, ["clique"]).select("vec_id", "links", "clique")
+    found = written(found.union(within_cliques))
 
     components = connected_components(found.selectExpr("vec_id AS a", "root AS b"))
     facts = (
@@ -140,10 +141,10 @@ def _cliques(crowded_members: DataFrame, signed: DataFrame, search: Search) -> D
     lengths = F.sqrt(dot("vector", "vector") * dot("centre", "centre"))
     cosine = F.try_divide(dot("vector", "centre"), lengths)
     is_close = cosine.between(math.cos(math.acos(search.min_cosine) / 2) + 1e-9, 1 + 1e-9)
-    joined = offers.where(is_close).groupBy("vec_id").agg(_drawn("pivot").alias("pivot"))
+    joined = written(offers.where(is_close).groupBy("vec_id").agg(_drawn("pivot").alias("pivot")))
     # A pivot may have joined another clique, so each is named after a vector that is in it.
     names = joined.groupBy("pivot").agg(F.min("vec_id").alias("clique"))
-    return joined.join(names, "pivot").select("vec_id", "clique")
+    return attach(joined, names, ["pivot"]).select("vec_id", "clique")
 
 
 def _drawn(name: str) -> Column:

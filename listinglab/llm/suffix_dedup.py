@@ -28,7 +28,7 @@ from listinglab.llm.batches import (
     scrambled,
     starts_run,
 )
-from listinglab.llm.scratch import total, written
+from listinglab.llm.scratch import join_back, total, written
 from listinglab.llm.suffix_array import repeated_starts
 from listinglab.llm.text import digest_of, text_or_empty, unpacked
 from listinglab.operators.lookup import Lookup
@@ -96,7 +96,8 @@ def _candidate_pieces(texts: DataFrame, min_bytes: int) -> DataFrame:
     pieces = written(texts.where(F.length("data") >= min_bytes).mapInArrow(cut, PIECES))
     recurs = (F.count("*") > 1) | F.bool_or("holds_anchor_twice")
     recurring = pieces.groupBy("anchor").agg(recurs.alias("recurs")).where("recurs")
-    return written(pieces.drop("holds_anchor_twice").join(recurring, "anchor", "left_semi"))
+    candidates = join_back(pieces, recurring.select("anchor"), "anchor", "left_semi")
+    return written(candidates.drop("holds_anchor_twice"))
 
 
 def _pieces(texts: pa.RecordBatch, min_bytes: int) -> pa.RecordBatch:
@@ -182,7 +183,7 @@ def _spread_windows(pieces: DataFrame, min_bytes: int) -> DataFrame:
     window = digest_of(F.substring("data", F.col("first") + 1, min_bytes))
     windows = pieces.withColumn("first", starts).withColumn("window", window)
     recurring = windows.groupBy("window").agg(F.sum("copies").alias("count")).where("count > 1")
-    repeated = windows.join(recurring, "window", "left_semi")
+    repeated = join_back(windows, recurring, "window", "left_semi")
     return repeated.select(*PIECE, "first", F.col("first").alias("last"))
 
 
