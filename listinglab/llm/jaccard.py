@@ -7,25 +7,31 @@ instead. The size that parts the two is the one with the least estimated work.
 
 A group of n near copies has n² links but needs only n to be known as a group. So every list is
 first compared with its most typical set alone. Only sets that this leaves in different components
-are then compared pair by pair. No link that could join two groups is ever skipped.
+are then compared pair by pair, a long list in tiles. No link that could join two groups is ever
+skipped. Where the links themselves are wanted, `similar_pairs` gives all between different texts.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from listinglab.functions.reshape import rows_of
 from listinglab.llm.components import connected_components
 from listinglab.llm.scratch import join_back, total, written
 from listinglab.llm.shingles import shingle_sets
 from listinglab.llm.text import digest_of, text_or_empty, unpacked, whole_row
+from listinglab.operators.lookup import Lookup
 from listinglab.reporting import report
 
 # A long list shrinks to its few components before it is scanned, so it costs about this much.
 SCANNED_PER_LIST = 8
 SIZE_CLASSES_PER_DOUBLING = 4
+# About this many sets of a list, at most, stand on either side of a tile.
+TILE_SETS = 1_024
 
 
 @dataclass(frozen=True)
@@ -83,30 +89,75 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     return unpacked(rows.dropDuplicates(["identity"]).join(keepers, "identity", "left_semi"))
 
 
-def _grouped(docs: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each row's `doc_id` and `digest`, with the `size` and `component` of its set."""
+class SimilarPairs(NamedTuple):
+    """The `links` between different texts, and the `members` that each text stands for."""
+
+    links: DataFrame
+    members: DataFrame
+
+
+def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> SimilarPairs:
+    """The whole join, with equal texts folded into their `representative`, the least `doc_id`.
+
+    `links` holds each linked pair of representatives once, as `doc_a` and a `doc_b` that is no
+    less, with their `n_shared` shingles and `jaccard`. `members` has one row per row of `docs`:
+    `doc_id`, `n_shingles`, `representative` and `n_links`, the other rows that it links with.
+
+    The work grows with the number of links, which `near_duplicate_groups` avoids. Odd rows fare
+    as they do there. A wordless text represents itself, and one that has only null ids is null.
+    """
+    members, sets = _members_and_sets(docs, similarity)
+    copies = members.groupBy("digest").agg(F.min("doc_id").alias("id"), F.count("*").alias("rows"))
+    texts = written(sets.select("digest", "set_id", "size").join(copies, "digest"))
+
+    sets = sets.where(F.size("shared") > 0)
+    entries = written(_entries(sets, similarity, _boundary(sets, similarity)))
+    pairs = _meetings(entries, F.lit(True), F.expr("x.set_id < y.set_id"), similarity)
+    links = _linked(pairs, sets, similarity)
+    for side in "ab":
+        own = texts.selectExpr(f"set_id AS {side}", f"id AS id_{side}", f"rows AS rows_{side}")
+        links = links.join(own, side)
+    links = written(links.withColumn("ids", F.sort_array(F.array("id_a", "id_b"))))
+
+    ends = [{"set_id": F.col(own), "more": F.col(f"rows_{other}")} for own, other in ("ab", "ba")]
+    partners = links.select(rows_of(ends)).groupBy("set_id").agg(F.sum("more").alias("more"))
+    members = join_back(members, texts.join(partners, "set_id", "left"), "digest")
+    return SimilarPairs(
+        links.selectExpr("ids[0] AS doc_a", "ids[1] AS doc_b", "n_shared", "jaccard"),
+        members.selectExpr(
+            "doc_id",
+            "size AS n_shingles",
+            "if(size > 0, id, doc_id) AS representative",
+            "if(size > 0, rows - 1 + zeroifnull(more), 0) AS n_links",
+        ),
+    )
+
+
+def _members_and_sets(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame]:
+    """Each row's `doc_id` and `digest`, and the set of shingles for each digest."""
     texts = docs.select("doc_id", text_or_empty().alias("text"))
     texts = texts.withColumn("digest", digest_of(F.col("text")))
     members = written(texts.select("doc_id", "digest", F.octet_length("text").alias("bytes")))
     n_bytes = total(members, F.sum(F.col("bytes") + F.octet_length("digest")))
-    sets = written(shingle_sets(texts, n_bytes, similarity.words, similarity.min_pct))
+    return members, written(shingle_sets(texts, n_bytes, similarity.words, similarity.min_pct))
+
+
+def _grouped(docs: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each row's `doc_id` and `digest`, with the `size` and `component` of its set."""
+    members, sets = _members_and_sets(docs, similarity)
     components = _components(sets.where(F.size("shared") > 0), similarity)
     return members.join(_labelled(sets.select("digest", "set_id", "size"), components), "digest")
 
 
 def _components(sets: DataFrame, similarity: Similarity) -> DataFrame:
-    boundary = similarity.boundary
-    if boundary is None:
-        boundary = _cheapest_boundary(sets, similarity)
-    report("jaccard_boundary", boundary=boundary)
-
+    boundary = _boundary(sets, similarity)
     entries = _entries(sets, similarity, boundary)
     leaders = entries.groupBy("list").agg(F.min("set_id").alias("a"))
     followers = join_back(entries, leaders, "list").select("a", F.col("set_id").alias("b"))
     found = connected_components(_linked(followers.where("a != b"), sets, similarity))
 
     entries = _entries(_labelled(sets, found), similarity, boundary)
-    bridges = written(_linked(_open_pairs(entries, similarity), sets, similarity))
+    bridges = written(_linked(_open_pairs(entries, similarity), sets, similarity).select("a", "b"))
     if bridges.isEmpty():
         return found
     return connected_components(bridges.union(found))
@@ -123,6 +174,14 @@ def _prefix_length(similarity: Similarity, shared: str = "shared") -> Column:
     return (F.size(shared) - needed + 1).cast("int")
 
 
+def _boundary(sets: DataFrame, similarity: Similarity) -> int:
+    boundary = similarity.boundary
+    if boundary is None:
+        boundary = _cheapest_boundary(sets, similarity)
+    report("jaccard_boundary", boundary=boundary)
+    return boundary
+
+
 def _cheapest_boundary(sets: DataFrame, similarity: Similarity) -> int:
     """The size up to which enumerating pairs, in all, saves the most over scanning lists."""
     prefix = _prefix_length(similarity, "holders")
@@ -185,23 +244,48 @@ def _open_pairs(entries: DataFrame, similarity: Similarity) -> DataFrame:
         similarity.is_reached(F.col("reach"), F.col("size"), F.col("smallest"))
     )
     hopeful = written(hopeful.drop("parts", "smallest"))
+    is_open = F.expr("y.component = y.main OR y.component < x.component")
+    return _meetings(hopeful, F.expr("component != main"), is_open, similarity)
+
+
+def _meetings(
+    entries: DataFrame, seeks: Column, is_wanted: Column, similarity: Similarity
+) -> DataFrame:
+    """Pair each entry `x` that `seeks` with the entries `y` of its list that it might link with.
+
+    A list that is small in bytes can still be huge in pairs, which Spark's skew handling does not
+    see. So both sides of a long list are cut into chunks, and every two chunks join as one tile.
+    """
+    chunks = entries.groupBy("list").agg(
+        F.ceil(F.count_if(seeks) / TILE_SETS).alias("x_chunks"),
+        F.ceil(F.count("*") / TILE_SETS).alias("y_chunks"),
+    )
+    entries = Lookup.of(chunks.where("y_chunks > 1"), ["list"]).join(entries)
+
+    def in_tiles(rows: DataFrame, side: str, other: str) -> DataFrame:
+        own, others = (F.greatest(f"{name}_chunks", F.lit(1)) for name in (side, other))
+        chunk = F.pmod(F.xxhash64("set_id"), own).alias(f"{side}_chunk")
+        partner = F.explode(F.sequence(F.lit(0), others - 1)).alias(f"{other}_chunk")
+        return rows.select("*", chunk, partner).alias(side)
+
     reach = F.least("x.reach", "y.reach")
     return (
-        hopeful.where("component != main")
-        .alias("x")
-        .join(hopeful.alias("y"), "list")
-        .where("(y.component = y.main OR y.component < x.component) AND (x.scans OR y.scans)")
+        in_tiles(entries.where(seeks), "x", "y")
+        .join(in_tiles(entries, "y", "x").hint("merge"), ["list", "x_chunk", "y_chunk"])
+        .where(is_wanted & F.expr("x.scans OR y.scans"))
         .where(similarity.is_reached(reach, F.col("x.size"), F.col("y.size")))
         .selectExpr("x.set_id AS a", "y.set_id AS b")
     )
 
 
 def _linked(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """The pairs of sets `a` and `b` that are similar enough."""
+    """The pairs of sets `a` and `b` that are similar enough, with `n_shared` and `jaccard`."""
     pairs = pairs.distinct()
     for side in "ab":
         own = sets.selectExpr(f"set_id AS {side}", f"size AS size_{side}", f"shared AS of_{side}")
         pairs = pairs.join(own.hint("merge"), side)
     overlap = F.size(F.array_intersect("of_a", "of_b")).cast("bigint")
-    is_link = similarity.is_reached(overlap, F.col("size_a"), F.col("size_b"))
-    return pairs.where(is_link).select("a", "b")
+    size, other_size = F.col("size_a"), F.col("size_b")
+    jaccard = overlap / (size + other_size - overlap)
+    links = pairs.where(similarity.is_reached(overlap, size, other_size))
+    return links.select("a", "b", overlap.alias("n_shared"), jaccard.alias("jaccard"))

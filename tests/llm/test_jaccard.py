@@ -1,11 +1,17 @@
 import random
+from collections import Counter
 from itertools import combinations
 
 import pytest
 
 from listinglab.llm import jaccard
 from listinglab.llm.components import connected_components
-from listinglab.llm.jaccard import Similarity, drop_near_duplicates, near_duplicate_groups
+from listinglab.llm.jaccard import (
+    Similarity,
+    drop_near_duplicates,
+    near_duplicate_groups,
+    similar_pairs,
+)
 from tests.llm.corpus import (
     ODD_TEXTS,
     documents,
@@ -33,16 +39,20 @@ def texts():
     return draw.sample(texts, len(texts))
 
 
-def by_brute_force(texts, similarity):
+def sets_and_links(texts, similarity):
     sets = []
     for words in (words_in(text, lower=True) for text in texts):
         starts = range(max(len(words) - similarity.words + 1, bool(words)))
         sets.append({tuple(words[at : at + similarity.words]) for at in starts})
-    links = (
+    return sets, [
         (i, j)
         for (i, a), (j, b) in combinations(enumerate(sets), 2)
         if a and 100 * len(a & b) >= similarity.min_pct * len(a | b)
-    )
+    ]
+
+
+def by_brute_force(texts, similarity):
+    sets, links = sets_and_links(texts, similarity)
     least = least_reachable(range(len(sets)), links)
     return {number: (len(own), least[number]) for number, own in enumerate(sets)}
 
@@ -66,6 +76,33 @@ def test_the_cheapest_boundary_leaves_both_light_and_heavy_sets(spark, texts, re
     assert 5 < reported("jaccard_boundary")[0]["boundary"] < 100
 
 
+def test_lists_cut_into_tiles_give_the_same_groups(spark, texts, monkeypatch):
+    monkeypatch.setattr(jaccard, "TILE_SETS", 2)
+    assert groups_of(documents(spark, texts)) == by_brute_force(texts, Similarity())
+
+
+def test_the_whole_join_has_every_link_between_different_texts_once(spark, texts, monkeypatch):
+    monkeypatch.setattr(jaccard, "TILE_SETS", 3)
+    sets, links = sets_and_links(texts, Similarity())
+    first = [texts.index(text) if sets[number] else number for number, text in enumerate(texts)]
+    found = similar_pairs(with_clashing_columns(documents(spark, texts)))
+    assert sorted(map(tuple, found.links.collect())) == [
+        (a, b, len(sets[a] & sets[b]), len(sets[a] & sets[b]) / len(sets[a] | sets[b]))
+        for a, b in links
+        if (first[a], first[b]) == (a, b)
+    ]
+    degrees = Counter(number for link in links for number in link)
+    expected = [(n, len(own), first[n], degrees[n]) for n, own in enumerate(sets)]
+    assert sorted(map(tuple, found.members.collect())) == expected
+
+
+def test_the_whole_join_counts_repeated_rows_and_null_ids(spark):
+    text = prose(44, 1)
+    found = similar_pairs(documents(spark, [text, text, f"{text} x"], doc_id=[5, 5, None]))
+    assert found.links.collect() == [(None, 5, 40, 40 / 41)]
+    assert Counter(found.members.collect()) == {(5, 40, 5, 2): 2, (None, 41, None, 2): 1}
+
+
 def test_a_crowd_of_near_copies_and_a_common_passage_are_not_compared_pairwise(spark, monkeypatch):
     compared, linked = [], jaccard._linked
 
@@ -103,6 +140,7 @@ def test_one_row_of_each_group_stays(spark):
 
 def test_no_rows_give_no_rows(spark):
     assert groups_of(documents(spark, [])) == {}
+    assert all(part.isEmpty() for part in similar_pairs(documents(spark, [])))
 
 
 def test_components_of_a_long_chain_a_hub_and_loops(spark):
