@@ -118,19 +118,25 @@ class SecretScanner:
         return F.when(F.array_max("scores") >= self.threshold, masked).otherwise(F.col("text"))
 
     def _located(self) -> Column:
-        def found(score: Column, at: Column) -> Column:
-            gap, length = (F.length(F.get(name, at)) for name in ("gaps", "candidates"))
-            return F.struct(gap.alias("start"), length.alias("length"), score.alias("score"))
-
-        def advance(state: Column, finding: Column) -> Column:
-            placed = finding.withField("start", state["end"] + finding["start"])
-            more = F.when(finding["score"] >= self.threshold, F.array_append(state["list"], placed))
-            end = placed["start"] + finding["length"]
-            return F.struct(end.alias("end"), more.otherwise(state["list"]).alias("list"))
-
-        none = F.array().cast("array<struct<start: int, length: int, score: double>>")
-        start = F.struct(F.lit(0).alias("end"), none.alias("list"))
-        return F.aggregate(F.transform("scores", found), start, advance)["list"]
+        def with_gap(candidate: Column, at: Column) -> Column:
+            return F.length(F.get("gaps", at)) + F.length(candidate)
+
+        def finding(end: Column, at: Column) -> Column:
+            length, score = F.length(F.get("candidates", at)), F.get("scores", at).alias("score")
+            return F.struct((end - length).alias("start"), length.alias("length"), score)
+
+        ends = _running_totals(F.transform("candidates", with_gap), F.size("candidates"))
+        return F.filter(F.transform(ends, finding), lambda found: found["score"] >= self.threshold)
+
+
+def _running_totals(values: Column, count: Column) -> Column:
+    """The prefix sums of `count` values, by doubling. Appending them one by one is quadratic."""
+
+    def widened(sums: Column, reach: Column) -> Column:
+        return F.transform(sums, lambda x, at: x + F.coalesce(F.get(sums, at - reach), F.lit(0)))
+
+    passes = F.sequence(F.lit(0), F.log2(F.greatest(count, F.lit(1))).cast("int"))
+    return F.aggregate(F.transform(passes, lambda n: F.pow(2, n).cast("int")), values, widened)
 
 
 def _finding_features() -> Column:

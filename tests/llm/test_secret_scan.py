@@ -92,5 +92,13 @@ def test_long_texts_repeated_rows_nulls_and_further_columns(spark, scanner):
     assert not any(name in plan_of(redacted) for name in ("Python", "Arrow", "Exchange"))
 
 
+def test_every_secret_of_a_large_dump_is_located(spark, scanner):
+    line, counts = f'é token = "{HEX}"\n', [1, 2, 3, 8, 9, 20_000]
+    found = keyed(scanner.scan(documents(spark, [line * count for count in counts])), "doc_id")
+    for number, count in enumerate(counts):
+        places = [(place["start"], place["length"]) for place in found[number]["secrets"]]
+        assert places == [(line.index(HEX) + n * len(line), len(HEX)) for n in range(count)]
+
+
 def test_no_rows_give_no_rows(spark, scanner):
     assert records(scanner.scan(documents(spark, []))) == []
