@@ -1,4 +1,9 @@
-"""A hidden Markov model, and its scaled forward and backward passes over one batch of sequences."""
+"""A hidden Markov model, and its scaled forward and backward passes over one batch of sequences.
+
+A long sequence is cut into segments, each of which acts on the states as one small matrix. Chaining
+these gives the exact beliefs at the cuts, and from there all segments advance side by side. So
+neither the beliefs held at once nor the length of a pass grow with the longest text.
+"""
 
 from __future__ import annotations
 
@@ -7,12 +12,14 @@ from itertools import pairwise
 
 import numpy as np
 
-from listinglab.llm.batches import bounds_of, places_within
+from listinglab.llm.segments import Lockstep, Segments
 
 # Added to every expected count, so that nothing becomes impossible.
 PSEUDO_COUNT = 0.1
 # States start out persistent, which lets a few iterations tell languages and styles apart.
 INITIAL_PERSISTENCE = 0.9
+# The symbols times states whose beliefs a task holds at once.
+BELIEFS_AT_ONCE = 2**21
 
 
 @dataclass(frozen=True)
@@ -44,47 +51,86 @@ class Hmm:
 
     def log10_likelihoods(self, symbols: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """The exact likelihood of each of the non-empty sequences that lie end to end."""
-        in_step, place, steps = _lockstep(symbols, lengths)
-        _, scale = self._forward(in_step, steps)
-        return np.add.reduceat(np.log10(scale)[place], bounds_of(lengths)[:-1])
+        segments, totals = Segments(symbols, lengths), np.zeros(len(lengths))
+        entering, _ = self._at_cuts(segments)
+        for run in segments.in_lockstep(self._symbols_at_once):
+            _, scale = self._forward(run, entering[run.segments])
+            per_segment = np.bincount(run.lane, np.log10(scale))
+            np.add.at(totals, segments.sequence[run.segments], per_segment)
+        return totals
 
     def expected_counts(self, symbols: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """How often the sequences use each start, transition and emission, in one flat array."""
-        in_step, _, steps = _lockstep(symbols, lengths)
-        belief, scale = self._forward(in_step, steps)
-        onward = self.emission.take(in_step, axis=0)
-        onward /= scale[:, None]
-        moves, backwards = np.zeros_like(self.transition), self.transition.T.copy()
-        for (first, end), (earlier, _) in pairwise(reversed(steps)):
-            before, ahead = slice(earlier, earlier + end - first), onward[first:end]
-            moves += belief[before].T.dot(ahead)
-            future = ahead.dot(backwards)
-            onward[before] *= future
-            belief[before] *= future
-        emitted = [np.bincount(in_step, own, len(self.emission)) for own in belief.T]
-        starts = belief[: len(lengths)].sum(axis=0)
-        return np.vstack([starts, moves * self.transition, np.transpose(emitted)]).ravel()
+        segments, counts = Segments(symbols, lengths), np.zeros(self.size)
+        entering, leaving = self._at_cuts(segments)
+        for run in segments.in_lockstep(self._symbols_at_once):
+            own = run.segments
+            belief, scale = self._forward(run, entering[own])
+            moves = self._backward(run, belief, scale, leaving[own], segments.closes[own])
+            starts = segments.opens[own] @ belief[: len(own)]
+            emitted = [np.bincount(run.symbols, state, len(self.emission)) for state in belief.T]
+            counts += np.vstack([starts, moves, np.transpose(emitted)]).ravel()
+        return counts
+
+    @property
+    def _symbols_at_once(self) -> int:
+        return BELIEFS_AT_ONCE // len(self.start)
 
-    def _forward(self, in_step: np.ndarray, steps: list) -> tuple[np.ndarray, np.ndarray]:
+    def _forward(self, run: Lockstep, expected: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The belief in each state after each symbol, and the symbol's chance given the earlier."""
-        belief, scale = self.emission.take(in_step, axis=0), np.empty((len(in_step), 1))
-        expected, ones = self.start[None, :], np.ones((len(self.start), 1))
-        for first, end in steps:
+        belief, scale = self.emission.take(run.symbols, axis=0), np.empty((len(run.symbols), 1))
+        ones = np.ones((len(self.start), 1))
+        for first, end in run.steps:
             now = belief[first:end]
             now *= expected[: end - first]
             now /= now.dot(ones, out=scale[first:end])
             expected = now.dot(self.transition)
         return belief, scale[:, 0]
 
-
-def _lockstep(symbols: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, list]:
-    """Regroup symbols by time, longest sequence first, so that all sequences advance at once.
-
-    Gives the regrouped symbols, the new place of each, and the range of places of each time step.
-    """
-    times = places_within(lengths)
-    bounds = bounds_of(np.bincount(times))
-    place = bounds[times] + (-lengths).argsort(kind="stable").argsort().repeat(lengths)
-    in_step = np.empty(len(symbols), np.intp)
-    in_step[place] = symbols
-    return in_step, place, list(pairwise(bounds.tolist()))
+    def _backward(
+        self,
+        run: Lockstep,
+        belief: np.ndarray,
+        scale: np.ndarray,
+        leaving: np.ndarray,
+        closes: np.ndarray,
+    ) -> np.ndarray:
+        """Weigh each `belief`, in place, by what follows it, and give the expected transitions."""
+        onward, backwards = self.emission.take(run.symbols, axis=0), self.transition.T.copy()
+        onward /= scale[:, None]
+        ahead = leaving / (belief[run.last] * leaving.dot(backwards)).sum(axis=1, keepdims=True)
+        moves, future = belief[run.last[~closes]].T.dot(ahead[~closes]), ahead.dot(backwards)
+        onward[run.last] *= future
+        belief[run.last] *= future
+        for (first, end), (earlier, _) in pairwise(reversed(run.steps)):
+            before, ahead = slice(earlier, earlier + end - first), onward[first:end]
+            moves += belief[before].T.dot(ahead)
+            future = ahead.dot(backwards)
+            onward[before] *= future
+            belief[before] *= future
+        return moves * self.transition
+
+    def _at_cuts(self, segments: Segments) -> tuple[np.ndarray, np.ndarray]:
+        """Per segment, the belief in its first state, and how well each next one fits the rest."""
+        entering = np.tile(self.start, (len(segments.sizes), 1))
+        leaving, transfers = np.ones_like(entering), {}
+        for run in segments.in_lockstep(self._symbols_at_once, only_cut=True):
+            transfers.update(zip(run.segments.tolist(), self._transfers(run)))
+        cuts = np.flatnonzero(~segments.closes).tolist()
+        for before in cuts:
+            reached = entering[before].dot(transfers[before])
+            entering[before + 1] = reached / reached.sum()
+        for before in reversed(cuts):
+            rest = transfers[before + 1].dot(leaving[before + 1])
+            leaving[before] = rest / rest.sum()
+        return entering, leaving
+
+    def _transfers(self, run: Lockstep) -> np.ndarray:
+        """Per segment, the scaled chance of its symbols and each next state, by first state."""
+        products = np.eye(len(self.start))[:, None, :].repeat(len(run.segments), axis=1)
+        emitted = self.emission.take(run.symbols, axis=0)
+        for first, end in run.steps:
+            now = products[:, : end - first]
+            weights = emitted[first:end] / now.sum(axis=0).sum(axis=1, keepdims=True)
+            np.matmul(now * weights, self.transition, out=now)
+        return products.swapaxes(0, 1)

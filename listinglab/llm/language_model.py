@@ -14,15 +14,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from listinglab.llm.batches import bytes_of, portions
+from listinglab.llm.batches import bytes_of
 from listinglab.llm.hmm import Hmm
 from listinglab.llm.scratch import written
 from listinglab.llm.text import text_or_empty
 from listinglab.llm.vocabulary import Vocabulary
 
-# The tokens times states whose beliefs a task holds at once.
-BELIEFS_AT_ONCE = 2**22
-
 
 @dataclass(frozen=True)
 class Training:
@@ -46,11 +43,11 @@ class LanguageModel:
         hmm, results = self.hmm, encoded.drop("symbols").withColumn("score", F.lit(0.0)).schema
 
         def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch, symbols, lengths in _sequences(batches, hmm):
-                score = hmm.log10_likelihoods(symbols, lengths) + batch["within_classes"].to_numpy()
+            for batch in batches:
+                score = hmm.log10_likelihoods(*_symbols(batch)) + batch["within_classes"].to_numpy()
                 yield batch.drop_columns("symbols").append_column("score", pa.array(score))
 
-        return _by_length(encoded).mapInArrow(scored, results).select(
+        return encoded.mapInArrow(scored, results).select(
             "doc_id",
             "held_out",
             "n_tokens",
@@ -78,7 +75,7 @@ def train_and_score(
     texts = _texts(docs, held_out)
     vocabulary = Vocabulary.of(texts.where("NOT held_out"))
     encoded = written(vocabulary.encode(texts))
-    sequences = _by_length(encoded.where("NOT held_out").select("symbols"))
+    sequences = encoded.where("NOT held_out").select("symbols")
     hmm = Hmm.near(vocabulary.symbol_counts, training.states, training.seed)
     for _ in range(training.iterations):
         hmm = hmm.refitted(_expected_counts(sequences, hmm))
@@ -91,22 +88,17 @@ def _texts(docs: DataFrame, held_out: Column) -> DataFrame:
     return docs.select("doc_id", is_held_out, text_or_empty().alias("text"))
 
 
-def _by_length(encoded: DataFrame) -> DataFrame:
-    """A batch takes as many steps as its longest text, so texts of like length go together."""
-    return encoded.sortWithinPartitions(F.length("symbols"))
-
-
-def _sequences(batches: Iterator[pa.RecordBatch], hmm: Hmm) -> Iterator[tuple]:
-    for batch in portions(batches, "symbols", 2 * BELIEFS_AT_ONCE // len(hmm.start)):
-        data, bounds = bytes_of(batch["symbols"])
-        yield batch, data.view(np.uint16), np.diff(bounds) // 2
+def _symbols(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """The symbols of all texts end to end, and how many each text has."""
+    data, bounds = bytes_of(batch["symbols"])
+    return data.view(np.uint16), np.diff(bounds) // 2
 
 
 def _expected_counts(sequences: DataFrame, hmm: Hmm) -> np.ndarray:
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(hmm.size)
-        for _, symbols, lengths in _sequences(batches, hmm):
-            counts += hmm.expected_counts(symbols, lengths)
+        for batch in batches:
+            counts += hmm.expected_counts(*_symbols(batch))
         yield pa.record_batch({"parameter": np.flatnonzero(counts), "count": counts[counts != 0]})
 
     per_task = sequences.mapInArrow(counted, "parameter bigint, count double")

@@ -1,5 +1,6 @@
 import math
 import random
+import tracemalloc
 from collections import Counter
 from itertools import pairwise, product
 
@@ -37,18 +38,25 @@ def trained(spark, texts):
     return model, keyed(scores, "doc_id")
 
 
+@pytest.fixture(params=[1, 2, 5], ids=["cut everywhere", "cut in twos", "uncut"])
+def any_cut(request, monkeypatch):
+    monkeypatch.setattr("listinglab.llm.segments.UNCUT_SYMBOLS", request.param)
+    monkeypatch.setattr("listinglab.llm.segments.SEGMENT_SYMBOLS", request.param)
+    monkeypatch.setattr("listinglab.llm.hmm.BELIEFS_AT_ONCE", 21)
+
+
 def every_path(hmm, symbols):
     for path in product(range(len(hmm.start)), repeat=len(symbols)):
         moves = math.prod(hmm.transition[step] for step in pairwise(path))
         yield path, hmm.start[path[0]] * moves * hmm.emission[symbols, path].prod()
 
 
-def test_the_likelihood_is_the_sum_over_all_paths(hmm):
+def test_the_likelihood_is_the_sum_over_all_paths(hmm, any_cut):
     expected = [sum(dict(every_path(hmm, symbols)).values()) for symbols in SEQUENCES]
     assert hmm.log10_likelihoods(*BATCH) == pytest.approx(np.log10(expected))
 
 
-def test_expected_counts_are_those_over_all_paths(hmm):
+def test_expected_counts_are_those_over_all_paths(hmm, any_cut):
     start, moves, emitted = np.zeros(3), np.zeros((3, 3)), np.zeros((4, 3))
     for symbols in SEQUENCES:
         chances = dict(every_path(hmm, symbols))
@@ -60,6 +68,25 @@ def test_expected_counts_are_those_over_all_paths(hmm):
     assert hmm.expected_counts(*BATCH) == pytest.approx(np.vstack([start, moves, emitted]).ravel())
 
 
+def test_cutting_long_sequences_changes_no_result(hmm, monkeypatch):
+    batch = np.random.default_rng(2).integers(4, size=25_127), np.array([20_000, 7, 5_120])
+    likelihoods, counts = hmm.log10_likelihoods(*batch), hmm.expected_counts(*batch)
+    monkeypatch.setattr("listinglab.llm.segments.UNCUT_SYMBOLS", 20_000)
+    assert likelihoods == pytest.approx(hmm.log10_likelihoods(*batch), rel=1e-12)
+    assert counts == pytest.approx(hmm.expected_counts(*batch), rel=1e-9)
+
+
+def test_a_huge_sequence_never_has_all_its_beliefs_in_memory(hmm, monkeypatch):
+    monkeypatch.setattr("listinglab.llm.hmm.BELIEFS_AT_ONCE", 2**17)
+    symbols = np.random.default_rng(3).integers(4, size=10**6, dtype=np.uint16)
+    tracemalloc.start()
+    counts = hmm.expected_counts(symbols, np.array([len(symbols)]))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert counts.sum() == pytest.approx(2 * len(symbols))
+    assert peak < len(symbols) * hmm.start.nbytes / 2
+
+
 def test_counts_and_base_scores_match_a_count_by_hand(texts, trained):
     tokens = [[*words_in(text, lower=True), None] for text in texts]
     counts = Counter(token for n, own in enumerate(tokens) if n % 5 for token in own)
