@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -22,6 +22,23 @@ MISSING_NUMBER = -1e300
 QUANTILES = 256
 
 
+def filled(name: str) -> Column:
+    """A numeric input as MLlib gets it."""
+    return F.coalesce(finite(name), F.lit(MISSING_NUMBER)).alias(name)
+
+
+@dataclass(frozen=True)
+class Pooling:
+    """How so many train `rows` became so many `cells`, each with its rows' number as `weight`.
+
+    A cell has bins in place of numbers. Bin k of an input ends just below its k-th of the `cuts`.
+    """
+
+    rows: int
+    cells: int
+    cuts: Mapping[str, Sequence[float]]
+
+
 @dataclass(frozen=True)
 class Layout:
     """A model's vector: the numbers, then each category as its code or as indicators.
@@ -38,8 +55,17 @@ class Layout:
     def slots(self) -> dict[str, int]:
         return {name: self.values[name] + self.has_nulls[name] for name in self.inputs.categorical}
 
+    @property
+    def width(self) -> int:
+        categories = sum(self.slots.values()) if self.one_hot else len(self.slots)
+        return len(self.inputs.numeric) + categories
+
+    @property
+    def bins(self) -> int:
+        return max([QUANTILES, *self.slots.values()])
+
     def vectors(self, coded: DataFrame) -> DataFrame:
-        """Rows of `label` and `features`."""
+        """The rows with their `features`."""
 
         def slot(name: str) -> Column:
             # MLlib heeds this metadata only on doubles, and would otherwise split by code order.
@@ -48,9 +74,8 @@ class Layout:
             is_nominal = self.one_hot or self.slots[name] > 1
             return code.alias(name, metadata=nominal if is_nominal else {})
 
-        missing = F.lit(MISSING_NUMBER)
-        numbers = (F.coalesce(finite(name), missing).alias(name) for name in self.inputs.numeric)
-        rows, categories = coded.select("label", *numbers, *map(slot, self.slots)), list(self.slots)
+        others, numbers = coded.drop(*self.inputs.numeric).columns, map(filled, self.inputs.numeric)
+        rows, categories = coded.select(*others, *numbers, *map(slot, self.slots)), list(self.slots)
         if self.one_hot:
             indicators = [f"{name}_indicators" for name in categories]
             encoder = OneHotEncoder(inputCols=categories, outputCols=indicators, dropLast=False)
@@ -59,12 +84,13 @@ class Layout:
         rows = VectorAssembler(inputCols=columns, outputCol="features").transform(rows)
         return rows.withMetadata("features", {}) if self.one_hot else rows
 
-    def test(self, split: dict, left: dict, right: dict) -> dict:
+    def test(self, split: dict, left: dict, right: dict, pooling: Pooling | None) -> dict:
         """An MLlib `split` between two nodes, in terms of the inputs."""
         index, left_values = split["featureIndex"], split["leftCategoriesOrThreshold"]
         if index < len(self.inputs.numeric):
-            bound = math.nextafter(left_values[0], math.inf)
-            return _test(self.inputs.names[index], left, right, left, threshold=bound)
+            name, most = self.inputs.names[index], left_values[0]
+            bound = pooling.cuts[name][int(most)] if pooling else math.nextafter(most, math.inf)
+            return _test(name, left, right, left, threshold=bound)
         if self.one_hot:
             name, slot = self._indicator(index - len(self.inputs.numeric))
             slots, yes, no = {slot}, right, left
@@ -85,23 +111,35 @@ class Layout:
         return name, index
 
 
-def boost(coded: DataFrame, layout: Layout, settings: Settings) -> dict:
+def boost(coded: DataFrame, layout: Layout, pooling: Pooling | None, settings: Settings) -> dict:
     """The `nodes` fitted to each row's `label`, and the `n_features` of their vector."""
     booster = GBTRegressor(
         maxIter=settings.n_trees,
         maxDepth=settings.max_depth,
-        maxBins=max([QUANTILES, *layout.slots.values()]),
+        maxBins=layout.bins,
         minInstancesPerNode=settings.min_leaf_rows,
         # MLlib steps along the gradient of the squared error, which is twice the residual.
         stepSize=settings.learning_rate / 2,
         subsamplingRate=settings.subsample_pct / 100,
         seed=settings.seed,
     )
+    if pooling:
+        booster.setParams(
+            weightCol="weight",
+            # A leaf's size counts rows, not cells. Half a row of slack absorbs rounding.
+            minInstancesPerNode=1,
+            minWeightFractionPerNode=(settings.min_leaf_rows - 0.5) / pooling.rows,
+            # MLlib looks for split candidates in maxBins² cells, and must not miss a bin.
+            maxBins=max(layout.bins, math.isqrt(pooling.cells) + 1),
+        )
     model = booster.fit(layout.vectors(coded))
-    return {"n_features": model.numFeatures, "nodes": _nodes(coded.sparkSession, model, layout)}
+    nodes = _nodes(coded.sparkSession, model, layout, pooling)
+    return {"n_features": model.numFeatures, "nodes": nodes}
 
 
-def _nodes(spark: SparkSession, model: GBTRegressionModel, layout: Layout) -> list[dict]:
+def _nodes(
+    spark: SparkSession, model: GBTRegressionModel, layout: Layout, pooling: Pooling | None
+) -> list[dict]:
     """MLlib shows its nodes only as a saved table, which is no larger than the model it holds."""
     folder, weights = new_folder(spark), model.treeWeights
     model.save(folder)
@@ -114,7 +152,7 @@ def _nodes(spark: SparkSession, model: GBTRegressionModel, layout: Layout) -> li
         if node["leftChild"] < 0:
             return place | {"leaf": node["prediction"] * weights[tree]}
         children = (nodes[tree, node[side]] for side in ("leftChild", "rightChild"))
-        return place | layout.test(node["split"], *children)
+        return place | layout.test(node["split"], *children, pooling)
 
     return [described(*address) for address in sorted(nodes)]
 

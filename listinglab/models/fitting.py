@@ -1,11 +1,13 @@
 """Fitting one boosted model per group and candidate setting, several at a time.
 
-Each group's train rows are coded and written once, in as many parts as their number calls for.
-Every candidate is then fitted from there across the cluster, by the same learner at any size.
+Each group's train rows are coded and written once. Those of a large group are pooled into weighted
+cells, unless the trees draw single rows. Rows or cells are dealt into parts of a bounded size, one
+per task. Every candidate is then fitted from there, by the same learner at any size.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from itertools import product
 
@@ -16,16 +18,18 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from listinglab.functions.reshape import named
-from listinglab.models.boosting import Layout, boost
+from listinglab.models.boosting import Layout, Pooling, boost
+from listinglab.models.pooling import mean_label, pooled
 from listinglab.models.scoring import ModelSet
 from listinglab.models.spec import NAIVE, PRICE_INPUTS, TREES, Inputs, Settings
 from listinglab.operators.dictionary import dictionary_lookup, sorted_dictionary, with_codes
 from listinglab.operators.lookup import Lookup
 from listinglab.session import side_by_side
 from listinglab.sources.schemas import ddl
-from listinglab.sources.workspace import new_folder
+from listinglab.sources.workspace import checkpoint, new_folder
 
-ROWS_PER_PART = 2_000_000
+# What one task holds. MLlib keeps every value of a vector, the zeros among indicators too.
+ROWS_PER_PART, VALUES_PER_PART = 250_000, 14_000_000
 MODEL = {"candidate": "int", "n_train": "bigint", NAIVE: "double", "n_features": "int", **TREES}
 
 
@@ -50,17 +54,32 @@ def fit(
     sizes = {tuple(place): count for *place, count in sizes.collect()}
     groups = _groups(rows, keys, inputs)
     coded = with_codes(rows, dictionary, inputs.categorical)
-    examples = _write_examples(groups.join(coded), inputs)
+    listed = {group["group"]: group for group in groups.entries.toArrow().to_pylist()}
+    total = sum(group["n_train"] for group in listed.values())
+    examples = _write_examples(groups.join(coded), total, inputs)
+
+    def prepare(form: tuple[int, bool, bool]) -> tuple[DataFrame, Layout, Pooling | None]:
+        number, one_hot, is_pooled = form
+        group, own = listed[number], examples.where(F.col("group") == number).drop("group")
+        place, count = [group[key] for key in keys], group["n_train"]
+        values = {name: sizes.get((*place, name), 0) for name in inputs.categorical}
+        layout = Layout(inputs, values, group["has_nulls"], one_hot)
+        if not is_pooled:
+            return checkpoint(_dealt(own, count, layout, ["id", "label"]).drop("id")), layout, None
+        cells, pooling = pooled(own, count, layout)
+        identity = cells.drop("label", "weight").columns
+        return checkpoint(_dealt(cells, pooling.cells, layout, identity)), layout, pooling
+
+    forms = sorted({_form(group, settings) for group in listed.values() for settings in candidates})
+    prepared = dict(zip(forms, side_by_side(spark, prepare, forms)))
 
     def fitted(task: tuple[dict, int]) -> dict:
         group, candidate = task
-        place, settings = [group[key] for key in keys], candidates[candidate]
-        values = {name: sizes.get((*place, name), 0) for name in inputs.categorical}
-        layout = Layout(inputs, values, group["has_nulls"], settings.one_hot)
-        model = boost(examples.where(F.col("group") == group["group"]), layout, settings)
+        settings = candidates[candidate]
+        model = boost(*prepared[_form(group, settings)], settings)
         return {**group, "candidate": candidate, **model}
 
-    tasks = product(groups.entries.toArrow().to_pylist(), range(len(candidates)))
+    tasks = product(listed.values(), range(len(candidates)))
     schema = StructType([*(rows.schema[key] for key in keys), *StructType.fromDDL(ddl(MODEL))])
     models = pa.Table.from_pylist(side_by_side(spark, fitted, tasks), to_arrow_schema(schema))
     return ModelSet(spark.createDataFrame(models, schema), keys, inputs, dictionary)
@@ -71,19 +90,31 @@ def _groups(rows: DataFrame, keys: Sequence[str], inputs: Inputs) -> Lookup:
     figures = {
         "n_train": F.count("*"),
         NAIVE: F.avg("price_usd"),
-        # Sums differ in their last digits with the order of the rows, and a model must not.
-        "base_score": F.format_string("%.11e", F.avg("label")).cast("double"),
+        "base_score": mean_label(),
         "has_nulls": F.struct(*(F.bool_or(F.isnull(n)).alias(n) for n in inputs.categorical)),
         "group": F.row_number().over(Window.orderBy(*keys)),
     }
     return Lookup.of(rows.groupBy(*keys).agg(*named(figures)), keys)
 
 
-def _write_examples(coded: DataFrame, inputs: Inputs) -> DataFrame:
-    """A folder per group, whose rows lie in a fixed order so that seeded draws repeat."""
+def _form(group: dict, settings: Settings) -> tuple[int, bool, bool]:
+    """What a candidate is fitted from: which group, whether as indicators, and whether pooled."""
+    is_large = group["n_train"] > max(ROWS_PER_PART, 2 * settings.min_leaf_rows)
+    return group["group"], settings.one_hot, is_large and settings.subsample_pct == 100
+
+
+def _dealt(rows: DataFrame, count: int, layout: Layout, identity: Sequence[str]) -> DataFrame:
+    """The `count` rows in even parts, and in a fixed order so that seeded draws repeat."""
+    parts = math.ceil(max(count / ROWS_PER_PART, count * layout.width / VALUES_PER_PART))
+    return rows.repartition(parts, *identity).sortWithinPartitions(*identity)
+
+
+def _write_examples(coded: DataFrame, count: int, inputs: Inputs) -> DataFrame:
+    """The `count` rows in a folder per group."""
     part = F.pmod(F.xxhash64("id"), F.ceil(F.col("n_train") / ROWS_PER_PART))
-    examples = coded.repartition("group", part).sortWithinPartitions("group", "id", "label").select(
+    examples = coded.repartition(count // ROWS_PER_PART + 1, "group", part).select(
         "group",
+        "id",
         (F.col("label") - F.col("base_score")).alias("label"),
         *inputs.numeric,
         *(f"{name}_code" for name in inputs.categorical),

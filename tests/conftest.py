@@ -3,6 +3,8 @@ from __future__ import annotations
 import logging
 
 import pytest
+from pyspark.ml.regression import GBTRegressor
+from pyspark.sql import functions as F
 
 from listinglab.reporting import LOGGER
 from listinglab.session import configured
@@ -53,3 +55,17 @@ def reported(caplog):
     """A function that gives the figures of each report made so far under a step's name."""
     caplog.set_level(logging.INFO, LOGGER.name)
     return lambda step: [r.figures for r in caplog.records if getattr(r, "step", None) == step]
+
+
+@pytest.fixture
+def fitted_parts(monkeypatch):
+    """For each model fitted so far, how many rows each of its tasks was given."""
+    seen, fit = [], GBTRegressor.fit
+
+    def watched(booster, rows):
+        parts = rows.select(F.spark_partition_id().alias("part")).groupBy("part").count()
+        seen.append([part["count"] for part in parts.collect()])
+        return fit(booster, rows)
+
+    monkeypatch.setattr(GBTRegressor, "fit", watched)
+    return seen
