@@ -4,12 +4,13 @@ import pytest
 
 from listinglab.models import fitting
 from listinglab.models.spec import Settings
-from listinglab.plans.training import design_choices
+from listinglab.plans.training import design_choices, validation
 
 PART = 20
 STUMP = Settings(1, 1, n_trees=1)
 OPTIONS = {
     design_choices.unified_vs_segmented: {"settings": STUMP},
+    validation.out_of_time_settings: {},
 }
 
 
