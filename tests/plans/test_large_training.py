@@ -11,6 +11,7 @@ STUMP = Settings(1, 1, n_trees=1)
 OPTIONS = {
     design_choices.unified_vs_segmented: {"settings": STUMP},
     validation.out_of_time_settings: {},
+    validation.out_of_time_validation: {"settings": STUMP},
 }
 
 
