@@ -4,7 +4,7 @@ import pytest
 
 from listinglab.models import fitting
 from listinglab.models.spec import Settings
-from listinglab.plans.training import design_choices, validation
+from listinglab.plans.training import design_choices, release, validation
 
 PART = 20
 STUMP = Settings(1, 1, n_trees=1)
@@ -12,6 +12,7 @@ OPTIONS = {
     design_choices.unified_vs_segmented: {"settings": STUMP},
     validation.out_of_time_settings: {},
     validation.out_of_time_validation: {"settings": STUMP},
+    release.export_price_models: {},
 }
 
 
