@@ -13,6 +13,7 @@ OPTIONS = {
     validation.out_of_time_settings: {},
     validation.out_of_time_validation: {"settings": STUMP},
     release.export_price_models: {},
+    release.train_price_models: {"settings": STUMP},
 }
 
 
