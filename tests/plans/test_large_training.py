@@ -14,6 +14,7 @@ OPTIONS = {
     validation.out_of_time_validation: {"settings": STUMP},
     release.export_price_models: {},
     release.train_price_models: {"settings": STUMP},
+    validation.seed_stability: {"settings": STUMP, "seeds": (1, 2)},
 }
 
 
