@@ -4,7 +4,7 @@ import pytest
 
 from listinglab.models import fitting
 from listinglab.models.spec import Settings
-from listinglab.plans.training import design_choices, release, validation
+from listinglab.plans.training import design_choices, release, tuning, validation
 
 PART = 20
 STUMP = Settings(1, 1, n_trees=1)
@@ -15,6 +15,7 @@ OPTIONS = {
     release.export_price_models: {},
     release.train_price_models: {"settings": STUMP},
     validation.seed_stability: {"settings": STUMP, "seeds": (1, 2)},
+    tuning.regularization_comparison: {"candidates": [STUMP, Settings(1, 1, 70, n_trees=1)]},
 }
 
 
