@@ -9,7 +9,8 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
-from itertools import product
+from dataclasses import replace
+from itertools import chain, product
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -73,15 +74,23 @@ def fit(
     forms = sorted({_form(group, settings) for group in listed.values() for settings in candidates})
     prepared = dict(zip(forms, side_by_side(spark, prepare, forms)))
 
-    def fitted(task: tuple[dict, int]) -> dict:
-        group, candidate = task
-        settings = candidates[candidate]
-        model = boost(*prepared[_form(group, settings)], settings)
-        return {**group, "candidate": candidate, **model}
-
-    tasks = product(listed.values(), range(len(candidates)))
+    def fitted(task: tuple[dict, list[int]]) -> list[dict]:
+        group, family = task
+        models, smallest_leaf = [], 0
+        for candidate in family:
+            settings = candidates[candidate]
+            # If every best split already obeys the stricter leaf size, it stays the best.
+            if smallest_leaf < settings.min_leaf_rows:
+                model = boost(*prepared[_form(group, settings)], settings)
+                smallest_leaf = min(node["rows"] for node in model["nodes"])
+            models.append({**group, "candidate": candidate, **model})
+        return models
+
+    largest_first = sorted(listed.values(), key=lambda group: -group["n_train"])
+    families = side_by_side(spark, fitted, product(largest_first, _families(candidates)))
+    found = sorted(chain(*families), key=lambda model: (model["group"], model["candidate"]))
     schema = StructType([*(rows.schema[key] for key in keys), *StructType.fromDDL(ddl(MODEL))])
-    models = pa.Table.from_pylist(side_by_side(spark, fitted, tasks), to_arrow_schema(schema))
+    models = pa.Table.from_pylist(found, to_arrow_schema(schema))
     return ModelSet(spark.createDataFrame(models, schema), keys, inputs, dictionary)
 
 
@@ -97,6 +106,14 @@ def _groups(rows: DataFrame, keys: Sequence[str], inputs: Inputs) -> Lookup:
     return Lookup.of(rows.groupBy(*keys).agg(*named(figures)), keys)
 
 
+def _families(candidates: Sequence[Settings]) -> list[list[int]]:
+    """The numbers of candidates that differ only in leaf size, by rising size; deep trees first."""
+    families: dict[Settings, list[int]] = {}
+    for number, settings in sorted(enumerate(candidates), key=lambda pair: pair[1].min_leaf_rows):
+        families.setdefault(replace(settings, min_leaf_rows=1), []).append(number)
+    return [families[shared] for shared in sorted(families, key=lambda each: -each.max_depth)]
+
+
 def _form(group: dict, settings: Settings) -> tuple[int, bool, bool]:
     """What a candidate is fitted from: which group, whether as indicators, and whether pooled."""
     is_large = group["n_train"] > max(ROWS_PER_PART, 2 * settings.min_leaf_rows)
