@@ -8,6 +8,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from listinglab.functions.hashing import fingerprint
 from listinglab.functions.listings import is_modelled, is_priced
 from listinglab.functions.numbers import null_non_finite
 from listinglab.sources import files
@@ -85,6 +86,9 @@ def read_modelled_listings(spark: SparkSession, source: Source) -> DataFrame:
 
 def input_tag(spark: SparkSession, source: Source, tables: Sequence[str], *options: object) -> str:
     """A name for a piece of work that stays the same while its rows and its options do."""
-    content = F.sum(F.xxhash64(F.to_json(F.struct("*"))).cast("decimal(28)"))
-    state = [read_table(spark, source, name).agg(content).first()[0] for name in tables]
+
+    def content(rows: DataFrame) -> object:
+        return rows.agg(F.sum(fingerprint(rows.columns)["col1"].cast("decimal(28)"))).first()[0]
+
+    state = [content(read_table(spark, source, name)) for name in tables]
     return hashlib.sha256(repr((state, options)).encode()).hexdigest()[:16]
