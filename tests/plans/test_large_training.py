@@ -4,17 +4,25 @@ import pytest
 
 from listinglab.models import fitting
 from listinglab.models.spec import Settings
-from listinglab.plans.training import design_choices, release, tuning, validation
+from listinglab.plans.training import design_choices, release, retraining, tuning, validation
 
 PART = 20
 STUMP = Settings(1, 1, n_trees=1)
 OPTIONS = {
     design_choices.unified_vs_segmented: {"settings": STUMP},
+    retraining.retrain_on_drift: {"settings": STUMP},
+    retraining.retrain_after_merge: {"settings": STUMP},
+    validation.monthly_backtest: {"settings": STUMP},
     validation.out_of_time_settings: {},
     validation.out_of_time_validation: {"settings": STUMP},
+    validation.boosting_loss_curve: {"settings": STUMP},
     release.export_price_models: {},
+    design_choices.feature_ablation: {"settings": STUMP, "folds": 2},
     release.train_price_models: {"settings": STUMP},
+    retraining.retrained_model_overview: {"settings": STUMP},
     validation.seed_stability: {"settings": STUMP, "seeds": (1, 2)},
+    tuning.grid_search_cv: {"candidates": [STUMP], "folds": 2},
+    tuning.grid_search_district_price: {"candidates": [STUMP], "folds": 2},
     tuning.regularization_comparison: {"candidates": [STUMP, Settings(1, 1, 70, n_trees=1)]},
 }
 
