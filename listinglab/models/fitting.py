@@ -95,13 +95,15 @@ def fit(
 
 
 def _groups(rows: DataFrame, keys: Sequence[str], inputs: Inputs) -> Lookup:
-    """One row for each set of train rows, numbered in `group`."""
+    """One row for each set of train rows, numbered in `group`, with the `rows_before` it."""
+    in_order = Window.orderBy(*keys)
     figures = {
         "n_train": F.count("*"),
+        "rows_before": F.sum(F.count("*")).over(in_order) - F.count("*"),
         NAIVE: F.avg("price_usd"),
         "base_score": mean_label(),
         "has_nulls": F.struct(*(F.bool_or(F.isnull(n)).alias(n) for n in inputs.categorical)),
-        "group": F.row_number().over(Window.orderBy(*keys)),
+        "group": F.row_number().over(in_order),
     }
     return Lookup.of(rows.groupBy(*keys).agg(*named(figures)), keys)
 
@@ -127,9 +129,11 @@ def _dealt(rows: DataFrame, count: int, layout: Layout, identity: Sequence[str])
 
 
 def _write_examples(coded: DataFrame, count: int, inputs: Inputs) -> DataFrame:
-    """The `count` rows in a folder per group."""
-    part = F.pmod(F.xxhash64("id"), F.ceil(F.col("n_train") / ROWS_PER_PART))
-    examples = coded.repartition(count // ROWS_PER_PART + 1, "group", part).select(
+    """The `count` rows in a folder per group. Laid end to end, the groups are cut in even parts."""
+    position = F.col("rows_before") + F.pmod(F.xxhash64("id"), F.col("n_train"))
+    part = (position / ROWS_PER_PART).cast("int")
+    # Hashing the parts' numbers would give some tasks several parts and others none.
+    examples = coded.repartitionById(count // ROWS_PER_PART + 1, part).select(
         "group",
         "id",
         (F.col("label") - F.col("base_score")).alias("label"),

@@ -1,6 +1,9 @@
 """Groups that outgrow one task are dealt into parts, and pooled where that changes no tree."""
 
+from collections import Counter
+
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -18,6 +21,19 @@ def listings(spark):
     return sales(spark, 3_000, "string(id % 4)", "50 + id / 20D", price)
 
 
+@pytest.mark.parametrize("segment", ["0", "least(int(id) div 110, 2)"], ids=["one", "uneven"])
+def test_coded_rows_are_written_in_even_parts(listings, monkeypatch, tmp_path, segment):
+    monkeypatch.setattr(fitting, "ROWS_PER_PART", 250)
+    monkeypatch.setattr(fitting, "new_folder", lambda _: str(tmp_path / "coded"))
+    fit(listings.withColumn("segment", F.expr(segment)), ["segment"], [Settings(1, n_trees=1)])
+    written = Counter()
+    for file in tmp_path.glob("coded/group=*/part-*.parquet"):
+        task = file.name.split("-")[1]
+        written[task] += pq.read_metadata(file).num_rows
+    assert written.total() == 3_000
+    assert max(written.values()) < 300
+
+
 def test_rows_that_trees_draw_from_are_dealt_evenly(listings, monkeypatch, fitted_parts):
     monkeypatch.setattr(fitting, "ROWS_PER_PART", 500)
     fit(listings, candidates=[Settings(1, subsample_pct=70, n_trees=1)])
